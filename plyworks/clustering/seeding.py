@@ -1,0 +1,79 @@
+"""Starting centres for k-means, chosen on a grid summary of all the rows.
+
+A poor start costs many passes over the data and can end in a poor optimum. Here one pass counts
+the rows on a coarse grid, whose size does not grow with the data, and several starts are tried
+on that. The choice does not depend on how the rows are partitioned.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_FIRST_GRID_BITS = 15
+_REFINEMENT_BITS = 6
+_FINEST_RESOLUTION = 2**60
+_CELLS_PER_CLUSTER = 50
+_STARTS = 8
+_STEPS_PER_START = 30
+
+
+class GridSummary(NamedTuple):
+    """The mean position and the number of rows of each occupied cell."""
+
+    positions: np.ndarray
+    weights: np.ndarray
+
+
+def summarise(scaled: DataFrame, columns: Sequence[str], k: int) -> GridSummary:
+    """Count rows with values from 0 to 1 on a grid that is fine enough to place k centres.
+
+    The first grid has about 33,000 cells. Where outliers squeeze the rows into fewer than 50 k of
+    them, each is cut into 64 for another try, so the summary stays small in every case.
+    """
+    resolution = 2 ** (_FIRST_GRID_BITS / len(columns))
+    extent = F.greatest(F.lit(0.0), *(F.max(column) - F.min(column) for column in columns))
+    while True:
+        cell = {f"cell_{column}": F.floor(F.col(column) * resolution) for column in columns}
+        means = (F.avg(column).alias(column) for column in columns)
+        cells = (
+            scaled.withColumns(cell)
+            .groupBy(*cell)
+            .agg(F.count("*").alias("rows"), extent.alias("extent"), *means)
+            .toArrow()
+            .to_pandas()
+            .sort_values(list(cell))
+        )
+        fine_enough = len(cells) >= _CELLS_PER_CLUSTER * k or not cells["extent"].any()
+        if fine_enough or resolution >= _FINEST_RESOLUTION:
+            return GridSummary(cells[list(columns)].to_numpy(), cells["rows"].to_numpy(float))
+        resolution = min(resolution * 2 ** (_REFINEMENT_BITS / len(columns)), _FINEST_RESOLUTION)
+
+
+def _try_start(grid: GridSummary, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+    """Draw cells by k-means++, let them settle on the grid, and give their cost and positions."""
+    positions, weights = grid
+    centres = np.empty((k, positions.shape[1]))
+    squared, odds = np.inf, weights
+    for index in range(k):
+        centres[index] = positions[random.choice(len(odds), p=odds / odds.sum())]
+        squared = np.minimum(squared, ((positions - centres[index]) ** 2).sum(axis=1))
+        odds = weights * squared
+
+    for _ in range(_STEPS_PER_START):
+        nearest = ((centres**2).sum(axis=1) - 2 * positions @ centres.T).argmin(axis=1)
+        sizes = np.bincount(nearest, weights, k)[:, None]
+        sums = np.stack([np.bincount(nearest, weights * axis, k) for axis in positions.T], axis=1)
+        np.divide(sums, sizes, out=centres, where=sizes > 0)
+    return weights @ ((positions - centres[nearest]) ** 2).sum(axis=1), centres
+
+
+def starting_centres(grid: GridSummary, k: int, seed: int) -> list[tuple[float, ...]]:
+    """The best of several starts, in ascending order. With at most k cells, each is a centre."""
+    centres = grid.positions
+    if len(centres) > k:
+        random = np.random.default_rng(seed)
+        _, centres = min((_try_start(grid, k, random) for _ in range(_STARTS)), key=lambda s: s[0])
+    return sorted(map(tuple, centres.tolist()))
