@@ -53,7 +53,8 @@ def export_move_table(
 ) -> DataFrame:
     """Turn PGN files into the move table of slow, even, analysed games, written as CSV."""
     write_csv(move_table(parse_games(read_pgn(spark, archive_dir))), output_dir)
-    return _previewed(read_csv(spark, output_dir, schemas.MOVES).fillna(""), preview)
+    exported = read_csv(spark, output_dir, schemas.MOVES, multiline=True)
+    return _previewed(exported.fillna(""), preview)
 
 
 def win_rate_report(spark: SparkSession, archive_dir: str, preview: bool = False) -> DataFrame:
