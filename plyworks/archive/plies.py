@@ -27,8 +27,9 @@ def all_plies(games: DataFrame) -> DataFrame:
         "record_id",
         (F.col("index") + 1).alias("ply_no"),
         plies.ply_word(ply).alias("word"),
-        plies.note_command(ply, "eval").alias("eval_text"),
-        plies.whole_clock(plies.note_command(ply, "clk")).alias("clock_text"),
+        plies.noted_eval(ply).alias("eval"),
+        plies.noted_mate(ply).alias("mate_in"),
+        plies.noted_clock(ply).alias("clock_text"),
     )
     bare_move = F.rtrim("word", F.lit("?!"))
     return parts.select(
@@ -37,8 +38,8 @@ def all_plies(games: DataFrame) -> DataFrame:
         color_of_ply(F.col("ply_no")).alias("color"),
         bare_move.alias("bare_move"),
         F.substr("word", F.length(bare_move) + 1).alias("glyph"),
-        plies.lenient_eval(F.col("eval_text")).alias("eval"),
-        plies.mate_distance(F.col("eval_text")).alias("mate_in"),
+        "eval",
+        "mate_in",
         plies.clock_seconds(F.col("clock_text")).alias("clock_s"),
     )
 

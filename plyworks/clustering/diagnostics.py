@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from plyworks.clustering.features import complete_moves
 from plyworks.clustering.model import ClusterModel
-from plyworks.functions.chess import COLORS, has_won, is_filled
+from plyworks.functions.chess import COLORS, has_won
+from plyworks.functions.presence import is_filled, known
 from plyworks.operators.distributions import distribution
 from plyworks.operators.groups import share_within
 from plyworks.operators.sequences import adjacent_values
@@ -22,7 +23,7 @@ def cluster_profiles(moves: DataFrame, model: ClusterModel) -> DataFrame:
     }
     times = distribution(labelled, ["cluster_no"], "thinking_s", [50], sums)
     games = (
-        labelled.where(is_filled(F.col("game_id")))
+        labelled.where(is_filled("game_id"))
         .groupBy("cluster_no")
         .agg(F.count_distinct("game_id").alias("games"))
     )
@@ -45,8 +46,8 @@ def cluster_profiles(moves: DataFrame, model: ClusterModel) -> DataFrame:
 
 def cluster_transitions(moves: DataFrame, model: ClusterModel) -> DataFrame:
     """How often a player's move in one cluster is directly followed by their move in another."""
-    placed = moves.dropna(subset=["move_number"]).where(
-        is_filled(F.col("game_id")) & F.col("color").isin(*COLORS)
+    placed = moves.where(known("move_number")).where(
+        is_filled("game_id") & F.col("color").isin(*COLORS)
     )
     labelled = model.label(complete_moves(placed))
     return (
@@ -75,19 +76,20 @@ def cluster_silhouette(moves: DataFrame, model: ClusterModel) -> DataFrame:
         .collect()
     )
 
+    to_each = F.array(*(model.squared_distance(c["mean"]) + c["variance"] for c in clusters))
     nothing = F.lit(None).cast("double")
-    own, others = [nothing], [nothing, nothing]
-    for number, size, mean, variance in clusters:
-        mean_distance = model.squared_distance(mean) + variance
-        is_member = F.col("cluster_no") == number
-        others.append(F.when(~is_member, mean_distance))
+    own, others = [nothing], [nothing]
+    for index, cluster in enumerate(clusters):
+        is_member, size = F.col("cluster_no") == cluster["cluster_no"], cluster["size"]
+        others.append(F.when(~is_member, F.get("to_each", index)))
         if size > 1:
-            own.append(F.when(is_member, mean_distance * size / (size - 1)))
+            own.append(F.when(is_member, F.get("to_each", index) * (size / (size - 1))))
 
     # A move that is alone in its cluster takes b for a, which gives it the silhouette 0.
     a, b = F.coalesce("a", "b"), F.col("b")
     return (
-        labelled.withColumns({"a": F.coalesce(*own), "b": F.least(*others)})
+        labelled.withColumn("to_each", to_each)
+        .withColumns({"a": F.coalesce(*own), "b": F.array_min(F.array(*others))})
         .groupBy("cluster_no")
         .agg(
             F.count("*").alias("moves"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.numbers import clip, is_finite
+from plyworks.functions.presence import known
 
 # White's rating stands for the level of the game, so it is used for Black's moves too.
 MOVE_FEATURES = ("white_elo", "eval", "thinking_s")
@@ -24,7 +25,7 @@ SCALED_FEATURES = tuple(map(scaled_name, MOVE_FEATURES))
 
 def complete_moves(moves: DataFrame) -> DataFrame:
     """The moves whose three features are all present and finite."""
-    return moves.dropna(subset=MOVE_FEATURES).where(is_finite(F.col("eval")))
+    return moves.where(known(*MOVE_FEATURES)).where(is_finite(F.col("eval")))
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,30 @@
+"""A bounded set of weighted points, held as arrays."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+
+class WeightedPoints(NamedTuple):
+    """`positions` has one row per feature and one column per point."""
+
+    positions: np.ndarray
+    weights: np.ndarray
+
+    def squared_distances(self, centre: np.ndarray) -> np.ndarray:
+        """Each point's squared distance from a centre."""
+        return sum((axis - value) ** 2 for axis, value in zip(self.positions, centre, strict=True))
+
+    def assign(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Join each point to its nearest centre, the first on ties.
+
+        Returns each centre's total weight and weighted sum of positions, and the overall cost.
+        """
+        nearest, least = np.zeros(len(self.weights), dtype=int), np.full(len(self.weights), np.inf)
+        for index, centre in enumerate(centres):
+            squares = self.squared_distances(centre)
+            nearest = np.maximum(nearest, (squares < least) * index)
+            least = np.minimum(least, squares)
+        sizes = np.bincount(nearest, self.weights, len(centres))
+        sums = [np.bincount(nearest, self.weights * axis, len(centres)) for axis in self.positions]
+        return sizes, np.stack(sums, axis=1), (self.weights * least).sum()

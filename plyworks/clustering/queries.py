@@ -1,6 +1,7 @@
 """Clustering reports on a data folder (`move_rows`, `point_files` and the saved model)."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from plyworks.clustering.features import (
     complete_moves,
 )
 from plyworks.clustering.model import ClusterModel, load_saved_model
+from plyworks.clustering.refit import refit
 from plyworks.sources.folders import new_folder
 from plyworks.sources.point_files import parse_points
-from plyworks.sources.tables import load_table, write_table
+from plyworks.sources.tables import load_table, load_text_table, write_table
 
 
 def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +26,7 @@ def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _old_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    points = parse_points(load_table(spark, data_dir, "point_files"))
+    points = parse_points(load_text_table(spark, data_dir, "point_files"))
     return points, load_table(spark, data_dir, "saved_centres")
 
 
@@ -53,7 +55,7 @@ def cluster_centres(spark: SparkSession, data_dir: str, output_dir: str | None =
     model_dir = output_dir or new_folder(spark, "move-model")
     kmeans.fit(moves).save(spark, model_dir)
     model = ClusterModel.load(spark, model_dir)
-    report = model.scaling.invert(kmeans.fit_report(moves, [model]))
+    report = model.scaling.invert(kmeans.fit_report(moves, model))
     return report.select("cluster_no", *SCALED_FEATURES, *model.scaling.bounds, "moves", "cost")
 
 
@@ -62,8 +64,11 @@ def cluster_count_sweep(
 ) -> DataFrame:
     """The centres and costs for several numbers of clusters, to judge whether ten is right."""
     moves = complete_moves(_moves(spark, data_dir))
-    report = kmeans.fit_report(moves, kmeans.fit_several(moves, ks))
-    return report.select(F.get(F.lit(list(ks)), "model_no").alias("k"), "*").drop("model_no")
+    reports = (
+        kmeans.fit_report(moves, model).select(F.lit(k).alias("k"), "*")
+        for k, model in kmeans.fit_several(moves, ks).items()
+    )
+    return reduce(DataFrame.unionByName, reports)
 
 
 def cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +79,7 @@ def cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centres_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved centres brought up to date with the current moves."""
-    return kmeans.refit(complete_moves(_moves(spark, data_dir)), load_saved_model(spark, data_dir))
+    return refit(complete_moves(_moves(spark, data_dir)), load_saved_model(spark, data_dir))
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

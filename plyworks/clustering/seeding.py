@@ -6,32 +6,27 @@ on that. The choice does not depend on how the rows are partitioned.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FIRST_GRID_BITS = 15
+from plyworks.clustering.points import WeightedPoints
+
+_FIRST_GRID_BITS = 18
 _REFINEMENT_BITS = 6
 _FINEST_RESOLUTION = 2**60
 _CELLS_PER_CLUSTER = 50
 _STARTS = 8
-_STEPS_PER_START = 30
-
-
-class GridSummary(NamedTuple):
-    """The mean position and the number of rows of each occupied cell."""
+_STEPS_PER_START = 12
+_STEPS_FOR_THE_BEST = 200
 
-    positions: np.ndarray
-    weights: np.ndarray
 
+def summarise(scaled: DataFrame, columns: Sequence[str], k: int) -> WeightedPoints:
+    """The mean and size of each occupied cell, on a grid fine enough to place k centres.
 
-def summarise(scaled: DataFrame, columns: Sequence[str], k: int) -> GridSummary:
-    """Count rows with values from 0 to 1 on a grid that is fine enough to place k centres.
-
-    The first grid has about 33,000 cells. Where outliers squeeze the rows into fewer than 50 k of
-    them, each is cut into 64 for another try, so the summary stays small in every case.
+    The first grid has about 2 ** 18 cells. Where outliers squeeze the rows into fewer than 50 of
+    them per cluster, each is cut into 64 for another try, so the summary is small in every case.
     """
     resolution = 2 ** (_FIRST_GRID_BITS / len(columns))
     extent = F.greatest(F.lit(0.0), *(F.max(column) - F.min(column) for column in columns))
@@ -48,32 +43,37 @@ def summarise(scaled: DataFrame, columns: Sequence[str], k: int) -> GridSummary:
         )
         fine_enough = len(cells) >= _CELLS_PER_CLUSTER * k or not cells["extent"].any()
         if fine_enough or resolution >= _FINEST_RESOLUTION:
-            return GridSummary(cells[list(columns)].to_numpy(), cells["rows"].to_numpy(float))
+            return WeightedPoints(np.stack([cells[c] for c in columns]), cells["rows"].to_numpy())
         resolution = min(resolution * 2 ** (_REFINEMENT_BITS / len(columns)), _FINEST_RESOLUTION)
 
 
-def _try_start(grid: GridSummary, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """Draw cells by k-means++, let them settle on the grid, and give their cost and positions."""
-    positions, weights = grid
-    centres = np.empty((k, positions.shape[1]))
-    squared, odds = np.inf, weights
-    for index in range(k):
-        centres[index] = positions[random.choice(len(odds), p=odds / odds.sum())]
-        squared = np.minimum(squared, ((positions - centres[index]) ** 2).sum(axis=1))
-        odds = weights * squared
+def _draw(grid: WeightedPoints, k: int, random: np.random.Generator) -> np.ndarray:
+    """K-means++: each next centre is a cell drawn by its rows' squared distance from the others."""
+    centres, squares, odds = [], np.inf, grid.weights
+    for _ in range(k):
+        centres.append(grid.positions[:, random.choice(len(odds), p=odds / odds.sum())])
+        squares = np.minimum(squares, grid.squared_distances(centres[-1]))
+        odds = grid.weights * squares
+    return np.array(centres)
+
 
-    for _ in range(_STEPS_PER_START):
-        nearest = ((centres**2).sum(axis=1) - 2 * positions @ centres.T).argmin(axis=1)
-        sizes = np.bincount(nearest, weights, k)[:, None]
-        sums = np.stack([np.bincount(nearest, weights * axis, k) for axis in positions.T], axis=1)
-        np.divide(sums, sizes, out=centres, where=sizes > 0)
-    return weights @ ((positions - centres[nearest]) ** 2).sum(axis=1), centres
+def _settle(grid: WeightedPoints, centres: np.ndarray, steps: int) -> tuple[float, np.ndarray]:
+    """Move centres to the means of their cells a few times; give their cost and positions."""
+    for _ in range(steps):
+        sizes, sums, cost = grid.assign(centres)
+        moved = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return cost, centres
 
 
-def starting_centres(grid: GridSummary, k: int, seed: int) -> list[tuple[float, ...]]:
+def starting_centres(grid: WeightedPoints, k: int, seed: int) -> list[tuple[float, ...]]:
     """The best of several starts, in ascending order. With at most k cells, each is a centre."""
-    centres = grid.positions
+    centres = grid.positions.T
     if len(centres) > k:
         random = np.random.default_rng(seed)
-        _, centres = min((_try_start(grid, k, random) for _ in range(_STARTS)), key=lambda s: s[0])
+        starts = (_settle(grid, _draw(grid, k, random), _STEPS_PER_START) for _ in range(_STARTS))
+        _, best = min(starts, key=lambda start: start[0])
+        _, centres = _settle(grid, best, _STEPS_FOR_THE_BEST)
     return sorted(map(tuple, centres.tolist()))

@@ -28,11 +28,6 @@ CLASSICAL_BASE_S = (1800,)
 BLUNDER_PAWNS = 2
 
 
-def is_filled(text: Column) -> Column:
-    """Whether a name or an id is neither null nor empty."""
-    return text.isNotNull() & (text != "")
-
-
 def by_color(color: Column, for_white: Column, for_black: Column) -> Column:
     """The value that belongs to a color; null unless the color is exactly White or Black."""
     return F.when(color == WHITE, for_white).when(color == BLACK, for_black)

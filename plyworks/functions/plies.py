@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plyworks.functions.chess import BLACK, WHITE
-from plyworks.functions.numbers import PGN_NUMBER, parse
+from plyworks.functions.numbers import PGN_NUMBER
 from plyworks.functions.pgn import RESULT_PATTERN
 
 # The parts of an annotated ply, such as `12... Nf6 { [%eval -0.35] [%clk 0:09:55] }`.
@@ -101,21 +101,23 @@ def ply_word(ply_with_note: Column) -> Column:
     return F.regexp_extract(ply_with_note, r"\A[^\s{]+", 0)
 
 
-def note_command(ply_with_note: Column, name: str) -> Column:
-    """V in the first `[%name V]` of a ply's note; '' if there is none."""
-    return F.regexp_extract(ply_with_note, rf"(?s)\A[^{{]*+.*?\[%{name}\s++([^\]]*+)\]", 1)
+def _note_value(ply_with_note: Column, command: str, form: str) -> Column:
+    """The group that `form` captures in the note's first `[%command ...]`; null if it misfits."""
+    pattern = rf"(?s)\A[^{{]*+(?>.*?\[%{command}\s++){form}\]"
+    return F.get(F.regexp_extract_all(ply_with_note, F.lit(pattern), 1), 0)
 
 
-def lenient_eval(value: Column) -> Column:
-    """An evaluation in pawns, which may carry a `+`; null for anything else."""
-    return parse(value, rf"{PGN_NUMBER}(?:\.\d+)?", "double")
+def noted_eval(ply_with_note: Column) -> Column:
+    """A note's evaluation in pawns, which may carry a `+`."""
+    return _note_value(ply_with_note, "eval", rf"({PGN_NUMBER}(?:\.\d+)?)").cast("double")
 
 
-def mate_distance(value: Column) -> Column:
-    """N in a mate score `#N`, negative when Black mates; null for anything else."""
-    return F.when(value.startswith("#"), parse(F.substr(value, F.lit(2)), PGN_NUMBER, "int"))
+def noted_mate(ply_with_note: Column) -> Column:
+    """N in a note's mate score `#N`, negative when Black mates."""
+    mate = _note_value(ply_with_note, "eval", f"#({PGN_NUMBER})").cast("int")
+    return F.when(ply_with_note.contains("#"), mate)
 
 
-def whole_clock(value: Column) -> Column:
-    """A clock without its fraction of a second, if it has one; null if it is no clock."""
-    return F.substring_index(parse(value, rf"{CLOCK}(?:\.\d+)?", "string"), ".", 1)
+def noted_clock(ply_with_note: Column) -> Column:
+    """A note's clock as text, without any fraction of a second."""
+    return _note_value(ply_with_note, "clk", rf"({CLOCK})(?:\.\d+)?")

@@ -5,11 +5,14 @@ about as long over easy moves as over hard ones. Either alone is common, so an a
 only for both. A flag is a reason for a person to look at the games, not a verdict.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.chess import expected_score, score
 from plyworks.functions.numbers import is_finite
+from plyworks.functions.presence import known
 from plyworks.models.training import log_seconds
 from plyworks.moves.mistakes import with_loss
 from plyworks.operators.lineage import materialize
@@ -22,12 +25,15 @@ DECIDED_PAWNS = 4.0
 # One disaster should not outweigh a hundred accurate moves.
 MAX_COUNTED_LOSS = 3.0
 
+# Added to a measure before its logarithm is taken, so that 0 is extreme but finite.
+_NEGLIGIBLE = 0.05
+
 
 def _play_measures(moves: DataFrame, min_moves: int) -> DataFrame:
     """Per player, accuracy and evenness over the moves that tested them."""
     eval_before = F.col("eval") - F.col("eval_gain")
     testing = (
-        with_loss(with_named_mover(moves).dropna(subset=["rating"]))
+        with_loss(with_named_mover(moves).where(known("rating")))
         .where((F.col("move_number") > LAST_BOOK_MOVE) & (F.col("thinking_s") >= 0))
         .where(is_finite(F.col("eval")) & (F.abs(eval_before) < DECIDED_PAWNS))
     )
@@ -57,18 +63,22 @@ def _play_measures(moves: DataFrame, min_moves: int) -> DataFrame:
     )
 
 
-def _below_peers(players: DataFrame, measure: str) -> Column:
-    """By how many deviations a player's measure lies below the trend over all ratings."""
+def _below_peers(players: DataFrame, name: str) -> Column:
+    """By how many deviations a player's measure lies below its trend over all ratings.
+
+    Measures are compared as ratios, since strong players differ less in absolute terms.
+    """
+    value = F.log(F.col(name) + _NEGLIGIBLE)
     slope, mean, mean_rating, variance, explained = players.agg(
-        F.regr_slope(measure, "rating"),
-        F.avg(measure),
+        F.regr_slope(value, "rating"),
+        F.avg(value),
         F.avg("rating"),
-        F.var_pop(measure),
-        F.regr_r2(measure, "rating"),
+        F.var_pop(value),
+        F.regr_r2(value, "rating"),
     ).first()
     usual = F.lit(mean) + (slope or 0.0) * (F.col("rating") - mean_rating)
-    deviation = (max(1 - (explained or 0.0), 0.0) * (variance or 0.0)) ** 0.5
-    return F.coalesce(F.try_divide(usual - F.col(measure), F.lit(deviation)), F.lit(0.0))
+    deviation = math.sqrt(max(1 - (explained or 0.0), 0.0) * (variance or 0.0))
+    return F.coalesce(F.try_divide(usual - value, F.lit(deviation)), F.lit(0.0))
 
 
 def _results(headers: DataFrame) -> DataFrame:
@@ -77,7 +87,7 @@ def _results(headers: DataFrame) -> DataFrame:
     expected = expected_score(F.col("rating") - opponent_rating)
     surplus = F.sum(score(F.col("result"), F.col("color")) - expected)
     return (
-        game_sides(contests(headers.dropna(subset=RATINGS), *RATINGS))
+        game_sides(contests(headers.where(known(*RATINGS)), *RATINGS))
         .groupBy("player")
         .agg(
             F.count("*").alias("games"),
@@ -87,13 +97,14 @@ def _results(headers: DataFrame) -> DataFrame:
 
 
 def engine_use_suspects(
-    moves: DataFrame, headers: DataFrame, min_moves: int = 60, min_z: float = 2.0
+    moves: DataFrame, headers: DataFrame, min_moves: int = 30, min_suspicion: float = 4.0
 ) -> DataFrame:
     """Every player with enough testing moves, with the evidence and whether they are `flagged`.
 
-    `accuracy_z` and `evenness_z` compare the player with others of their rating, and both must
-    reach `min_z` for a flag. `suspicion`, the lesser of the two, orders the queue. `results_z` is
-    given as background: a cheat whose rating has caught up no longer wins more than expected.
+    `accuracy_z` and `evenness_z` compare the player with others of their rating. `suspicion` joins
+    them into one standard score, which orders the queue; a flag needs `min_suspicion` and at least
+    one deviation of each kind. `results_z` is only background, because a cheat whose rating has
+    caught up no longer wins more than expected.
     """
     players = materialize(_play_measures(moves, min_moves))
     evidence = {
@@ -104,6 +115,6 @@ def engine_use_suspects(
         players.withColumns(evidence)
         .join(_results(headers), "player", "left")
         .fillna(0, ["games"])
-        .withColumn("suspicion", F.least(*evidence))
-        .withColumn("flagged", F.col("suspicion") >= min_z)
+        .withColumn("suspicion", (F.col("accuracy_z") + F.col("evenness_z")) / math.sqrt(2))
+        .withColumn("flagged", (F.col("suspicion") >= min_suspicion) & (F.least(*evidence) >= 1))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions.chess import BLUNDER_PAWNS, COLORS, FINISHED, WHITE_WINS, move_loss
 from plyworks.functions.numbers import clip, finite, is_finite
+from plyworks.functions.presence import known
 from plyworks.models.training import fit_linear, log_seconds, split_by_game
 from plyworks.moves.thinking import LAST_OPENING_MOVE
 from plyworks.operators.lineage import materialize
@@ -14,10 +15,14 @@ from plyworks.operators.lineage import materialize
 # Thinking time rises and falls over a game; the fitted curve may bend at these move numbers.
 _MOVE_KNOTS = (2, 5, 10, 15, 25, 40)
 
+# Players budget their clock as if about this many moves were still to come.
+_MOVES_TO_PLAN_FOR = 30
+
 
 def _in_steps(value: Column, step: float, limit: float) -> Column:
     """The nearest multiple of `step` within the limit on either side of 0; 0 if missing."""
-    return F.rint(clip(F.coalesce(value, F.lit(0)), -limit, limit) / step) * step
+    within = F.least(F.greatest(F.coalesce(value, F.lit(0)), F.lit(-limit)), F.lit(limit))
+    return F.rint(within / step) * step
 
 
 def win_probability(moves: DataFrame) -> DataFrame:
@@ -50,24 +55,31 @@ def thinking_time(moves: DataFrame) -> DataFrame:
     """The time that each held-out move should take, from what was known before it.
 
     Times are skewed, so their logarithm is fitted. That estimates the typical time, close to the
-    median, instead of a mean that a few long thinks dominate.
+    median, instead of a mean that a few long thinks dominate. As in `win_probability`, the moves
+    are first reduced to weighted cases.
     """
     clock_before = F.col("clock_s").cast("long") + F.col("thinking_s") - F.col("increment_s")
-    clock, increment = log_seconds(clock_before), log_seconds(F.col("increment_s"))
-    is_first_move = (F.col("move_number") == 1).cast("int")
-    inputs = [
-        clock,
-        increment,
-        log_seconds(F.col("base_s")),
-        log_seconds(clock_before / 30 + F.col("increment_s")),
-        is_first_move * clock,
-        is_first_move * increment,
-        *(clip(F.col("move_number"), 1, knot) for knot in _MOVE_KNOTS),
-    ]
-    usable = moves.dropna(subset=["thinking_s", "clock_s", "increment_s", "move_number"])
-    training, held_out = split_by_game(usable.withColumn("label", log_seconds(F.col("thinking_s"))))
-
-    log_time = fit_linear(LinearRegression(solver="normal", regParam=1e-4), training, inputs)
+    cases = {
+        "clock": _in_steps(log_seconds(clock_before), step=0.05, limit=10),
+        "increment": _in_steps(log_seconds(F.col("increment_s")), step=0.2, limit=6),
+        "base": _in_steps(log_seconds(F.col("base_s")), step=0.2, limit=10),
+        "move": clip(F.col("move_number"), 1, max(_MOVE_KNOTS)),
+    }
+    usable = moves.where(known("thinking_s", "clock_s", "increment_s", "move_number"))
+    training, held_out = split_by_game(usable.withColumns(cases))
+    weighted = training.groupBy(*cases).agg(
+        F.avg(log_seconds(F.col("thinking_s"))).alias("label"), F.count("*").alias("moves")
+    )
+
+    clock, increment, base, move = map(F.col, cases)
+    time_per_move = F.log(F.exp(clock) / _MOVES_TO_PLAN_FOR + F.exp(increment))
+    on_first_move = ((move == 1).cast("int") * value for value in (clock, increment))
+    curve = (F.least(move, F.lit(knot)) for knot in _MOVE_KNOTS)
+    log_time = fit_linear(
+        LinearRegression(weightCol="moves", solver="normal", regParam=1e-4),
+        materialize(weighted),
+        [clock, increment, base, time_per_move, *on_first_move, *curve],
+    )
     predicted = F.expm1(clip(log_time, 0.0, 20.0)).alias("predicted_s")
     return held_out.select("game_id", "move_number", "color", "thinking_s", predicted)
 
@@ -97,7 +109,7 @@ def rating_from_play(moves: DataFrame) -> DataFrame:
     """The rating level of each held-out game, told from its accuracy and use of time."""
     manner = _manner_of_play()
     games = materialize(
-        moves.dropna(subset=["white_elo", "black_elo"])
+        moves.where(known("white_elo", "black_elo"))
         .groupBy("game_id")
         .agg(
             F.count("*").alias("moves"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.clustering import kmeans
+from plyworks.functions.presence import known
 from plyworks.moves.mistakes import with_loss
 from plyworks.operators.lineage import materialize
 from plyworks.operators.neighbours import nearest_neighbours
@@ -26,7 +27,7 @@ def time_profiles(moves: DataFrame, min_moves: int = MIN_MOVES) -> DataFrame:
     below = [F.lit(0), *(F.count_if(F.col("thinking_s") < s) for s in BAND_LIMITS_S), total]
     fractions = ((upper - lower) / total for lower, upper in pairwise(below))
     return (
-        with_named_mover(moves.dropna(subset=["thinking_s"]))
+        with_named_mover(moves.where(known("thinking_s")))
         .groupBy("player")
         .agg(total.alias("moves"), F.array(*fractions).alias("profile"))
         .where(F.col("moves") >= min_moves)
@@ -42,7 +43,7 @@ def similar_players(moves: DataFrame, neighbours: int = 5) -> DataFrame:
 def style_clusters(moves: DataFrame, styles: int = 5, min_moves: int = MIN_MOVES) -> DataFrame:
     """Players grouped by pace (time per move over base time), its spread and their mean loss."""
     pace = F.col("thinking_s") / F.col("base_s")
-    timed = moves.dropna(subset=["thinking_s"]).where(F.col("base_s") > 0)
+    timed = moves.where(known("thinking_s")).where(F.col("base_s") > 0)
     players = materialize(
         with_loss(with_named_mover(timed))
         .groupBy("player")

@@ -8,8 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.chess import is_filled
-from plyworks.moves.sampling import hash_fraction
+from plyworks.functions.presence import is_filled
+from plyworks.moves.sampling import hashes_below
 
 HELD_OUT_FRACTION = 0.25
 
@@ -20,8 +20,8 @@ def split_by_game(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     The split follows a hash of the id. It is the same on every run, and no game is on both sides
     to leak its outcome.
     """
-    identified = rows.where(is_filled(F.col("game_id")))
-    held_out = hash_fraction(F.col("game_id")) < HELD_OUT_FRACTION
+    identified = rows.where(is_filled("game_id"))
+    held_out = hashes_below(F.col("game_id"), HELD_OUT_FRACTION)
     return identified.where(~held_out), identified.where(held_out)
 
 
@@ -36,8 +36,8 @@ def fit_linear(
         return F.lit(0.0)
     features = array_to_vector(F.array(*inputs).cast("array<double>"))
     model = estimator.fit(training.withColumn("features", features))
-    terms = (float(weight) * value for weight, value in zip(model.coefficients, inputs, strict=True))
-    return sum(terms, F.lit(model.intercept))
+    terms = zip(model.coefficients.toArray().tolist(), inputs, strict=True)
+    return sum((weight * value for weight, value in terms), F.lit(model.intercept))
 
 
 def log_seconds(seconds: Column) -> Column:

@@ -9,71 +9,96 @@ from pyspark.sql.types import NumericType
 
 from plyworks.functions.chess import COLORS
 from plyworks.functions.numbers import clip, finite, is_finite
+from plyworks.functions.presence import known
+from plyworks.operators.lineage import as_lookup
+from plyworks.sources.tables import literal_table
 
 MEASURES = ("clock_s", "eval", "eval_gain", "move_number", "thinking_s", "white_elo")
 
+_SIDE = ["game_id", "color"]
+
+
+def _net_time() -> Column:
+    return F.sum(F.col("thinking_s").cast("long") - F.col("increment_s")).alias("net_s")
+
+
+def _residual(order: str) -> Column:
+    """Over the summed parts of a side: its thinking time beyond what left its clock."""
+    return F.sum("net_s") - F.max("base_s") + F.max_by("clock_s", order)
+
+
+def _faulty_sides(moves: DataFrame) -> DataFrame:
+    """The sides that repeat a move number or have a residual.
+
+    Move numbers are ticked off in 64-bit masks, so a sound side shuffles about one row.
+    """
+    stretches = moves.groupBy(*_SIDE, F.shiftright("move_number", 6).alias("stretch")).agg(
+        F.expr("count(*) > bit_count(bit_or(shiftleft(1L, move_number & 63)))").alias("repeats"),
+        _net_time(),
+        F.max("base_s").alias("base_s"),
+        F.max_by("clock_s", "move_number").alias("clock_s"),
+    )
+    is_faulty = F.bool_or("repeats") | (_residual("stretch") != 0)
+    return stretches.groupBy(*_SIDE).agg(is_faulty.alias("faulty")).where("faulty").select(*_SIDE)
+
 
 def audit(moves: DataFrame) -> DataFrame:
     """The sides of games whose rows repeat, clash or do not add up to the clock.
 
     `copies` counts surplus identical rows and `clashes` different rows for one move number.
     `residual_s` is the thinking time beyond what left the clock; a sound table has none, because
-    thinking times telescope. Each step is a partial aggregation, so many games under one id (as
-    happens with the empty id) are no burden.
+    thinking times telescope. A light first pass finds the faulty sides, and only their rows are
+    shuffled whole to be compared.
     """
-    side = ["game_id", "color"]
-    needed = ["game_id", "move_number", "base_s", "increment_s", "thinking_s", "clock_s"]
-    usable = moves.dropna(subset=needed).where(F.col("color").isin(*COLORS))
+    needed = known("game_id", "move_number", "base_s", "increment_s", "thinking_s", "clock_s")
+    usable = moves.where(needed & F.col("color").isin(*COLORS))
     per_move = (
-        usable.groupBy(*moves.columns)
+        usable.join(as_lookup(_faulty_sides(usable)), _SIDE, "left_semi")
+        .groupBy(*moves.columns)
         .count()
-        .groupBy(*side, "move_number")
+        .groupBy(*_SIDE, "move_number")
         .agg(
             F.sum("count").alias("rows"),
             F.count("*").alias("variants"),
-            F.sum(F.col("thinking_s").cast("long") - F.col("increment_s")).alias("net_s"),
+            _net_time(),
             F.max("base_s").alias("base_s"),
             F.min("clock_s").alias("clock_s"),
         )
     )
-    last_clock_s = F.max_by("clock_s", "move_number")
-    return (
-        per_move.groupBy(*side)
-        .agg(
-            F.sum("variants").alias("moves"),
-            (F.sum("rows") - F.sum("variants")).alias("copies"),
-            (F.sum("variants") - F.count("*")).alias("clashes"),
-            (F.sum("net_s") - F.max("base_s") + last_clock_s).alias("residual_s"),
-        )
-        .where("copies != 0 OR clashes != 0 OR residual_s != 0")
+    return per_move.groupBy(*_SIDE).agg(
+        F.sum("variants").alias("moves"),
+        (F.sum("rows") - F.sum("variants")).alias("copies"),
+        (F.sum("variants") - F.count("*")).alias("clashes"),
+        _residual("move_number").alias("residual_s"),
     )
 
 
 def profile(table: DataFrame) -> DataFrame:
     """Per column: its gaps, its exact number of distinct values and, if numeric, its range.
 
-    Cells are counted per column and value, so all columns share one shuffle of their distinct
-    values. NaN and infinite floats count as missing.
+    Cells are counted per column and value, so each column is read once and only its distinct
+    values are shuffled. NaN and infinite floats count as missing.
     """
-
-    def cell(name: str, is_numeric: bool) -> Column:
-        text = F.lit(None) if is_numeric else F.col(name)
-        number = finite(F.col(name).cast("double")) if is_numeric else F.lit(None)
-        return F.struct(text.cast("string").alias("text"), number.cast("double").alias("number"))
-
-    cells = (cell(f.name, isinstance(f.dataType, NumericType)).alias(f.name) for f in table.schema)
-    per_value = (
-        table.select(*cells)
-        .unpivot([], table.columns, "column_name", "cell")
-        .groupBy("column_name", "cell.text", "cell.number")
-        .count()
-    )
+    kinds = {"text": {}, "number": {}}
+    for column_no, field in enumerate(table.schema):
+        if isinstance(field.dataType, NumericType):
+            kinds["number"][column_no] = finite(F.col(field.name).cast("double"))
+        else:
+            kinds["text"][column_no] = F.col(field.name).cast("string")
+
+    per_value = literal_table(table.sparkSession, [], "column_no int, text string, number double")
+    for kind, cells in kinds.items():
+        if cells:
+            numbered = (part for number, cell in cells.items() for part in (F.lit(number), cell))
+            stacked = table.select(F.stack(F.lit(len(cells)), *numbered).alias("column_no", kind))
+            counts = stacked.groupBy("column_no", kind).count()
+            per_value = per_value.unionByName(counts, allowMissingColumns=True)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     is_missing = F.col("text").isNull() & F.col("number").isNull()
-    columns = per_value.groupBy("column_name").agg(
+    columns = per_value.groupBy("column_no").agg(
         F.sum("count").alias("row_count"),
         rows_where(is_missing).alias("missing"),
         rows_where(F.col("text") == "").alias("blank"),
@@ -81,14 +106,14 @@ def profile(table: DataFrame) -> DataFrame:
         F.min("number").alias("min_value"),
         F.max("number").alias("max_value"),
     )
-    names = table.sparkSession.tvf.explode(F.lit(table.columns)).toDF("column_name")
-    counts = ["row_count", "missing", "blank", "distinct_values"]
-    return names.join(columns, "column_name", "left").fillna(0, counts)
+    names = table.sparkSession.tvf.posexplode(F.lit(table.columns)).toDF("column_no", "column_name")
+    described = names.join(columns, "column_no", "left").drop("column_no")
+    return described.fillna(0, ["row_count", "missing", "blank", "distinct_values"])
 
 
 def correlations(moves: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Per base time, the Pearson correlation of every two measures; null if one is constant."""
-    usable = moves.dropna(subset=["base_s"])
+    usable = moves.where(known("base_s"))
     for measure in measures:
         usable = usable.where(is_finite(F.col(measure)))
 

@@ -43,27 +43,30 @@ FIELDS = (
 # The kinds of value that a field can hold, narrowest first.
 VALUE_CLASSES = ("empty", "boolean", "int", "bigint", "double", "string")
 
-_BOOLEAN = "(?i)true|false"
-_FIELD = r'(?:"[^"]*+"|[^",]*+)'
-_LINE = rf"{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}"
+_BOOLEAN = "(?i:true|false)"
+_ANY_FIELD = r'(?:"[^"]*+"|[^",]*+)'
+_FIELD_FORMS = {
+    data_type: f'(?:{form}|"(?:{form})?")?+'
+    for data_type, form in {"boolean": _BOOLEAN, "int": INTEGER, "float": DECIMAL}.items()
+}
+_WELL_FORMED_LINE = ",".join(_ANY_FIELD for _ in FIELDS)
+_WELL_TYPED_LINE = ",".join(_FIELD_FORMS.get(field.data_type, _ANY_FIELD) for field in FIELDS)
 _CONTENT_BEFORE_COMMA = r'\G"?+((?<=")[^"]*+|[^",]*+)"?,'
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    """The lines below the headers, with their unquoted `fields`; null for a malformed line."""
+def _split_lines(lines: DataFrame, form: str) -> DataFrame:
+    """The lines below the headers, with their unquoted `fields`; null for one of another form."""
     text = F.col("line_text")
-    contents = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CONTENT_BEFORE_COMMA), 1)
+    unquoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CONTENT_BEFORE_COMMA), 1)
+    contents = F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
     data_lines = lines.where((F.col("line_no") != 1) & (text != ""))
-    return data_lines.withColumn("fields", F.when(has_form(text, _LINE), contents))
+    return data_lines.withColumn("fields", F.when(has_form(text, form), contents))
 
 
 def _typed(text: Column, data_type: str) -> Column:
-    """A field's value; null if it is empty or does not fit."""
-    if data_type == "string":
-        return F.when(text != "", text)
-    if data_type == "float":
-        return finite(parse(text, DECIMAL, data_type))
-    return parse(text, _BOOLEAN if data_type == "boolean" else INTEGER, data_type)
+    """A field's value; null if it is empty or out of the type's range."""
+    value = F.when(text != "", text.try_cast(data_type))
+    return finite(value) if data_type == "float" else value
 
 
 def load_moves(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +76,7 @@ def load_moves(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]
     its text) or `status=deleted`, for moves that the export itself marks as deleted.
     """
     values = {f.column: _typed(F.get("fields", i), f.data_type) for i, f in enumerate(FIELDS)}
-    typed = _split_lines(lines).withColumns(values)
+    typed = _split_lines(lines, _WELL_TYPED_LINE).withColumns(values)
 
     values_read = sum(F.col(column).isNotNull().cast("int") for column in values)
     fits = F.array_size(F.array_remove("fields", "")).eqNullSafe(values_read)
@@ -106,7 +109,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """Per field, the narrowest type that holds all its values, and how many are of each class."""
     # Most values recur, so they are counted first and each distinct one is classed once.
     values = (
-        _split_lines(lines)
+        _split_lines(lines, _WELL_FORMED_LINE)
         .select(F.posexplode_outer("fields").alias("index", "text"))
         .groupBy((F.col("index") + 1).alias("field_no"), "text")
         .count()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions import chess
 from plyworks.functions.numbers import floor_div, is_finite
+from plyworks.functions.presence import is_filled, known
 from plyworks.operators.distributions import distribution, with_rank
 from plyworks.operators.groups import top_per_group
 from plyworks.operators.sequences import adjacent_values
@@ -29,7 +30,7 @@ def time_pressure_errors(moves: DataFrame, bands_s: Sequence[int] = CLOCK_BANDS_
     """The blunder rate and mean loss per mover's rating bucket and band of time left."""
     reached = (F.when(F.col("clock_s") >= seconds, seconds) for seconds in bands_s)
     return (
-        with_loss(with_mover(moves).dropna(subset=["rating", "clock_s"]))
+        with_loss(with_mover(moves).where(known("rating", "clock_s")))
         .groupBy(
             chess.rating_bucket(F.col("rating")).alias("elo_bucket"),
             F.greatest(F.lit(0), *reached).alias("clock_from_s"),
@@ -44,8 +45,8 @@ def time_pressure_errors(moves: DataFrame, bands_s: Sequence[int] = CLOCK_BANDS_
 
 
 def player_accuracy(moves: DataFrame) -> DataFrame:
-    """Each player's losses and median thinking time, and their rank by blunder rate at their level."""
-    judged = with_loss(with_named_mover(moves).dropna(subset=["rating", "thinking_s"]))
+    """Each player's losses and median thinking time, ranked by blunder rate within their level."""
+    judged = with_loss(with_named_mover(moves).where(known("rating", "thinking_s")))
     sums = {
         "buckets": chess.rating_bucket(F.col("rating")),
         "loss": F.col("loss"),
@@ -72,8 +73,8 @@ def turning_points(moves: DataFrame) -> DataFrame:
     """
     ply_no, color = F.col("ply_no"), F.col("color")
     evaluated = (
-        with_mover(moves.dropna(subset=["move_number"]))
-        .where(chess.is_filled(F.col("game_id")) & is_finite(F.col("eval")))
+        with_mover(moves.where(known("move_number")))
+        .where(is_filled("game_id") & is_finite(F.col("eval")))
         .withColumn(
             "ply_no", F.col("move_number").cast("long") * 2 - (color == chess.WHITE).cast("int")
         )
@@ -100,8 +101,8 @@ def advantage_conversion(moves: DataFrame, winning_pawns: float = 3.0) -> DataFr
     evaluation, color, result = F.col("eval"), F.col("color"), F.col("result")
     chances = (
         with_mover(moves)
-        .dropna(subset=["rating", "move_number"])
-        .where(chess.is_filled(F.col("game_id")) & result.isin(*chess.FINISHED))
+        .where(known("rating", "move_number"))
+        .where(is_filled("game_id") & result.isin(*chess.FINISHED))
         .where(is_finite(evaluation) & (chess.own_view(evaluation, color) >= winning_pawns))
         .groupBy("game_id", color, "rating", result)
         .agg(F.min("move_number").alias("first_move"))

@@ -1,16 +1,19 @@
 """Samples small enough to plot or to try an idea on."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.chess import is_filled
+from plyworks.functions.presence import is_filled
 
 PLOT_FRACTION = 0.001
 
 
-def hash_fraction(text: Column) -> Column:
-    """A number from 0 to below 1 that depends only on the text: the first 32 bits of its MD5."""
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") / 2**32
+def hashes_below(text: Column, fraction: float) -> Column:
+    """Whether the first 32 bits of a text's MD5, as a part of their range, are below `fraction`."""
+    limit = math.ceil(fraction * 2**32)
+    return F.md5(text) < f"{limit:08x}" if limit < 2**32 else text.isNotNull()
 
 
 def sample_rows(rows: DataFrame, fraction: float = PLOT_FRACTION, seed: int = 1) -> DataFrame:
@@ -20,6 +23,5 @@ def sample_rows(rows: DataFrame, fraction: float = PLOT_FRACTION, seed: int = 1)
 
 def sample_games(moves: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Keep whole games, chosen by their id alone, so any cluster and any layout agree."""
-    game_id = F.col("game_id")
-    draw = hash_fraction(F.concat(F.lit(f"{seed}:"), game_id))
-    return moves.where(is_filled(game_id) & (draw < fraction))
+    seeded_id = F.concat(F.lit(f"{seed}:"), "game_id")
+    return moves.where(is_filled("game_id") & hashes_below(seeded_id, fraction))

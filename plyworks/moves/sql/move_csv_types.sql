@@ -11,7 +11,8 @@ WITH names AS (
             WHEN x = '' THEN 'empty'
             WHEN lower(x) IN ('true', 'false') THEN 'boolean'
             WHEN regexp_full_match(x, '[+-]?\d+') AND try_cast(x AS INT) IS NOT NULL THEN 'int'
-            WHEN regexp_full_match(x, '[+-]?\d+') AND try_cast(x AS BIGINT) IS NOT NULL THEN 'bigint'
+            WHEN regexp_full_match(x, '[+-]?\d+') AND try_cast(x AS BIGINT) IS NOT NULL
+                THEN 'bigint'
             WHEN regexp_full_match(x, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?') THEN 'double'
             ELSE 'string'
         END AS kind

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.chess import COLORS, is_filled, own_view
+from plyworks.functions.chess import COLORS, own_view
 from plyworks.functions.numbers import finite, floor_to
+from plyworks.functions.presence import is_filled, known
 from plyworks.operators.distributions import distribution
 from plyworks.operators.groups import share_within
 from plyworks.operators.lineage import as_lookup
@@ -59,7 +60,7 @@ def thinking_time_series(stats: DataFrame, base_s: int = 900, max_move: int = 80
 def thinking_time_by_rating(moves: DataFrame, band_width: int = 200) -> DataFrame:
     """Exact percentiles and extremes per band of White's rating, base time and move number."""
     keys = ["rating_band", "base_s", "move_number"]
-    banded = moves.dropna(subset=["white_elo", "base_s", "move_number", "thinking_s"]).withColumn(
+    banded = moves.where(known("white_elo", "base_s", "move_number", "thinking_s")).withColumn(
         "rating_band", floor_to(F.col("white_elo"), band_width).try_cast("int")
     )
     return distribution(banded, keys, "thinking_s", [10, 50, 90]).select(
@@ -78,7 +79,7 @@ def thinking_time_by_piece(moves: DataFrame) -> DataFrame:
         F.lit("other"),
     )
     return (
-        with_mover(moves.where(is_filled(san)))
+        with_mover(moves.where(is_filled("san")))
         .groupBy(
             piece.alias("piece"),
             san.contains("x").alias("is_capture"),
@@ -94,7 +95,7 @@ def thinking_time_by_piece(moves: DataFrame) -> DataFrame:
 
 def thinking_outliers(moves: DataFrame, max_z: float = 4.0) -> DataFrame:
     """The moves that lie more than `max_z` deviations from the mean of comparable moves."""
-    timed = moves.dropna(subset=[*SITUATION, "thinking_s"])
+    timed = moves.where(known(*SITUATION, "thinking_s"))
     norms = (
         timed.groupBy(*SITUATION)
         .agg(F.avg("thinking_s").alias("mean_s"), F.stddev_samp("thinking_s").alias("stddev_s"))
@@ -115,7 +116,7 @@ def opening_time_use(moves: DataFrame, headers: DataFrame) -> DataFrame:
     three rows of any game id. Moves without a known opening fall under `?`.
     """
     per_game = (
-        moves.dropna(subset=["move_number", "thinking_s"])
+        moves.where(known("move_number", "thinking_s"))
         .groupBy("game_id", game_phase(F.col("move_number")).alias("phase"))
         .agg(F.count("*").alias("moves"), F.sum("thinking_s").alias("total_s"))
     )
@@ -124,7 +125,7 @@ def opening_time_use(moves: DataFrame, headers: DataFrame) -> DataFrame:
         .fillna("?", ["eco"])
         .groupBy("eco", "phase")
         .agg(
-            F.count_if(is_filled(F.col("game_id"))).alias("games"),
+            F.count_if(is_filled("game_id")).alias("games"),
             F.sum("moves").alias("moves"),
             F.sum("total_s").alias("total_s"),
         )

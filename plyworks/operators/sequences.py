@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from plyworks.functions.presence import known
+
 BLOCK = "block"
 
 
@@ -26,8 +28,10 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`, a struct of `values` from the key's row before; null for its first row.
 
-    The rows need a `block` column that never decreases along `order`. Keys must not be null.
+    The rows need a `block` column that never decreases along `order`. Rows with a null key belong
+    to no sequence and are left out.
     """
+    rows = rows.where(known(*keys, BLOCK))
     carried = F.struct(*values)
     block_ends = rows.groupBy(*keys, BLOCK).agg(F.max_by(carried, F.struct(*order)).alias("end"))
     handed_on = block_ends.select(
@@ -56,7 +60,7 @@ def adjacent_values(rows: DataFrame, keys: Sequence[str], position: str, value:
 
     target = (F.col(position).cast("long") + F.col("step")).alias(position)
     pairs = reports.groupBy(*keys, target).agg(agreed(1).alias("before"), agreed(0).alias("after"))
-    return pairs.dropna(subset=["before", "after"])
+    return pairs.where(known("before", "after"))
 
 
 def run_number(continues: Column, window: WindowSpec) -> Column:

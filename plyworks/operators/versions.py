@@ -1,6 +1,6 @@
 """Working out what a delivery changes when rows can be corrected, repeated or late."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +10,20 @@ from plyworks.operators.lineage import join_hint, materialize, measure, table_by
 
 
 def newer_versions(
-    stored: DataFrame, delivered: DataFrame, key: str, order: Sequence[str]
+    delivered: DataFrame, look_up: Callable[[DataFrame], DataFrame], key: str, order: Sequence[str]
 ) -> DataFrame:
     """Each key's latest delivered row, if it is later by `order` than the stored one.
 
-    The added struct `replaced` holds that stored row, or null for a new key. Null sorts before
-    every value. Delivering the same rows again, or older ones, gives nothing. The stored table is
-    scanned once, and is not shuffled as long as the delivered keys can be broadcast.
+    `look_up` gives the stored rows for a table of keys, which is marked for broadcast if it was
+    measured to be small. The added struct `replaced` holds the stored row, or null for a new key.
+    Null sorts before every value. Delivering the same rows again, or older ones, gives nothing.
     """
     latest = latest_per_key(delivered, [key], order)
     measured, size = measure(latest, key_bytes=table_bytes(latest.select(key)))
     latest = materialize(measured)
-    keys = latest.select(key).hint(join_hint(latest, size.get["key_bytes"]))
+    stored = look_up(latest.select(key).hint(join_hint(latest, size.get["key_bytes"])))
 
-    touched = stored.join(keys, key, "left_semi")
-    replaced = touched.select(key, F.struct(*delivered.columns).alias("replaced"))
+    replaced = stored.select(key, F.struct(*delivered.columns).alias("replaced"))
     stored_version = F.struct(*(F.col("replaced")[column].alias(column) for column in order))
     is_newer = F.col("replaced").isNull() | (F.struct(*order) > stored_version)
     return latest.join(replaced, key, "left").where(is_newer).select(*delivered.columns, "replaced")

@@ -1,12 +1,18 @@
 """Rewriting the move table without its repeated rows."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyworks.functions.chess import is_filled
+from plyworks.functions.presence import is_filled
 from plyworks.operators.lineage import measure
 from plyworks.sources import schemas
 from plyworks.sources.commits import CommitLog
+from plyworks.sources.tables import literal_table
+
+_FEWEST_ROWS_PER_FILE = 100_000
+_MOST_ROWS_PER_FILE = 10_000_000
 
 
 class RowCountError(RuntimeError):
@@ -22,31 +28,53 @@ def read_compacted(spark: SparkSession, output_dir: str) -> DataFrame:
     return _copies(spark, output_dir).read_latest()
 
 
-def compact_moves(moves: DataFrame, output_dir: str) -> DataFrame:
+def _in_files(rows: DataFrame, group_sizes: dict[str, int], rows_per_file: int) -> DataFrame:
+    """Give each group as many partitions as its size calls for, with games whole and in order.
+
+    Keeping a game's rows together lets Parquet store its repeated fields once, which about halves
+    the table. Games are told apart by more than their id, because many share the empty one.
+    """
+    stretch_of_game = F.xxhash64("game_id", "white", "black", F.shiftright("move_number", 8))
+    file_no, files = F.lit(0), 0
+    for group, size in sorted(group_sizes.items()):
+        needed = math.ceil(size / rows_per_file)
+        own_file = files + F.pmod(stretch_of_game, needed).cast("int")
+        file_no = F.when(F.col("speed_group") == group, own_file).otherwise(file_no)
+        files += needed
+    placed = rows.repartitionById(max(files, 1), file_no)
+    return placed.sortWithinPartitions("speed_group", "game_id", "move_number")
+
+
+def compact_moves(moves: DataFrame, output_dir: str, rows_per_file: int | None = None) -> DataFrame:
     """Store one of each set of equal rows, by speed_group, and report the rows in and out.
 
-    Adaptive execution cuts a large group and joins small pieces, so files come out similar in
-    size. The new copy takes the place of an earlier one only if it holds as many rows as were
-    written, and those stand for as many as were read.
+    The new copy takes the place of an earlier one only if it holds as many rows as were written,
+    and those stand for as many as the table has. By default a file gets ten million rows, or fewer
+    if that would leave cores idle.
     """
-    speed = F.col("speed")
+    spark = moves.sparkSession
     grouped = moves.select(*schemas.column_names(schemas.MOVES)).withColumn(
-        "speed_group", F.when(is_filled(speed), speed).otherwise("Other")
+        "speed_group", F.when(is_filled("speed"), F.col("speed")).otherwise("Other")
     )
-    distinct = grouped.groupBy(*grouped.columns).count().hint("rebalance", "speed_group")
+    rows_in = dict(grouped.groupBy("speed_group").count().collect())
+    if rows_per_file is None:
+        rows_per_core = sum(rows_in.values()) // spark.sparkContext.defaultParallelism
+        rows_per_file = min(max(rows_per_core // 2, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
+
+    distinct = _in_files(grouped.groupBy(*grouped.columns).count(), rows_in, rows_per_file)
     distinct, seen = measure(distinct, kept=F.count("*"), read=F.sum("count"))
 
     def check(written: DataFrame) -> None:
-        expected = (seen.get["read"] or 0, seen.get["kept"])
-        found = (moves.count(), written.count())
+        expected = (sum(rows_in.values()), seen.get["kept"])
+        found = (seen.get["read"] or 0, written.count())
         if found != expected:
             raise RowCountError(f"Expected {expected} rows in and out, but found {found}.")
 
-    copies = _copies(moves.sparkSession, output_dir)
+    copies = _copies(spark, output_dir)
     copies.write(distinct, copies.next_number(), partition_by=["speed_group"], check=check)
 
-    game_id = F.when(F.col("game_id") != "", F.col("game_id"))
-    before = grouped.groupBy("speed_group").agg(F.count("*").alias("rows_in"))
+    game_id = F.when(is_filled("game_id"), F.col("game_id"))
+    before = literal_table(spark, list(rows_in.items()), "speed_group string, rows_in long")
     after = (
         copies.read_latest()
         .groupBy("speed_group")

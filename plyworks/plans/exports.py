@@ -86,7 +86,11 @@ def thinking_time_report(
 
 
 def thinking_time_series(
-    spark: SparkSession, stats_dir: str, base_s: int = 900, max_move: int = 80, preview: bool = False
+    spark: SparkSession,
+    stats_dir: str,
+    base_s: int = 900,
+    max_move: int = 80,
+    preview: bool = False,
 ) -> DataFrame:
     """From stored thinking-time statistics, the curves to plot for one base time."""
     stats = read_csv(spark, stats_dir, schemas.THINKING_STATS, multiline=True)
@@ -118,8 +122,10 @@ def cluster_moves(
     return _previewed(points, preview)
 
 
-def merge_point_folder(spark: SparkSession, points_dir: str, preview: bool = False) -> DataFrame:
-    """Read the part files of a clustering result as one typed table, and log its shape."""
-    points = read_point_folder(spark, points_dir)
+def merge_point_folder(
+    spark: SparkSession, points_dir: str, output_dir: str, preview: bool = False
+) -> DataFrame:
+    """Merge the many part files of a clustering result into one typed table, and log its shape."""
+    points = write_table(read_point_folder(spark, points_dir).hint("rebalance"), output_dir)
     _log.info("%s holds %d points with %d columns", points_dir, *table_shape(points).first())
     return _previewed(points, preview)

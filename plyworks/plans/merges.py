@@ -5,12 +5,14 @@ any number of times, and the result is the same.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.archive.games import parse_games
 from plyworks.functions.chess import has_won
+from plyworks.operators.groups import latest_per_key
 from plyworks.operators.lineage import materialize
 from plyworks.operators.versions import newer_versions, signed_changes
 from plyworks.players.levels import with_buckets
@@ -51,10 +53,9 @@ class GameStore:
 
     def merge(self, records: DataFrame) -> None:
         """Insert new games and replace corrected ones whole, in one atomic commit."""
-        delivered = delivered_games(records).withColumn("origin", F.lit("inserted"))
-        newer = newer_versions(
-            self._table.read(), delivered.select(self._table.log.columns), "game_id", _VERSION_ORDER
-        )
+        games = delivered_games(records).withColumn("origin", F.lit("inserted"))
+        delivered = games.select(self._table.log.columns)
+        newer = newer_versions(delivered, self._table.lookup, "game_id", _VERSION_ORDER)
         origin = F.when(F.col("replaced.origin") != "inserted", "updated").otherwise("inserted")
         self._table.upsert(newer.withColumn("origin", origin))
 
@@ -86,23 +87,30 @@ class RunningTotals:
         self.log = CommitLog(spark, f"{path}/totals", totals_schema)
 
     def merge(self, games: DataFrame) -> None:
-        """Count the games that are new or newer, and take back the versions that they replace."""
+        """Count the games that are new or newer, and take back the versions that they replace.
+
+        The totals are committed last. Games that a stopped merge stored without them are
+        overwritten by the next one.
+        """
         number = self.log.next_number()
-        delivered = games.select(self.game_columns)
-        newer = materialize(
-            newer_versions(self._games.read(number - 1), delivered, "game_id", _VERSION_ORDER)
-        )
+        changes = self._store_changes(games.select(self.game_columns), number)
         key, count, *sums = self.log.columns
         totals = (
             self.log.read(number - 1)
-            .unionByName(self._totals_of(signed_changes(newer)))
+            .unionByName(self._totals_of(changes))
             .groupBy(key)
             .agg(*(F.sum(name).alias(name) for name in (count, *sums)))
-            .where(F.col(count) > 0)
         )
-        # The totals are committed last. Games stored without them are overwritten by the next try.
+        self.log.write(totals.where(F.col(count) > 0), number)
+
+    def _store_changes(self, games: DataFrame, number: int) -> DataFrame:
+        if number == 0:
+            self._games.upsert(latest_per_key(games, ["game_id"], _VERSION_ORDER), number)
+            return self._games.read(number).withColumn("sign", F.lit(1))
+        look_up = partial(self._games.lookup, as_of=number - 1)
+        newer = materialize(newer_versions(games, look_up, "game_id", _VERSION_ORDER))
         self._games.upsert(newer, number)
-        self.log.write(totals, number)
+        return signed_changes(newer)
 
 
 class PlayerTotals:

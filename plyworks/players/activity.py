@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plyworks.functions.presence import known
 from plyworks.functions.utc import utc_date
 from plyworks.players.sides import named_sides
 
@@ -13,7 +14,7 @@ _LOG_REGISTERS = 14
 def daily_sketches(headers: DataFrame) -> DataFrame:
     """Per UTC day, the exact number of named sides and a sketch of their players."""
     return (
-        named_sides(headers.dropna(subset=["played_at"]))
+        named_sides(headers.where(known("played_at")))
         .groupBy(utc_date(F.col("played_at")).alias("play_date"))
         .agg(
             F.count("*").alias("sides"),

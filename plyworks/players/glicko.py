@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.chess import expected_score
+from plyworks.functions.presence import known
 from plyworks.functions.utc import utc_date
 from plyworks.operators.lineage import LoopState, materialize
 from plyworks.players.graph import pairings
@@ -59,7 +60,7 @@ def rating_replay(headers: DataFrame) -> DataFrame:
     """Each player's rating and deviation after all games, with UTC months as rating periods."""
     day = utc_date(F.col("played_at"))
     month_no = (F.year(day) * 12 + F.month(day)).alias("month")
-    games = contests(headers.dropna(subset=["played_at"]), "played_at")
+    games = contests(headers.where(known("played_at")), "played_at")
     pairs = materialize(pairings(games, month_no), partition_by="month")
 
     newcomer = {

@@ -11,7 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.chess import DRAW, is_filled, score
+from plyworks.functions.chess import DRAW, score
+from plyworks.functions.presence import is_filled
 from plyworks.operators.components import connected_components
 from plyworks.operators.lineage import LoopState, as_lookup, materialize, measure
 from plyworks.players.sides import contests, game_sides, named_sides
@@ -116,14 +117,14 @@ def player_strength(headers: DataFrame, iterations: int = 20) -> DataFrame:
             rated = links.join(state.lookup(node, strength), "id").join(opponents, "opponent_id")
             state.replace(rated.groupBy(node).agg(update.alias("strength")))
 
-    rating = 1500 + 400 * F.log10(strength)
-    return state.rows.join(players, "id").select("player", "games", "points", rating.alias("rating"))
+    rating = (1500 + 400 * F.log10(strength)).alias("rating")
+    return state.rows.join(players, "id").select("player", "games", "points", rating)
 
 
 def rating_pools(headers: DataFrame) -> DataFrame:
     """Each player's pool: everyone linked to them by a chain of games, named after the first."""
     games = headers.select("white", "black")
-    between_named = games.where(is_filled(F.col("white")) & is_filled(F.col("black")))
+    between_named = games.where(is_filled("white") & is_filled("black"))
     components = connected_components(between_named.toDF("a", "b")).toDF("player", "component")
     members = materialize(
         named_sides(games)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions import chess
 from plyworks.functions.numbers import floor_to, floored_mean
+from plyworks.functions.presence import known
 from plyworks.operators.groups import share_within, top_per_group, with_overall_share
 from plyworks.players.sides import RATINGS, contests, distinct_games, game_sides
 
@@ -13,7 +14,7 @@ TIME_FORFEIT = "Time forfeit"
 
 def _rated_results(headers: DataFrame, *columns: str) -> DataFrame:
     """The finished games in which both ratings are known, with `white_score`."""
-    finished = headers.dropna(subset=RATINGS).where(F.col("result").isin(*chess.FINISHED))
+    finished = headers.where(known(*RATINGS)).where(F.col("result").isin(*chess.FINISHED))
     games = distinct_games(finished, "result", *RATINGS, *columns)
     return games.withColumn("white_score", chess.white_score(F.col("result")))
 

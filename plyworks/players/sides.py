@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.chess import BLACK, COLORS, FINISHED, by_color, is_filled
+from plyworks.functions.chess import BLACK, COLORS, FINISHED, by_color
+from plyworks.functions.presence import is_filled, known
 
 # A side's own columns, with the game columns that they come from for White and for Black.
 _SIDE_COLUMNS = {
@@ -43,7 +44,7 @@ def game_sides(games: DataFrame) -> DataFrame:
 
 def named_sides(games: DataFrame) -> DataFrame:
     """The sides whose player has a name."""
-    return game_sides(games).where(is_filled(F.col("player")))
+    return game_sides(games).where(is_filled("player"))
 
 
 def with_mover(moves: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def with_mover(moves: DataFrame) -> DataFrame:
 
 def with_named_mover(moves: DataFrame) -> DataFrame:
     """As `with_mover`, for movers who have a name."""
-    return with_mover(moves).where(is_filled(F.col("player")))
+    return with_mover(moves).where(is_filled("player"))
 
 
 def distinct_games(headers: DataFrame, *columns: str) -> DataFrame:
@@ -63,9 +64,8 @@ def distinct_games(headers: DataFrame, *columns: str) -> DataFrame:
 
 def contests(headers: DataFrame, *columns: str) -> DataFrame:
     """Each finished game between two different, named players once."""
-    white, black = F.col("white"), F.col("black")
-    between_two = headers.where(is_filled(white) & is_filled(black) & (white != black))
-    finished = between_two.where(F.col("result").isin(*FINISHED))
+    two_players = is_filled("white") & is_filled("black") & (F.col("white") != F.col("black"))
+    finished = headers.where(two_players & F.col("result").isin(*FINISHED))
     return distinct_games(finished, "white", "black", "result", *columns)
 
 
@@ -75,8 +75,8 @@ def rated_sides(games: DataFrame) -> DataFrame:
     A missing rating change counts as 0.
     """
     return (
-        named_sides(games.dropna(subset=["played_at"]))
-        .dropna(subset=["rating"])
+        named_sides(games.where(known("played_at")))
+        .where(known("rating"))
         .fillna(0, ["rating_diff"])
         .withColumn("new_rating", F.col("rating").cast("long") + F.col("rating_diff"))
         .withColumn("is_black", F.col("color") == BLACK)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions.chess import has_won, score
 from plyworks.functions.numbers import floor_div
+from plyworks.functions.presence import known
 from plyworks.functions.utc import HOUR_S, later_by_more_than, utc_date
 from plyworks.operators.lineage import materialize
 from plyworks.operators.sequences import BLOCK, in_balanced_blocks, run_number, with_previous
@@ -52,7 +53,7 @@ def playing_sessions(headers: DataFrame, max_pause_s: int = HOUR_S) -> DataFrame
     first, and only the slots are put in order.
     """
     games = distinct_games(
-        headers.dropna(subset=["played_at"]), "played_at", "white", "black", "result", *RATING_DIFFS
+        headers.where(known("played_at")), "played_at", "white", "black", "result", *RATING_DIFFS
     )
     slots = (
         named_sides(games.fillna(0, RATING_DIFFS))
@@ -128,7 +129,7 @@ def _runs_per_block(sides: DataFrame) -> DataFrame:
 def win_streaks(headers: DataFrame) -> DataFrame:
     """Each player's longest winning and losing runs, and the run of wins they are on now."""
     points = F.col("score")
-    sides = game_sides(contests(headers.dropna(subset=["played_at"]), "played_at")).select(
+    sides = game_sides(contests(headers.where(known("played_at")), "played_at")).select(
         "player", "played_at", "game_id", score(F.col("result"), F.col("color")).alias("score")
     )
     in_order = Window.partitionBy("player").orderBy(BLOCK, "run_no")

@@ -112,6 +112,13 @@ class KeyedTable:
         newest = latest_per_key(changes, self.keys, ["commit_no"]).drop("commit_no")
         return self._overlay(self.log.read(snapshot), newest)
 
+    def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The current rows of some keys. If those are broadcast, the table is only scanned."""
+        last = self.log.next_number() - 1 if as_of is None else as_of
+        commits = self.log.read_range(range(max(self._snapshot_for(last), 0), last + 1))
+        versions = commits.join(wanted, self.keys, "left_semi")
+        return latest_per_key(versions, self.keys, ["commit_no"]).select(*self.log.columns)
+
     def obsolete_folders(self) -> list[str]:
         """Commits that no new reader needs, for the owner's retention policy to expire."""
         # A batch that is redone after a stop reads the state before the last commit.

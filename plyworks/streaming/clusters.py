@@ -131,7 +131,7 @@ class CentreUpdates(StreamJob):
             return
         state = self._state(batch_no - 1).collect()
         model = self._model_of(state)
-        totals = cluster_totals(model.scaling.apply(moves), [model]).collect()
+        totals = cluster_totals(moves, model).collect()
         arrivals = {row["cluster_no"]: (row["size"], row["mean"]) for row in totals}
 
         updated = []

@@ -20,12 +20,13 @@ MOVES = ["e4", "e5", "Nf3", "Nc6", "Bb5", "O-O", "exd5", "Qh5+", "Rxe1#", "Ke2",
 ODD_MOVES = ["f6?!", "g4??", "??", "!a!", "0-0", "--", "$1", "12", 'N"f3', "N,f3", "}", "♞f3"]
 EVALS = ["0.3", "2.3", "-1.7", "0.0", "-0.0", "4", "0.15", "-3.25"]
 ODD_EVALS = ["#3", "#-2", "#+1", "+0.3", ".5", "1.", "1e2", "", "NaN", "1234567890", "0.3 ", "٣"]
+ODD_DATES = ["2024.02.30", "2024.1.1", "????.??.??", "2024.02.29"]
 ODD_CLOCKS = ["0:09:55.5", "9:55", "12345:00:00", "9999:9999:9999", "0:0:7", "", "0:09:55\n"]
 
 
 class _Dice(Random):
     def mostly(self, usual, odd, chance: float = 0.08):
-        """One of the usual values (or that value, if it is no list), and now and then an odd one."""
+        """The usual value, or one from a list of them, and now and then an odd one."""
         if self.random() < chance:
             return self.choice(odd)
         return self.choice(usual) if isinstance(usual, list) else usual
@@ -69,9 +70,9 @@ def _game_text(dice: _Dice) -> str:
         "EventDate": "2024.01.01",
         "White": dice.mostly(NAMES, ["", 'a"b', "a\\", "a\rb"]),
         "WhiteTitle": "BOT",
-        "Black": dice.mostly(NAMES, ["", " ", "a b"]),
+        "Black": dice.mostly(NAMES, ["", " ", "a\u2028b"]),
         "Result": dice.mostly(RESULTS, ODD_RESULTS),
-        "UTCDate": dice.mostly("2024.01.01", ["2024.02.30", "2024.1.1", "????.??.??", "2024.02.29"]),
+        "UTCDate": dice.mostly("2024.01.01", ODD_DATES),
         "UTCTime": dice.mostly(f"0{dice.randrange(4)}:30:00", ["24:00:00", "23:59:60", "1:02:03"]),
         "WhiteElo": dice.mostly(dice.rating(), ratings),
         "BlackElo": dice.mostly(dice.rating(), ratings),
@@ -88,7 +89,8 @@ def _game_text(dice: _Dice) -> str:
         lines.append(dice.mostly(line, damaged, 0.02))
     ending = dice.mostly("\n\n", ["", '\n[Annotator "late"]\n', " "])
     text = "\n".join([*lines, "", _movetext(dice)]) + ending
-    text = dice.mostly(text, [text.replace("\n", "\r\n"), text[: dice.randrange(7, len(text))]], 0.2)
+    cut_off = text[: dice.randrange(7, len(text))]
+    text = dice.mostly(text, [text.replace("\n", "\r\n"), cut_off], 0.2)
     return dice.mostly(text, [None, "", " \n", "retry later\n", f" {text}"[:30], "[Event"], 0.05)
 
 
@@ -209,14 +211,14 @@ def _point_files(dice: _Dice) -> list[tuple]:
         header = dice.sample(names, dice.mostly(4, [3], 0.2)) + dice.choice([[], ["prediction"]])
         odd = ["", "NaN", " 0.5", '"0.5"', "1e400", "1e-2", "3.0", "+3", "9" * 20, "99"]
         lines = [",".join(header)]
+        usual = [["0", "3", "12"] if n == "prediction" else ["0.45", "0.55", "1"] for n in header]
         for _ in range(dice.choice([0, 12, 12])):
-            usual = (["0", "3", "12"] if n == "prediction" else ["0.45", "0.55", "1"] for n in header)
             line = ",".join(dice.mostly(values, odd) for values in usual)
             lines.append(dice.mostly(line, ["", " ", line[:4], f"{line},1"], 0.15))
         return dice.choice(["\n", "\r\n"]).join(lines) + dice.choice(["", "\n"])
 
-    names = [f"part-{n}.csv" for n in range(12)]
-    names += ["my part+1 %41.csv", "_part.csv", "PART-1.csv", ".part-9.csv", "part.csv.tmp", "x.csv"]
+    names = [f"part-{n}.csv" for n in range(12)] + ["my part+1 %41.csv", "_part.csv"]
+    names += ["PART-1.csv", ".part-9.csv", "part.csv.tmp", "x.csv"]
     return [*((name, content()) for name in names), ("part-empty.csv", ""), ("_SUCCESS", "")]
 
 

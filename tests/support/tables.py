@@ -18,7 +18,7 @@ ARROW_TYPES = {
 }
 
 SAVED_MODEL = {
-    "saved_bounds": [("eval", -8.0, 8.0), ("thinking_s", -64.0, 64.0), ("white_elo", 976.0, 2000.0)],
+    "saved_bounds": [("eval", -8, 8), ("thinking_s", -64, 64), ("white_elo", 976, 2000)],
     # Centre 7 lies on top of centre 3, so every tie must go to 3, and centre 40 is far from all.
     "saved_centres": [
         (7, 0.5, 0.5, 0.5),
