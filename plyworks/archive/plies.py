@@ -9,9 +9,13 @@ from plyworks.functions.chess import color_of_ply
 
 def annotated_plies(games: DataFrame) -> DataFrame:
     """One row per ply that carries exactly a numeric evaluation and then a clock."""
-    found = F.inline(plies.annotated_plies(F.col("movetext")))
+    found = F.posexplode(plies.annotated_ply_texts(F.col("movetext"))).alias("index", "ply")
+    fields = plies.annotated_ply_fields(F.col("ply"))
     return games.select("record_id", "game_id", found).select(
-        "record_id", "match_no", "game_id", "move_number", "color", "san", "eval", "clock_s"
+        "record_id",
+        (F.col("index") + 1).alias("match_no"),
+        "game_id",
+        *(value.alias(name) for name, value in fields.items()),
     )
 
 

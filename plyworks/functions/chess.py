@@ -50,7 +50,7 @@ def base_seconds(time_control: Column) -> Column:
 
 def increment_seconds(time_control: Column) -> Column:
     """The time added per move in a control such as `600+5`; 0 if absent or unreadable."""
-    return number_or_zero(F.split_part(time_control, F.lit("+"), F.lit(2)))
+    return number_or_zero(F.regexp_extract(time_control, r"\+([^+]*)", 1))
 
 
 def speed_class(base_s: Column) -> Column:

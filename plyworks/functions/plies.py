@@ -29,9 +29,14 @@ def label_number(label: Column) -> Column:
     return F.substring_index(label, ".", 1).cast("int")
 
 
+def is_black_label(label: Column) -> Column:
+    """Whether a text begins with a label of several dots; White's labels have one."""
+    return F.substr(label, F.instr(label, ".") + 1, F.lit(1)) == "."
+
+
 def label_color(label: Column) -> Column:
-    """White if the text begins with a label of one dot, Black if the label has more."""
-    return F.when(label.rlike(r"\A\d+\.\."), BLACK).otherwise(WHITE)
+    """The color that the label at the start of a text stands for."""
+    return F.when(is_black_label(label), BLACK).otherwise(WHITE)
 
 
 def clock_seconds(clock: Column) -> Column:
@@ -58,27 +63,25 @@ def annotated_ply_texts(movetext: Column) -> Column:
     return F.when(_mentions_eval(movetext), found).otherwise(F.array())
 
 
-def annotated_plies(movetext: Column) -> Column:
-    """The annotated plies in order, as structs.
+def annotated_ply_fields(ply: Column) -> dict[str, Column]:
+    """What an element of `annotated_ply_texts` says, by column name.
 
-    The fields are match_no (from 1), move_number, color, san, eval (pawns, from White's view)
-    and clock_s (seconds left after the move).
+    eval is in pawns from White's view, and clock_s is the time left after the move. The form of
+    the text is known by now, so its numbers are simply cut out between their delimiters.
     """
 
-    def command(ply: Column, name: str) -> Column:
-        return F.substring_index(F.substring_index(ply, f"%{name}", -1), "]", 1)
-
-    def read(ply: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("match_no"),
-            label_number(ply).alias("move_number"),
-            label_color(ply).alias("color"),
-            F.regexp_extract(ply, r"\s(\S+)", 1).alias("san"),
-            command(ply, "eval").cast("double").alias("eval"),
-            clock_seconds(command(ply, "clk")).alias("clock_s"),
-        )
-
-    return F.transform(annotated_ply_texts(movetext), read)
+    def number(after: str, from_end: int, before: str, data_type: str = "int") -> Column:
+        rest = F.substring_index(ply, after, -from_end)
+        return F.substring_index(rest, before, 1).cast(data_type)
+
+    hours, minutes, seconds = number("%clk", 1, ":"), number(":", 2, ":"), number(":", 1, "]")
+    return {
+        "move_number": label_number(ply),
+        "color": label_color(ply),
+        "san": F.regexp_extract(ply, r"\s(\S+)", 1),
+        "eval": number("%eval", 1, "]", "double"),
+        "clock_s": (hours * 60 + minutes) * 60 + seconds,
+    }
 
 
 def mate_score_count(movetext: Column) -> Column:

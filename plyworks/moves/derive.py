@@ -29,6 +29,22 @@ def _eval_gain() -> Column:
     return F.col("eval") - F.coalesce("previous.eval", F.lit(0.0))
 
 
+def _plies_by_color(movetext: Column) -> Column:
+    """White's annotated plies and then Black's, so that each follows its own color's last."""
+
+    def read(text: Column, index: Column) -> Column:
+        fields = plies.annotated_ply_fields(text)
+        return F.struct(
+            plies.is_black_label(text).alias("is_black"),
+            (index + 1).alias("match_no"),
+            fields["eval"].alias("eval"),
+            fields["clock_s"].alias("clock_s"),
+            text.alias("text"),
+        )
+
+    return F.sort_array(F.transform(plies.annotated_ply_texts(movetext), read))
+
+
 def move_table(games: DataFrame, *leading: str, cohort: Cohort | None = None) -> DataFrame:
     """One row per annotated ply of each game in the cohort, by default the move cohort.
 
@@ -38,23 +54,18 @@ def move_table(games: DataFrame, *leading: str, cohort: Cohort | None = None) ->
     A game's plies are paired up inside its own row. So there is no shuffle, the function works
     on streams too, and games that share an id never mix.
     """
-
-    def of_color(color: str) -> Column:
-        return F.filter("plies", lambda ply: ply["color"] == color)
-
-    def with_predecessors(own_plies: str) -> Column:
-        return F.transform(
-            own_plies,
-            lambda ply, i: F.struct(ply.alias("ply"), F.get(own_plies, i - 1).alias("previous")),
-        )
-
-    sides = {f"{color.lower()}_plies": of_color(color) for color in chess.COLORS}
+    before = F.get("plies", F.col("index") - 1)
+    fields = plies.annotated_ply_fields(F.col("ply.text")) | {
+        **{name: F.col(f"ply.{name}") for name in ("match_no", "eval", "clock_s")},
+        "previous": F.when(before["is_black"] == F.col("ply.is_black"), before),
+    }
+    # For an inner explode, Spark would find the plies a second time to filter on their number.
     return (
         games.where(in_cohort(move_cohort() if cohort is None else cohort))
-        .withColumn("plies", plies.annotated_plies(F.col("movetext")))
-        .withColumns(sides)
-        .select(*games.columns, F.inline(F.concat(*map(with_predecessors, sides))))
-        .select("*", "ply.*")
+        .withColumn("plies", _plies_by_color(F.col("movetext")))
+        .select("*", F.posexplode_outer("plies").alias("index", "ply"))
+        .where(F.col("index").isNotNull())
+        .withColumns(fields)
         .withColumns({"thinking_s": _thinking_s(), "eval_gain": _eval_gain().cast("float")})
         .withColumn("eval", F.col("eval").cast("float"))
         .select(*leading, *MOVE_COLUMNS)

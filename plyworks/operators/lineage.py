@@ -1,5 +1,8 @@
 """Intermediate results, written to the shared folder so that they outlive any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -23,6 +26,13 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return _store(rows, ScratchFolder(rows.sparkSession), partition_by)
 
 
+@contextmanager
+def materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """As `materialize`, for one `with` block, so that a long-lived job leaves nothing behind."""
+    with ScratchFolder(rows.sparkSession) as scratch:
+        yield _store(rows, scratch, partition_by)
+
+
 def measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Have aggregates taken on the side by the next action on the returned rows."""
     observation = Observation()

@@ -24,25 +24,29 @@ def in_balanced_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add `previous`, a struct of `values` from the key's row before; null for its first row.
 
-    The rows need a `block` column that never decreases along `order`. Rows with a null key belong
-    to no sequence and are left out.
+    The rows need a `block` column that never decreases along `order`. Only a block's first and
+    last row ever meet the key's other blocks. `keep` is a filter on the result; giving it here
+    spares the rows that fail it the second shuffle.
     """
-    rows = rows.where(known(*keys, BLOCK))
-    carried = F.struct(*values)
-    block_ends = rows.groupBy(*keys, BLOCK).agg(F.max_by(carried, F.struct(*order)).alias("end"))
-    handed_on = block_ends.select(
-        *keys, BLOCK, F.lag("end").over(Window.partitionBy(*keys).orderBy(BLOCK)).alias("handed_on")
-    ).where(F.col("handed_on").isNotNull())
-
-    in_block = F.lag(carried).over(Window.partitionBy(*keys, BLOCK).orderBy(*order))
+    carried, is_edge = F.struct(*values), F.col("is_edge")
+    keep = F.lit(True) if keep is None else keep
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    among_edges = Window.partitionBy(*keys, F.when(~is_edge, F.col(BLOCK))).orderBy(*order)
+    lacks_neighbour = F.lag(BLOCK).over(in_block).isNull() | F.lead(BLOCK).over(in_block).isNull()
     return (
-        rows.withColumn("in_block", in_block)
-        .join(handed_on, [*keys, BLOCK], "left")
-        .select(*rows.columns, F.coalesce("in_block", "handed_on").alias("previous"))
+        rows.withColumns({"previous": F.lag(carried).over(in_block), "is_edge": lacks_neighbour})
+        .where(is_edge | keep)
+        .withColumn("previous", F.coalesce("previous", F.lag(carried).over(among_edges)))
+        .where(keep)
+        .drop("is_edge")
     )
 
 

@@ -1,32 +1,35 @@
 """Working out what a delivery changes when rows can be corrected, repeated or late."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.operators.groups import latest_per_key
-from plyworks.operators.lineage import join_hint, materialize, measure, table_bytes
+from plyworks.operators.lineage import join_hint, materialized, measure, table_bytes
 
 
+@contextmanager
 def newer_versions(
     delivered: DataFrame, look_up: Callable[[DataFrame], DataFrame], key: str, order: Sequence[str]
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Each key's latest delivered row, if it is later by `order` than the stored one.
 
     `look_up` gives the stored rows for a table of keys, which is marked for broadcast if it was
     measured to be small. The added struct `replaced` holds the stored row, or null for a new key.
     Null sorts before every value. Delivering the same rows again, or older ones, gives nothing.
     """
-    latest = latest_per_key(delivered, [key], order)
-    measured, size = measure(latest, key_bytes=table_bytes(latest.select(key)))
-    latest = materialize(measured)
-    stored = look_up(latest.select(key).hint(join_hint(latest, size.get["key_bytes"])))
-
-    replaced = stored.select(key, F.struct(*delivered.columns).alias("replaced"))
     stored_version = F.struct(*(F.col("replaced")[column].alias(column) for column in order))
     is_newer = F.col("replaced").isNull() | (F.struct(*order) > stored_version)
-    return latest.join(replaced, key, "left").where(is_newer).select(*delivered.columns, "replaced")
+
+    candidates = latest_per_key(delivered, [key], order)
+    measured, size = measure(candidates, key_bytes=table_bytes(candidates.select(key)))
+    with materialized(measured) as latest:
+        stored = look_up(latest.select(key).hint(join_hint(latest, size.get["key_bytes"])))
+        replaced = stored.select(key, F.struct(*delivered.columns).alias("replaced"))
+        newer = latest.join(replaced, key, "left").where(is_newer)
+        yield newer.select(*delivered.columns, "replaced")
 
 
 def signed_changes(versions: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def _in_files(rows: DataFrame, group_sizes: dict[str, int], rows_per_file: int)
     Keeping a game's rows together lets Parquet store its repeated fields once, which about halves
     the table. Games are told apart by more than their id, because many share the empty one.
     """
-    stretch_of_game = F.xxhash64("game_id", "white", "black", F.shiftright("move_number", 8))
+    game = ("game_id", "white", "black", "white_elo", "black_elo")
+    stretch_of_game = F.xxhash64(*game, F.shiftright("move_number", 8))
     file_no, files = F.lit(0), 0
     for group, size in sorted(group_sizes.items()):
         needed = math.ceil(size / rows_per_file)

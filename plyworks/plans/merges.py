@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plyworks.archive.games import parse_games
 from plyworks.functions.chess import has_won
 from plyworks.operators.groups import latest_per_key
-from plyworks.operators.lineage import materialize
+from plyworks.operators.lineage import materialized
 from plyworks.operators.versions import newer_versions, signed_changes
 from plyworks.players.levels import with_buckets
 from plyworks.players.sides import named_sides
@@ -51,13 +51,12 @@ class GameStore:
             games = _oldest_versions(headers.distinct())
             self._table.upsert(games.withColumn("origin", F.lit("stored")))
 
-    def merge(self, records: DataFrame) -> None:
-        """Insert new games and replace corrected ones whole, in one atomic commit."""
-        games = delivered_games(records).withColumn("origin", F.lit("inserted"))
-        delivered = games.select(self._table.log.columns)
-        newer = newer_versions(delivered, self._table.lookup, "game_id", _VERSION_ORDER)
+    def merge(self, games: DataFrame) -> None:
+        """Insert new `delivered_games` and replace corrected ones whole, in one atomic commit."""
+        delivered = games.withColumn("origin", F.lit("inserted")).select(self._table.log.columns)
         origin = F.when(F.col("replaced.origin") != "inserted", "updated").otherwise("inserted")
-        self._table.upsert(newer.withColumn("origin", origin))
+        with newer_versions(delivered, self._table.lookup, "game_id", _VERSION_ORDER) as newer:
+            self._table.upsert(newer.withColumn("origin", origin))
 
     def read(self) -> DataFrame:
         """The games as of the last complete merge; origin is stored, updated or inserted."""
@@ -86,14 +85,28 @@ class RunningTotals:
         self.game_columns = schemas.column_names(counted)
         self.log = CommitLog(spark, f"{path}/totals", totals_schema)
 
-    def merge(self, games: DataFrame) -> None:
+    def merge(self, games: DataFrame, number: int | None = None) -> None:
         """Count the games that are new or newer, and take back the versions that they replace.
 
-        The totals are committed last. Games that a stopped merge stored without them are
-        overwritten by the next one.
+        The totals are committed last, under the next number unless a stream gives its batch's.
+        Games that a stopped merge stored without them are overwritten by the next one.
         """
-        number = self.log.next_number()
-        changes = self._store_changes(games.select(self.game_columns), number)
+        number = self.log.next_number() if number is None else number
+        games = games.select(self.game_columns)
+        if number == 0:
+            self._games.upsert(latest_per_key(games, ["game_id"], _VERSION_ORDER), number)
+            self._add(self._games.read(number).withColumn("sign", F.lit(1)), number)
+            return
+
+        look_up = partial(self._games.lookup, as_of=number - 1)
+        with (
+            newer_versions(games, look_up, "game_id", _VERSION_ORDER) as found,
+            materialized(found) as newer,
+        ):
+            self._games.upsert(newer, number)
+            self._add(signed_changes(newer), number)
+
+    def _add(self, changes: DataFrame, number: int) -> None:
         key, count, *sums = self.log.columns
         totals = (
             self.log.read(number - 1)
@@ -103,15 +116,6 @@ class RunningTotals:
         )
         self.log.write(totals.where(F.col(count) > 0), number)
 
-    def _store_changes(self, games: DataFrame, number: int) -> DataFrame:
-        if number == 0:
-            self._games.upsert(latest_per_key(games, ["game_id"], _VERSION_ORDER), number)
-            return self._games.read(number).withColumn("sign", F.lit(1))
-        look_up = partial(self._games.lookup, as_of=number - 1)
-        newer = materialize(newer_versions(games, look_up, "game_id", _VERSION_ORDER))
-        self._games.upsert(newer, number)
-        return signed_changes(newer)
-
 
 class PlayerTotals:
     """Each player's games, wins, total rating change and level, over all current games."""
@@ -142,9 +146,9 @@ class PlayerTotals:
             games = with_buckets(headers.where(F.col("game_id") != ""))
             self._totals.merge(_oldest_versions(games))
 
-    def merge(self, records: DataFrame) -> None:
-        """Bring the totals up to date with a delivery."""
-        self._totals.merge(delivered_games(records))
+    def merge(self, games: DataFrame) -> None:
+        """Bring the totals up to date with some `delivered_games`."""
+        self._totals.merge(games)
 
     def read(self) -> DataFrame:
         """The totals as of the last complete merge."""

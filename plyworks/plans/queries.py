@@ -1,22 +1,32 @@
 """The maintenance jobs of a data folder. Given the same `output_dir` again, they carry on there."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.archive.games import archive_names
+from plyworks.operators.lineage import materialized
 from plyworks.plans.backfill import Backfill
 from plyworks.plans.compaction import compact_moves
-from plyworks.plans.merges import GameStore, PlayerTotals
+from plyworks.plans.merges import GameStore, PlayerTotals, delivered_games
 from plyworks.sources.folders import new_folder
-from plyworks.sources.tables import load_table, spread
+from plyworks.sources.tables import load_table, load_text_table
 
 
-def _archives(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    records = load_table(spark, data_dir, "pgn_records")
-    for name in archive_names(records):
-        yield spread(records.where(F.col("archive_name") == name))
+def _merge_archives(
+    spark: SparkSession, data_dir: str, store: GameStore | PlayerTotals
+) -> DataFrame:
+    """Start a store from the loaded headers, and give it each archive as a commit of its own.
+
+    The raw text is read and parsed once, however many archives it is filed in.
+    """
+    store.create(load_table(spark, data_dir, "game_headers"))
+    tags = delivered_games(load_text_table(spark, data_dir, "pgn_records")).drop("movetext")
+    with materialized(tags, partition_by="archive_name") as by_archive:
+        # Partition folders cannot tell an empty name from a null one.
+        games = by_archive.fillna("", ["archive_name"])
+        for name in archive_names(games):
+            store.merge(games.where(F.col("archive_name") == name))
+    return store.read()
 
 
 def archive_backfill(
@@ -34,10 +44,7 @@ def archive_backfill(
 def games_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered and corrected games into the stored ones, archive by archive."""
     store = GameStore(spark, output_dir or new_folder(spark, "games"))
-    store.create(load_table(spark, data_dir, "game_headers"))
-    for archive in _archives(spark, data_dir):
-        store.merge(archive)
-    return store.read()
+    return _merge_archives(spark, data_dir, store)
 
 
 def player_totals_merge(
@@ -45,10 +52,7 @@ def player_totals_merge(
 ) -> DataFrame:
     """Keep per-player totals current archive by archive, taking back corrected games."""
     totals = PlayerTotals(spark, output_dir or new_folder(spark, "player-totals"))
-    totals.create(load_table(spark, data_dir, "game_headers"))
-    for archive in _archives(spark, data_dir):
-        totals.merge(archive)
-    return totals.read()
+    return _merge_archives(spark, data_dir, totals)
 
 
 def move_table_compaction(

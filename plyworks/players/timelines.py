@@ -11,7 +11,6 @@ from plyworks.functions.chess import has_won, score
 from plyworks.functions.numbers import floor_div
 from plyworks.functions.presence import known
 from plyworks.functions.utc import HOUR_S, later_by_more_than, utc_date
-from plyworks.operators.lineage import materialize
 from plyworks.operators.sequences import BLOCK, in_balanced_blocks, run_number, with_previous
 from plyworks.players.sides import (
     RATING_DIFFS,
@@ -85,19 +84,17 @@ def rating_chain_breaks(headers: DataFrame) -> DataFrame:
     sides = distinct_rated_sides(headers).select(
         "player", *SIDE_ORDER, "color", "rating", "new_rating"
     )
-    blocks = materialize(in_balanced_blocks(sides, ["player", *SIDE_ORDER]))
-    return (
-        with_previous(blocks, ["player"], SIDE_ORDER, ["game_id", "new_rating"])
-        .select(
-            "game_id",
-            "color",
-            "player",
-            F.col("previous.game_id").alias("previous_game_id"),
-            "rating",
-            F.col("previous.new_rating").alias("expected_rating"),
-            (F.col("rating") - F.col("previous.new_rating")).alias("jump"),
-        )
-        .where(F.col("jump") != 0)
+    blocks = in_balanced_blocks(sides, ["player", *SIDE_ORDER])
+    jump = F.col("rating") - F.col("previous.new_rating")
+    breaks = with_previous(blocks, ["player"], SIDE_ORDER, ["game_id", "new_rating"], jump != 0)
+    return breaks.select(
+        "game_id",
+        "color",
+        "player",
+        F.col("previous.game_id").alias("previous_game_id"),
+        "rating",
+        F.col("previous.new_rating").alias("expected_rating"),
+        jump.alias("jump"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plyworks.sources.folders import check_replaceable
+
 # Quotes are doubled as RFC 4180 asks, and spaces belong to the value: `ann ` is not `ann`.
 _DIALECT = {
     "header": True,
@@ -16,6 +18,7 @@ _ROWS_PER_FILE = 2_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing what an earlier run wrote there."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 

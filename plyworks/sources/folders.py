@@ -10,6 +10,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark's own _SUCCESS file can be switched off, and appears before a result has been checked.
 _COMPLETE_MARKER = "_COMPLETE"
 
+# What Spark leaves in an output folder: part files, partition folders, markers and checksums.
+_WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as that system's object."""
@@ -31,6 +34,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier result, so that a typo erases nothing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter(_WRITTEN_BY_SPARK)
+    if len(file_system.listStatus(location, is_output)) < len(file_system.listStatus(location)):
+        raise FileExistsError(f"{path} holds files that are not an earlier result.")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything which belongs in the folder has been written."""
     file_system, marker = _locate(spark, f"{folder}/{_COMPLETE_MARKER}")
@@ -60,7 +73,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 class ScratchFolder:
-    """A new folder for intermediate results, removed at the latest when the application ends."""
+    """A new folder for intermediate results.
+
+    It is removed at the end of its `with` block if it has one, or else when the application ends.
+    """
 
     def __init__(self, spark: SparkSession):
         self.path = new_folder(spark, "scratch")
@@ -68,6 +84,12 @@ class ScratchFolder:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def __enter__(self) -> "ScratchFolder":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Free the space early, once nothing will read the folder again."""
         self._file_system.delete(self._location, True)

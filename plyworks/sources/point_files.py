@@ -1,9 +1,15 @@
-"""The result folder of a clustering run: CSV part files of scaled, labelled points."""
+"""The result folder of a clustering run: CSV part files of scaled, labelled points.
+
+Checksum, scratch and unfinished files are ignored. Fields are found by each file's own header,
+because files may order them differently and Spark's CSV reader goes by position. A missing or
+unreadable value is null and its row stays.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.functions.numbers import DECIMAL, INTEGER, finite, parse
+from plyworks.operators.lineage import as_lookup, materialize
 from plyworks.sources.csv_files import write_csv
 from plyworks.sources.tables import source_file_name
 
@@ -16,44 +22,64 @@ HEADER_NAMES = {
 }
 
 
-def parse_points(files: DataFrame) -> DataFrame:
-    """One row per point in the part files among (file_name, file_text).
-
-    Checksum, scratch and unfinished files are ignored. Fields are found by each file's own
-    header, because files may order them differently and Spark's CSV reader goes by position.
-    A missing or unreadable value is null and its row stays.
-    """
-    name = F.col("file_name")
-    parts = files.where(name.contains("part") & name.endswith(".csv") & ~name.startswith("."))
-    lines = parts.select("file_name", F.split("file_text", r"\r?\n").alias("lines"))
-
-    header = F.split(F.get("lines", 0), ",")
-    indexes = {
-        column: (F.array_position(header, header_name) - 1).cast("int")
+def _field_indexes(header: Column) -> Column:
+    """A struct with each column's index among a header's fields; -1 if it is not there."""
+    names = F.split(header, ",")
+    indexes = (
+        (F.array_position(names, header_name) - 1).cast("int").alias(column)
         for column, header_name in HEADER_NAMES.items()
-    }
-    points = (
-        lines.withColumns(indexes)
-        .select("file_name", *indexes, F.posexplode_outer("lines").alias("line_index", "line"))
-        .where((F.col("line_index") > 0) & (F.col("line") != ""))
-        .withColumn("fields", F.split("line", ","))
     )
+    return F.struct(*indexes).alias("indexes")
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    """The points in (file_name, indexes, line), the lines below the headers."""
 
     def value(column: str) -> Column:
-        text = F.get("fields", F.col(column))
+        text = F.get("fields", F.col("indexes")[column])
         if column == "cluster_no":
             return parse(text, INTEGER, "long")
         return finite(parse(text, DECIMAL, "double"))
 
+    points = lines.where(F.col("line") != "").withColumn("fields", F.split("line", ","))
     return points.select("file_name", *(value(column).alias(column) for column in HEADER_NAMES))
 
 
+def parse_points(files: DataFrame) -> DataFrame:
+    """One row per point in a folder that is held as (file_name, file_text).
+
+    The lines are shared out before they are parsed, so one large file does not hold up the job.
+    """
+    name = F.col("file_name")
+    lines = (
+        files.where(name.contains("part") & name.endswith(".csv") & ~name.startswith("."))
+        .select(name, F.split("file_text", r"\r?\n").alias("lines"))
+        .select(name, _field_indexes(F.get("lines", 0)), "lines")
+        .select(name, "indexes", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+    )
+    return _parse_lines(lines.hint("rebalance"))
+
+
 def read_point_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All points of a result folder as one typed table, empty if the folder holds none."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*part*.csv")
-    return parse_points(
-        files.select(source_file_name().alias("file_name"), F.col("value").alias("file_text"))
+    """All points of a result folder as one typed table, empty if the folder holds none.
+
+    Large files are read in splits. Each line is stored with its position, which tells a file's
+    header from its other lines without opening the files twice.
+    """
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = materialize(
+        spark.read.text(folder, lineSep="\n", pathGlobFilter="*part*.csv").select(
+            "_metadata.file_path",
+            source_file_name().alias("file_name"),
+            position.alias("position"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    headers = lines.groupBy("file_path").agg(
+        F.min("position").alias("header_position"), _field_indexes(F.min_by("line", "position"))
     )
+    described = lines.join(as_lookup(headers), "file_path")
+    return _parse_lines(described.where(F.col("position") > F.col("header_position")))
 
 
 def write_point_folder(points: DataFrame, folder: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.sources import schemas
+from plyworks.sources.folders import check_replaceable
 
 TABLES = {
     "pgn_records": schemas.PGN_RECORDS,
@@ -33,6 +34,7 @@ def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store rows as Parquet, replacing what an earlier run wrote, and return the stored table."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -122,4 +122,4 @@ class WinRate(StreamJob):
 
     def _count(self, games: DataFrame, batch_no: int) -> None:
         if not self._totals.log.has(batch_no):
-            self._totals.merge(games)
+            self._totals.merge(games, batch_no)

@@ -5,14 +5,14 @@ each of them has to count, so state is kept for good. `plyworks.session` puts it
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plyworks.sources.commits import KeyedTable
+from plyworks.sources.commits import CommitLog, KeyedTable
 
 
 class StreamJob(ABC):
@@ -86,14 +86,22 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return self.aggregate(feed).writeStream.outputMode("update").foreachBatch(self._publish)
+        return commit_updates(self.aggregate(feed), self.table.log, self.table.upsert)
 
-    def _publish(self, changed: DataFrame, batch_no: int) -> None:
-        if self.table.log.has(batch_no):
+
+def commit_updates(
+    rows: DataFrame, log: CommitLog, store: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Have `store` commit what each batch of a stateful query changes to `log`, exactly once."""
+
+    def publish(changed: DataFrame, batch_no: int) -> None:
+        if log.has(batch_no):
             # A batch that is replayed after a stop must still run in full to commit its state.
             changed.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(changed, batch_no)
+            store(changed, batch_no)
+
+    return rows.writeStream.outputMode("update").foreachBatch(publish)
 
 
 def first_arrivals(feed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,21 +1,46 @@
-"""Jobs on the live feed of plies, whose messages come out of order, twice or not at all."""
+"""Jobs on the live feed of plies, whose messages come out of order, twice or not at all.
 
-from pyspark.sql import Column, DataFrame
+A late ply can fill any gap, so what each ply said is kept as state. It is held in stretches of a
+game, which bounds a state row however long the game claims to be and makes most games one row.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from plyworks.functions import chess, plies
 from plyworks.functions.numbers import floor_div, has_form
 from plyworks.functions.utc import HOUR_S, later_by_more_than
 from plyworks.sources import schemas
-from plyworks.streaming.jobs import AppendJob, UpsertJob, first_arrivals
+from plyworks.sources.commits import CommitLog
+from plyworks.streaming.jobs import StreamJob, UpsertJob, commit_updates
 
+STRETCH_PLIES = 512
+
+
+def _stretch_of(ply_no: Column) -> Column:
+    return floor_div(ply_no, STRETCH_PLIES)
 
-class LiveClocks(UpsertJob):
-    """Track each side's clock and thinking time. A ply is timed once the one before it is in.
 
-    A late ply can fill any gap, so a side's clocks are all kept as state. They are held in
-    stretches of `STRETCH_PLIES`, which bounds a state row however long a game claims to be.
+def _stretches(feed: DataFrame, keys: Sequence[str], step: int, **readings: Column) -> DataFrame:
+    """Per key and `stretch`, the plies `seen` so far: each once and in order, with its readings.
+
+    A ply also goes to the stretch of the one `step` after it, which has to look back at it.
     """
+    ply_no = F.col("ply_no")
+    reached = F.sequence(_stretch_of(ply_no), _stretch_of(ply_no.cast("long") + step))
+    ply = F.struct(ply_no, *(value.alias(name) for name, value in readings.items()))
+    return (
+        feed.withColumn("stretch", F.explode(reached))
+        .groupBy(*keys, "stretch")
+        .agg(F.sort_array(F.collect_set(ply)).alias("seen"))
+    )
+
+
+class LiveClocks(UpsertJob):
+    """Track each side's clock and thinking time. A ply is timed once the one before it is in."""
 
     feed_schema = schemas.PLY_FEED
     schema = """
@@ -24,41 +49,31 @@ class LiveClocks(UpsertJob):
     """
     keys = ("game_id", "color", "stretch")
 
-    STRETCH_PLIES = 512
-
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        def stretch_of(ply_no: Column) -> Column:
-            return floor_div(ply_no, self.STRETCH_PLIES)
-
         def thinking_s(ply: Column, index: Column) -> Column:
             before = F.get("seen", index - 1)
             spent = before["clock_s"] + ply["increment_s"] - ply["clock_s"]
             return F.when(ply["ply_no"] - before["ply_no"] == 2, spent)
 
-        ply_no, clock = F.col("ply_no"), F.col("clock_text")
-        reading = F.struct(
-            ply_no,
-            plies.clock_seconds(clock).alias("clock_s"),
-            chess.increment_seconds(F.col("time_control")).alias("increment_s"),
+        clock = F.col("clock_text")
+        clocked = feed.where(has_form(clock, plies.CLOCK))
+        sides = _stretches(
+            clocked.withColumn("color", chess.color_of_ply(F.col("ply_no"))),
+            ["game_id", "color"],
+            step=2,
+            clock_s=plies.clock_seconds(clock),
+            increment_s=chess.increment_seconds(F.col("time_control")),
         )
-        # A stretch's last ply also goes to the next stretch, to time the first ply there.
-        stretches = F.sequence(stretch_of(ply_no), stretch_of(ply_no.cast("long") + 2))
-        own = F.filter("seen", lambda ply: stretch_of(ply["ply_no"]) == F.col("stretch"))
-        return (
-            feed.where(has_form(clock, plies.CLOCK))
-            .withColumn("stretch", F.explode(stretches))
-            .groupBy("game_id", chess.color_of_ply(ply_no).alias("color"), "stretch")
-            .agg(F.sort_array(F.collect_set(reading)).alias("seen"))
-            .withColumns({"own": own, "times": F.array_compact(F.transform("seen", thinking_s))})
-            .select(
-                *self.keys,
-                F.size("own").alias("plies"),
-                F.array_max("own")["ply_no"].alias("last_ply_no"),
-                F.array_max("own")["clock_s"].alias("last_clock_s"),
-                F.size("times").alias("timed_plies"),
-                F.expr("aggregate(times, 0L, (total, s) -> total + s)").alias("thinking_total_s"),
-                F.array_max("times").alias("longest_think_s"),
-            )
+        own = F.filter("seen", lambda ply: _stretch_of(ply["ply_no"]) == F.col("stretch"))
+        times = F.array_compact(F.transform("seen", thinking_s))
+        return sides.withColumns({"own": own, "times": times}).select(
+            *self.keys,
+            F.size("own").alias("plies"),
+            F.array_max("own")["ply_no"].alias("last_ply_no"),
+            F.array_max("own")["clock_s"].alias("last_clock_s"),
+            F.size("times").alias("timed_plies"),
+            F.expr("aggregate(times, 0L, (total, s) -> total + s)").alias("thinking_total_s"),
+            F.array_max("times").alias("longest_think_s"),
         )
 
     def read(self) -> DataFrame:
@@ -73,10 +88,11 @@ class LiveClocks(UpsertJob):
         )
 
 
-class BlunderAlerts(AppendJob):
+class BlunderAlerts(StreamJob):
     """Raise one alert for each move that loses two pawns or more against the ply before it.
 
-    The feed is joined to itself, so it does not matter which of the two plies comes first.
+    A stretch is searched whenever it changes, so it does not matter which of the two plies comes
+    first, and the alerts that were raised before are dropped.
     """
 
     feed_schema = schemas.PLY_FEED
@@ -88,36 +104,43 @@ class BlunderAlerts(AppendJob):
     # Plies that are dated further apart than this are not taken for neighbours.
     MAX_APART_S = HOUR_S
 
-    def new_rows(self, feed: DataFrame) -> DataFrame:
-        # In binary floating point 2.3 - 0.3 falls short of 2, so losses are taken on decimals.
-        evaluated = feed.where(has_form(F.col("eval_text"), plies.EVAL)).select(
-            "game_id",
-            F.col("ply_no").cast("long"),
-            "san",
-            "played_at",
-            F.col("eval_text").cast("decimal(37, 27)").alias("eval_after"),
-        )
-        moves = first_arrivals(evaluated, ["game_id", "ply_no"])
-        positions = moves.select(
-            "game_id",
-            (F.col("ply_no") + 1).alias("ply_no"),
-            F.col("played_at").alias("reached_at"),
-            F.col("eval_after").alias("eval_before"),
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self._alerts = CommitLog(spark, f"{output_dir}/table", self.schema)
+
+    def read(self) -> DataFrame:
+        return self._alerts.read_all()
+
+    def _writer(self, feed: DataFrame) -> DataStreamWriter:
+        new_alerts = self._blunders(feed).dropDuplicates(["game_id", "ply_no"])
+        return commit_updates(new_alerts, self._alerts, self._alerts.write)
+
+    def _blunders(self, feed: DataFrame) -> DataFrame:
+        evaluated = feed.where(has_form(F.col("eval_text"), plies.EVAL))
+        readings = {name: F.col(name) for name in ("san", "played_at", "eval_text")}
+        pairs = (
+            _stretches(evaluated, ["game_id"], step=1, **readings)
+            .select("game_id", "seen", F.posexplode("seen").alias("index", "ply"))
+            .select("game_id", "ply.*", F.get("seen", F.col("index") - 1).alias("before"))
         )
-        times = ("played_at", "reached_at")
-        loss = chess.own_view(F.col("eval_before") - F.col("eval_after"), F.col("color"))
+        times = ("before.played_at", "played_at")
+        evaluations = (F.col("before.eval_text"), F.col("eval_text"))
+        # In binary floating point 2.3 - 0.3 falls short of 2, so losses are taken on decimals.
+        before, after = (text.cast("decimal(37, 27)") for text in evaluations)
+        color = chess.color_of_ply(F.col("ply_no"))
+        loss = chess.own_view(before - after, color)
         return (
-            moves.join(positions, ["game_id", "ply_no"])
+            pairs.where(F.col("ply_no") - F.col("before.ply_no") == 1)
             .where(~later_by_more_than(F.greatest(*times), F.least(*times), self.MAX_APART_S))
-            .withColumn("color", chess.color_of_ply(F.col("ply_no")))
-            .withColumn("loss", loss)
-            .where(F.col("loss") >= chess.BLUNDER_PAWNS)
+            .where(loss >= chess.BLUNDER_PAWNS)
             .select(
                 "game_id",
-                F.col("ply_no").cast("int"),
-                "color",
+                "ply_no",
+                color.alias("color"),
                 "san",
                 "played_at",
-                *(F.col(name).cast("double") for name in ("eval_before", "eval_after", "loss")),
+                before.cast("double").alias("eval_before"),
+                after.cast("double").alias("eval_after"),
+                loss.cast("double").alias("loss"),
             )
         )

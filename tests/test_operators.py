@@ -113,11 +113,11 @@ def test_only_newer_versions_replace_stored_ones(spark):
     schema = "k string, version int, v string"
     stored = spark.createDataFrame([("a", None, "first"), ("b", 5, "b5"), ("c", 5, "c5")], schema)
     arrivals = [("a", 1, "a1"), ("a", 2, "a2"), ("b", 4, "b4"), ("c", 5, "c5"), ("d", 1, "d1")]
-    newer = newer_versions(
-        spark.createDataFrame(arrivals, schema),
-        lambda keys: stored.join(keys, "k", "left_semi"),
-        "k",
-        ["version"],
-    )
-    changes = signed_changes(newer).select("v", "sign")
-    assert rows_of(changes) == [("a2", 1), ("d1", 1), ("first", -1)]
+    delivered = spark.createDataFrame(arrivals, schema)
+
+    def look_up(keys):
+        return stored.join(keys, "k", "left_semi")
+
+    with newer_versions(delivered, look_up, "k", ["version"]) as newer:
+        changes = signed_changes(newer).select("v", "sign")
+        assert rows_of(changes) == [("a2", 1), ("d1", 1), ("first", -1)]

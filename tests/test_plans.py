@@ -14,7 +14,7 @@ from plyworks.clustering.plots import labelled_points
 from plyworks.moves.derive import move_table
 from plyworks.plans import archive_run, compaction, exports
 from plyworks.plans.backfill import Backfill
-from plyworks.plans.merges import GameStore, PlayerTotals
+from plyworks.plans.merges import GameStore, PlayerTotals, delivered_games
 from plyworks.sources.commits import CommitLog, KeyedTable
 from plyworks.sources.csv_files import read_csv, write_csv
 from plyworks.sources.tables import load_table
@@ -158,7 +158,8 @@ def deliveries(spark):
     first = [game_text("old", ("ann", "bob"), result="*"), game_text("new", ("cy", "bob"))]
     second = [game_text("old", ("ann", "bob")), game_text("new", ("cy", "bob"), result="0-1")]
     headers = table(spark, "game_headers", [stored, stored, {"game_id": "untouched"}])
-    return headers, records(spark, first), records(spark, second, first_id=10)
+    archives = records(spark, first), records(spark, second, first_id=10)
+    return headers, *map(delivered_games, archives)
 
 
 def test_merges_can_be_replayed_and_reordered(spark, tmp_path, deliveries):

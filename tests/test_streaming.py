@@ -118,7 +118,7 @@ def test_an_old_game_can_set_the_peak_but_not_the_current_rating(feed):
     assert rows_of(job.table.log.read_latest().select("player")) == [("ann",)]
 
 
-@pytest.mark.parametrize("first", [1, plies.LiveClocks.STRETCH_PLIES - 3])
+@pytest.mark.parametrize("first", [1, plies.STRETCH_PLIES - 3])
 def test_a_late_ply_closes_the_gap_in_a_clock(feed, first):
     inbox = feed(plies.LiveClocks, "ply_feed")
     job = inbox.deliver(message(first + 4, "0:09:00"), message(first), message(first))
@@ -127,14 +127,17 @@ def test_a_late_ply_closes_the_gap_in_a_clock(feed, first):
     assert rows_of(job.read()) == [("g", "White", 3, first + 4, 540, 2, 70, 55)]
 
 
-def test_a_blunder_is_reported_once_whichever_ply_comes_first(feed):
+@pytest.mark.parametrize("ply_no", [3, plies.STRETCH_PLIES])
+def test_a_blunder_is_reported_once_whichever_ply_comes_first(feed, ply_no):
     inbox = feed(plies.BlunderAlerts, "ply_feed")
-    before, blunder = message(2, evaluation="2.3"), message(3, evaluation="0.3")
-    too_late = message(4, evaluation="9", played_at=at(minutes=61))
+    color, sign = ("White", 1) if ply_no % 2 else ("Black", -1)
+    before = message(ply_no - 1, evaluation=str(sign * 2.3))
+    blunder = message(ply_no, evaluation=str(sign * 0.3))
+    too_late = message(ply_no + 1, evaluation=str(sign * 9), played_at=at(minutes=61))
     assert inbox.deliver(blunder, too_late).read().isEmpty()
     inbox.deliver(before, before)
     alerts = inbox.deliver(blunder, before).read().drop("san", "played_at")
-    assert rows_of(alerts) == [("g", 3, "White", 2.3, 0.3, 2.0)]
+    assert rows_of(alerts) == [("g", ply_no, color, sign * 2.3, sign * 0.3, 2.0)]
 
 
 def test_drift_figures_add_up_over_batches(spark, feed, empty_logs):
