@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.clustering.features import MOVE_KEY, SCALED_FEATURES, complete_moves, scaled_name
 from plyworks.clustering.model import ClusterModel
 from plyworks.functions.numbers import floor_div
 from plyworks.operators.groups import with_overall_share
+from plyworks.sources import schemas
 from plyworks.sources.tables import write_table
 
 # The planes on which moves are drawn, as (x feature, y feature).
@@ -58,6 +59,12 @@ def store_members(points: DataFrame, centres: DataFrame, output_dir: str) -> Dat
     return write_table(members.hint("rebalance", "cluster_no"), output_dir, "cluster_no")
 
 
+def read_members(spark: SparkSession, members_dir: str, cluster_no: int) -> DataFrame:
+    """One cluster's points out of `store_members`; the other clusters' files are not opened."""
+    members = spark.read.schema(schemas.CENTRES).parquet(members_dir)
+    return members.where(F.col("cluster_no") == cluster_no)
+
+
 def member_summary(members: DataFrame, centres: DataFrame) -> DataFrame:
     """Per cluster, empty ones too: its points, those in the plotted range, and their mean."""
     in_view = F.col("scaled_thinking_s").between(*PLOTTED_THINKING_RANGE)

@@ -1,0 +1,47 @@
+"""The move clustering as a Spark ML pipeline.
+
+`plyworks.clustering.kmeans` needs far fewer passes and caches nothing. This one is for carrying on
+from earlier Spark ML runs: the same seed on the same files gives the same centres as those did.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+from pyspark.sql import DataFrame
+
+from plyworks.clustering.features import MOVE_FEATURES, Scaling
+from plyworks.clustering.kmeans import MAX_ITERATIONS, MOVE_CLUSTERS
+from plyworks.clustering.model import ClusterModel
+
+
+def estimator(
+    k: int = MOVE_CLUSTERS, features: Sequence[str] = MOVE_FEATURES, seed: int = 1
+) -> Pipeline:
+    """Assembling, min-max scaling and k-means, to be fitted on rows with finite features."""
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=list(features), outputCol="vector"),
+            MinMaxScaler(inputCol="vector", outputCol="scaled"),
+            KMeans(featuresCol="scaled", k=k, seed=seed, maxIter=MAX_ITERATIONS),
+        ]
+    )
+
+
+def as_cluster_model(fitted: PipelineModel) -> ClusterModel:
+    """A fitted `estimator` in the form that labelling, refitting and the streams take."""
+    assembler, scaler, clusters = fitted.stages
+    ends = zip(scaler.originalMin.tolist(), scaler.originalMax.tolist(), strict=True)
+    scaling = Scaling(dict(zip(assembler.getInputCols(), ends, strict=True)))
+    centres = (tuple(centre.tolist()) for centre in clusters.clusterCenters())
+    return ClusterModel(scaling, dict(enumerate(centres)))
+
+
+def fit(
+    rows: DataFrame, k: int = MOVE_CLUSTERS, features: Sequence[str] = MOVE_FEATURES, seed: int = 1
+) -> ClusterModel:
+    """Fit the `estimator` on all rows. No rows give a model without centres."""
+    if rows.isEmpty():
+        return ClusterModel(Scaling.min_max(rows, features), {})
+    return as_cluster_model(estimator(k, features, seed).fit(rows))

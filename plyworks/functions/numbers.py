@@ -1,6 +1,7 @@
 """Strict text-to-number conversions, and arithmetic that never fails a job."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +55,11 @@ def floor_to(value: Column, step: int) -> Column:
     return floor_div(value, step) * step
 
 
+def band_start(value: Column, starts: Sequence[int]) -> Column:
+    """The greatest of the positive `starts` that the value reaches, or else 0."""
+    return F.greatest(F.lit(0), *(F.when(value >= start, start) for start in starts))
+
+
 def floored_mean(first: Column, second: Column) -> Column:
     """The mean of two integers, floored, without overflow."""
     return floor_div(first.cast("long") + second, 2)

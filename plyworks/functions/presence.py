@@ -1,4 +1,4 @@
-"""Conditions on missing values."""
+"""Dealing with missing and conflicting values."""
 
 from functools import reduce
 from operator import and_
@@ -15,3 +15,8 @@ def known(*columns: str) -> Column:
 def is_filled(column: str) -> Column:
     """Whether a name or an id is neither null nor empty."""
     return known(column) & (F.col(column) != "")
+
+
+def agreed(value: Column) -> Column:
+    """An aggregate: the one value that a group's rows give; null if they give none or several."""
+    return F.when(F.min(value) == F.max(value), F.min(value))

@@ -1,4 +1,4 @@
-"""Screening for engine use.
+"""Screening for engine use and for arranged results.
 
 Someone who relays an engine's moves loses less evaluation than others of their rating, and takes
 about as long over easy moves as over hard ones. Either alone is common, so an account is flagged
@@ -28,6 +28,9 @@ MAX_COUNTED_LOSS = 3.0
 # Added to a measure before its logarithm is taken, so that 0 is extreme but finite.
 _NEGLIGIBLE = 0.05
 
+# However far apart two ratings are, a result is never certain.
+MIN_GAME_VARIANCE = 0.01
+
 
 def _play_measures(moves: DataFrame, min_moves: int) -> DataFrame:
     """Per player, accuracy and evenness over the moves that tested them."""
@@ -81,21 +84,32 @@ def _below_peers(players: DataFrame, name: str) -> Column:
     return F.coalesce(F.try_divide(usual - value, F.lit(deviation)), F.lit(0.0))
 
 
-def _results(headers: DataFrame) -> DataFrame:
-    """Per player, by how many deviations their points exceed what the ratings predicted."""
-    opponent_rating = F.col("white_elo").cast("long") + F.col("black_elo") - F.col("rating")
-    expected = expected_score(F.col("rating") - opponent_rating)
-    surplus = F.sum(score(F.col("result"), F.col("color")) - expected)
+def _results(headers: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the points scored and predicted, and the difference in deviations (`results_z`)."""
+    expected = expected_score(F.col("rating").cast("long") - F.col("opponent_rating"))
+    points = F.sum(score(F.col("result"), F.col("color")))
+    variance = F.sum(F.greatest(expected * (1 - expected), F.lit(MIN_GAME_VARIANCE)))
     return (
         game_sides(contests(headers.where(known(*RATINGS)), *RATINGS))
-        .groupBy("player")
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("games"),
-            F.try_divide(surplus, F.sqrt(F.sum(expected * (1 - expected)))).alias("results_z"),
+            points.alias("points"),
+            F.sum(expected).alias("expected_points"),
+            ((points - F.sum(expected)) / F.sqrt(variance)).alias("results_z"),
         )
     )
 
 
+def lopsided_pairs(headers: DataFrame, min_games: int = 5, min_z: float = 3.0) -> DataFrame:
+    """Players who score implausibly well against one opponent, as when an account feeds another.
+
+    Among very many pairs some get this far by chance, so `results_z` orders a queue for review.
+    """
+    pairs = _results(headers, "player", "opponent")
+    return pairs.where((F.col("games") >= min_games) & (F.col("results_z") >= min_z))
+
+
 def engine_use_suspects(
     moves: DataFrame, headers: DataFrame, min_moves: int = 30, min_suspicion: float = 4.0
 ) -> DataFrame:
@@ -113,7 +127,7 @@ def engine_use_suspects(
     }
     return (
         players.withColumns(evidence)
-        .join(_results(headers), "player", "left")
+        .join(_results(headers, "player").drop("points", "expected_points"), "player", "left")
         .fillna(0, ["games"])
         .withColumn("suspicion", (F.col("accuracy_z") + F.col("evenness_z")) / math.sqrt(2))
         .withColumn("flagged", (F.col("suspicion") >= min_suspicion) & (F.least(*evidence) >= 1))

@@ -5,11 +5,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.chess import BLUNDER_PAWNS, COLORS, FINISHED, WHITE_WINS, move_loss
+from plyworks.functions.chess import (
+    BLUNDER_PAWNS,
+    COLORS,
+    FINISHED,
+    LAST_OPENING_MOVE,
+    WHITE_WINS,
+    move_loss,
+)
 from plyworks.functions.numbers import clip, finite, is_finite
 from plyworks.functions.presence import known
 from plyworks.models.training import fit_linear, log_seconds, split_by_game
-from plyworks.moves.thinking import LAST_OPENING_MOVE
 from plyworks.operators.lineage import materialize
 
 # Thinking time rises and falls over a game; the fitted curve may bend at these move numbers.

@@ -39,3 +39,8 @@ def engine_use_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose accuracy and even thinking times are implausible for their rating."""
     headers = load_table(spark, data_dir, "game_headers")
     return fair_play.engine_use_suspects(_moves(spark, data_dir), headers)
+
+
+def lopsided_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs whose results are too one-sided for their ratings, a sign of boosting."""
+    return fair_play.lopsided_pairs(load_table(spark, data_dir, "game_headers"))

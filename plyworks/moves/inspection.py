@@ -28,7 +28,7 @@ def _residual(order: str) -> Column:
 
 
 def _faulty_sides(moves: DataFrame) -> DataFrame:
-    """The sides that repeat a move number or have a residual.
+    """The `side_hash` of each side that repeats a move number or has a residual.
 
     Move numbers are ticked off in 64-bit masks, so a sound side shuffles about one row.
     """
@@ -39,7 +39,8 @@ def _faulty_sides(moves: DataFrame) -> DataFrame:
         F.max_by("clock_s", "move_number").alias("clock_s"),
     )
     is_faulty = F.bool_or("repeats") | (_residual("stretch") != 0)
-    return stretches.groupBy(*_SIDE).agg(is_faulty.alias("faulty")).where("faulty").select(*_SIDE)
+    faulty = stretches.groupBy(*_SIDE).agg(is_faulty.alias("faulty")).where("faulty")
+    return faulty.select(F.xxhash64(*_SIDE).alias("side_hash"))
 
 
 def audit(moves: DataFrame) -> DataFrame:
@@ -52,8 +53,11 @@ def audit(moves: DataFrame) -> DataFrame:
     """
     needed = known("game_id", "move_number", "base_s", "increment_s", "thinking_s", "clock_s")
     usable = moves.where(needed & F.col("color").isin(*COLORS))
+    # Were the join on the side itself, the grouping would reuse its partitions, and adaptive
+    # execution could then not split a hot side.
+    is_suspect = F.xxhash64(*_SIDE) == F.col("side_hash")
     per_move = (
-        usable.join(as_lookup(_faulty_sides(usable)), _SIDE, "left_semi")
+        usable.join(as_lookup(_faulty_sides(usable)), is_suspect, "left_semi")
         .groupBy(*moves.columns)
         .count()
         .groupBy(*_SIDE, "move_number")
@@ -65,12 +69,13 @@ def audit(moves: DataFrame) -> DataFrame:
             F.min("clock_s").alias("clock_s"),
         )
     )
-    return per_move.groupBy(*_SIDE).agg(
+    sides = per_move.groupBy(*_SIDE).agg(
         F.sum("variants").alias("moves"),
         (F.sum("rows") - F.sum("variants")).alias("copies"),
         (F.sum("variants") - F.count("*")).alias("clashes"),
         _residual("move_number").alias("residual_s"),
     )
+    return sides.where("copies != 0 OR clashes != 0 OR residual_s != 0")
 
 
 def profile(table: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
-"""Older CSV exports of the move table, held as (file_name, line_no, line_text).
+"""Older CSV exports of the move table, as files or held as (file_name, line_no, line_text).
 
-Spark's CSV parser is forgiving: it pads short lines, trims numbers and takes `NaN`. These exports
-are known to be damaged in places, so their lines are held to the format strictly instead.
+Spark's CSV parser is forgiving: it pads short lines, trims numbers and takes `NaN`. The exports
+that are held as lines are known to be damaged in places, so those are held to the format strictly.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.functions.numbers import DECIMAL, INTEGER, finite, has_form, parse
+from plyworks.sources.csv_files import read_csv
 from plyworks.sources.tables import literal_table, write_table
 
 
@@ -54,6 +55,13 @@ _WELL_TYPED_LINE = ",".join(_FIELD_FORMS.get(field.data_type, _ANY_FIELD) for fi
 _CONTENT_BEFORE_COMMA = r'\G"?+((?<=")[^"]*+|[^",]*+)"?,'
 
 
+def read_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """A sound export's files as the move table, without the moves that it marks as deleted."""
+    schema = ", ".join(f"{field.header_name} {field.data_type}" for field in FIELDS)
+    moves = read_csv(spark, path, schema, multiline).toDF(*(field.column for field in FIELDS))
+    return moves.where("is_deleted IS NOT TRUE").drop("is_deleted")
+
+
 def _split_lines(lines: DataFrame, form: str) -> DataFrame:
     """The lines below the headers, with their unquoted `fields`; null for one of another form."""
     text = F.col("line_text")

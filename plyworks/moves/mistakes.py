@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions import chess
-from plyworks.functions.numbers import floor_div, is_finite
+from plyworks.functions.numbers import band_start, floor_div, is_finite
 from plyworks.functions.presence import is_filled, known
 from plyworks.operators.distributions import distribution, with_rank
 from plyworks.operators.groups import top_per_group
 from plyworks.operators.sequences import adjacent_values
 from plyworks.players.sides import with_mover, with_named_mover
 
-# The lower ends, in seconds left, of the clock bands after the one that starts at 0.
+# The lower ends, in seconds, of the bands of time left and of time spent that follow the one at 0.
 CLOCK_BANDS_S = (10, 30, 60, 180, 600)
+THINKING_BANDS_S = (2, 5, 10, 20, 40, 80)
 
 
 def with_loss(moves: DataFrame) -> DataFrame:
@@ -26,15 +27,10 @@ def with_loss(moves: DataFrame) -> DataFrame:
     )
 
 
-def time_pressure_errors(moves: DataFrame, bands_s: Sequence[int] = CLOCK_BANDS_S) -> DataFrame:
-    """The blunder rate and mean loss per mover's rating bucket and band of time left."""
-    reached = (F.when(F.col("clock_s") >= seconds, seconds) for seconds in bands_s)
+def _errors_by(moves: DataFrame, *keys: Column) -> DataFrame:
     return (
-        with_loss(with_mover(moves).where(known("rating", "clock_s")))
-        .groupBy(
-            chess.rating_bucket(F.col("rating")).alias("elo_bucket"),
-            F.greatest(F.lit(0), *reached).alias("clock_from_s"),
-        )
+        with_loss(with_mover(moves).where(known("rating")))
+        .groupBy(chess.rating_bucket(F.col("rating")).alias("elo_bucket"), *keys)
         .agg(
             F.count("*").alias("moves"),
             F.count_if("is_blunder").alias("blunders"),
@@ -44,6 +40,23 @@ def time_pressure_errors(moves: DataFrame, bands_s: Sequence[int] = CLOCK_BANDS_
     )
 
 
+def time_pressure_errors(moves: DataFrame, bands_s: Sequence[int] = CLOCK_BANDS_S) -> DataFrame:
+    """The blunder rate and mean loss per mover's rating bucket and band of time left."""
+    band = band_start(F.col("clock_s"), bands_s).alias("clock_from_s")
+    return _errors_by(moves.where(known("clock_s")), band)
+
+
+def thinking_time_payoff(moves: DataFrame, bands_s: Sequence[int] = THINKING_BANDS_S) -> DataFrame:
+    """The blunder rate and mean loss per rating bucket, phase of the game and band of time spent.
+
+    Phases are kept apart because opening moves are both quick and safe. A negative time says that
+    the clock was tampered with, not that the move was quick, so those moves have no band.
+    """
+    timed = moves.where(known("move_number") & (F.col("thinking_s") >= 0))
+    band = band_start(F.col("thinking_s"), bands_s).alias("thinking_from_s")
+    return _errors_by(timed, chess.game_phase(F.col("move_number")).alias("phase"), band)
+
+
 def player_accuracy(moves: DataFrame) -> DataFrame:
     """Each player's losses and median thinking time, ranked by blunder rate within their level."""
     judged = with_loss(with_named_mover(moves).where(known("rating", "thinking_s")))

@@ -83,6 +83,16 @@ def time_pressure_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return mistakes.time_pressure_errors(_moves(spark, data_dir))
 
 
+def thinking_time_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether longer thought goes with fewer mistakes, per rating bucket and phase."""
+    return mistakes.thinking_time_payoff(_moves(spark, data_dir))
+
+
+def clock_lead_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a lead on the clock adds to White's score in equally good positions."""
+    return thinking.clock_lead_value(_moves(spark, data_dir))
+
+
 def player_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's move quality and time use, placed among players of the same level."""
     return mistakes.player_accuracy(_moves(spark, data_dir))

@@ -1,11 +1,11 @@
 """How players spend their time. Negative thinking times and repeated rows count as they are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.chess import COLORS, own_view
-from plyworks.functions.numbers import finite, floor_to
-from plyworks.functions.presence import is_filled, known
+from plyworks.functions.chess import BLACK, COLORS, FINISHED, game_phase, own_view, white_score
+from plyworks.functions.numbers import clip, finite, floor_to
+from plyworks.functions.presence import agreed, is_filled, known
 from plyworks.operators.distributions import distribution
 from plyworks.operators.groups import share_within
 from plyworks.operators.lineage import as_lookup
@@ -25,18 +25,6 @@ PIECE_LETTERS = {
     "pawn": "abcdefgh",
 }
 
-LAST_OPENING_MOVE = 12
-LAST_MIDDLEGAME_MOVE = 40
-
-
-def game_phase(move_number: Column) -> Column:
-    """`opening`, `middlegame` or `endgame`, going by the move number alone."""
-    return (
-        F.when(move_number <= LAST_OPENING_MOVE, "opening")
-        .when(move_number <= LAST_MIDDLEGAME_MOVE, "middlegame")
-        .otherwise("endgame")
-    )
-
 
 def thinking_time_stats(moves: DataFrame) -> DataFrame:
     """Per move number, color and base time: mean, exact 90th and 10th percentile, deviation."""
@@ -133,3 +121,31 @@ def opening_time_use(moves: DataFrame, headers: DataFrame) -> DataFrame:
         .withColumn("time_share", share_within("total_s", "eco"))
         .drop("total_s")
     )
+
+
+def clock_lead_value(moves: DataFrame, max_pawns: int = 3) -> DataFrame:
+    """What time is worth: White's mean score by phase, evaluation and lead on the clock.
+
+    A position is a finished game after a full move whose rows agree on both clocks and on the
+    evaluation. That is taken to the nearest pawn, with `max_pawns` standing for all beyond it, and
+    the lead to the nearest tenth of the base time, up to half of it.
+    """
+    color, result = F.col("color"), F.col("result")
+    white_clock, black_clock = (agreed(F.when(color == c, F.col("clock_s"))) for c in COLORS)
+    positions = (
+        moves.where(is_filled("game_id") & known("move_number"))
+        .where(result.isin(*FINISHED) & (F.col("base_s") > 0))
+        .groupBy("game_id", "move_number", "base_s", white_score(result).alias("score"))
+        .agg(
+            (white_clock.cast("long") - black_clock).alias("lead_s"),
+            agreed(F.when(color == BLACK, finite(F.col("eval")))).cast("double").alias("eval"),
+        )
+        .where(known("lead_s", "eval"))
+    )
+    pawns = F.floor(clip(F.col("eval"), -max_pawns, max_pawns) + 0.5)
+    tenths = F.floor(clip(10 * F.col("lead_s") / F.col("base_s"), -5, 5) + 0.5)
+    return positions.groupBy(
+        game_phase(F.col("move_number")).alias("phase"),
+        pawns.alias("pawns"),
+        (tenths * 10).alias("clock_lead_percent"),
+    ).agg(F.count("*").alias("positions"), F.avg("score").alias("white_score"))

@@ -1,10 +1,18 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.operators.lineage import as_lookup, materialize, measure
 
+# A task follows this many Arrow batches of links at a time, by default half a million links.
+_BATCHES_AT_ONCE = 50
+
 
 def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
     """Each link between two different nodes once, and how many there are."""
@@ -17,19 +25,43 @@ def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
     return materialize(measured), size.get["links"]
 
 
+def _lowest_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """For each of the nodes numbered from 0, the lowest that links (a, b) lead to."""
+    lowest = np.arange(node_count)
+    while (apart := lowest[a] != lowest[b]).any():
+        a, b = lowest[a[apart]], lowest[b[apart]]
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(lowest, lowest[lowest]):
+            lowest = lowest[lowest]
+    return lowest
+
+
+def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a chunk of links, the lowest ranked node that the chunk joins it to."""
+    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
+        codes, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), dtype=np.int64)
+        ranks[codes] = np.concatenate([batch[f"rank_{end}"] for end in "ab" for batch in chunk])
+        by_rank = np.argsort(ranks)
+        nodes, ranks = ends.dictionary.take(by_rank), ranks[by_rank]
+        leaders = _lowest_reachable(*np.split(np.argsort(by_rank)[codes], 2), len(nodes))
+        yield pa.record_batch({"a": nodes, "rank_b": ranks[leaders], "b": nodes.take(leaders)})
+
+
 def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in this step's shuffled order."""
-    a, b = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in "ab")
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+    """For each node, the first in this step's shuffled order that any task found it joined to."""
+    ranked = links.withColumns({f"rank_{end}": F.xxhash64(F.lit(step), end) for end in "ab"})
+    offers = ranked.mapInArrow(_offer_leaders, ranked.select("a", "rank_b", "b").schema)
+    return offers.groupBy("a").agg(F.min(F.struct("rank_b", "b"))["b"]).toDF("node", "leader")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node that links (a, b) join to another node.
 
     A component is named after an arbitrary member. At each step every node merges into a leader
-    among its neighbours, which removes a constant share of the nodes whatever the shape of the
-    graph. So chains take a logarithmic number of steps, and no list of neighbours is ever built.
+    among the nodes that a task's own links lead it to. Even if those are only its neighbours, that
+    removes a constant share of the nodes whatever the shape of the graph. So chains take at most a
+    logarithmic number of steps, and a hub's links never have to come together.
     """
     links, remaining = _store_links(links)
     merges = []

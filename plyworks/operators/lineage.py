@@ -91,7 +91,12 @@ class LoopState:
         self.row_count: int = size.get["rows"]
         self._hint = join_hint(initial, size.get["bytes"])
 
-    def lookup(self, *columns: Column) -> DataFrame:
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the state was measured to be small enough to send to every executor."""
+        return self._hint == "broadcast"
+
+    def lookup(self, *columns: Column | str) -> DataFrame:
         """Columns of the state to join on to other rows; steps must not make the state grow."""
         return self.rows.select(*columns).hint(self._hint)
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plyworks.functions.presence import known
+from plyworks.functions.presence import agreed, known
 
 BLOCK = "block"
 
@@ -57,13 +57,9 @@ def adjacent_values(rows: DataFrame, keys: Sequence[str], position: str, value:
     reports to its own position and to the next, so one aggregation does it, with no sort.
     """
     reports = rows.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1))))
-
-    def agreed(step: int) -> Column:
-        reported = F.when(F.col("step") == step, F.col(value))
-        return F.when(F.min(reported) == F.max(reported), F.min(reported))
-
+    before, after = (agreed(F.when(F.col("step") == step, F.col(value))) for step in (1, 0))
     target = (F.col(position).cast("long") + F.col("step")).alias(position)
-    pairs = reports.groupBy(*keys, target).agg(agreed(1).alias("before"), agreed(0).alias("after"))
+    pairs = reports.groupBy(*keys, target).agg(before.alias("before"), after.alias("after"))
     return pairs.where(known("before", "after"))
 
 

@@ -1,7 +1,8 @@
 """The single-step jobs that lead from PGN files to CSV reports and clusters.
 
 Each replaces its own earlier output and returns its result. With `preview`, it also prints the
-first rows.
+first rows. The jobs that read the move table take `older_format` for an export with the headers of
+`plyworks.moves.legacy_csv`, and `multiline` if its quoted values may hold line breaks.
 """
 
 import logging
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plyworks.archive.cohorts import in_cohort, player_cohort
 from plyworks.archive.games import parse_games, unwrap_movetext
-from plyworks.clustering import kmeans
+from plyworks.clustering import kmeans, spark_ml
 from plyworks.clustering.features import MOVE_FEATURES, MOVE_KEY, complete_moves
 from plyworks.clustering.plots import labelled_points
-from plyworks.moves import thinking
+from plyworks.moves import legacy_csv, thinking
 from plyworks.moves.derive import move_table
 from plyworks.moves.sampling import sample_rows
 from plyworks.operators.groups import table_shape
@@ -38,6 +39,14 @@ def _even_games(spark: SparkSession, archive_dir: str) -> DataFrame:
     return parse_games(read_pgn(spark, archive_dir)).where(in_cohort(player_cohort()))
 
 
+def _exported_moves(
+    spark: SparkSession, moves_dir: str, older_format: bool, multiline: bool
+) -> DataFrame:
+    if older_format:
+        return legacy_csv.read_export(spark, moves_dir, multiline)
+    return read_csv(spark, moves_dir, schemas.MOVES, multiline)
+
+
 def ingest_games(
     spark: SparkSession, archive_dir: str, output_dir: str, preview: bool = False
 ) -> DataFrame:
@@ -76,10 +85,11 @@ def thinking_time_report(
     moves_dir: str,
     output_dir: str,
     preview: bool = False,
+    older_format: bool = False,
     multiline: bool = False,
 ) -> DataFrame:
     """From the move table's CSV, write the thinking-time statistics as CSV."""
-    stats = thinking.thinking_time_stats(read_csv(spark, moves_dir, schemas.MOVES, multiline))
+    stats = thinking.thinking_time_stats(_exported_moves(spark, moves_dir, older_format, multiline))
     write_csv(stats.orderBy(*thinking.SITUATION), output_dir)
     stored = read_csv(spark, output_dir, schemas.THINKING_STATS, multiline=True)
     return _previewed(stored.orderBy(*thinking.SITUATION), preview)
@@ -103,17 +113,19 @@ def cluster_moves(
     output_dir: str,
     k: int = kmeans.MOVE_CLUSTERS,
     seed: int = 1,
+    use_spark_ml: bool = False,
     preview: bool = False,
+    older_format: bool = False,
     multiline: bool = False,
 ) -> DataFrame:
     """Cluster all moves in the move table's CSV, and return them as labelled points.
 
     The output folder gets the `model`, and as CSV the scaled `centres` and a `point_sample`.
     """
-    exported = read_csv(spark, moves_dir, schemas.MOVES, multiline)
+    exported = _exported_moves(spark, moves_dir, older_format, multiline)
     # The fit makes several passes, and CSV is slow to parse.
     moves = materialize(complete_moves(exported.select(*MOVE_KEY, *MOVE_FEATURES)))
-    model = kmeans.fit(moves, k, seed=seed)
+    model = (spark_ml if use_spark_ml else kmeans).fit(moves, k, seed=seed)
     points = labelled_points(moves, model)
 
     model.save(spark, f"{output_dir}/model")

@@ -59,9 +59,9 @@ def _rate_month(state: LoopState, pairs: DataFrame, month: int) -> DataFrame:
 def rating_replay(headers: DataFrame) -> DataFrame:
     """Each player's rating and deviation after all games, with UTC months as rating periods."""
     day = utc_date(F.col("played_at"))
-    month_no = (F.year(day) * 12 + F.month(day)).alias("month")
     games = contests(headers.where(known("played_at")), "played_at")
-    pairs = materialize(pairings(games, month_no), partition_by="month")
+    dated = games.withColumn("month", F.year(day) * 12 + F.month(day))
+    pairs = materialize(pairings(dated, "month"), partition_by="month")
 
     newcomer = {
         "games": F.lit(0).cast("long"),

@@ -1,71 +1,35 @@
 """What the results alone say about players, whatever ratings the server gave them.
 
-Games are first summed per pair of players, so a pair costs one row however often it met. The
-iterative jobs keep those rows in place and move only the players' current values.
+Games are first summed per pair of players, so a pair costs one link however often it met.
 """
 
-import math
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.chess import DRAW, score
+from plyworks.functions.chess import DRAW
 from plyworks.functions.presence import is_filled
 from plyworks.operators.components import connected_components
-from plyworks.operators.lineage import LoopState, as_lookup, materialize, measure
-from plyworks.players.sides import contests, game_sides, named_sides
-
-# Bounds on the links that one task handles in each iteration.
-_FEWEST_LINKS_PER_TASK = 25_000
-_MOST_LINKS_PER_TASK = 4_000_000
+from plyworks.operators.graphs import Graph
+from plyworks.operators.lineage import as_lookup, materialize
+from plyworks.players.sides import contests, named_sides, with_pair
 
 
-def pairings(games: DataFrame, *periods: Column) -> DataFrame:
+def pairings(games: DataFrame, *periods: str) -> DataFrame:
     """Per player and opponent, in both directions: their `games` and the player's `points`."""
-    return (
-        game_sides(games)
-        .groupBy("player", "opponent", *periods)
-        .agg(
-            F.count("*").alias("games"),
-            F.sum(score(F.col("result"), F.col("color"))).alias("points"),
-        )
+    pairs = (
+        with_pair(games)
+        .groupBy("player_a", "player_b", *periods)
+        .agg(F.count("*").alias("games"), F.sum("a_score").alias("a_points"))
     )
+    a_points = F.col("a_points")
+    views = ("player_a", "player_b", a_points, "player_b", "player_a", F.col("games") - a_points)
+    both_ways = F.stack(F.lit(2), *views).alias("player", "opponent", "points")
+    return pairs.select(both_ways, "games", *periods)
 
 
-@contextmanager
-def _result_graph(games: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The players, numbered by `id` and with their totals, and the links between those numbers.
-
-    A link has (id, opponent_id, games, points) and the points that the opponent dropped in all
-    their games. Links are cached in ranges of (id, opponent_id): a hub spans several tasks, while
-    the links of most players lie together and add up to one row before the shuffle.
-    """
-    pairs = materialize(pairings(games))
-    players = as_lookup(
-        pairs.groupBy("player")
-        .agg(F.sum("games").alias("games"), F.sum("points").alias("points"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    opponents = players.select(
-        F.col("player").alias("opponent"),
-        F.col("id").alias("opponent_id"),
-        (F.col("games") - F.col("points")).alias("opponent_dropped"),
-    )
-    size, cores = pairs.count(), games.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, size / _FEWEST_LINKS_PER_TASK), size / _MOST_LINKS_PER_TASK, 1)
-    links = (
-        pairs.join(players.select("player", "id"), "player")
-        .join(opponents, "opponent")
-        .drop("player", "opponent")
-        .repartitionByRange(math.ceil(tasks), "id", "opponent_id")
-        .cache()
-    )
-    try:
-        yield players, links
-    finally:
-        links.unpersist()
+def _result_graph(games: DataFrame, initial_value: float) -> Graph:
+    links = pairings(games).withColumnsRenamed({"player": "node", "opponent": "other"})
+    return Graph(links, initial_value, games=F.sum("games"), points=F.sum("points"))
 
 
 def win_graph_rank(headers: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -74,30 +38,24 @@ def win_graph_rank(headers: DataFrame, damping: float = 0.85, iterations: int =
     It is split in proportion to the games lost to each. An unbeaten player's score is spread over
     everyone, so the scores always sum to 1.
     """
-    with _result_graph(contests(headers.where(F.col("result") != DRAW))) as (players, links):
-        state = LoopState(players.select("id", F.lit(0.0).alias("received")))
-        player_count, passed_on = max(state.row_count, 1), 0.0
+    other_losses = F.col("other_games") - F.col("other_points")
+    part = F.coalesce(F.try_divide("points", other_losses), F.lit(0.0))
 
-        def current_score() -> Column:
-            return damping * F.col("received") + (1 - damping * passed_on) / player_count
+    # A node holds what it received over links. What was not passed on that way goes to everyone.
+    with _result_graph(contests(headers.where(F.col("result") != DRAW)), 0.0) as graph:
+        passed_on = 0.0
+
+        def score(received: str) -> Column:
+            return damping * F.col(received) + (1 - damping * passed_on) / max(graph.node_count, 1)
 
-        part = F.coalesce(F.try_divide("points", "opponent_dropped"), F.lit(0.0))
         for _ in range(iterations):
-            scores = state.lookup(F.col("id").alias("opponent_id"), current_score().alias("score"))
-            received = (
-                links.join(scores, "opponent_id")
-                .groupBy("id")
-                .agg(F.sum(F.col("score") * part).alias("received"))
-            )
-            measured, sums = measure(received, total=F.sum("received"))
-            state.replace(measured)
-            passed_on = sums.get["total"] or 0.0
-
-    return state.rows.join(players, "id").select(
-        "player",
+            passed_on = graph.update(graph.links(), F.sum(score("other_value") * part))
+
+    return graph.nodes().select(
+        F.col("node").alias("player"),
         F.col("points").cast("long").alias("wins"),
         (F.col("games") - F.col("points")).cast("long").alias("losses"),
-        current_score().alias("score"),
+        score("value").alias("score"),
     )
 
 
@@ -107,18 +65,15 @@ def player_strength(headers: DataFrame, iterations: int = 20) -> DataFrame:
     Everyone also gets one imagined win and one imagined loss against a 1500 player, which keeps
     the estimate finite for those who never won or never lost.
     """
-    node, strength = F.col("id"), F.col("strength")
-    with _result_graph(contests(headers)) as (players, links):
-        state = LoopState(players.select(node, F.lit(1.0).alias("strength")))
-        exposure = F.sum(F.col("games") / (strength + F.col("opponent_strength")))
-        update = (F.sum("points") + 1) / (2 / (F.max(strength) + 1) + exposure)
+    strength = F.col("value")
+    exposure = F.sum(F.col("games") / (strength + F.col("other_value")))
+    next_strength = (F.sum("points") + 1) / (2 / (F.max(strength) + 1) + exposure)
+    with _result_graph(contests(headers), 1.0) as graph:
         for _ in range(iterations):
-            opponents = state.lookup(node.alias("opponent_id"), strength.alias("opponent_strength"))
-            rated = links.join(state.lookup(node, strength), "id").join(opponents, "opponent_id")
-            state.replace(rated.groupBy(node).agg(update.alias("strength")))
+            graph.update(graph.links(with_own_value=True), next_strength)
 
     rating = (1500 + 400 * F.log10(strength)).alias("rating")
-    return state.rows.join(players, "id").select("player", "games", "points", rating)
+    return graph.nodes().select(F.col("node").alias("player"), "games", "points", rating)
 
 
 def rating_pools(headers: DataFrame) -> DataFrame:

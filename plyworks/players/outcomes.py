@@ -7,7 +7,7 @@ from plyworks.functions import chess
 from plyworks.functions.numbers import floor_to, floored_mean
 from plyworks.functions.presence import known
 from plyworks.operators.groups import share_within, top_per_group, with_overall_share
-from plyworks.players.sides import RATINGS, contests, distinct_games, game_sides
+from plyworks.players.sides import RATINGS, contests, distinct_games, game_sides, with_pair
 
 TIME_FORFEIT = "Time forfeit"
 
@@ -84,10 +84,10 @@ def rating_gap_calibration(headers: DataFrame, step: int = 50) -> DataFrame:
 
 def top_openings(headers: DataFrame, places: int = 5) -> DataFrame:
     """The most played opening codes at each level, and White's mean score in them."""
-    known = headers.where(~F.col("eco").isin("", "?"))
+    coded = headers.where(~F.col("eco").isin("", "?"))
     level = floored_mean(*(chess.rating_bucket(F.col(rating)) for rating in RATINGS))
     openings = (
-        _rated_results(known, "eco")
+        _rated_results(coded, "eco")
         .groupBy(level.cast("int").alias("mean_bucket"), "eco")
         .agg(F.count("*").alias("games"), F.avg("white_score").alias("white_score"))
         .withColumn("share", share_within("games", "mean_bucket"))
@@ -99,20 +99,16 @@ def top_openings(headers: DataFrame, places: int = 5) -> DataFrame:
 
 def head_to_head(headers: DataFrame) -> DataFrame:
     """The record between every two players who have met; player_a is the lower name."""
-    a_is_white = F.col("white") < F.col("black")
-    a_score = chess.score(F.col("result"), F.when(a_is_white, chess.WHITE).otherwise(chess.BLACK))
+    a_score = F.col("a_score")
     return (
-        contests(headers, "played_at")
-        .groupBy(
-            F.least("white", "black").alias("player_a"),
-            F.greatest("white", "black").alias("player_b"),
-        )
+        with_pair(contests(headers, "played_at"))
+        .groupBy("player_a", "player_b")
         .agg(
             F.count("*").alias("games"),
             F.count_if(a_score == 1).alias("a_wins"),
             F.count_if(a_score == 0.5).alias("draws"),
             F.count_if(a_score == 0).alias("b_wins"),
-            F.count_if(a_is_white).alias("a_as_white"),
+            F.count_if(F.col("a_color") == chess.WHITE).alias("a_as_white"),
             F.min("played_at").alias("first_played_at"),
             F.max("played_at").alias("last_played_at"),
         )

@@ -68,6 +68,11 @@ def rating_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.rating_chain_breaks(_headers(spark, data_dir))
 
 
+def form_after_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether players do worse than their rating right after a loss, and for how long."""
+    return timelines.form_after_result(_headers(spark, data_dir))
+
+
 def top_climbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players who gained most rating at each level in each month."""
     return standings.top_climbers(_headers(spark, data_dir))
@@ -83,6 +88,11 @@ def bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.bucket_migration(_headers(spark, data_dir))
 
 
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's newcomers still play in the months after it."""
+    return standings.player_retention(_headers(spark, data_dir))
+
+
 def active_players_estimate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

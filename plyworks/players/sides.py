@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.chess import BLACK, COLORS, FINISHED, by_color
+from plyworks.functions.chess import BLACK, COLORS, FINISHED, WHITE, by_color, score
 from plyworks.functions.presence import is_filled, known
 
 # A side's own columns, with the game columns that they come from for White and for Black.
@@ -11,6 +11,7 @@ _SIDE_COLUMNS = {
     "player": ("white", "black"),
     "opponent": ("black", "white"),
     "rating": ("white_elo", "black_elo"),
+    "opponent_rating": ("black_elo", "white_elo"),
     "elo_bucket": ("white_bucket", "black_bucket"),
     "rating_diff": ("white_rating_diff", "black_rating_diff"),
 }
@@ -36,8 +37,8 @@ def _with_own_columns(rows: DataFrame) -> DataFrame:
 def game_sides(games: DataFrame) -> DataFrame:
     """Two rows per game, from a single scan, each with its `color`.
 
-    As far as the games have the columns for them, `player`, `opponent`, `rating`, `elo_bucket`
-    and `rating_diff` are added.
+    As far as the games have the columns for them, `player`, `opponent`, `rating`,
+    `opponent_rating`, `elo_bucket` and `rating_diff` are added.
     """
     return _with_own_columns(games.withColumn("color", F.explode(F.lit(list(COLORS)))))
 
@@ -69,6 +70,22 @@ def contests(headers: DataFrame, *columns: str) -> DataFrame:
     return distinct_games(finished, "white", "black", "result", *columns)
 
 
+def with_pair(games: DataFrame) -> DataFrame:
+    """Name a game's players regardless of color: `player_a` is the lower name.
+
+    `a_color` and `a_score` are that player's.
+    """
+    a_color = F.when(F.col("white") < F.col("black"), WHITE).otherwise(BLACK)
+    return games.withColumns(
+        {
+            "player_a": F.least("white", "black"),
+            "player_b": F.greatest("white", "black"),
+            "a_color": a_color,
+            "a_score": score(F.col("result"), a_color),
+        }
+    )
+
+
 def rated_sides(games: DataFrame) -> DataFrame:
     """The named sides that have a time and a rating, with the `new_rating` after the game.
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyworks.functions.chess import rating_bucket
+from plyworks.functions.presence import known
 from plyworks.functions.utc import utc_month
 from plyworks.operators.distributions import with_rank
 from plyworks.operators.groups import share_within, top_per_group
-from plyworks.players.sides import SIDE_ORDER, distinct_rated_sides, rated_sides
+from plyworks.players.sides import SIDE_ORDER, distinct_rated_sides, named_sides, rated_sides
 
 
 def player_months(headers: DataFrame) -> DataFrame:
@@ -75,3 +76,20 @@ def monthly_leaderboard(headers: DataFrame) -> DataFrame:
         (F.col("month_start") == F.col("played_in")).alias("active"),
     )
     return with_rank(board, ["month_start"], -F.col("rating"), slice_width=2**16, name="place")
+
+
+def player_retention(headers: DataFrame) -> DataFrame:
+    """Of the players first seen in each month, how many played 0, 1, 2... months later."""
+    active = (
+        named_sides(headers.where(known("played_at")))
+        .select("player", utc_month(F.col("played_at")).alias("month_start"))
+        .distinct()
+        .withColumn("first_month", F.min("month_start").over(Window.partitionBy("player")))
+    )
+    months_later = F.months_between("month_start", "first_month").cast("int")
+    newcomers = F.max("players").over(Window.partitionBy("first_month"))
+    return (
+        active.groupBy("first_month", months_later.alias("months_later"))
+        .agg(F.count("*").alias("players"))
+        .withColumn("share", F.col("players") / newcomers)
+    )

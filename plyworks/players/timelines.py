@@ -7,13 +7,14 @@ player's games in one task. Each first reduces them to days or hours, or works i
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plyworks.functions.chess import has_won, score
-from plyworks.functions.numbers import floor_div
+from plyworks.functions.chess import expected_score, has_won, score
+from plyworks.functions.numbers import band_start, floor_div
 from plyworks.functions.presence import known
-from plyworks.functions.utc import HOUR_S, later_by_more_than, utc_date
+from plyworks.functions.utc import DAY_S, HOUR_S, later_by_more_than, utc_date
 from plyworks.operators.sequences import BLOCK, in_balanced_blocks, run_number, with_previous
 from plyworks.players.sides import (
     RATING_DIFFS,
+    RATINGS,
     SIDE_ORDER,
     contests,
     distinct_games,
@@ -24,6 +25,9 @@ from plyworks.players.sides import (
 
 TREND_DAYS = 30
 
+# The lower ends of the bands of time between the starts of two games, after the one at 0.
+PAUSE_BANDS_S = (HOUR_S // 4, HOUR_S, DAY_S)
+
 
 def daily_rating_history(headers: DataFrame) -> DataFrame:
     """Per player and UTC day: opening, high, low and closing rating, and the 30-day change."""
@@ -98,6 +102,37 @@ def rating_chain_breaks(headers: DataFrame) -> DataFrame:
     )
 
 
+def form_after_result(headers: DataFrame) -> DataFrame:
+    """How players score right after a win, a draw or a loss, by the pause since that game.
+
+    `surplus` is their mean score less what the ratings predict. A negative one after losses that
+    fades with the pause is what players call tilt.
+    """
+    order = ["played_at", "game_id"]
+    games = contests(headers.where(known("played_at", *RATINGS)), "played_at", *RATINGS)
+    sides = game_sides(games).select(
+        "player",
+        *order,
+        score(F.col("result"), F.col("color")).alias("score"),
+        expected_score(F.col("rating").cast("long") - F.col("opponent_rating")).alias("expected"),
+    )
+    blocks = in_balanced_blocks(sides, ["player", *order])
+    pause_s = F.unix_seconds("played_at") - F.unix_seconds("previous.played_at")
+    return (
+        with_previous(blocks, ["player"], order, ["played_at", "score"])
+        .where(known("previous"))
+        .groupBy(
+            F.col("previous.score").alias("previous_score"),
+            band_start(pause_s, PAUSE_BANDS_S).alias("pause_from_s"),
+        )
+        .agg(
+            F.count("*").alias("games"),
+            F.avg("score").alias("mean_score"),
+            F.avg(F.col("score") - F.col("expected")).alias("surplus"),
+        )
+    )
+
+
 def _runs_per_block(sides: DataFrame) -> DataFrame:
     """Reduce each block of a player's games to at most five runs of equal scores.
 

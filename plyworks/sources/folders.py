@@ -14,9 +14,13 @@ _COMPLETE_MARKER = "_COMPLETE"
 _WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as that system's object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,7 +43,7 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return
-    is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter(_WRITTEN_BY_SPARK)
+    is_output = _hadoop(spark, "GlobFilter")(_WRITTEN_BY_SPARK)
     if len(file_system.listStatus(location, is_output)) < len(file_system.listStatus(location)):
         raise FileExistsError(f"{path} holds files that are not an earlier result.")
 

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from plyworks.clustering import diagnostics, kmeans, queries
+from plyworks.clustering import diagnostics, kmeans, plots, queries, spark_ml
 from plyworks.clustering.features import MOVE_FEATURES, SCALED_FEATURES, Scaling, complete_moves
 from plyworks.clustering.model import ClusterModel, load_saved_model
 from plyworks.sources.tables import load_table
@@ -86,6 +87,25 @@ def test_the_sweep_is_true_and_as_good_as_spark_ml(spark, server_logs):
         assert sum(report["cost"].to_pylist()) <= 1.03 * baseline
 
 
+def test_a_spark_ml_fit_scales_and_labels_the_same_once_converted(spark, server_logs):
+    moves = complete_moves(load_table(spark, server_logs, "move_rows"))
+    fitted = spark_ml.estimator().fit(moves)
+    both = spark_ml.as_cluster_model(fitted).label(fitted.transform(moves))
+    found = both.withColumn("scaled", vector_to_array("scaled")).drop("vector").toArrow()
+
+    assert np.allclose(found["scaled"].to_pylist(), matrix(found))
+    assert found["prediction"].to_pylist() == found["cluster_no"].to_pylist()
+    assert spark_ml.fit(moves.limit(0)).centres == {}
+
+
+def test_one_stored_cluster_is_read_without_the_others(spark, awkward_logs, tmp_path):
+    summary = queries.cluster_members(spark, awkward_logs, str(tmp_path))
+    sizes = dict(summary.select("cluster_no", "members").collect())
+    for file in tmp_path.glob("cluster_no=0/*.parquet"):
+        file.write_text("damaged on purpose for the test")
+    assert len(plots.read_members(spark, str(tmp_path), 3).collect()) == sizes[3] > 0
+
+
 def test_centres_come_in_both_units_from_a_model_that_can_be_reloaded(spark, data_dir, tmp_path):
     report = queries.cluster_centres(spark, data_dir, str(tmp_path)).toArrow()
     features = matrix(run_spec(data_dir, "complete_moves"), MOVE_FEATURES)

@@ -9,7 +9,7 @@ from plyworks.sources import schemas
 from plyworks.sources.csv_files import read_csv, write_csv
 from plyworks.sources.pgn_files import read_pgn, write_pgn
 from plyworks.sources.point_files import read_point_folder
-from plyworks.sources.tables import load_table
+from plyworks.sources.tables import load_table, write_table
 from tests.support.compare import assert_same_table, rows_of
 from tests.support.sample_games import GAMES, records
 
@@ -95,3 +95,26 @@ def test_a_folder_without_points_gives_an_empty_typed_table(spark, tmp_path):
     points = read_point_folder(spark, str(tmp_path))
     assert tuple(table_shape(points).first()) == (0, 5)
     assert dict(points.dtypes)["cluster_no"] == "bigint"
+
+
+def test_a_large_point_file_is_read_in_splits_and_only_its_first_line_is_a_header(
+    spark, settings, tmp_path
+):
+    header = "scaled_WhiteElo,prediction"
+    lines = [header, *(f"0.5,{n}" for n in range(200)), header]
+    (tmp_path / "part-0.csv").write_text("\n".join(lines))
+    (tmp_path / "part-1.csv").write_text("\nprediction\n7\n")
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    found = read_point_folder(spark, str(tmp_path)).select("cluster_no")
+    assert rows_of(found) == [*((n,) for n in range(200)), *[(None,)] * 3]
+
+
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path, write):
+    for _ in range(2):
+        write(spark.range(3), str(tmp_path / "result"))
+    (tmp_path / "may.pgn").write_text(ARCHIVE)
+    for mistyped in (tmp_path, tmp_path / "may.pgn"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3), str(mistyped))
+    assert (tmp_path / "may.pgn").read_text() == ARCHIVE

@@ -53,6 +53,10 @@ def test_a_hot_key_is_cut_into_blocks_and_still_sees_its_previous_row(spark, set
     expected = rows.withColumn("before", F.lag("id").over(Window.partitionBy("k").orderBy("id")))
     assert rows_of(found) == rows_of(expected)
 
+    after_gap = with_previous(blocks, ["k"], ["id"], ["id"], F.expr("id - previous.id > 1"))
+    expected_after_gap = expected.where("id - before > 1")
+    assert rows_of(after_gap.select("k", "id", "previous.id")) == rows_of(expected_after_gap)
+
 
 def test_adjacent_values_skip_gaps_and_disagreements(spark):
     values = [(1, 10), (2, 20), (2, 20), (3, 30), (3, 31), (4, 40), (5, 50), (7, 70)]
@@ -60,7 +64,9 @@ def test_adjacent_values_skip_gaps_and_disagreements(spark):
     assert rows_of(adjacent_values(rows, ["k"], "p", "v")) == [("g", 2, 10, 20), ("g", 5, 40, 50)]
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("links_per_batch", [1, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, settings, links_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_batch)})
     chain = [(n, n + 1) for n in range(600)]
     star = [(1000, n) for n in range(1001, 1300)]
     links = spark.createDataFrame([*chain, *star, (-1, -2), (-2, -1), (-7, -7)], "a long, b long")

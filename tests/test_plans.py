@@ -12,11 +12,13 @@ from plyworks.archive.games import parse_games
 from plyworks.clustering.model import ClusterModel
 from plyworks.clustering.plots import labelled_points
 from plyworks.moves.derive import move_table
+from plyworks.moves.legacy_csv import FIELDS
 from plyworks.plans import archive_run, compaction, exports
 from plyworks.plans.backfill import Backfill
 from plyworks.plans.merges import GameStore, PlayerTotals, delivered_games
 from plyworks.sources.commits import CommitLog, KeyedTable
 from plyworks.sources.csv_files import read_csv, write_csv
+from plyworks.sources.folders import list_names, shared_root
 from plyworks.sources.tables import load_table
 from tests.support.compare import assert_same_table, rows_of
 from tests.support.sample_games import GAMES, WIN_TOTALS, game_text, records
@@ -77,6 +79,25 @@ def test_each_export_feeds_the_next_and_replaces_its_own_output(spark, archive_d
     ]
 
 
+def test_jobs_read_an_export_in_the_older_format(spark, tmp_path):
+    lines = [
+        ",".join(field.header_name for field in FIELDS),
+        "007,false,ann,bob,1-0,1500,1550,Rapid,900,10,4,906,1,e4,White,0.2,0.2",
+        "008,false,cy,dee,0-1,1700,1650,Rapid,900,10,8,902,1,d4,White,0.1,0.1",
+        '009,true,cy,dee,0-1,1700,1650,"",900,10,99,0,1,"",White,0.0,0.0',
+    ]
+    moves = tmp_path / "moves.csv"
+    moves.write_text("\n".join(lines))
+
+    stats = exports.thinking_time_report(spark, str(moves), f"{tmp_path}/stats", older_format=True)
+    assert [row[:7] for row in stats.collect()] == [(1, "White", 900, 2, 6.0, 8, 4)]
+    points = exports.cluster_moves(
+        spark, str(moves), f"{tmp_path}/run", k=2, use_spark_ml=True, older_format=True
+    )
+    assert rows_of(points.select("game_id", "scaled_white_elo")) == [("007", 0.0), ("008", 1.0)]
+    assert rows_of(points.select("cluster_no")) == [(0,), (1,)]
+
+
 def test_clustering_stores_a_model_centres_and_a_readable_sample(
     spark, server_logs, tmp_path, caplog
 ):
@@ -165,12 +186,14 @@ def deliveries(spark):
 def test_merges_can_be_replayed_and_reordered(spark, tmp_path, deliveries):
     headers, first, second = deliveries
     games, totals = GameStore(spark, f"{tmp_path}/games"), PlayerTotals(spark, f"{tmp_path}/totals")
+    scratch_before = set(list_names(spark, shared_root(spark)))
     for store in (games, totals):
         store.create(headers)
         for delivery in (second, first, second):
             store.merge(delivery)
         store.create(headers)
 
+    assert set(list_names(spark, shared_root(spark))) == scratch_before
     assert rows_of(games.read().select("game_id", "white", "result", "origin")) == [
         ("new", "cy", "0-1", "inserted"),
         ("old", "ann", "1-0", "updated"),

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from plyworks.archive.games import parse_games
 from plyworks.catalog import REPORTS
 from plyworks.moves.derive import move_table
+from plyworks.moves.inspection import audit
+from plyworks.operators.graphs import Graph
 from plyworks.operators.lineage import BROADCAST_SETTING, as_lookup
 from plyworks.players.levels import win_rate_by_rating
 from plyworks.sources.tables import load_table
+from tests.support.compare import rows_of
 
 
 def plan_of(result, capsys) -> str:
@@ -74,7 +77,9 @@ def test_a_small_lookup_is_broadcast(skewed_join, capsys):
     assert "BroadcastHashJoin" in plan_of(skewed_join(), capsys)
 
 
-def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(skewed_join, settings, capsys):
+@pytest.fixture
+def as_if_large(settings):
+    """Limits so low that small tables take the paths of large ones."""
     settings(
         {
             BROADCAST_SETTING: "100000",
@@ -82,6 +87,35 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(skewed_join, s
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
+
+
+def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(skewed_join, as_if_large, capsys):
     plan = plan_of(skewed_join(), capsys)
     assert "Broadcast" not in plan
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_the_audit_splits_a_game_id_that_half_of_the_moves_share(spark, as_if_large, capsys):
+    numbers = ("move_number", "base_s", "increment_s", "thinking_s", "clock_s")
+    moves = spark.range(40_000, numPartitions=8).select(
+        F.when(F.col("id") % 2 == 0, "").otherwise(F.hex("id")).alias("game_id"),
+        F.lit("White").alias("color"),
+        *(F.hash("id", F.lit(name)).alias(name) for name in numbers),
+    )
+    faulty = audit(moves)
+    assert len(faulty.collect()) == 20_001
+    assert "SortMergeJoin(skew=true)" in plan_of(faulty, capsys)
+
+
+def test_a_large_graph_moves_its_values_and_spreads_its_hub(spark, as_if_large, capsys):
+    spokes = spark.range(1, 100_001).select(F.lit(0).cast("long"), "id")
+    links = spokes.union(spokes.select(*reversed(spokes.columns))).toDF("node", "other")
+    with Graph(links, initial_value=1.0) as graph:
+        assert graph.update(graph.links(), F.sum("other_value")) == 200_000
+        tasks = graph.links().groupBy(F.spark_partition_id()).count()
+        assert max(row["count"] for row in tasks.collect()) < 60_000
+        steps = plan_of(tasks, capsys)
+
+    between_join_and_links = steps[steps.index("SortMergeJoin") : steps.index("InMemoryTableScan")]
+    assert "Exchange" not in between_join_and_links
+    assert rows_of(graph.nodes().groupBy("value").count()) == [(1.0, 100_000), (100_000.0, 1)]

@@ -11,9 +11,11 @@ STATED_IN_SQL = sorted(REPORTS.keys() & spec_files().keys())
 
 # The reports that take another path when their lookups are large or their blocks many.
 SIZE_DEPENDENT = [
+    "form_after_result",
     "games_upsert",
     "lines_to_games",
     "monthly_leaderboard",
+    "move_table_audit",
     "player_accuracy",
     "player_strength",
     "rating_chain_breaks",
