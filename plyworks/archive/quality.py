@@ -17,9 +17,9 @@ def record_faults(text: Column) -> Column:
         return ~has_form(white, pattern) | ~has_form(black, pattern)
 
     time_control = pgn.tag(text, "TimeControl")
-    repeats = F.exists(
-        F.array(pgn.tag_names(text)), lambda names: F.size(F.array_distinct(names)) < F.size(names)
-    )
+    # Put into an array of one, the names are found once and can be used twice.
+    names = F.array(F.transform(pgn.tag_lines(text), pgn.tag_name))
+    repeats = F.exists(names, lambda found: F.size(F.array_distinct(found)) < F.size(found))
     faults = {
         "no_id": pgn.game_id(text) == "",
         "no_player": either("", "(?s).+"),
@@ -55,30 +55,29 @@ def tag_census(records: DataFrame) -> DataFrame:
     Of a tag that a game repeats, only the first value counts.
     """
     text, name = F.col("pgn"), F.col("tag_name")
-    games = records.where(pgn.is_game(text)).select(
-        "archive_name", pgn.tag_names(text).alias("names"), pgn.tag_values(text).alias("values")
-    )
-
-    def first_use(tag_name: Column) -> Column:
-        position = F.array_position("names", tag_name).cast("int")
-        later_names = F.slice("names", position + 1, F.size("names"))
-        return F.struct(
-            tag_name.alias("tag_name"),
-            F.element_at("values", position).alias("value"),
-            F.array_contains(later_names, tag_name).alias("repeated"),
-        )
-
     # One entry without a name stands for the game itself, which counts games in the same pass.
-    entries = F.array_append(F.transform(F.array_distinct("names"), first_use), None)
+    tags = (
+        records.where(pgn.is_game(text))
+        .select("archive_name", pgn.tag_lines(text).alias("lines"))
+        .withColumn("names", F.transform("lines", pgn.tag_name))
+        .select("*", F.posexplode(F.array_append("lines", None)).alias("index", "line"))
+        .withColumn("tag_name", F.get("names", "index"))
+    )
+    position = F.col("index") + 1
+    is_repeat = F.array_position("names", name) < position
+    earlier_uses = F.col("index") - F.size(F.array_remove(F.slice("names", 1, "index"), name))
     per_value = (
-        games.select("archive_name", F.inline(entries))
-        .groupBy("archive_name", name, "value")
-        .agg(F.count("*").alias("games"), F.count_if("repeated").alias("repeated_in"))
+        tags.withColumn("use_no", F.when(is_repeat, earlier_uses + 1).otherwise(1))
+        .groupBy("archive_name", name, pgn.tag_value(F.col("line")).alias("value"))
+        .agg(
+            F.count_if(F.col("use_no") == 1).alias("games"),
+            F.count_if(F.col("use_no") == 2).alias("repeated_in"),
+        )
     )
     per_tag = per_value.groupBy("archive_name", name).agg(
         F.sum("games").alias("games"),
         F.sum("repeated_in").alias("repeated_in"),
-        F.count("*").alias("distinct_values"),
+        F.count_if(F.col("games") > 0).alias("distinct_values"),
         F.min(F.struct(-F.col("games"), "value"))["value"].alias("top_value"),
     )
     archive_games = F.max("games").over(Window.partitionBy("archive_name"))

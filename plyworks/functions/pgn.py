@@ -11,7 +11,7 @@ from plyworks.functions.numbers import number_or_zero, parse
 GAME_START = "[Event "
 RESULT_PATTERN = "|".join(re.escape(token) for token in RESULT_TOKENS)
 
-_TAG_LINE = r'(?md)^\[(\w+) "([^"\n]*)"'
+_TAG_LINE = r'(?md)^\[(\w+ "[^"\n]*)"'
 _FIRST_MOVE = "\n1."
 _DATE_AND_TIME = r"(?!0000)\d{4}\.\d\d\.\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
@@ -33,14 +33,19 @@ def number_tag(pgn: Column, name: str) -> Column:
     return number_or_zero(tag(pgn, name))
 
 
-def tag_names(pgn: Column) -> Column:
-    """The names of all tag lines in text order, repeats included."""
+def tag_lines(pgn: Column) -> Column:
+    """All tags in text order, repeats included, to be read with `tag_name` and `tag_value`."""
     return F.regexp_extract_all(pgn, F.lit(_TAG_LINE), 1)
 
 
-def tag_values(pgn: Column) -> Column:
-    """The values of all tag lines, in the order of `tag_names`."""
-    return F.regexp_extract_all(pgn, F.lit(_TAG_LINE), 2)
+def tag_name(tag_line: Column) -> Column:
+    """The name in an element of `tag_lines`."""
+    return F.substring_index(tag_line, " ", 1)
+
+
+def tag_value(tag_line: Column) -> Column:
+    """The value in an element of `tag_lines`."""
+    return F.substring_index(tag_line, '"', -1)
 
 
 def game_id(pgn: Column) -> Column:
@@ -69,6 +74,5 @@ def on_one_line(text: Column) -> Column:
 
 def ends_with_result(pgn: Column) -> Column:
     """Whether a game's last word is a result token, as it is unless the text was cut off."""
-    longest = max(len(token) for token in RESULT_TOKENS)
-    ending = F.right(F.rtrim(pgn, F.lit(" \t\n\v\f\r")), F.lit(longest + 1))
-    return ending.rlike(rf"\s(?:{RESULT_PATTERN})\z")
+    # Skips to the last character that is not white space, and looks back from there alone.
+    return pgn.rlike(rf"(?s)\A(?>.*\S)(?<=\s(?:{RESULT_PATTERN}))")

@@ -12,6 +12,7 @@ from plyworks.functions.chess import (
     LAST_OPENING_MOVE,
     WHITE_WINS,
     move_loss,
+    own_view,
 )
 from plyworks.functions.numbers import clip, finite, is_finite
 from plyworks.functions.presence import known
@@ -24,6 +25,9 @@ _MOVE_KNOTS = (2, 5, 10, 15, 25, 40)
 # Players budget their clock as if about this many moves were still to come.
 _MOVES_TO_PLAN_FOR = 30
 
+# With less than this part of the base time left, a player is in time trouble.
+_TIME_TROUBLE_SHARE = 0.1
+
 
 def _in_steps(value: Column, step: float, limit: float) -> Column:
     """The nearest multiple of `step` within the limit on either side of 0; 0 if missing."""
@@ -34,24 +38,27 @@ def _in_steps(value: Column, step: float, limit: float) -> Column:
 def win_probability(moves: DataFrame) -> DataFrame:
     """White's chance of winning at each move of the held-out games, by logistic regression.
 
-    An advantage counts for less and less as it grows, and for more late in a game. The inputs are
-    taken in small steps, so any number of moves reduces, in one pass, to a bounded table of
-    weighted cases for the solver to iterate over.
+    An advantage counts for less and less as it grows, and for more late in a game; time trouble
+    counts against the mover. The inputs are taken in small steps, so any number of moves reduces,
+    in one pass, to a bounded table of weighted cases for the solver to iterate over.
     """
     rating_lead = F.col("white_elo").cast("long") - F.col("black_elo")
+    is_short = (F.col("clock_s") < F.col("base_s") * _TIME_TROUBLE_SHARE).cast("int")
     cases = {
         "advantage": _in_steps(F.asinh(F.col("eval") / 2), step=0.05, limit=4),
         "rating_lead": _in_steps(rating_lead / 400, step=0.1, limit=2),
         "progress": _in_steps(F.col("move_number") / 60, step=0.2, limit=1),
+        "time_trouble": F.coalesce(own_view(is_short, F.col("color")), F.lit(0)),
         "white_won": (F.col("result") == WHITE_WINS).cast("int"),
     }
     usable = moves.where(F.col("result").isin(*FINISHED) & is_finite(F.col("eval")))
     training, held_out = split_by_game(usable.withColumns(cases))
 
+    advantage, lead, progress, time_trouble, _ = map(F.col, cases)
     log_odds = fit_linear(
         LogisticRegression(labelCol="white_won", weightCol="count", regParam=1e-4, tol=1e-4),
         materialize(training.groupBy(*cases).count()),
-        [F.col("advantage"), F.col("advantage") * F.col("progress"), F.col("rating_lead")],
+        [advantage, advantage * progress, lead, time_trouble],
     )
     probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
     return held_out.select("game_id", "move_number", "color", "white_won", probability)

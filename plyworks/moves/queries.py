@@ -57,6 +57,15 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.correlations(_moves(spark, data_dir))
 
 
+def thinking_time_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the thinking-time statistics as CSV, and give the curves of 15-minute games."""
+    stats_dir = output_dir or new_folder(spark, "thinking-stats")
+    thinking.write_stats(_moves(spark, data_dir), stats_dir)
+    return thinking.thinking_time_series(thinking.read_stats(spark, stats_dir))
+
+
 def thinking_time_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact thinking-time percentiles per 200-point rating band, base time and move number."""
     return thinking.thinking_time_by_rating(_moves(spark, data_dir))

@@ -1,6 +1,6 @@
 """How players spend their time. Negative thinking times and repeated rows count as they are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.functions.chess import BLACK, COLORS, FINISHED, game_phase, own_view, white_score
@@ -10,6 +10,8 @@ from plyworks.operators.distributions import distribution
 from plyworks.operators.groups import share_within
 from plyworks.operators.lineage import as_lookup
 from plyworks.players.sides import distinct_games, with_mover
+from plyworks.sources import schemas
+from plyworks.sources.csv_files import read_csv, write_csv
 
 # The moves that are comparable in thinking time. Increments are pooled.
 SITUATION = ["move_number", "color", "base_s"]
@@ -35,6 +37,16 @@ def thinking_time_stats(moves: DataFrame) -> DataFrame:
     )
 
 
+def write_stats(moves: DataFrame, path: str) -> None:
+    """Write the moves' `thinking_time_stats`, in order, as CSV."""
+    write_csv(thinking_time_stats(moves).orderBy(*SITUATION), path)
+
+
+def read_stats(spark: SparkSession, path: str) -> DataFrame:
+    """What `write_stats` stored, with its types."""
+    return read_csv(spark, path, schemas.THINKING_STATS, multiline=True)
+
+
 def thinking_time_series(stats: DataFrame, base_s: int = 900, max_move: int = 80) -> DataFrame:
     """The curves to plot for one base time: per color, the mean, its band and the deviation."""
     in_view = (F.col("base_s") == base_s) & (F.col("move_number") <= max_move)

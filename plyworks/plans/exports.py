@@ -89,10 +89,8 @@ def thinking_time_report(
     multiline: bool = False,
 ) -> DataFrame:
     """From the move table's CSV, write the thinking-time statistics as CSV."""
-    stats = thinking.thinking_time_stats(_exported_moves(spark, moves_dir, older_format, multiline))
-    write_csv(stats.orderBy(*thinking.SITUATION), output_dir)
-    stored = read_csv(spark, output_dir, schemas.THINKING_STATS, multiline=True)
-    return _previewed(stored.orderBy(*thinking.SITUATION), preview)
+    thinking.write_stats(_exported_moves(spark, moves_dir, older_format, multiline), output_dir)
+    return _previewed(thinking.read_stats(spark, output_dir).orderBy(*thinking.SITUATION), preview)
 
 
 def thinking_time_series(
@@ -103,7 +101,7 @@ def thinking_time_series(
     preview: bool = False,
 ) -> DataFrame:
     """From stored thinking-time statistics, the curves to plot for one base time."""
-    stats = read_csv(spark, stats_dir, schemas.THINKING_STATS, multiline=True)
+    stats = thinking.read_stats(spark, stats_dir)
     return _previewed(thinking.thinking_time_series(stats, base_s, max_move), preview)
 
 

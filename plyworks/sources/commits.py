@@ -66,7 +66,7 @@ class CommitLog:
         """The rows of the last complete commit."""
         return self.read(self.next_number() - 1)
 
-    def read_range(self, numbers: range) -> DataFrame:
+    def read_several(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of several commits, each with its commit_no."""
         schema = f"{self.schema}, commit_no long"
         if not numbers:
@@ -76,17 +76,18 @@ class CommitLog:
 
     def read_all(self) -> DataFrame:
         """The rows of all complete commits."""
-        return self.read_range(range(self.next_number())).drop("commit_no")
+        return self.read_several(range(self.next_number())).drop("commit_no")
 
 
 class KeyedTable:
     """A table of one row per key, which is never null, that takes upserts.
 
-    Most commits hold only the changed rows, so their cost follows the change and not the table.
-    Every sixteenth holds all rows, which keeps reads short and makes older commits obsolete.
+    A commit holds the changed rows, so its cost follows the change and not the table. To keep reads
+    short, every 16th commit also takes in the 15 before it, every 256th the 255 before it, and so
+    on. The first commit, usually a bulk load, is never rewritten.
     """
 
-    SNAPSHOT_EVERY = 16
+    COMMITS_PER_MERGE = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.log = CommitLog(spark, path, schema)
@@ -98,36 +99,43 @@ class KeyedTable:
         Given numbers, such as a stream's batch numbers, must count up from 0 without gaps.
         """
         number = self.log.next_number() if number is None else number
-        if number > 0 and number % self.SNAPSHOT_EVERY == 0:
-            rows = self._overlay(self.read(number - 1), rows.select(*self.log.columns))
+        taken_in = sorted(set(self._commits(number - 1)) - set(self._commits(number)))
+        if taken_in:
+            newest = rows.select(*self.log.columns, F.lit(number).alias("commit_no"))
+            rows = self._newest(self.log.read_several(taken_in).unionByName(newest))
         self.log.write(rows, number)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after a commit, by default the last complete one."""
-        last = self.log.next_number() - 1 if as_of is None else as_of
-        snapshot = self._snapshot_for(last)
-        if snapshot == last:
-            return self.log.read(last)
-        changes = self.log.read_range(range(snapshot + 1, last + 1))
-        newest = latest_per_key(changes, self.keys, ["commit_no"]).drop("commit_no")
-        return self._overlay(self.log.read(snapshot), newest)
+        commits = self._commits(as_of)
+        first = self.log.read_several(commits[:1]).drop("commit_no")
+        if len(commits) <= 1:
+            return first
+        changed = self._newest(self.log.read_several(commits[1:]))
+        return changed.unionByName(first.join(changed, self.keys, "left_anti"))
 
     def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """The current rows of some keys. If those are broadcast, the table is only scanned."""
-        last = self.log.next_number() - 1 if as_of is None else as_of
-        commits = self.log.read_range(range(max(self._snapshot_for(last), 0), last + 1))
-        versions = commits.join(wanted, self.keys, "left_semi")
-        return latest_per_key(versions, self.keys, ["commit_no"]).select(*self.log.columns)
+        versions = self.log.read_several(self._commits(as_of))
+        return self._newest(versions.join(wanted, self.keys, "left_semi"))
 
     def obsolete_folders(self) -> list[str]:
         """Commits that no new reader needs, for the owner's retention policy to expire."""
-        # A batch that is redone after a stop reads the state before the last commit.
-        oldest_needed = self._snapshot_for(self.log.next_number() - 2)
-        return [self.log.folder(n) for n in range(oldest_needed) if self.log.has(n)]
-
-    def _snapshot_for(self, number: int) -> int:
-        return number if number < 0 else number - number % self.SNAPSHOT_EVERY
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        untouched = older.join(newer, self.keys, "left_anti")
-        return untouched.unionByName(newer).select(*self.log.columns)
+        # A batch that is redone after a stop reads the table as it was before the last commit.
+        before_last = self.log.next_number() - 2
+        obsolete = sorted(set(range(before_last)) - set(self._commits(before_last)))
+        return [self.log.folder(number) for number in obsolete if self.log.has(number)]
+
+    def _commits(self, as_of: int | None) -> list[int]:
+        """The commits that together make up the table after one of them, oldest first."""
+        number = self.log.next_number() - 1 if as_of is None else as_of
+        needed, covered = [], 1
+        while number >= 0:
+            needed.insert(0, number)
+            while number > 0 and number % (covered * self.COMMITS_PER_MERGE) == 0:
+                covered *= self.COMMITS_PER_MERGE
+            number -= covered
+        return needed
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.keys, ["commit_no"]).select(*self.log.columns)

@@ -35,23 +35,26 @@ def test_a_commit_that_fails_leaves_the_last_one_readable(spark, tmp_path):
     assert rows_of(log.read_all()) == [(1, "kept"), (2, "retried")]
 
 
-def test_upserts_give_the_newest_row_per_key_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 3)
+def test_upserts_give_the_newest_row_per_key_across_merged_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "COMMITS_PER_MERGE", 2)
     keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
     assert keyed.read().isEmpty()
 
     expected = {}
-    for number, keys in enumerate([[1, 2, 3], [2], [], [3, 4], [2, 4]]):
+    for number, keys in enumerate([[1, 2, 3], [2, 5], [], [3, 4], [2, 4], [6]]):
         changed = {key: f"commit {number}" for key in keys}
         keyed.upsert(rows(spark, *changed.items()))
         expected |= changed
-        assert dict(rows_of(keyed.read())) == expected
+        assert rows_of(keyed.read()) == sorted(expected.items())
 
-    assert keyed.log.read(4).count() == 2
+    assert [keyed.log.read(number).count() for number in range(6)] == [3, 2, 2, 2, 4, 1]
     assert dict(rows_of(keyed.read(as_of=1)))[2] == "commit 1"
     wanted = rows(spark, (1, ""), (4, ""), (9, "")).select("k")
     assert rows_of(keyed.lookup(wanted)) == [(1, "commit 0"), (4, "commit 4")]
-    assert keyed.obsolete_folders() == [keyed.log.folder(number) for number in range(3)]
+
+    obsolete = keyed.obsolete_folders()
+    assert obsolete == [keyed.log.folder(number) for number in (1, 2, 3)]
+    assert not any(folder in file for folder in obsolete for file in keyed.read().inputFiles())
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
