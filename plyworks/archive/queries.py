@@ -41,7 +41,7 @@ def move_cohort_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_cohort_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evenly matched games that the player reports rest on, with rating buckets."""
-    kept = _games(spark, data_dir).where(cohorts.in_cohort(cohorts.player_cohort()))
+    kept = cohorts.select_cohort(_games(spark, data_dir), cohorts.player_cohort())
     return kept.select(
         "record_id",
         "game_id",

@@ -25,6 +25,7 @@ JOBS = {
     "thinking-series": exports.thinking_time_series,
     "cluster-moves": exports.cluster_moves,
     "merge-points": exports.merge_point_folder,
+    "cluster-planes": exports.export_cluster_planes,
 }
 
 STREAMS = {

@@ -107,7 +107,8 @@ def ply_word(ply_with_note: Column) -> Column:
 def _note_value(ply_with_note: Column, command: str, form: str) -> Column:
     """The group that `form` captures in the note's first `[%command ...]`; null if it misfits."""
     pattern = rf"(?s)\A[^{{]*+(?>.*?\[%{command}\s++){form}\]"
-    return F.get(F.regexp_extract_all(ply_with_note, F.lit(pattern), 1), 0)
+    value = F.get(F.regexp_extract_all(ply_with_note, F.lit(pattern), 1), 0)
+    return F.when(ply_with_note.contains(f"%{command}"), value)
 
 
 def noted_eval(ply_with_note: Column) -> Column:

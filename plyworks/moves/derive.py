@@ -12,7 +12,7 @@ Both are measured against the same color's previous usable ply:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.archive.cohorts import Cohort, in_cohort, move_cohort
+from plyworks.archive.cohorts import Cohort, move_cohort, select_cohort
 from plyworks.functions import chess, plies
 from plyworks.functions.numbers import has_form
 from plyworks.operators.sequences import BLOCK, with_previous
@@ -61,7 +61,7 @@ def move_table(games: DataFrame, *leading: str, cohort: Cohort | None = None) ->
     }
     # For an inner explode, Spark would find the plies a second time to filter on their number.
     return (
-        games.where(in_cohort(move_cohort() if cohort is None else cohort))
+        select_cohort(games, move_cohort() if cohort is None else cohort)
         .withColumn("plies", _plies_by_color(F.col("movetext")))
         .select("*", F.posexplode_outer("plies").alias("index", "ply"))
         .where(F.col("index").isNotNull())

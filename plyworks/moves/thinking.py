@@ -1,5 +1,7 @@
 """How players spend their time. Negative thinking times and repeated rows count as they are."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +49,13 @@ def read_stats(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.THINKING_STATS, multiline=True)
 
 
-def thinking_time_series(stats: DataFrame, base_s: int = 900, max_move: int = 80) -> DataFrame:
+def thinking_time_series(
+    stats: DataFrame, base_s: int = 900, max_move: int = 80, colors: Sequence[str] = COLORS
+) -> DataFrame:
     """The curves to plot for one base time: per color, the mean, its band and the deviation."""
     in_view = (F.col("base_s") == base_s) & (F.col("move_number") <= max_move)
     return (
-        stats.where(in_view & F.col("color").isin(*COLORS))
+        stats.where(in_view & F.col("color").isin(*colors))
         .select("color", "move_number", "mean_s", "p10_s", "p90_s", "stddev_s")
         .orderBy("color", "move_number")
     )

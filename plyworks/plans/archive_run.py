@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyworks.archive.cohorts import in_cohort, player_cohort
+from plyworks.archive.cohorts import player_cohort, select_cohort
 from plyworks.clustering import kmeans
 from plyworks.clustering.model import ClusterModel
 from plyworks.clustering.plots import labelled_points
@@ -43,7 +43,7 @@ def _stages(spark: SparkSession, archive_dir: str, output_dir: str) -> dict[str,
         return stored("games", f"archive_name string, {schemas.GAMES}")
 
     def even_games() -> DataFrame:
-        return games().where(in_cohort(player_cohort()))
+        return select_cohort(games(), player_cohort())
 
     def moves() -> DataFrame:
         return stored("moves", schemas.MOVES)

@@ -9,11 +9,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plyworks.archive.cohorts import in_cohort, player_cohort
+from plyworks.archive.cohorts import player_cohort, select_cohort
 from plyworks.archive.games import parse_games, unwrap_movetext
 from plyworks.clustering import kmeans, spark_ml
 from plyworks.clustering.features import MOVE_FEATURES, MOVE_KEY, complete_moves
-from plyworks.clustering.plots import labelled_points
+from plyworks.clustering.plots import cluster_planes, labelled_points
 from plyworks.moves import legacy_csv, thinking
 from plyworks.moves.derive import move_table
 from plyworks.moves.sampling import sample_rows
@@ -36,7 +36,7 @@ def _previewed(result: DataFrame, wanted: bool, rows: int = 20) -> DataFrame:
 
 
 def _even_games(spark: SparkSession, archive_dir: str) -> DataFrame:
-    return parse_games(read_pgn(spark, archive_dir)).where(in_cohort(player_cohort()))
+    return select_cohort(parse_games(read_pgn(spark, archive_dir)), player_cohort())
 
 
 def _exported_moves(
@@ -139,3 +139,13 @@ def merge_point_folder(
     points = write_table(read_point_folder(spark, points_dir).hint("rebalance"), output_dir)
     _log.info("%s holds %d points with %d columns", points_dir, *table_shape(points).first())
     return _previewed(points, preview)
+
+
+def export_cluster_planes(
+    spark: SparkSession, run_dir: str, output_dir: str, preview: bool = False
+) -> DataFrame:
+    """Write a clustering run's sample and centres as CSV, laid out on the three plotted planes."""
+    points = read_point_folder(spark, f"{run_dir}/point_sample")
+    planes = cluster_planes(points, read_csv(spark, f"{run_dir}/centres", schemas.CENTRES))
+    write_csv(planes, output_dir)
+    return _previewed(planes, preview)

@@ -9,6 +9,9 @@ from tests.support.tables import write_data_dir
 
 PROJECT_ROOT = Path(__file__).resolve().parent.parent
 
+# The tests run thousands of tiny jobs, which end before the JVM's optimising compiler pays off.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", QUICK_JIT)
         .config("spark.executorEnv.PYTHONPATH", str(PROJECT_ROOT))
         # Far from UTC and not by whole hours, to expose any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

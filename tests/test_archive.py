@@ -88,7 +88,7 @@ def test_player_cohort_goes_by_buckets(spark):
 
 def test_cohort_limits_can_be_changed(spark):
     wider = cohorts.move_cohort(max_gap=201, min_base_s=300)
-    kept = parsed(spark, *GAMES).where(cohorts.in_cohort(wider))
+    kept = cohorts.select_cohort(parsed(spark, *GAMES), wider)
     assert sorted(game.game_id for game in kept.collect()) == list("ABCDFJLM")
 
 

@@ -117,6 +117,10 @@ def test_clustering_stores_a_model_centres_and_a_readable_sample(
     assert sample.dropna().count() == sample.count()
     assert f"{sample.count()} points with 5 columns" in caplog.text
 
+    exports.export_cluster_planes(spark, f"{tmp_path}/run", f"{tmp_path}/planes")
+    planes = read_csv(spark, f"{tmp_path}/planes").groupBy("kind").count()
+    assert rows_of(planes) == [("centre", 3 * 10), ("point", 3 * sample.count())]
+
 
 def test_the_full_run_resumes_and_redoes_a_half_written_stage(
     spark, archive_dir, tmp_path, monkeypatch

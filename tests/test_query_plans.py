@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from plyworks.archive.cohorts import player_cohort, select_cohort
 from plyworks.archive.games import parse_games
 from plyworks.catalog import REPORTS
 from plyworks.moves.derive import move_table
@@ -34,6 +35,12 @@ def test_only_the_tags_that_a_report_uses_are_parsed(spark, server_logs, capsys)
     assert set(re.findall(r'\\\[(\w+) "', plan)) == {"Result", "WhiteElo", "BlackElo"}
 
 
+def test_selecting_a_cohort_parses_each_tag_once(spark, server_logs, capsys):
+    games = parse_games(load_table(spark, server_logs, "pgn_records"))
+    plan = plan_of(win_rate_by_rating(select_cohort(games, player_cohort())), capsys)
+    assert sorted(re.findall(r'\\\[(\w+) "', plan)) == ["BlackElo", "Result", "WhiteElo"]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, server_logs, settings, capsys):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(REPORTS["time_pressure_errors"](spark, server_logs), capsys)

@@ -11,6 +11,7 @@ from plyworks.archive.games import parse_games
 from plyworks.clustering.model import load_saved_model
 from plyworks.moves.derive import move_table
 from plyworks.session import DEFAULTS
+from plyworks.sources.commits import KeyedTable
 from plyworks.streaming import clusters, games, plies
 from tests.support.compare import rows_of
 from tests.support.sample_games import GAMES, game_text, record_rows, records
@@ -94,6 +95,16 @@ def test_a_correction_replaces_what_its_game_counted(feed):
     assert report_after(7, ratings=(1500, 2500)) == []
 
 
+def test_a_stream_stays_right_while_its_commits_are_merged(feed, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "COMMITS_PER_MERGE", 2)
+    inbox = feed(games.HourlyGames, "pgn_records")
+    for hour in ("00", "01", "00"):
+        played = game_text(UTCDate="2024.01.01", UTCTime=f"{hour}:20:00")
+        job = inbox.deliver(*record_rows([played]))
+    assert job.table.log.read_latest().count() == 2
+    assert [row.games for row in job.read().orderBy("hour_start").collect()] == [2, 1]
+
+
 def test_a_late_game_revises_its_own_hour(feed):
     inbox = feed(games.HourlyGames, "pgn_records")
     played = game_text(UTCDate="2024.01.01", UTCTime="00:20:00")
