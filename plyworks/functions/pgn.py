@@ -68,8 +68,9 @@ def movetext(pgn: Column) -> Column:
 
 def on_one_line(text: Column) -> Column:
     """The text with each run of white space made one space, trimmed."""
-    # Two passes that seldom match are faster than one that rewrites every space.
-    return F.trim(F.regexp_replace(F.regexp_replace(text, r"[\t-\r]", " "), "  +", " "))
+    # Patterns that seldom match are faster than one that rewrites every space.
+    spaced = F.trim(F.regexp_replace(text, r"[\t-\r]", " "))
+    return F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
 
 
 def ends_with_result(pgn: Column) -> Column:

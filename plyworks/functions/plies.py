@@ -17,11 +17,13 @@ CLOCK = r"\d{1,4}:\d{1,4}:\d{1,4}"
 _ANNOTATED_PLY = rf"{LABEL}\s+\S+\s+\{{\s+\[%eval\s+{EVAL}\]\s+\[%clk\s+{CLOCK}\]\s+\}}"
 
 # Each match resumes where the last one ended (\G) and steps over white space, comments, labels
-# and results, so that a word inside a comment is never taken for a ply.
-_COMMENT = r"\{[^}]*+\}?"
-_TO_NEXT_PLY = rf"\G(?:\s|{_COMMENT}|(?:\d++\.++|{RESULT_PATTERN})(?![^\s{{]))*+"
-_PLY_WITH_NOTE = rf"{_TO_NEXT_PLY}([^\s{{]++(?:\s*+{_COMMENT})?)"
-_BARE_MOVE = rf"{_TO_NEXT_PLY}(?=[^\s{{])((?:[?!]*+[^\s{{?!]++)*+)[?!]*+"
+# and results, so that a word inside a comment is never taken for a ply. Repeated groups are
+# possessive, which keeps Java's matcher from recursing on long texts.
+_COMMENT = r"\{[^}]*\}?"
+_NO_PLY = rf"{_COMMENT}|(?:\d+\.+|{RESULT_PATTERN})(?![^\s{{])"
+_TO_NEXT_PLY = rf"\G\s*+(?:(?:{_NO_PLY})\s*)*+"
+_PLY_WITH_NOTE = rf"{_TO_NEXT_PLY}([^\s{{]+(?:\s*{_COMMENT})?)"
+_BARE_MOVE = rf"{_TO_NEXT_PLY}(?=[^\s{{])((?:[?!]*+[^\s{{?!]+)*+)[?!]*"
 
 
 def label_number(label: Column) -> Column:
@@ -106,9 +108,8 @@ def ply_word(ply_with_note: Column) -> Column:
 
 def _note_value(ply_with_note: Column, command: str, form: str) -> Column:
     """The group that `form` captures in the note's first `[%command ...]`; null if it misfits."""
-    pattern = rf"(?s)\A[^{{]*+(?>.*?\[%{command}\s++){form}\]"
-    value = F.get(F.regexp_extract_all(ply_with_note, F.lit(pattern), 1), 0)
-    return F.when(ply_with_note.contains(f"%{command}"), value)
+    note = F.substr(ply_with_note, F.instr(ply_with_note, "{"))
+    return F.nullif(F.regexp_extract(note, rf"\[%{command}\s+(?:{form}\])?", 1), F.lit(""))
 
 
 def noted_eval(ply_with_note: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plyworks.archive.cohorts import Cohort, move_cohort, select_cohort
 from plyworks.functions import chess, plies
 from plyworks.functions.numbers import has_form
-from plyworks.operators.sequences import BLOCK, with_previous
+from plyworks.operators.sequences import distinct_with_previous
 from plyworks.sources import schemas
 
 MOVE_COLUMNS = schemas.column_names(schemas.MOVES)
@@ -72,11 +72,10 @@ def move_table(games: DataFrame, *leading: str, cohort: Cohort | None = None) ->
     )
 
 
-def time_and_gain_from_feed(feed: DataFrame, block_bits: int = 16) -> DataFrame:
+def time_and_gain_from_feed(feed: DataFrame) -> DataFrame:
     """The same two measures for plies that are held one per row, in any order and with gaps.
 
-    Copies count once, and a ply without a plain label, evaluation and clock is skipped. No task
-    sorts more than 2 ** `block_bits` plies of one game.
+    Copies count once, and a ply without a plain label, evaluation and clock is skipped.
     """
     label, evaluation, clock = F.col("move_label"), F.col("eval_text"), F.col("clock_text")
     usable = (
@@ -92,10 +91,8 @@ def time_and_gain_from_feed(feed: DataFrame, block_bits: int = 16) -> DataFrame:
             chess.base_seconds(F.col("time_control")).alias("base_s"),
             chess.increment_seconds(F.col("time_control")).alias("increment_s"),
         )
-        .distinct()
-        .withColumn(BLOCK, F.shiftright("ply_no", block_bits))
     )
-    return with_previous(usable, ["game_id", "color"], ["ply_no"], ["clock_s", "eval"]).select(
+    return distinct_with_previous(usable, ["game_id", "color"], "ply_no").select(
         "game_id",
         "ply_no",
         "move_number",

@@ -58,12 +58,19 @@ class Graph:
     def __exit__(self, *error) -> None:
         self._links.unpersist()
 
-    def links(self, with_own_value: bool = False) -> DataFrame:
-        """The links with the current `other_value`, and if wanted their own node's `value`."""
-        values = self._state.lookup("id", F.expr("explode(sequence(0, parts - 1)) part"), "value")
-        others = values.toDF("other_id", "other_part", "other_value")
-        links = self._links.join(others, ["other_id", "other_part"])
-        return links.join(values, ["id", "part"]) if with_own_value else links
+    def links(self, value: Column | str = "value", both_ends: bool = False) -> DataFrame:
+        """The links with the current `other_value`, and for `both_ends` their own node's `value`.
+
+        An expression for `value` is worked out once per node and not once per link.
+        """
+        every_part = F.expr("explode(sequence(0, parts - 1))")
+        # Under neutral names the two ends are the same plan, which Spark broadcasts only once.
+        values = self._state.lookup("id", every_part, value).toDF("end", "end_part", "end_value")
+        links = self._links
+        for end in ("other_", "") if both_ends else ("other_",):
+            keys = [f"{end}id", f"{end}part"]
+            links = links.join(values.toDF(*keys, f"{end}value"), keys)
+        return links
 
     def update(self, links: DataFrame, value: Column) -> float:
         """Set each node's value to an aggregate over its `links()`; return the sum of them all."""

@@ -50,6 +50,29 @@ def with_previous(
     )
 
 
+def distinct_with_previous(
+    rows: DataFrame, keys: Sequence[str], position: str, block_bits: int = 9
+) -> DataFrame:
+    """As `with_previous` for numbered rows, where those with one key and `position` are copies.
+
+    Copies count once, and `previous` holds all columns but the keys, which must not be null. A
+    block is 2 ** `block_bits` positions. That is few enough to gather as a set, so removing the
+    copies and ordering the rows take a single shuffle.
+    """
+    row = F.struct(position, *rows.drop(*keys, position).columns)
+    block = F.shiftright(position, block_bits).alias(BLOCK)
+    blocks = rows.groupBy(*keys, block).agg(F.sort_array(F.collect_set(row)).alias("rows"))
+
+    earlier_end = F.lag(F.element_at("rows", -1)).over(Window.partitionBy(*keys).orderBy(BLOCK))
+    handed_on = blocks.select(*keys, BLOCK, earlier_end.alias("end")).where(known("end"))
+    previous = F.coalesce(F.get("rows", F.col("index") - 1), "end")
+    return (
+        blocks.join(handed_on, [*keys, BLOCK], "left")
+        .select("*", F.posexplode_outer("rows").alias("index", "row"))
+        .select(*keys, "row.*", previous.alias("previous"))
+    )
+
+
 def adjacent_values(rows: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
     """Pair the value at each position (`after`) with that exactly one position lower (`before`).
 

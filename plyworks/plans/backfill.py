@@ -31,7 +31,10 @@ class Backfill:
         self._ledger = KeyedTable(spark, f"{output_dir}/ledger", LEDGER, ["archive_name"])
 
     def run(self, records: DataFrame, max_archives: int | None = None) -> list[str]:
-        """Load the unfinished archives in order of name, all by default; return their names."""
+        """Load the unfinished archives in order of name, all by default; return their names.
+
+        The name is pushed down to the scan, so records that are stored by archive are read once.
+        """
         pending = [name for name in archive_names(records) if not self.is_finished(name)]
         for name in pending[:max_archives]:
             self.load(records, name)

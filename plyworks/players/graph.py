@@ -40,22 +40,23 @@ def win_graph_rank(headers: DataFrame, damping: float = 0.85, iterations: int =
     """
     other_losses = F.col("other_games") - F.col("other_points")
     part = F.coalesce(F.try_divide("points", other_losses), F.lit(0.0))
+    received = F.sum(F.col("other_value") * part)
 
     # A node holds what it received over links. What was not passed on that way goes to everyone.
     with _result_graph(contests(headers.where(F.col("result") != DRAW)), 0.0) as graph:
         passed_on = 0.0
 
-        def score(received: str) -> Column:
-            return damping * F.col(received) + (1 - damping * passed_on) / max(graph.node_count, 1)
+        def score() -> Column:
+            return damping * F.col("value") + (1 - damping * passed_on) / max(graph.node_count, 1)
 
         for _ in range(iterations):
-            passed_on = graph.update(graph.links(), F.sum(score("other_value") * part))
+            passed_on = graph.update(graph.links(score()), received)
 
     return graph.nodes().select(
         F.col("node").alias("player"),
         F.col("points").cast("long").alias("wins"),
         (F.col("games") - F.col("points")).cast("long").alias("losses"),
-        score("value").alias("score"),
+        score().alias("score"),
     )
 
 
@@ -70,7 +71,7 @@ def player_strength(headers: DataFrame, iterations: int = 20) -> DataFrame:
     next_strength = (F.sum("points") + 1) / (2 / (F.max(strength) + 1) + exposure)
     with _result_graph(contests(headers), 1.0) as graph:
         for _ in range(iterations):
-            graph.update(graph.links(with_own_value=True), next_strength)
+            graph.update(graph.links(both_ends=True), next_strength)
 
     rating = (1500 + 400 * F.log10(strength)).alias("rating")
     return graph.nodes().select(F.col("node").alias("player"), "games", "points", rating)

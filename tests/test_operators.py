@@ -14,7 +14,12 @@ from plyworks.operators.distributions import distribution, with_rank
 from plyworks.operators.frequent import frequent_items
 from plyworks.operators.lineage import materialize
 from plyworks.operators.neighbours import nearest_neighbours
-from plyworks.operators.sequences import adjacent_values, in_balanced_blocks, with_previous
+from plyworks.operators.sequences import (
+    adjacent_values,
+    distinct_with_previous,
+    in_balanced_blocks,
+    with_previous,
+)
 from plyworks.operators.versions import newer_versions, signed_changes
 from tests.support.compare import rows_of
 
@@ -58,6 +63,16 @@ def test_a_hot_key_is_cut_into_blocks_and_still_sees_its_previous_row(spark, set
     assert rows_of(after_gap.select("k", "id", "previous.id")) == rows_of(expected_after_gap)
 
 
+@pytest.mark.parametrize("block_bits", [0, 3, 20])
+def test_numbered_rows_see_their_previous_one_across_gaps_and_copies(spark, block_bits):
+    random = Random(1)
+    numbered = [(random.choice("aab"), random.randrange(-20, 20) ** 3) for _ in range(200)]
+    rows = spark.createDataFrame(numbered, "k string, p int")
+    found = distinct_with_previous(rows, ["k"], "p", block_bits).select("k", "p", "previous.p")
+    before = F.lag("p").over(Window.partitionBy("k").orderBy("p"))
+    assert rows_of(found) == rows_of(rows.distinct().withColumn("before", before))
+
+
 def test_adjacent_values_skip_gaps_and_disagreements(spark):
     values = [(1, 10), (2, 20), (2, 20), (3, 30), (3, 31), (4, 40), (5, 50), (7, 70)]
     rows = spark.createDataFrame([("g", *pair) for pair in values], "k string, p int, v int")
