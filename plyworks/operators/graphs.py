@@ -15,6 +15,10 @@ _MOST_LINKS_PER_TASK = 4_000_000
 _PARTS_PER_TASK = 10
 
 
+def _keys(end: str) -> list[str]:
+    return [f"{end}_id", f"{end}_part"]
+
+
 class Graph:
     """Links (node, other, ...), given in both directions, and a number on each node.
 
@@ -39,13 +43,14 @@ class Graph:
         self._state = LoopState(start)
         self.node_count = self._state.row_count
 
+        owners = self._nodes.select("node", F.col("id").alias("own_id"), "parts")
         others = self._nodes.toDF("other", *(f"other_{name}" for name in (*totals, "id")))
-        layout = ("id", "part") if self._state.is_broadcast else ("other_id", "other_part")
+        layout = _keys("own" if self._state.is_broadcast else "other")
         self._links = (
-            links.join(self._nodes.select("node", "id", "parts"), "node")
+            links.join(owners, "node")
             .join(others, "other")
-            .withColumn("part", F.pmod(F.xxhash64("other_id"), "parts"))
-            .withColumn("other_part", F.pmod(F.xxhash64("id"), "other_parts"))
+            .withColumn("own_part", F.pmod(F.xxhash64("other_id"), "parts"))
+            .withColumn("other_part", F.pmod(F.xxhash64("own_id"), "other_parts"))
             .drop("node", "other", "other_parts")
             .repartition(max(math.ceil(link_count / per_task), 1), *layout)
             .sortWithinPartitions(*layout)
@@ -59,22 +64,19 @@ class Graph:
         self._links.unpersist()
 
     def links(self, value: Column | str = "value", both_ends: bool = False) -> DataFrame:
-        """The links with the current `other_value`, and for `both_ends` their own node's `value`.
+        """The links with the current `other_value`, and for `both_ends` also the `own_value`.
 
         An expression for `value` is worked out once per node and not once per link.
         """
-        every_part = F.expr("explode(sequence(0, parts - 1))")
-        # Under neutral names the two ends are the same plan, which Spark broadcasts only once.
-        values = self._state.lookup("id", every_part, value).toDF("end", "end_part", "end_value")
+        values = self._state.lookup("id", F.expr("explode(sequence(0, parts - 1))"), value)
         links = self._links
-        for end in ("other_", "") if both_ends else ("other_",):
-            keys = [f"{end}id", f"{end}part"]
-            links = links.join(values.toDF(*keys, f"{end}value"), keys)
+        for end in ("other", "own") if both_ends else ("other",):
+            links = links.join(values.toDF(*_keys(end), f"{end}_value"), _keys(end))
         return links
 
     def update(self, links: DataFrame, value: Column) -> float:
         """Set each node's value to an aggregate over its `links()`; return the sum of them all."""
-        values = links.groupBy("id").agg(F.max("parts").alias("parts"), value.alias("value"))
+        values = links.groupBy("own_id").agg(F.max("parts"), value).toDF("id", "parts", "value")
         measured, sums = measure(values, total=F.sum("value"))
         self._state.replace(measured)
         return sums.get["total"] or 0.0

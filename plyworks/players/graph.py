@@ -66,14 +66,14 @@ def player_strength(headers: DataFrame, iterations: int = 20) -> DataFrame:
     Everyone also gets one imagined win and one imagined loss against a 1500 player, which keeps
     the estimate finite for those who never won or never lost.
     """
-    strength = F.col("value")
+    strength = F.col("own_value")
     exposure = F.sum(F.col("games") / (strength + F.col("other_value")))
     next_strength = (F.sum("points") + 1) / (2 / (F.max(strength) + 1) + exposure)
     with _result_graph(contests(headers), 1.0) as graph:
         for _ in range(iterations):
             graph.update(graph.links(both_ends=True), next_strength)
 
-    rating = (1500 + 400 * F.log10(strength)).alias("rating")
+    rating = (1500 + 400 * F.log10("value")).alias("rating")
     return graph.nodes().select(F.col("node").alias("player"), "games", "points", rating)
 
 

@@ -126,3 +126,11 @@ def test_a_large_graph_moves_its_values_and_spreads_its_hub(spark, as_if_large,
     between_join_and_links = steps[steps.index("SortMergeJoin") : steps.index("InMemoryTableScan")]
     assert "Exchange" not in between_join_and_links
     assert rows_of(graph.nodes().groupBy("value").count()) == [(1.0, 100_000), (100_000.0, 1)]
+
+
+def test_a_small_graph_broadcasts_its_values_once_for_both_ends(spark, capsys):
+    pairs = spark.range(100).select(F.col("id").alias("node"), (99 - F.col("id")).alias("other"))
+    with Graph(pairs, initial_value=1.0) as graph:
+        valued = graph.links(both_ends=True).select("own_value", "other_value")
+        assert len(valued.collect()) == 100
+        assert re.search(r"ReusedExchange.*\nOutput.*own_value", plan_of(valued, capsys))
