@@ -1,7 +1,8 @@
 """The move clustering as a Spark ML pipeline.
 
-`plyworks.clustering.kmeans` needs far fewer passes and caches nothing. This one is for carrying on
-from earlier Spark ML runs: the same seed on the same files gives the same centres as those did.
+`plyworks.clustering.kmeans` needs far fewer passes and caches nothing. This one is for teams that
+keep their models as Spark ML stages. Its centres depend on the rows' partitioning as well as on the
+seed.
 """
 
 from collections.abc import Sequence

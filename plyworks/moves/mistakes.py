@@ -50,7 +50,7 @@ def thinking_time_payoff(moves: DataFrame, bands_s: Sequence[int] = THINKING_BAN
     """The blunder rate and mean loss per rating bucket, phase of the game and band of time spent.
 
     Phases are kept apart because opening moves are both quick and safe. A negative time says that
-    the clock was tampered with, not that the move was quick, so those moves have no band.
+    the player was given time, not that the move was quick, so those moves have no band.
     """
     timed = moves.where(known("move_number") & (F.col("thinking_s") >= 0))
     band = band_start(F.col("thinking_s"), bands_s).alias("thinking_from_s")

@@ -19,6 +19,7 @@ def newer_versions(
     `look_up` gives the stored rows for a table of keys, which is marked for broadcast if it was
     measured to be small. The added struct `replaced` holds the stored row, or null for a new key.
     Null sorts before every value. Delivering the same rows again, or older ones, gives nothing.
+    The result can be read until the `with` block ends.
     """
     stored_version = F.struct(*(F.col("replaced")[column].alias(column) for column in order))
     is_newer = F.col("replaced").isNull() | (F.struct(*order) > stored_version)
