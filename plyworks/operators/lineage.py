@@ -77,6 +77,21 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return stored.hint(join_hint(stored, size.get["bytes"]))
 
 
+class StageStore:
+    """The latest result in a chain of stages. Storing the next one frees the one before."""
+
+    def __init__(self):
+        self._scratch: ScratchFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the rows and return them. DataFrames made from the last result become invalid."""
+        spent, self._scratch = self._scratch, ScratchFolder(rows.sparkSession)
+        stored = _store(rows, self._scratch)
+        if spent:
+            spent.remove()
+        return stored
+
+
 class LoopState:
     """The table that an iterative job replaces at each step.
 
@@ -86,8 +101,8 @@ class LoopState:
 
     def __init__(self, initial: DataFrame):
         measured, size = measure(initial, bytes=table_bytes(initial), rows=F.count("*"))
-        self._scratch = ScratchFolder(initial.sparkSession)
-        self.rows = _store(measured, self._scratch)
+        self._store = StageStore()
+        self.rows = self._store.advance(measured)
         self.row_count: int = size.get["rows"]
         self._hint = join_hint(initial, size.get["bytes"])
 
@@ -102,6 +117,4 @@ class LoopState:
 
     def replace(self, rows: DataFrame) -> None:
         """Store the next version. DataFrames made from the current one become invalid."""
-        previous, self._scratch = self._scratch, ScratchFolder(rows.sparkSession)
-        self.rows = _store(rows, self._scratch)
-        previous.remove()
+        self.rows = self._store.advance(rows)
