@@ -25,7 +25,8 @@ def text_of(column: str) -> Column:
 
 def content_key(*values: Column) -> Column:
     """128 bits that stand for the values in joins and groupings."""
-    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+    high, low = F.xxhash64(*values), F.xxhash64(F.lit(1), *values)
+    return F.named_struct(F.lit("high"), high, F.lit("low"), low)
 
 
 def chunks(rows: pa.Array, offsets: np.ndarray, size: int) -> Iterator[pa.Array]:
@@ -81,7 +82,7 @@ def attach(docs: DataFrame, text: Column, results: DataFrame, name: str) -> Data
     """
     key, value = spare_name(docs, "key"), spare_name(docs, "value")
     found = as_lookup(results).toDF(key, value)
-    joined = docs.join(found, content_key(text) == F.col(key), "left")
+    joined = docs.withColumn(key, content_key(text)).join(found, key, "left")
     return joined.withColumn(name, F.col(value)).drop(key, value)
 
 
