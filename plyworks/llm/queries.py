@@ -1,12 +1,27 @@
 """The text operators applied to whole tables of a data folder, with digests in place of texts."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyworks.llm import line_dedup, quality, sharding, simhash
+from plyworks.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    line_dedup,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from plyworks.llm.frames import text_of
 
 SHARDS = 24
+TOXIC_FROM = 0.3
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +63,85 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id", *(f"signals.{name}" for name in counts), "base_failed", "kept", "quality"
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the known formats, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    known_formats = F.filter("spans", lambda span: span["kind"] != pii.DISCOVERED)
+    return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.SEED_FORMATS),
+        F.sha2(listed(known_formats), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learnt without the held-out quarter of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    lexicon = toxicity.learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    scored = toxicity.score_toxicity(docs, lexicon)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ids, their count, and digests of the ids and of what they decode to.
+
+    The vocabulary is read from `tokenizer_dir`, by default the environment's TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    tokenizer = bpe.Tokenizer(docs.sparkSession, bpe.read_ranks(path))
+    ids, decoded = F.col("trip.token_ids"), F.col("trip.decoded")
+    return docs.select("doc_id", tokenizer.round_trip(text_of("text")).alias("trip")).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded, 256).alias("decoded_sha256"),
+        ids,
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of the ids and of the decoded text."""
+    return tokenized(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+
+
+def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every repeated string of 200 bytes is cut out."""
+    cut = substring_dedup.remove_repeated_substrings(read_table(spark, data_dir, "documents"))
+    n_bytes = F.octet_length(text_of("text")).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark passages, of how many items, and how much of one."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("matches.share"), F.lit(0.0)).alias("largest_share"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    extracted = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
