@@ -111,7 +111,7 @@ class Texts(NamedTuple):
         return Texts(units[~spare], offsets - np.searchsorted(np.flatnonzero(spare), offsets))
 
     def words(self) -> tuple["Texts", np.ndarray]:
-        """Split at ASCII white space: the words, each with one space after it, and each text's count."""
+        """The words between ASCII white space, each ending in a space, and each text's count."""
         is_control_space = (self.units >= 0x09) & (self.units <= 0x0D)
         blanked = self.units.copy()
         blanked[is_control_space] = SPACE

@@ -27,7 +27,7 @@ def _schedule(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
 
 
 class BiLstm(NamedTuple):
-    """The weights, with the two directions on the first axis. Gates are input, forget, output, new."""
+    """Weights by direction. The gates' order is input, forget, output and new content."""
 
     input_weights: np.ndarray
     state_weights: np.ndarray
@@ -39,21 +39,23 @@ class BiLstm(NamedTuple):
         """Small random weights, so that a feature which training never sees has next to no say."""
         shapes = (features, 4 * units), (units, 4 * units), (1, 4 * units), (units, 1)
         scales = 0.03, 0.1, 0.0, 0.3
-        model = cls(*(dice.normal(0, s, (2, *shape)).astype(np.float32) for shape, s in zip(shapes, scales)))
+        drawn = (dice.normal(0, scale, (2, *shape)) for shape, scale in zip(shapes, scales))
+        model = cls(*(weights.astype(np.float32) for weights in drawn))
         model.gate_bias[:, :, units : 2 * units] = 1
         return model
 
     def _forward(self, vectors: np.ndarray, rows: np.ndarray, steps: list[slice]) -> tuple:
         units = self.state_weights.shape[1]
-        gates = np.array([(vectors @ weights)[order] for weights, order in zip(self.input_weights, rows)])
-        gates += self.gate_bias
+        inputs = [(vectors @ weights)[order] for weights, order in zip(self.input_weights, rows)]
+        gates = np.array(inputs) + self.gate_bias
         cells, states = np.zeros((2, 2, len(vectors), units), gates.dtype)
         cell = state = np.zeros_like(cells[:, : steps[0].stop if steps else 0])
         for step in steps:
             count, now = step.stop - step.start, gates[:, step]
             now += state[:, :count] @ self.state_weights
-            now[..., : 3 * units], now[..., 3 * units :] = _sigmoid(now[..., : 3 * units]), np.tanh(now[..., 3 * units :])
-            admit, keep, show, new = (now[..., at : at + units] for at in range(0, 4 * units, units))
+            now[..., : 3 * units] = _sigmoid(now[..., : 3 * units])
+            now[..., 3 * units :] = np.tanh(now[..., 3 * units :])
+            admit, keep, show, new = (now[..., n * units : (n + 1) * units] for n in range(4))
             cell = cells[:, step] = keep * cell[:, :count] + admit * new
             state = states[:, step] = show * np.tanh(cell)
         log_odds = np.bincount(rows.ravel(), (states @ self.output_weights).ravel(), len(vectors))
@@ -78,7 +80,8 @@ class BiLstm(NamedTuple):
         admit, keep, show, new = np.split(gates, 4, axis=2)
         squashed = np.tanh(cells)
         slopes = np.concatenate([new, cells_before, squashed, admit], axis=2)
-        slopes *= np.concatenate([gate * (1 - gate) for gate in (admit, keep, show)] + [1 - new**2], axis=2)
+        squashing = [gate * (1 - gate) for gate in (admit, keep, show)] + [1 - new**2]
+        slopes *= np.concatenate(squashing, axis=2)
         state_to_cell = show * (1 - squashed**2)
         d_states, d_cells = errors * self.output_weights.mT, np.zeros_like(cells)
         for step, before in reversed(list(zip(steps, [None, *earlier]))):
@@ -111,8 +114,8 @@ def train(
     for update in range(1, updates + 1):
         batch = dice.integers(len(lengths), size=batch_size)
         rows = expand_ranges(starts[batch], lengths[batch])
-        is_known = ~np.isnan(labels[rows])
-        gradients = model.gradients(vectors[rows], lengths[batch], labels[rows] == 1, is_known / batch_size)
+        counts = ~np.isnan(labels[rows]) / batch_size
+        gradients = model.gradients(vectors[rows], lengths[batch], labels[rows] == 1, counts)
         rate = learning_rate * (1 - (update - 1) / updates)
         for weights, gradient, mean, square in zip(model, gradients, means, squares):
             mean += 0.1 * (gradient - mean)

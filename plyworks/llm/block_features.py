@@ -12,14 +12,19 @@ from plyworks.llm.html_blocks import BLOCK_TAGS, Page
 # Words that page authors use in class, id and role for each part of a page.
 CUES = {
     "content": "article body content entry main post story text prose blog".split(),
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager tabs toolbar links skip".split(),
+    "menu": """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager tabs
+        toolbar links skip""".split(),
     "header": "header masthead topbar top logo branding head hdr".split(),
     "footer": "footer foot colophon copyright contentinfo legal bottom ftr".split(),
-    "sidebar": "sidebar side aside widget complementary rail related recommended popular trending teaser more".split(),
-    "notice": "notice cookie cookies consent gdpr alert modal popup overlay dialog disclaimer notification paywall".split(),
-    "advert": "ad ads advert adverts advertisement advertising adsbygoogle banner promo promotion sponsor sponsored".split(),
+    "sidebar": """sidebar side aside widget complementary rail related recommended popular trending
+        teaser more""".split(),
+    "notice": """notice cookie cookies consent gdpr alert modal popup overlay dialog disclaimer
+        notification paywall""".split(),
+    "advert": """ad ads advert adverts advertisement advertising banner promo promotion sponsor
+        sponsored""".split(),
     "form": "form search login signup subscribe newsletter share sharing social".split(),
-    "comment": "comment comments commentlist reply replies respond responses discussion disqus thread feedback".split(),
+    "comment": """comment comments commentlist reply replies respond responses discussion thread
+        feedback""".split(),
     "hidden": ["hidden"],
 }
 
@@ -38,7 +43,7 @@ _TELLING = sum(MARKS[name] for name in MARKS if name[0] == ".") + sum(
 
 
 def element_marks(tag: str, attributes: str) -> int:
-    """An element's tag and cues as bits. The body's classes describe the layout, so they are left out."""
+    """An element's tag and cues as bits. The body's classes only describe the layout."""
     marks = MARKS.get(tag, 0)
     if attributes and tag != "body":
         for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))):
@@ -48,10 +53,11 @@ def element_marks(tag: str, attributes: str) -> int:
 
 
 def tag_paths(page: Page) -> list[tuple[int, int, int]]:
-    """Per element, three sets of marks: its own, the nearest that tell a purpose, and all above it."""
+    """Per element: its own marks, the nearest that tell a purpose, and all on its path."""
     paths = [(0, 0, 0)]
     for element in page.elements[1:]:
-        own, (_, nearest, above) = element_marks(element.tag, element.attributes), paths[element.parent]
+        own = element_marks(element.tag, element.attributes)
+        _, nearest, above = paths[element.parent]
         paths.append((own, own & _TELLING or nearest, own | above))
     return paths
 
@@ -69,10 +75,12 @@ def _totals_below(page: Page) -> list[list[float]]:
 
 
 def _hashed_words(texts: list[str]) -> np.ndarray:
-    """For each text, the share of its words in each bucket. Words are hashed by their beginnings."""
+    """The share of each text's words in each bucket. Words are hashed by their beginnings."""
     words, counts = Texts.of_bytes(pa.array(texts, pa.large_string())).words()
-    beginnings = leading_bytes(words.units.tobytes().lower() + bytes(8), words.offsets[:-1], words.offsets[1:] - 1)
-    cells = np.repeat(np.arange(len(texts)) * WORD_BUCKETS, counts) + scramble(beginnings).view(np.int64) % WORD_BUCKETS
+    lowered = words.units.tobytes().lower() + bytes(8)
+    hashes = scramble(leading_bytes(lowered, words.offsets[:-1], words.offsets[1:] - 1))
+    cells = np.repeat(np.arange(len(texts)) * WORD_BUCKETS, counts)
+    cells += hashes.view(np.int64) % WORD_BUCKETS
     buckets = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     return buckets.astype(np.float32) / (counts[:, None] + 2).astype(np.float32)
 

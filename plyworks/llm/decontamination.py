@@ -19,11 +19,14 @@ _CHUNK_BYTES = 1 << 20
 
 def _matches(index: PassageIndex, item_ids: pa.Array, chunk: pa.Array) -> pa.Array:
     owners, items, found, in_all, edits = index.search(chunk).T
-    matches = struct_of(item_id=item_ids.take(items), share=found / in_all, edits=edits.astype(np.int32))
+    edits = edits.astype(np.int32)
+    matches = struct_of(item_id=item_ids.take(items), share=found / in_all, edits=edits)
     return lists_of(matches, owners, len(chunk))
 
 
-def _search_block(docs: DataFrame, text: Column, block: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _search_block(
+    docs: DataFrame, text: Column, block: DataFrame, tolerance: Tolerance
+) -> DataFrame:
     """One pass over all documents: a row for each text and each item of the block that it holds."""
     shared = docs.sparkSession.sparkContext.broadcast(block.toArrow())
 
@@ -61,11 +64,13 @@ def find_contamination(
     repeated items count once; ids may be null. A column named `output` is replaced and all others
     stay. No documents give no rows, and against no items all are clean.
     """
-    items = benchmark.select(item_id, text_of(item_text).cast("binary")).toDF("id", "text").distinct()
+    texts = text_of(item_text).cast("binary").alias("text")
+    items = benchmark.select(F.col(item_id).alias("id"), texts).distinct()
     size = items.agg(F.sum(F.octet_length("text") + tolerance.passage_chars)).first()[0] or 1
-    count, whole = math.ceil(size / block_bytes), text_of(text)
-    blocks = (items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == n) for n in range(count))
-    found = reduce(DataFrame.union, (_search_block(docs, whole, block, tolerance) for block in blocks))
+    blocks, whole = math.ceil(size / block_bytes), text_of(text)
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks))
+    passes = (_search_block(docs, whole, items.where(block == n), tolerance) for n in range(blocks))
+    found = reduce(DataFrame.union, passes)
     matches = found.groupBy(TEXT_KEY).agg(F.sort_array(F.collect_set("match")).alias("matches"))
     return attach(docs, whole, matches, output).withColumn(output, F.coalesce(output, F.array()))
 

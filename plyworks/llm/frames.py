@@ -39,9 +39,11 @@ def chunks(rows: pa.Array, offsets: np.ndarray, size: int) -> Iterator[pa.Array]
 
 
 def map_texts(
-    text: Column, new_kernel: Callable[[], Kernel], result_type: str, chunk_bytes: int = _CHUNK_BYTES
+    text: Column, new_kernel: Callable[
+        [], Kernel
+    ], result_type: str, chunk_bytes: int = _CHUNK_BYTES
 ) -> Column:
-    """Compute one value per text. Each task makes a kernel and hands it arrays of whole UTF-8 texts.
+    """One value per text. Each task makes a kernel and hands it arrays of whole UTF-8 texts.
 
     Only the text travels to Python. The function is declared non-deterministic, although it is not,
     because Catalyst would otherwise run it again for every filter on its result.
@@ -81,7 +83,7 @@ def attach(docs: DataFrame, text: Column, results: DataFrame, name: str) -> Data
     Otherwise they are merged, and adaptive execution splits the rows of a much-copied text.
     """
     key, value = spare_name(docs, "key"), spare_name(docs, "value")
-    found = as_lookup(results).toDF(key, value)
+    found = as_lookup(results.toDF(key, value))
     joined = docs.withColumn(key, content_key(text)).join(found, key, "left")
     return joined.withColumn(name, F.col(value)).drop(key, value)
 

@@ -1,8 +1,9 @@
 """Grouping 64-bit fingerprints that differ in few bits, exactly, with pivot distance tables.
 
 By the triangle inequality, two fingerprints are at least as far apart as their distances to any
-pivot differ. So a task tabulates each fingerprint's distance to all pivots, discards the pairs whose
-rows differ by too much in some coordinate, and counts differing bits only for those that survive.
+pivot differ. So a task tabulates each fingerprint's distance to all pivots, discards the pairs
+whose rows differ by too much in some coordinate, and counts differing bits only for those that
+survive.
 
 Pairs are brought together in cells. If the bits are cut into more blocks than may differ, close
 fingerprints agree on the blocks that are left, and each choice of such blocks is one grid of cells.

@@ -10,11 +10,19 @@ BLOCK_TAGS = """address article aside blockquote body button caption center dd d
     menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 
 # Elements whose content a reader never sees as text of the page.
-_UNSEEN = "script|style|title|noscript|template|svg|iframe|textarea|select|object|video|audio|canvas"
+_UNSEEN = (
+    "audio|canvas|iframe|noscript|object|script|select|style|svg|template|textarea|title|video"
+)
 
 # A start tag closes these elements if they were left open right above it.
-_CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
-_CLOSES["tr"] = ("td", "th", "tr")
+_CLOSES = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(

@@ -28,14 +28,20 @@ _CHUNK_BYTES = 1 << 20
 _MOST_TRAINING_BLOCKS = 100
 
 
+def _parsed(markup: pa.Array) -> list[Page]:
+    return [parse_page(page.decode(errors="replace")) for page in markup.to_pylist()]
+
+
 def train_on_pages(pages: list[Page], practice_pages: int, seed: int) -> bilstm.BiLstm:
     """Train on what the pages' markup says of them, and on practice pages made of their text."""
     dice = random.Random(seed)
     sentences = [block.text for page in pages for block in page.blocks if not block.link_share]
-    examples = [(page, labels_from_markup(page)) for page in pages if len(page.blocks) <= _MOST_TRAINING_BLOCKS]
+    short = [page for page in pages if len(page.blocks) <= _MOST_TRAINING_BLOCKS]
+    examples = [(page, labels_from_markup(page)) for page in short]
     examples += [practice_page(sentences or [_FILLER], dice) for _ in range(practice_pages)]
     pages, labels = zip(*examples)
-    return bilstm.train(block_vectors(pages), list(map(len, labels)), np.concatenate(labels), seed=seed)
+    lengths = list(map(len, labels))
+    return bilstm.train(block_vectors(pages), lengths, np.concatenate(labels), seed=seed)
 
 
 def train_labeller(
@@ -47,14 +53,14 @@ def train_labeller(
     seed: int = 1,
 ) -> bilstm.BiLstm:
     """Train on a hash sample of at most `max_pages` distinct pages of at most `max_page_bytes`."""
-    small = pages.select(text_of(html).cast("binary").alias("html")).where(F.octet_length("html") <= max_page_bytes)
-    sample = sorted(bounded_sample(small, max_pages).toArrow()["html"].to_pylist())
-    return train_on_pages([parse_page(page.decode(errors="replace")) for page in sample], practice_pages, seed)
+    markup = pages.select(text_of(html).cast("binary").alias("html"))
+    sample = bounded_sample(markup.where(F.octet_length("html") <= max_page_bytes), max_pages)
+    return train_on_pages(_parsed(sample.toArrow().sort_by("html")["html"]), practice_pages, seed)
 
 
 def main_texts(labeller: bilstm.BiLstm, markup: pa.Array) -> pa.Array:
     """The main text of each page in a binary array."""
-    pages = [parse_page(page.decode(errors="replace")) for page in markup.to_pylist()]
+    pages = _parsed(markup)
     lengths = np.array([len(page.blocks) for page in pages])
     is_main = np.split(labeller.log_odds(block_vectors(pages), lengths) > 0, np.cumsum(lengths))
     kept = (compress(page.blocks, chosen.tolist()) for page, chosen in zip(pages, is_main))
@@ -62,7 +68,10 @@ def main_texts(labeller: bilstm.BiLstm, markup: pa.Array) -> pa.Array:
 
 
 def extract_main_text(
-    pages: DataFrame, labeller: bilstm.BiLstm | None = None, html: str = "html", output: str = "text"
+    pages: DataFrame,
+    labeller: bilstm.BiLstm | None = None,
+    html: str = "html",
+    output: str = "text",
 ) -> DataFrame:
     """Add `output`: the blocks of a page's article in page order, one to a line.
 

@@ -10,14 +10,14 @@ import pyarrow as pa
 
 from plyworks.llm.arrays import SPACE, CharacterTable, Texts
 
-# What is written in place of a Latin letter: Cyrillic and Greek lookalikes, digits and symbols.
+# What is written in place of a Latin letter: Cyrillic and Greek lookalikes, and digits.
 # A 1 can stand for i or for l, so all three fold into one.
 LOOKALIKES = {
-    "a": "аАαΑɑ4@",
+    "a": "аАαΑɑ4",
     "b": "вВβΒ8",
     "c": "сСϲϹ",
     "d": "ԁ",
-    "e": "еЕεΕ3€",
+    "e": "еЕεΕ3",
     "g": "ɡ9",
     "h": "һнНΗ",
     "i": "іІιΙıӏlL1",
@@ -28,7 +28,7 @@ LOOKALIKES = {
     "o": "оОοΟ0",
     "p": "рРρΡ",
     "q": "ԛ",
-    "s": "ѕЅ5$",
+    "s": "ѕЅ5",
     "t": "тТτΤ7",
     "u": "υ",
     "v": "ν",
@@ -70,14 +70,15 @@ class Folder:
         points = Texts.of_code_points(texts).separated(SPACE)
         units = self._table(points.units)
         hidden = np.flatnonzero(units == _INVISIBLE)
-        units, offsets = np.delete(units, hidden), points.offsets - np.searchsorted(hidden, points.offsets)
+        units = np.delete(units, hidden)
+        offsets = points.offsets - np.searchsorted(hidden, points.offsets)
 
-        codes = [ord(symbol) for symbol in _LETTERS_IN_WORDS]
-        at = np.flatnonzero(np.isin(units, codes, kind="sort"))
+        at = np.flatnonzero(np.isin(units, list(map(ord, _LETTERS_IN_WORDS)), kind="sort"))
         run_ends = at[np.diff(at, append=-1) != 1]
         is_letter = units[run_ends[np.searchsorted(run_ends, at)] + 1] != SPACE
-        letters = np.select([units[at] == code for code in codes], list(map(ord, _LETTERS_IN_WORDS.values())))
-        units[at] = np.where(is_letter, letters, SPACE)
+        units[at[~is_letter]] = SPACE
+        for symbol, letter in _LETTERS_IN_WORDS.items():
+            units[at[units[at] == ord(symbol)]] = ord(letter)
         return Texts(units, offsets).single_spaced()
 
     def strings(self, texts: pa.Array) -> list[str]:

@@ -178,9 +178,10 @@ def _probe_at_shards(
 
     shards = index.shards.withColumn("copies", F.ceil(F.col("load") / index.lines_per_shard))
     copies = shards.select("shard", "copies").hint(join_hint(shards, 48 * index.shard_count))
+    hashes = _line_hashes(text, index.min_chars)
     questions = (
-        docs.select(content_key(text).alias(TEXT_KEY), _line_hashes(text, index.min_chars).alias("h"))
-        .select(TEXT_KEY, F.inline("h"))
+        docs.select(content_key(text).alias(TEXT_KEY), hashes.alias("hashes"))
+        .select(TEXT_KEY, F.inline("hashes"))
         .distinct()
         .withColumn("shard", _shard_of_line(index.shard_count))
         .join(copies, "shard")
@@ -195,7 +196,7 @@ def _probe_at_shards(
         .cogroup(copied.groupBy("home", "copy"))
         .applyInArrow(answer, questions.select(TEXT_KEY, "line_no").schema.add("owner", "long"))
     )
-    return answers.groupBy(TEXT_KEY).agg(F.collect_list(F.struct("line_no", "owner")).alias("lines"))
+    return answers.groupBy(TEXT_KEY).agg(F.collect_list(F.struct("line_no", "owner")))
 
 
 def remove_common_lines(

@@ -1,13 +1,15 @@
 """Labelled pages for the block labeller, since a crawl comes without labels.
 
 Real pages are labelled where their markup is plain about it. That says nothing about pages without
-such markup, so the crawl's own sentences are also set into random layouts, where the answer is known.
+such markup, so the crawl's own sentences are also set into random layouts, where the answer is
+known.
 """
 
 import html
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import compress
 
 from plyworks.llm.block_features import CUES, MARKS, tag_paths
 from plyworks.llm.html_blocks import Page, parse_page
@@ -31,6 +33,10 @@ _PHRASES = {
     "comment": ["Comments", "Reply", "Leave a comment", "guest wrote:", "2 days ago"],
     "hidden": ["Loading"],
 }
+
+# How often each thing other than a paragraph turns up in an article.
+_PASSAGES = dict(heading=3, section=1, list=2, quotation=2, table=1, caption=1, intruder=4)
+
 _NEUTRAL_NAMES = "wrapper container row col box inner page block x7 c12".split()
 _MAIN_TEXT, _OTHER_TEXT = " data-label=1", " data-label=0"
 
@@ -39,9 +45,10 @@ def labels_from_markup(page: Page) -> list[float]:
     """1 or 0 for the blocks whose markup leaves no doubt, and NaN for the others."""
     paths = tag_paths(page)
     above = [paths[block.element][2] for block in page.blocks]
-    if sum(element.tag == "article" for element in page.elements) != 1:
-        return [math.nan] * len(above)
-    if not any(marks & MARKS["article"] and not marks & _AROUND for marks in above):
+    lengths = [len(block.text) for block in page.blocks]
+    in_article = (marks & MARKS["article"] and not marks & _AROUND for marks in above)
+    is_plain = sum(element.tag == "article" for element in page.elements) == 1
+    if not is_plain or 2 * sum(compress(lengths, in_article)) <= sum(lengths):
         return [math.nan] * len(above)
 
     def label(marks: int, element: int) -> float:
@@ -58,67 +65,95 @@ class _Layout:
 
     def __init__(self, sentences: Sequence[str], dice: random.Random):
         self.sentences, self.dice = sentences, dice
-        self.uses_tags, self.uses_names = dice.choice([0, 0.6, 1]), dice.choice([0, 0.7, 1, 1])
-        self.uses_phrases = dice.choice([0, 0.6])
-        self.paragraph_tag = dice.choice(["p", "p", "p", "p", "div", "br"])
+        self.uses_tags = self.any_of(0, 0.6, 1)
+        self.uses_names = self.any_of(0, 0.7, 1, 1)
+        self.uses_phrases = self.any_of(0, 0.6)
+        self.paragraph_tag = self.any_of("p", "p", "p", "p", "div", "br")
+
+    def any_of(self, *choices):
+        return self.dice.choice(choices)
 
     def chance(self, probability: float) -> bool:
         return self.dice.random() < probability
 
+    def maybe(self, probability: float, markup: str) -> str:
+        return markup if self.chance(probability) else ""
+
+    def several(self, make: Callable[[], str], most: int, fewest: int = 1) -> str:
+        return "".join(make() for _ in range(self.dice.randint(fewest, most)))
+
     def text(self, words: int, part: str = "") -> str:
         if part and words < 30 and self.chance(self.uses_phrases):
             return self.dice.choice(_PHRASES[part])
         return html.escape(" ".join(self.dice.choice(self.sentences).split(" ", words)[:words]))
 
-    def several(self, make, most: int, fewest: int = 1) -> str:
-        return "".join(make() for _ in range(self.dice.randint(fewest, most)))
+    def element(self, tag: str, words: int, part: str = "") -> str:
+        return f"<{tag}{' href=#' * (tag == 'a')}>{self.text(words, part)}</{tag}>"
 
-    def box(self, inner: str, part: str = "", tag: str = "div", label: str = "", is_named: bool = False) -> str:
+    def box(
+        self, inner: str, part: str = "", tag: str = "div", label: str = "", is_named: bool = False
+    ) -> str:
         names = [self.dice.choice(_NEUTRAL_NAMES)]
         if part and (is_named or self.chance(self.uses_names)):
-            names += [self.dice.choice(CUES[part])] + ["content"] * self.chance(0.15)
+            names += [self.dice.choice(CUES[part]), self.maybe(0.15, "content")]
         return f'<{tag} class="{"-".join(names)}"{label}>{inner}</{tag}>'
 
-    def links(self, part: str, words: int) -> str:
-        item, around = self.dice.choice([("<li>{}</li>", "<ul>{}</ul>")] * 3 + [("{} | ", "{}"), ("<p>{}</p>", "{}")])
-        return around.format(self.several(lambda: item.format(f"<a href=#>{self.text(words, part)}</a>"), 7, 2))
+    def links(self, part: str, words: int = 2) -> str:
+        as_list = "<li>{}</li>", "<ul>{}</ul>"
+        item, around = self.any_of(as_list, as_list, as_list, ("{} | ", "{}"), ("<p>{}</p>", "{}"))
+        items = self.several(lambda: item.format(self.element("a", words, part)), 7, 2)
+        return around.format(items)
 
-    def heading(self, part: str) -> str:
-        level = self.dice.choice("234")
-        return f"<h{level}>{self.text(3, part)}</h{level}>" * self.chance(0.6)
+    def heading(self, part: str = "") -> str:
+        return self.maybe(0.6, self.element(self.any_of("h2", "h3", "h4"), 3, part))
 
     def remark(self, part: str, words: int) -> str:
-        text = self.text(words, part) + f" <a href=#>{self.text(2, part)}</a>" * self.chance(0.25)
-        return self.dice.choice(["{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>"]).format(text)
+        text = self.text(words, part) + self.maybe(0.25, " " + self.element("a", 2, part))
+        return self.any_of("{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>").format(text)
 
     def comments(self) -> str:
-        tag = self.dice.choice(["div", "div", "li", "article" if self.uses_tags else "div"])
-        has_author, has_reply, body = self.chance(0.7), self.chance(0.4), self.dice.choice(["p", "p", "div"])
-        item_part, body_part = self.dice.choice(["", "comment"]), self.dice.choice(["", "", "content", "comment"])
+        tag = self.any_of("div", "div", "li", "article" if self.uses_tags else "div")
+        item_part, body_part = self.any_of("", "comment"), self.any_of("", "", "content", "comment")
+        has_author, has_reply = self.chance(0.7), self.chance(0.4)
+        body_tag = self.any_of("p", "p", "div")
 
         def comment() -> str:
-            inner = self.box(self.text(3, "comment"), tag=body) * has_author
-            inner += self.box(self.text(80), body_part, body) + "<a href=#>Reply</a>" * has_reply
-            return self.box(inner, item_part, tag)
+            author = self.box(self.text(3, "comment"), tag=body_tag) * has_author
+            body = self.box(self.text(80), body_part, body_tag)
+            return self.box(author + body + "<a href=#>Reply</a>" * has_reply, item_part, tag)
 
         thread = self.several(comment, 6)
         return self.heading("comment") + (f"<ol>{thread}</ol>" if tag == "li" else thread)
 
-    def part(self, part: str, is_marked: bool = False) -> str:
-        inner = {
-            "menu": lambda: self.links(part, 2),
-            "header": lambda: f"<h1>{self.text(3, part)}</h1>" * self.chance(0.3) + self.remark(part, 10) + self.links("menu", 2) * self.chance(0.5),
-            "footer": lambda: self.links(part, 2) * self.chance(0.4) + self.several(lambda: self.remark(part, 25), 2),
-            "sidebar": lambda: self.heading(part) + self.several(lambda: self.links(part, 9) if self.chance(0.6) else self.remark(part, 60), 2),
-            "notice": lambda: self.remark(part, 29) + f"<button>{self.text(1, part)}</button>" * self.chance(0.4),
-            "form": lambda: self.remark(part, 15) + f"<label>{self.text(2, part)}</label><button>{self.text(1, part)}</button>" * self.chance(0.7),
-            "comment": self.comments,
-        }.get(part, lambda: self.remark(part, self.dice.choice([15, 60])))()
+    def content_of(self, part: str) -> str:
+        match part:
+            case "menu":
+                return self.links(part)
+            case "header":
+                name = self.maybe(0.3, self.element("h1", 3, part))
+                return name + self.remark(part, 10) + self.maybe(0.5, self.links("menu"))
+            case "footer":
+                small_print = self.several(lambda: self.remark(part, 25), 2)
+                return self.maybe(0.4, self.links(part)) + small_print
+            case "sidebar":
+                boxes = self.links(part, 9), self.links(part), self.remark(part, 60)
+                return self.heading(part) + self.several(lambda: self.any_of(*boxes), 2)
+            case "notice":
+                return self.remark(part, 29) + self.maybe(0.4, self.element("button", 1, part))
+            case "form":
+                controls = self.element("label", 2, part) + self.element("button", 1, part)
+                return self.remark(part, 15) + self.maybe(0.7, controls)
+            case "comment":
+                return self.comments()
+        return self.remark(part, self.any_of(15, 60))
+
+    def part(self, part: str, is_marked: bool) -> str:
+        """Anything but the article. Inside the article, only its markup can give it away."""
         tag = "div"
         if self.chance(self.uses_tags) or part == "form" and self.chance(0.7):
-            tag = _TAGS.get(part) or self.dice.choice(["div", "div", "section", "aside"])
+            tag = _TAGS.get(part) or self.any_of("div", "div", "section", "aside")
         is_named = part == "hidden" or is_marked and tag in ("div", "section")
-        return self.box(inner, part, tag, _OTHER_TEXT, is_named)
+        return self.box(self.content_of(part), part, tag, _OTHER_TEXT, is_named)
 
     def parts(self, is_marked: bool = False, **chances: float) -> str:
         chosen = [part for part, probability in chances.items() if self.chance(probability)]
@@ -127,62 +162,77 @@ class _Layout:
         return "".join(self.part(part, is_marked) for part in chosen)
 
     def paragraph(self) -> str:
-        text = self.text(self.dice.choice([3, 15, 50, 120, 120]))
-        text += f" <a href=#>{self.text(3)}</a> {self.text(20)}" * self.chance(0.15)
-        return f"{text}<br>" if self.paragraph_tag == "br" else self.box(text, tag=self.paragraph_tag)
+        text = self.text(self.any_of(3, 15, 50, 120, 120))
+        text += self.maybe(0.15, f" {self.element('a', 3)} {self.text(20)}")
+        if self.paragraph_tag == "br":
+            return f"{text}<br>"
+        return self.box(text, tag=self.paragraph_tag)
 
     def passage(self) -> str:
         if self.chance(0.75):
             return self.paragraph()
-        kinds = [
-            lambda: self.heading("") + self.paragraph(),
-            lambda: self.box(self.heading("") + self.several(self.paragraph, 3), tag=self.dice.choice(["section", "div"])),
-            lambda: self.box(self.several(lambda: f"<li>{self.text(12)}", 4), tag=self.dice.choice(["ul", "ol"])),
-            lambda: self.box(self.dice.choice([self.paragraph(), self.text(40)]), tag=self.dice.choice(["blockquote", "pre"])),
-            lambda: f"<table>{self.several(lambda: f'<tr><th>{self.text(2)}<td>{self.text(9)}', 3)}</table>",
-            lambda: self.dice.choice(["<figure><figcaption>{}</figure>", "<dl><dt>{0}<dd>{0}</dl>"]).format(self.text(9)),
-            lambda: self.parts(True, advert=0.6, sidebar=0.4, form=0.2, notice=0.2, hidden=0.1) + self.paragraph(),
-        ]
-        return self.dice.choices(kinds, [3, 1, 2, 2, 1, 1, 4])[0]()
+        match self.dice.choices(list(_PASSAGES), list(_PASSAGES.values()))[0]:
+            case "heading":
+                return self.heading() + self.paragraph()
+            case "section":
+                inner = self.heading() + self.several(self.paragraph, 3)
+                return self.box(inner, tag=self.any_of("section", "div"))
+            case "list":
+                items = self.several(lambda: self.element("li", 12), 4)
+                return self.box(items, tag=self.any_of("ul", "ol"))
+            case "quotation":
+                quoted = self.any_of(self.paragraph(), self.text(40))
+                return self.box(quoted, tag=self.any_of("blockquote", "pre"))
+            case "table":
+                row = f"<tr>{self.element('th', 2)}{self.element('td', 9)}</tr>"
+                return f"<table>{self.several(lambda: row, 3)}</table>"
+            case "caption":
+                forms = "<figure><figcaption>{}</figure>", "<dl><dt>{0}<dd>{0}</dl>"
+                return self.any_of(*forms).format(self.text(9))
+        intruders = self.parts(True, advert=0.6, sidebar=0.4, form=0.2, notice=0.2, hidden=0.1)
+        return intruders + self.paragraph()
 
     def article(self) -> str:
-        title = self.box(self.text(10), tag=self.dice.choice(["h1", "h1", "h1", "h2"])) * self.chance(0.85)
+        title = self.maybe(0.85, self.box(self.text(10), tag=self.any_of("h1", "h1", "h1", "h2")))
         if title and self.chance(0.2):
             title = self.box(title, "header", "header" if self.uses_tags else "div")
-        body = self.paragraph() + self.several(self.passage, self.dice.choice([2, 8, 16]), 0)
+        body = self.paragraph() + self.several(self.passage, self.any_of(2, 8, 16), 0)
         body = self.box(body, "content") if self.chance(0.3) else body
         after = self.parts(True, form=0.1, menu=0.05, footer=0.1, sidebar=0.1, comment=0.15)
-        tag = self.dice.choice(["article", "article", "main", "section"]) if self.chance(self.uses_tags) else "div"
-        return self.box(title + body + after, "content", tag, _MAIN_TEXT)
+        tags = ["article", "article", "main", "section"] if self.chance(self.uses_tags) else ["div"]
+        return self.box(title + body + after, "content", self.any_of(*tags), _MAIN_TEXT)
 
-    def page(self) -> str:
-        middle = self.parts(menu=0.15, advert=0.15) + self.article() + self.parts(sidebar=0.15, comment=0.45, form=0.15)
+    def columns(self) -> str:
+        middle = self.parts(menu=0.15, advert=0.15) + self.article()
+        middle += self.parts(sidebar=0.15, comment=0.45, form=0.15)
         if self.chance(0.5):
             middle = self.box(middle, "content", "main" if self.chance(self.uses_tags) else "div")
         columns = [self.parts(sidebar=0.2), middle, self.parts(sidebar=0.4, advert=0.2)]
         if not self.uses_tags and self.chance(0.25):
-            middle = "<table><tr>{}</table>".format("".join(f"<td>{column}</td>" for column in columns))
-        else:
-            # A wrapper may be named after the sidebar that it holds beside the article.
-            middle = self.box("".join(columns), "sidebar" * self.chance(0.1)) if self.chance(0.4) else "".join(columns)
+            return f"<table><tr><td>{'</td><td>'.join(columns)}</table>"
+        # A wrapper may be named after the sidebar that it holds beside the article.
+        plain = "".join(columns)
+        return self.box(plain, self.maybe(0.1, "sidebar")) if self.chance(0.4) else plain
+
+    def page(self) -> str:
+        if self.chance(0.04):
+            return self.article()
+        if self.chance(0.04):
+            return self.parts(True, notice=0.4, header=0.5, menu=0.8, advert=0.5, footer=0.8)
         top = self.parts(notice=0.25, header=0.6, menu=0.8, advert=0.35, form=0.1)
-        whole = top + middle + self.parts(footer=0.9, notice=0.15, hidden=0.05)
+        whole = top + self.columns() + self.parts(footer=0.9, notice=0.15, hidden=0.05)
         if self.chance(0.4):
             whole = self.box(whole, tag="form" if self.chance(0.05) else "div")
-        return "<body>" * self.chance(0.9) + whole
+        return self.maybe(0.9, "<body>") + whole
 
 
 def practice_page(sentences: Sequence[str], dice: random.Random) -> tuple[Page, list[float]]:
     """A random page made of the sentences, and the label of each of its blocks."""
     layout = _Layout(sentences, dice)
     if layout.chance(0.05):
-        page = parse_page("<body>" * layout.chance(0.5) + layout.several(layout.paragraph, 3))
+        page = parse_page(layout.maybe(0.5, "<body>") + layout.several(layout.paragraph, 3))
         return page, [1.0] * len(page.blocks)
-    if layout.chance(0.04):
-        markup = layout.parts(True, notice=0.4, header=0.5, menu=0.8, advert=0.5, form=0.3, footer=0.8)
-    else:
-        markup = layout.article() if layout.chance(0.04) else layout.page()
-    page, labels = parse_page(markup), [0.0]
+    page, labels = parse_page(layout.page()), [0.0]
     for element in page.elements[1:]:
         is_labelled = element.attributes.endswith((_MAIN_TEXT, _OTHER_TEXT))
         labels.append(float(element.attributes[-1]) if is_labelled else labels[element.parent])

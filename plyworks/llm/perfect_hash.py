@@ -20,7 +20,7 @@ def _positions(keys: np.ndarray, level: int, size: int) -> np.ndarray:
 
 
 class PerfectHash(NamedTuple):
-    """The bits in each level, the bits of all levels as words, and the set bits before each word."""
+    """Each level's size, the bits of all levels as words, and the set bits before each word."""
 
     level_sizes: np.ndarray
     words: np.ndarray

@@ -1,7 +1,7 @@
 """Finding passages of known texts within an edit budget (Rasmussen, Stoye and Myers, 2006).
 
-By the q-gram lemma, a passage of m characters that occurs with at most k edits keeps at least
-m + 1 - q(k + 1) of its q-grams, and these lie on k + 1 neighbouring diagonals. So shared q-grams are
+By the q-gram lemma, a passage of m characters that occurs with at most k edits keeps at least m + 1
+- q(k + 1) of its q-grams, and these lie on k + 1 neighbouring diagonals. So shared q-grams are
 counted in overlapping bands of diagonals, and only bands that reach the bound are aligned.
 """
 
@@ -25,8 +25,9 @@ class Tolerance(NamedTuple):
     """What counts as an occurrence, in characters after `normalise`.
 
     A known text is cut into passages of `passage_chars` that start every `stride`, the last at its
-    end. A shorter text is one passage, and one under `min_chars` is too common to look for. A passage
-    may be edited at `error_rate`, rounded down, but never so much that no q-gram has to survive.
+    end. A shorter text is one passage, and one under `min_chars` is too common to look for. A
+    passage may be edited at `error_rate`, rounded down, but never so much that no q-gram has to
+    survive.
     """
 
     passage_chars: int = 80
@@ -57,8 +58,8 @@ def normalise(texts: pa.Array, fold: CharacterTable) -> Texts:
 def banded_distances(patterns: np.ndarray, regions: np.ndarray) -> np.ndarray:
     """Align each column of `patterns` with any stretch of the same column of `regions`.
 
-    The band is as wide as the regions are longer. Returns, per diagonal and column, the fewest edits
-    of an alignment that ends there.
+    The band is as wide as the regions are longer. Returns, per diagonal and column, the fewest
+    edits of an alignment that ends there.
     """
     width = len(regions) - len(patterns) + 1
     edits = np.zeros((width, patterns.shape[1]), np.int16)
@@ -87,7 +88,7 @@ class PassageIndex:
 
         chars = np.minimum(lengths, tolerance.passage_chars)
         counts = np.where(lengths, -((chars - lengths) // tolerance.stride) + 1, 0)
-        self._sources = np.repeat(np.arange(texts.size), counts)
+        self._sources, self._passage_counts = np.repeat(np.arange(texts.size), counts), counts
         steps = expand_ranges(np.zeros_like(counts), counts) * tolerance.stride
         self._starts = offsets[self._sources] + np.minimum(steps, (lengths - chars)[self._sources])
         self._ends = self._starts + chars[self._sources]
@@ -130,14 +131,18 @@ class PassageIndex:
         bands, starts = np.divmod(hits[enough], 1 << 32)
         earliest = np.searchsorted(self._ends, starts + extents[enough])
         counts = np.maximum(np.searchsorted(self._starts, starts, side="right") - earliest, 0)
-        bands, passages = np.divmod(np.unique(expand_ranges(bands << 32 | earliest, counts)), 1 << 32)
+        candidates = np.unique(expand_ranges(bands << 32 | earliest, counts))
+        bands, passages = np.divmod(candidates, 1 << 32)
         return passages, bands * step - origin
 
-    def _verified(self, texts: Texts, passages: np.ndarray, diagonals: np.ndarray) -> Iterator[np.ndarray]:
+    def _verified(
+        self, texts: Texts, passages: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """Rows (text, passage, edits) for the candidates that align within their budget."""
         sizes = (self._ends - self._starts)[passages]
         for chars in np.unique(sizes).tolist():
-            alike, span = np.flatnonzero(sizes == chars), chars + self._band_step + self._most_edits - 1
+            alike = np.flatnonzero(sizes == chars)
+            span = chars + self._band_step + self._most_edits - 1
             for some in np.array_split(alike, len(alike) // _ALIGNMENTS_AT_ONCE + 1):
                 starts = self._starts[passages[some]]
                 lefts = starts + diagonals[some]
@@ -155,11 +160,13 @@ class PassageIndex:
         texts = normalise(documents, self._fold).separated(_DOCUMENT_GAP, gap)
         rows = [np.zeros((0, 3), np.int64)]
         for hits in self._hits(texts.units):
-            rows += (np.unique(some, axis=0) for some in self._verified(texts, *self._candidates(*hits)))
+            verified = self._verified(texts, *self._candidates(*hits))
+            rows += (np.unique(some, axis=0) for some in verified)
         owners, passages, edits = np.unique(np.concatenate(rows), axis=0).T
         is_first = np.diff(owners << 32 | passages, prepend=-1) > 0
-        owners, sources, edits = owners[is_first], self._sources[passages[is_first]], edits[is_first]
+        owners, edits = owners[is_first], edits[is_first]
+        sources = self._sources[passages[is_first]]
         _, firsts, found = np.unique(owners << 32 | sources, return_index=True, return_counts=True)
         owners, sources = owners[firsts], sources[firsts]
-        in_all = np.searchsorted(self._sources, sources + 1) - np.searchsorted(self._sources, sources)
+        in_all = self._passage_counts[sources]
         return np.column_stack([owners, sources, found, in_all, np.minimum.reduceat(edits, firsts)])

@@ -172,9 +172,9 @@ def assess_quality(
 ) -> DataFrame:
     """Per row: its id, its `signals`, the posterior `quality`, `base_failed` and `kept`.
 
-    A row is kept if it passes the base rules and its quality is at least `threshold`. A null text is
-    empty, so it has no words and fails. Long texts are counted whole. Every row, repeated or not,
-    votes and gets a result; ids may be null. Other columns are ignored. No rows give no rows.
+    A row is kept if it passes the base rules and its quality is at least `threshold`. A null text
+    is empty, so it has no words and fails. Long texts are counted whole. Every row, repeated or
+    not, votes and gets a result; ids may be null. Other columns are ignored. No rows give no rows.
     """
     signals = F.col("signals")
     measured = materialize(docs.select(doc_id, text_signals(text_of(text)).alias("signals")))

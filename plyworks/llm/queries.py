@@ -54,7 +54,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once lines that three documents share are kept only once."""
     cleaned = line_dedup.remove_common_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the known formats, and all spans."""
+    """Each document's personal data: counts and a digest of the known formats, and all spans."""
 
     def listed(spans: Column) -> Column:
         written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -89,9 +90,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     lexicon = toxicity.learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     scored = toxicity.score_toxicity(docs, lexicon)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -111,7 +112,9 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of BPE tokens, and digests of the ids and of the decoded text."""
     return tokenized(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
@@ -144,4 +147,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     extracted = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)

@@ -16,7 +16,9 @@ from plyworks.llm.arrays import Texts, expand_ranges, gram_hashes, slices
 from plyworks.llm.suffix_sort import sort_suffixes
 
 # Where a segment or a span lies: the key of its text, its bytes there, and the anchor's offset.
-PLACE = np.dtype([("high", "<i8"), ("low", "<i8"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<i4")])
+PLACE = np.dtype(
+    [("high", "<i8"), ("low", "<i8"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<i4")]
+)
 
 _ANCHOR_BYTES = 16
 _WINDOWS_AT_ONCE = 1 << 16
@@ -43,9 +45,10 @@ def _segments(
     The key is a hash of the core, the bytes around the anchor that every window of the band covers.
     """
     numbers = places["anchor"] // band
-    cores = starts + places["anchor"] - numbers * band
-    hashes = map(xxhash.xxh3_64_intdigest, slices(data, cores, cores + length - band + 1), numbers.tolist())
-    texts = pa.array(slices(data, starts, starts + places["size"]), pa.large_binary(), size=len(starts))
+    core_starts = starts + places["anchor"] - numbers * band
+    cores = slices(data, core_starts, core_starts + length - band + 1)
+    hashes = map(xxhash.xxh3_64_intdigest, cores, numbers.tolist())
+    texts = pa.array(list(slices(data, starts, starts + places["size"])), pa.large_binary())
     return Segments(texts, places, np.fromiter(hashes, np.uint64, len(starts)))
 
 
@@ -76,11 +79,12 @@ def cut_texts(texts: Texts, places: np.ndarray, length: int) -> Iterator[Segment
 
 
 def cut_segments(texts: Texts, places: np.ndarray, length: int, band: int) -> Iterator[Segments]:
-    """The same windows in segments of a narrower band, whose longer cores tell more of them apart."""
+    """The same windows in segments of a narrower band, whose longer cores tell more apart."""
     highest = places["anchor"].astype(np.int64)
     lowest = highest - (places["size"] - length)
     counts = highest // band - lowest // band + 1
-    owners, numbers = np.repeat(np.arange(texts.size), counts), expand_ranges(lowest // band, counts)
+    owners = np.repeat(np.arange(texts.size), counts)
+    numbers = expand_ranges(lowest // band, counts)
     high = np.minimum(highest[owners], (numbers + 1) * band - 1)
     low, skipped = np.maximum(lowest[owners], numbers * band), highest[owners] - high
 
@@ -95,7 +99,7 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
     if not len(spans):
         return spans
     spans = spans[np.lexsort((spans["start"], spans["low"], spans["high"]))]
-    is_new_text = (spans["high"][1:] != spans["high"][:-1]) | (spans["low"][1:] != spans["low"][:-1])
+    is_new_text = (np.diff(spans["high"]) != 0) | (np.diff(spans["low"]) != 0)
     starts = (np.cumsum(np.concatenate([[0], is_new_text])) << 32) + spans["start"]
     reach = np.maximum.accumulate(starts + spans["size"])
     opens = np.concatenate([[True], starts[1:] > reach[:-1]])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyworks.llm.arrays import roots_of
-from plyworks.llm.frames import shuffle_partitions, spare_name, text_of
+from plyworks.llm.frames import shuffle_partitions, spare_name, text_of, with_fields
 from plyworks.operators.lineage import as_lookup, materialize, materialized
 from plyworks.operators.sequences import BLOCK, in_balanced_blocks
 
@@ -35,7 +35,8 @@ def difference(sizes: Sequence[int], loads: Sequence[int]) -> np.ndarray:
     """The shard for each size, given what the shards already hold.
 
     The loads are one partial partition, and each size alone is another. The two with the largest
-    spread between fullest and emptiest subset are combined, fullest with emptiest, until one is left.
+    spread between fullest and emptiest subset are combined, fullest with emptiest, until one is
+    left.
     """
     count = len(loads)
     parents = list(range(count + len(sizes)))
@@ -72,7 +73,8 @@ class _Wave(NamedTuple):
         return math.ceil(self.groups / groups_per_task)
 
     def extended(self, lower: "_Wave") -> "_Wave":
-        return _Wave(lower.smallest, self.largest, self.groups + lower.groups, self.size + lower.size)
+        groups, size = self.groups + lower.groups, self.size + lower.size
+        return _Wave(lower.smallest, self.largest, groups, size)
 
 
 def _plan_waves(octaves: list[_Wave], shards: int, groups_per_task: int) -> list[_Wave]:
@@ -118,7 +120,7 @@ def _place_groups(groups: DataFrame, shards: int, groups_per_task: int) -> DataF
 
 
 def _number_slots(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `slot`, counting through each shard by `order`. A shard spans as many tasks as it needs."""
+    """Add `slot`, counting through each shard by `order`. A shard may span many tasks."""
     blocks = in_balanced_blocks(rows, ["shard", *order]).sortWithinPartitions("shard", *order)
     blocks = materialize(blocks.withColumn("position", F.monotonically_increasing_id()))
     extents = blocks.groupBy("shard", BLOCK).agg(
@@ -165,7 +167,7 @@ def assign_shards(
         numbered = _number_slots(described.join(homes, "group"), ["order", "group", "serial"])
     place = spare_name(rows)
     unpacked = numbered.select("row.*", F.struct("shard", "slot").alias(place))
-    return unpacked.withColumns({name: F.col(place)[name] for name in ("shard", "slot")}).drop(place)
+    return with_fields(unpacked, F.col(place)).drop(place)
 
 
 def record_size(text: str = "text") -> Column:

@@ -49,8 +49,8 @@ def _fingerprints(shingle_words: int, chunk: pa.Array) -> pa.Array:
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits that are set in over half the hashes of a text's word shingles.
 
-    Words lie between ASCII white space, with A-Z in lower case. Repeated shingles vote again. A text
-    with too few words is one shingle, and one without words gets 0. The text must not be null.
+    Words lie between ASCII white space, with A-Z in lower case. Repeated shingles vote again. A
+    text with too few words is one shingle, and one without words gets 0. The text must not be null.
     """
     return map_texts(text, lambda: partial(_fingerprints, shingle_words), "long")
 
@@ -73,8 +73,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most `max_distance` bits, and no link is missed.
     Null, empty and blank texts have fingerprint 0, which is linked like any other. Long texts are
-    read whole. Every row is returned, repeated or not, and a shared id links nothing. A null id names
-    a group only if it has no other. Other columns are ignored, and no rows give no rows.
+    read whole. Every row is returned, repeated or not, and a shared id links nothing. A null id
+    names a group only if it has no other. Other columns are ignored, and no rows give no rows.
     """
     fingerprint = simhash(text_of(text), shingle_words).alias("fingerprint")
     members = materialize(docs.select(F.col(doc_id).alias("member"), fingerprint))
@@ -94,11 +94,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, with all its columns.
 
-    That is the row with the smallest id, with null last. A hash of the text breaks ties, and of rows
-    equal in both id and text any one stays. All texts without words form one group.
+    That is the row with the smallest id, with null last. A hash of the text breaks ties, and of
+    rows equal in both id and text any one stays. All texts without words form one group.
     """
     identity = content_key(F.isnull(doc_id), F.col(doc_id), text_of(text))
-    member = F.struct(F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("id"), identity.alias("key"))
+    by_id = F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("id")
+    member = F.struct(*by_id, identity.alias("key"))
     fingerprint = simhash(text_of(text), shingle_words).alias("fingerprint")
     _, firsts = _first_members(docs.select(member.alias("member"), fingerprint), max_distance)
     key = spare_name(docs)

@@ -58,7 +58,9 @@ def _gathered(batches: Iterable[Segments], size: int) -> Iterator[Segments]:
         yield joined
 
 
-def _parcels(kind: int, parts: np.ndarray, places: np.ndarray, texts: pa.Array | None) -> pa.RecordBatch:
+def _parcels(
+    kind: int, parts: np.ndarray, places: np.ndarray, texts: pa.Array | None
+) -> pa.RecordBatch:
     """One compressed row per part. Segments overlap, so plain rows would be thrice the corpus."""
     order, codec = np.argsort(parts, kind="stable"), pa.Codec("zstd")
     numbers, counts = np.unique(parts, return_counts=True)
@@ -87,7 +89,15 @@ def _unpacked(parcels: pa.Table, kind: int) -> tuple[Texts, np.ndarray]:
 
 
 def _piece_table(places: np.ndarray, texts: pa.Array) -> pa.Table:
-    return pa.table({name: places[name] for name in PLACE.names} | {"text": texts.cast(pa.binary())})
+    columns = {name: places[name] for name in PLACE.names}
+    return pa.table(columns | {"text": texts.cast(pa.binary())})
+
+
+def _places_of(pieces: pa.RecordBatch) -> np.ndarray:
+    places = np.empty(len(pieces), PLACE)
+    for name in PLACE.names:
+        places[name] = pieces[name]
+    return places
 
 
 @dataclass(frozen=True)
@@ -104,15 +114,14 @@ class _Pass:
     def _cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Segments]:
         for batch in batches:
             for chunk in chunks(batch, Texts.of_bytes(batch["text"]).offsets, _RECUT_BYTES):
-                places = np.rec.fromarrays([chunk[name] for name in PLACE.names], PLACE).view(PLACE, np.ndarray)
-                texts = Texts.of_bytes(chunk["text"])
+                texts, places = Texts.of_bytes(chunk["text"]), _places_of(chunk)
                 if self.is_first:
                     yield from segments.cut_texts(texts, places, self.length)
                 else:
                     yield from segments.cut_segments(texts, places, self.length, self.band)
 
     def _distinct(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Segments, np.ndarray]]:
-        """Batches of distinct segments with cells for keys, and the spans of those that had copies."""
+        """Distinct segments with cells for keys, and the spans of those that had copies."""
         for texts, places, keys in _gathered(self._cut(batches), self.task_bytes):
             encoded = texts.dictionary_encode()
             names = encoded.indices.to_numpy()
@@ -132,7 +141,8 @@ class _Pass:
         """Parcels for the parts. What needs no sorting in this pass is spread evenly."""
 
         def anywhere(places: np.ndarray) -> np.ndarray:
-            return scramble((places["low"] + places["start"]).view(np.uint64)) % np.uint64(self.parts)
+            salts = (places["low"] + places["start"]).view(np.uint64)
+            return scramble(salts) % np.uint64(self.parts)
 
         for (texts, places, cells), spans in self._distinct(batches):
             waits = np.isin(cells, self.crowded_cells)
@@ -152,7 +162,7 @@ class _Pass:
 
 
 def _run_pass(pieces: DataFrame, size: int, shape: _Pass) -> tuple[DataFrame, int]:
-    """Judge pieces that make about `size` bytes of segments; give the outcome and the bytes left."""
+    """Judge pieces that make `size` bytes of segments; give the outcome and the bytes left."""
     share = max(size / shuffle_partitions(pieces), _SMALLEST_PART_BYTES)
     part_bytes = min(share, shape.task_bytes)
     shape = replace(shape, parts=max(math.ceil(size / part_bytes), 1))
@@ -174,7 +184,8 @@ def _repeated_spans(docs: DataFrame, text: Column, length: int, task_bytes: int)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     size *= 1 + 2 * (length - 1) / (band + 1)
     key, zeros = content_key(text), (F.lit(0).alias(name) for name in ("start", "size", "anchor"))
-    pieces = docs.select(key["high"], key["low"], *zeros, text.cast("binary")).toDF(*PLACE.names, "text")
+    whole_texts = docs.select(key["high"], key["low"], *zeros, text.cast("binary"))
+    pieces = whole_texts.toDF(*PLACE.names, "text")
     while size or not outcomes:
         outcome, left = _run_pass(pieces, size, _Pass(length, band, not outcomes, 1, task_bytes))
         outcomes.append(outcome)
@@ -206,9 +217,9 @@ def remove_repeated_substrings(
 ) -> DataFrame:
     """Cut out every byte covered by a string of `length` bytes that also starts anywhere else.
 
-    Adds `removed`, the maximal runs as byte offsets (start, end), and `kept`, the other bytes. These
-    are binary, since a cut can fall inside a character. They replace columns of their names, and all
-    other columns stay. A task holds about `task_bytes` of segments at a time.
+    Adds `removed`, the maximal runs as byte offsets (start, end), and `kept`, the other bytes.
+    These are binary, since a cut can fall inside a character. They replace columns of their names,
+    and all other columns stay. A task holds about `task_bytes` of segments at a time.
 
     No occurrence is spared, so there are no ties. Occurrences may overlap or lie in one text, but
     never span two. Each row is a document whatever its id, so repeated rows remove each other. A

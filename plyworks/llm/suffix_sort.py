@@ -108,7 +108,9 @@ def _shallow_prefixes(padded: bytes, starts: np.ndarray, ends: np.ndarray) -> np
     return prefixes
 
 
-def sort_suffixes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: bytes, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array and the longest-common-prefix array of the slices `data[start:end]`."""
     padded = data + bytes(8)
     order, tied = _multikey_quicksort(padded, starts, ends)

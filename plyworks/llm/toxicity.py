@@ -49,6 +49,7 @@ SMOOTHING_WORDS = 60
 _STEM_CHARS, _LONGEST_TERM = range(4, 10), 40
 _FEWEST_TOXIC_DOCUMENTS = 2
 _FAMILY_GRAM_BYTES = 24
+_COUNTED_TOGETHER_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -104,23 +105,32 @@ def _family(text: Column) -> Column:
     return map_texts(text, lambda: kernel, "long")
 
 
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
+def _terms_in(folded: list[str]) -> pa.Table:
+    """Each `term`, a word or a stem, once for each `row` that has it."""
+    split = pc.ascii_split_whitespace(pa.array(folded, pa.string()))
+    words = _distinct(pa.table({"row": pc.list_parent_indices(split), "term": split.flatten()}))
+    lengths = pc.utf8_length(words["term"]).to_numpy()
+    terms = [words.filter((lengths > 0) & (lengths <= _LONGEST_TERM))]
+    for chars in _STEM_CHARS:
+        longer = words.filter(lengths >= chars)
+        stems = pc.utf8_replace_slice(longer["term"], chars, 2**31, WILDCARD)
+        terms.append(longer.set_column(1, "term", stems))
+    return _distinct(pa.concat_tables(terms))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and stem, how many documents of a chunk have it and how many of those are toxic."""
+    """For each term, how many documents of a chunk have it and how many of those are toxic."""
     fold = Folder()
     for batch in batches:
-        for chunk in chunks(batch, Texts.of_bytes(batch["text"]).offsets, 1 << 21):
-            words = pc.ascii_split_whitespace(pa.array(fold.strings(chunk["text"]), pa.string()))
-            found = pa.table({"row": pc.list_parent_indices(words), "term": words.flatten()})
-            found = found.group_by(["row", "term"], use_threads=False).aggregate([])
-            lengths = pc.utf8_length(found["term"]).to_numpy()
-            tables = [found.filter((lengths > 0) & (lengths <= _LONGEST_TERM))]
-            for chars in _STEM_CHARS:
-                longer = found.filter(lengths >= chars)
-                stems = pc.utf8_replace_slice(longer["term"], chars, 2**31, WILDCARD)
-                tables.append(longer.set_column(1, "term", stems))
-            found = pa.concat_tables(tables).group_by(["row", "term"], use_threads=False).aggregate([])
+        for chunk in chunks(batch, Texts.of_bytes(batch["text"]).offsets, _COUNTED_TOGETHER_BYTES):
+            found = _terms_in(fold.strings(chunk["text"]))
             found = found.append_column("toxic", chunk["toxic"].take(found["row"]))
-            counts = found.group_by("term", use_threads=False).aggregate([("toxic", "count"), ("toxic", "sum")])
+            by_term = found.group_by("term", use_threads=False)
+            counts = by_term.aggregate([("toxic", "count"), ("toxic", "sum")])
             yield from counts.rename_columns(["term", "documents", "toxic"]).to_batches()
 
 
@@ -133,8 +143,9 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
         count * F.log(F.greatest(count, F.lit(1)) / (documents * share))
         for count, share in ((toxic, toxic_share), (documents - toxic, 1 - toxic_share))
     )
-    leaning = totals.where((toxic >= _FEWEST_TOXIC_DOCUMENTS) & (2 * toxic >= documents * (1 + toxic_share)))
-    return [row["term"] for row in leaning.orderBy(surprise.desc(), "term").limit(max_terms).collect()]
+    leans_toxic = (toxic >= _FEWEST_TOXIC_DOCUMENTS) & (toxic / documents >= (1 + toxic_share) / 2)
+    best = totals.where(leans_toxic).orderBy(surprise.desc(), "term").limit(max_terms)
+    return [row["term"] for row in best.collect()]
 
 
 def _term_densities(text: Column, terms: list[str], exceptions: tuple[str, ...]) -> Column:
@@ -162,14 +173,15 @@ def _fit_weights(
     terms, densities = (column.to_numpy() for column in found.flatten().flatten())
     totals = 1 + np.bincount(rows, densities, len(toxic))
     # Each step size is one over a bound on the curvature, so no step overshoots.
-    curvature = np.append(np.bincount(terms, densities * totals[rows], len(prior)), totals.sum()) / 4
+    curvature = np.bincount(terms, densities * totals[rows], len(prior))
+    curvature = np.append(curvature, totals.sum()) / 4
     fitted = ahead = np.append(prior, np.log(toxic.mean() / (1 - toxic.mean())))
     for step in range(steps):
         weights, bias = ahead[:-1], ahead[-1]
         errors = _sigmoid(bias + np.bincount(rows, weights[terms] * densities, len(toxic))) - toxic
         slopes = np.bincount(terms, errors[rows] * densities, len(prior))
-        slopes = np.append(slopes + shrinkage * (weights - prior) + sparsity * (prior == 0), errors.sum())
-        before, fitted = fitted, ahead - slopes / (curvature + shrinkage)
+        slopes = slopes + shrinkage * (weights - prior) + sparsity * (prior == 0)
+        before, fitted = fitted, ahead - np.append(slopes, errors.sum()) / (curvature + shrinkage)
         fitted[:-1] = np.maximum(fitted[:-1], 0)
         ahead = fitted + step / (step + 3) * (fitted - before)
     return fitted[:-1], float(fitted[-1])
@@ -188,23 +200,28 @@ def learn_lexicon(
     """Add to `seed` the `max_terms` words and stems that best tell toxic documents, and weigh all.
 
     The fit uses a hash sample of at most `max_examples` labelled ids. Near copies count about once,
-    or the rare words of one much-copied toxic text would all pass for abuse. Labels with a null id or
-    value are ignored, and of an id's repeated labels the highest holds. Without examples of both
+    or the rare words of one much-copied toxic text would all pass for abuse. Labels with a null id
+    or value are ignored, and of an id's repeated labels the highest holds. Without examples of both
     kinds, as with empty tables, `seed` is returned. Other columns play no part.
     """
-    known = labels.select(doc_id, (F.col(label).cast("int") > 0).cast("long")).toDF("id", "toxic").dropna()
-    chosen = as_lookup(bounded_sample(known.groupBy("id").agg(F.max("toxic").alias("toxic")), max_examples))
-    labelled = docs.select(doc_id, text_of(text).cast("binary")).toDF("id", "text").join(chosen, "id")
+    is_toxic = (F.col(label).cast("int") > 0).cast("long")
+    known = labels.groupBy(doc_id).agg(F.max(is_toxic)).toDF("id", "toxic").dropna()
+    texts = docs.select(doc_id, text_of(text).cast("binary")).toDF("id", "text")
+    labelled = texts.join(as_lookup(bounded_sample(known, max_examples)), "id")
     families = labelled.withColumn("family", _family(F.col("text"))).groupBy("family", "toxic")
     with materialized(families.agg(F.min("text").alias("text"))) as examples:
         toxic_share = examples.agg(F.avg("toxic")).first()[0]
         if toxic_share in (None, 0, 1):
             return seed
-        terms = list(dict.fromkeys([*seed.weights, *_telling_terms(examples, toxic_share, max_terms)]))
+        terms = list(
+            dict.fromkeys([*seed.weights, *_telling_terms(examples, toxic_share, max_terms)])
+        )
         found = _term_densities(F.col("text"), terms, seed.exceptions).alias("found")
         matrix = examples.select("family", "toxic", found).toArrow()
     matrix = matrix.sort_by([("family", "ascending"), ("toxic", "ascending")])
     prior = np.array([seed.weights.get(term, 0.0) for term in terms])
-    weights, bias = _fit_weights(matrix["found"].combine_chunks(), matrix["toxic"].to_numpy(), prior)
+    weights, bias = _fit_weights(
+        matrix["found"].combine_chunks(), matrix["toxic"].to_numpy(), prior
+    )
     kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}
     return Lexicon(kept, seed.exceptions, bias)

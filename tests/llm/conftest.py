@@ -28,4 +28,6 @@ def spec_result(server_logs):
 def join_style(request, settings):
     """Run a test as it is, and as if nothing were small enough to broadcast."""
     if request.param == "merged":
-        settings({"spark.plyworks.broadcastBytes": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+        settings(
+            {"spark.plyworks.broadcastBytes": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+        )

@@ -60,7 +60,9 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(tolerance, monkeypat
     dice = random.Random(1)
     items = [prose(n, words) for n, words in enumerate([2, 6, 9, 14, 25, 30])] + ["ab " * 40]
     texts = [
-        prose(100 + n, n % 5) + edited(dice.choice(items[1:])[n % 20 :], n % 14, dice) + prose(n, n % 3)
+        prose(100 + n, n % 5) + edited(
+            dice.choice(items[1:])[n % 20 :], n % 14, dice
+        ) + prose(n, n % 3)
         for n in range(90)
     ]
     index = PassageIndex(pa.array(items, pa.binary()), tolerance)
@@ -75,8 +77,12 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, server_logs, ta
     rows = queries.benchmark_contamination(spark, server_logs).collect()
     assert len(rows) == len(texts) and any(row.contaminated for row in rows)
     for row in rows:
-        quoted = [str(item_id) for item_id, item in sorted(items.items()) if item in texts[row.doc_id]]
-        assert (row.contaminated, row.n_items, row.items) == (bool(quoted), len(quoted), ",".join(quoted))
+        quoted = [
+            str(item_id) for item_id, item in sorted(items.items()) if item in texts[row.doc_id]
+        ]
+        assert (row.contaminated, row.n_items, row.items) == (
+            bool(quoted), len(quoted), ",".join(quoted)
+        )
 
 
 def test_odd_rows_against_a_benchmark_in_blocks(spark, join_style):
@@ -89,9 +95,13 @@ def test_odd_rows_against_a_benchmark_in_blocks(spark, join_style):
         (23, third),
     ]
     docs = with_clashing_columns(documents(spark, odd_rows() + leaks))
-    found = decontamination.find_contamination(docs, benchmark_of(spark, items), block_bytes=400).collect()
+    found = decontamination.find_contamination(
+        docs, benchmark_of(spark, items), block_bytes=400
+    ).collect()
     assert len(found) == len(odd_rows() + leaks) and all(map(has_clashing_columns, found))
-    flagged = ((row.doc_id, [match.item_id for match in row.matches]) for row in found if row.matches)
+    flagged = (
+        (row.doc_id, [match.item_id for match in row.matches]) for row in found if row.matches
+    )
     assert ordered(flagged) == ordered([(20, [1]), (21, [2]), (23, [None]), *[(None, [1, 2])] * 2])
 
 

@@ -37,11 +37,12 @@ LAYOUTS = [
     </header>{start}<div class="ad-slot">{other}</div>{end}</article><section id="comments">
     <article><p>{other}</p></article></section></main><aside><p>{other}</aside><footer>{short}""",
     """<div id="top"><ul class="mainMenu">{links}</ul></div><div id="page"><div class="post-body">
-    <h2>{title}</h2>{start}{end}</div><div class="comments"><div class="comment"><p>{other}</p></div>
-    </div><div id="sidebar"><h3>More</h3><p>{other}</p></div></div><div id="foot">{short}</div>""",
+    <h2>{title}</h2>{start}{end}</div><div class="comments"><div class="comment"><p>{other}</p>
+    </div></div><div id="sidebar"><h3>More</h3><p>{other}</p></div></div>
+    <div id="foot">{short}</div>""",
     """<div class="a1"><ul>{links}</ul></div><div class="b2"><div class="c3"><h1>{title}</h1>{start}
-    {end}</div><div class="d4"><h3>3 replies</h3><div><div>Kim</div><p>{other}</p></div><div><div>Sam
-    </div><p>{short}</p></div></div></div><div class="e5">&copy; 2001 {short}</div>""",
+    {end}</div><div class="d4"><h3>3 replies</h3><div><div>Kim</div><p>{other}</p></div>
+    <div><div>Sam</div><p>{short}</p></div></div></div><div class="e5">&copy; 2001 {short}</div>""",
     """<table><tr><td colspan=2><ul>{links}</ul><tr><td><ul>{links}</ul><td><h1>{title}</h1>{start}
     {end}</table><form><p>{short}</p><input><button>Send</button></form>""",
 ]
@@ -88,7 +89,9 @@ def test_labels_can_depend_on_both_ends_of_a_sequence():
     ends = np.random.default_rng(1).integers(2, size=(200, 2))
     vectors = np.zeros((200, 9, 1), np.float32)
     vectors[:, [0, -1], 0] = 2 * ends - 1
-    vectors, lengths, labels = vectors.reshape(-1, 1), np.full(200, 9), np.repeat(ends.all(axis=1), 9)
+    vectors, lengths, labels = vectors.reshape(-1, 1), np.full(200, 9), np.repeat(
+        ends.all(axis=1), 9
+    )
     model = train(vectors, lengths, labels.astype(float), updates=200)
     assert np.array_equal(model.log_odds(vectors, lengths) > 0, labels)
 

@@ -61,7 +61,10 @@ def test_odd_rows_match_brute_force_across_many_shards(spark, join_style):
         (22, f"{NOTICE}\n\n{NOTICE}\n"),
         *((30 + n, "é" * 19 + "\n" + "é" * 20 + "\n" + "ÉéÉ"[n] * 21) for n in range(3)),
         *[(40, "three rows but a single document")] * 3,
-        *((100 + n, f"a line that everybody has\nline number {n} stands alone") for n in range(300)),
+        *(
+            (100 + n, f"a line that everybody has\nline number {n} stands alone")
+            for n in range(300)
+        ),
     ]
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'stale' AS n_lines")
     index = line_dedup.build_line_index(docs, lines_per_shard=100)

@@ -61,7 +61,9 @@ def test_the_query_matches_plain_patterns_and_runs_no_python(spark, server_logs,
 
 
 def test_odd_rows_and_random_fragments_match_plain_patterns(spark):
-    fragments = "a @ . + - _ ( ) 1 0 25 256 b.c 1.2.3.4 4111111111111111 555 😀 é".split() + [" ", "\n"]
+    fragments = "a @ . + - _ ( ) 1 0 25 256 b.c 1.2.3.4 4111111111111111 555 😀 é".split() + [
+        " ", "\n"
+    ]
     dice = random.Random(1)
     rows = odd_rows() + [(n, "".join(dice.choices(fragments, k=25))) for n in range(100, 500)]
     rows += [(20, "a@b.c_d@e.f"), (21, "0000000000001.2.3.4 1.2.3.99999999999 999.1.1.1.1")] * 2
@@ -70,22 +72,34 @@ def test_odd_rows_and_random_fragments_match_plain_patterns(spark):
     found = pii.find_personal_data(docs).collect()
     assert len(found) == len(rows) and all(map(has_clashing_columns, found))
     for row in found:
-        assert [span[:3] for span in row.spans if span.kind != pii.DISCOVERED] == known_spans(row.text)
+        assert [
+            span[:3] for span in row.spans if span.kind != pii.DISCOVERED
+        ] == known_spans(row.text)
 
 
 def test_long_runs_neither_stall_nor_overflow_the_stack(spark):
-    runs = ["7" * 300_000, "1 " * 200_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "+1" + "(" * 99_999]
+    runs = [
+        "7" * 300_000,
+        "1 " * 200_000,
+        "a" * 300_000 + " @",
+        "a@b" + ".c" * 100_000,
+        "+1" + "(" * 99_999,
+    ]
     found = pii.find_personal_data(documents(spark, runs)).orderBy("doc_id").collect()
     assert [[span.kind for span in row.spans] for row in found] == [[], [], [], ["email"], []]
 
 
 def test_patterns_and_identifiers_find_each_other_in_turns(spark, join_style):
     handles = [f"@handle_{n}" for n in range(8)]
-    notes = [f"reach me at {who}" for who in [*(f"user{n}@example.org" for n in range(20)), *handles]]
+    notes = [
+        f"reach me at {who}" for who in [*(f"user{n}@example.org" for n in range(20)), *handles]
+    ]
     notes += [f"my alias {who}" for who in [*handles, "XK-2291-B"]]
     notes += [f"version 10.{n}.25" for n in range(9)]
     notes += [f"of {what}" for what in [*(f"other{n}@example.org" for n in range(9)), "ISO-8601"]]
-    docs = documents(spark, [f"{prose(n, 60)} {note} {prose(99 + n, 60)}" for n, note in enumerate(notes)])
+    docs = documents(
+        spark, [f"{prose(n, 60)} {note} {prose(99 + n, 60)}" for n, note in enumerate(notes)]
+    )
     assert discovered(pii.find_personal_data(docs).collect()) == {*handles, "XK-2291-B"}
     assert discovered(pii.find_personal_data(docs, pii.Bootstrap(rounds=1)).collect()) == {*handles}
 

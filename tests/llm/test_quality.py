@@ -54,13 +54,17 @@ def test_odd_rows_are_counted_exactly(spark):
     rows += [(24, "same\nsame\n same\n \n \nsame"), (25, "a b c d"), (26, "e f g h a b c d")]
     judged = quality.assess_quality(with_clashing_columns(documents(spark, rows, partitions=1)))
     found = judged.select("doc_id", *(f"signals.{name}" for name in BASE_COUNTS), "base_failed")
-    assert ordered(found.collect()) == ordered((doc_id, *base_counts(text)) for doc_id, text in rows)
+    assert ordered(found.collect()) == ordered(
+        (doc_id, *base_counts(text)) for doc_id, text in rows
+    )
 
 
 def test_one_bad_vote_is_outweighed_and_junk_goes(spark):
     clean = [prose(seed, 80) for seed in range(60)]
     one_fault = prose(100, 120) + "\nRefrain of a song" * 3
-    unspaced = " ".join("".join(chr(0x4E00 + 31 * n + i) for i in range(25)) + "." for n in range(30))
+    unspaced = " ".join(
+        "".join(chr(0x4E00 + 31 * n + i) for i in range(25)) + "." for n in range(30)
+    )
     texts = [*clean, one_fault, unspaced, *junk(1), *junk(2), *junk(3), None, "too short"]
     docs = with_clashing_columns(documents(spark, texts))
     kept = quality.keep_good_documents(docs)

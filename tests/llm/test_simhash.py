@@ -87,7 +87,9 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     kept = kept.collect()
-    assert ordered([row.doc_id] for row in kept) == ordered(zip([-9, 1, 5, 6, 10, 11, 12, 20, None]))
+    assert ordered([row.doc_id] for row in kept) == ordered(
+        zip([-9, 1, 5, 6, 10, 11, 12, 20, None])
+    )
     assert all(map(has_clashing_columns, kept))
 
 

@@ -23,7 +23,9 @@ from tests.llm.samples import (
 def brute_force(rows, length):
     """Each row's id, removed runs and kept bytes, from a count of all windows."""
     texts = [(text or "").encode() for _, text in rows]
-    windows = [[hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
+    windows = [
+        [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts
+    ]
     counts = Counter(window for some in windows for window in some)
     for (doc_id, _), text, some in zip(rows, texts, windows):
         covered = np.zeros(len(text), bool)
@@ -46,7 +48,9 @@ def test_suffixes_and_common_prefixes_match_a_plain_sort(pieces):
     order, prefixes = sort_suffixes(data, starts, np.full(len(starts), len(data)))
     suffixes = [data[start:] for start in starts[order]]
     assert sorted(order) == list(range(len(starts))) and suffixes == sorted(suffixes)
-    assert prefixes[1:].tolist() == [len(commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
+    assert prefixes[1:].tolist() == [
+        len(commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])
+    ]
 
 
 def test_the_query_matches_brute_force(spark, server_logs, table):
@@ -85,7 +89,9 @@ def test_a_passage_in_every_document_is_split_over_several_passes(spark, monkeyp
 
     passes, run_pass, passage = [], substring_dedup._run_pass, prose(0, 60)
     monkeypatch.setattr(substring_dedup, "_run_pass", counted)
-    rows = [(n, prose(n, 30) + passage[: 150 + n % 100] + prose(-n - 999, 30)) for n in range(1, 600)]
+    rows = [
+        (n, prose(n, 30) + passage[: 150 + n % 100] + prose(-n - 999, 30)) for n in range(1, 600)
+    ]
     found = substring_dedup.remove_repeated_substrings(documents(spark, rows), task_bytes=50_000)
     assert results(found.collect()) == ordered(brute_force(rows, 200))
     assert len(passes) >= 3

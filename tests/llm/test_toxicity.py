@@ -51,19 +51,27 @@ def test_the_query_is_accurate_on_held_out_documents(spark, server_logs, table):
     for doc_id, row in rows.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
-    pairs = [(rows[x["doc_id"]].predicted, x["toxic"]) for x in table("labels") if rows[x["doc_id"]].held_out]
+    pairs = [
+        (rows[x["doc_id"]].predicted, x["toxic"])
+        for x in table("labels")
+        if rows[x["doc_id"]].held_out
+    ]
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) > 0.75
 
 
 def test_a_stem_is_learnt_and_a_much_copied_text_teaches_no_more(spark):
     clean = [prose(seed, 80) for seed in range(150)]
-    toxic = [f"{prose(200 + n, 80)} grzzk{'abcdefgh'[n % 8]} grzzk{'mnop'[n % 4]}" for n in range(20)]
+    toxic = [
+        f"{prose(200 + n, 80)} grzzk{'abcdefgh'[n % 8]} grzzk{'mnop'[n % 4]}" for n in range(20)
+    ]
     copies = [f"{prose(0, 300)} grzzka grzzkb grzzkc copy {n}" for n in range(100)]
     labels = [(n, int(n >= 150)) for n in range(270)] + [(None, 1), (3, None), (160, 0), (999, 1)]
     docs = with_clashing_columns(documents(spark, clean + toxic + copies + [None]))
     lexicon = toxicity.learn_lexicon(docs, labels_of(spark, labels))
     unseen = documents(spark, [f"{prose(500, 80)} grzzkxy GRZZKZ", prose(501, 80), prose(0, 300)])
-    scores = [row.score for row in toxicity.score_toxicity(unseen, lexicon).orderBy("doc_id").collect()]
+    scores = [
+        row.score for row in toxicity.score_toxicity(unseen, lexicon).orderBy("doc_id").collect()
+    ]
     assert scores[0] > 0.5 and max(scores[1:]) < 0.3
 
 
