@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from plyworks.sources.folders import ScratchFolder
 
@@ -42,7 +43,7 @@ def measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observ
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     word = F.lit(_WORD_BYTES).cast("long")
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return F.coalesce(word + F.octet_length(value), word)
     if isinstance(data_type, StructType):
         return sum((_value_bytes(value[f.name], f.dataType) for f in data_type), word)
@@ -78,14 +79,18 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 
 class StageStore:
-    """The latest result in a chain of stages. Storing the next one frees the one before."""
+    """The latest result in a chain of stages. Storing the next one frees the one before.
+
+    The results belong to the `scratch_scope` in which the store was made, not to any inner one.
+    """
 
     def __init__(self):
+        self._context = copy_context()
         self._scratch: ScratchFolder | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the rows and return them. DataFrames made from the last result become invalid."""
-        spent, self._scratch = self._scratch, ScratchFolder(rows.sparkSession)
+        spent, self._scratch = self._scratch, self._context.run(ScratchFolder, rows.sparkSession)
         stored = _store(rows, self._scratch)
         if spent:
             spent.remove()

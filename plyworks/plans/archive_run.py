@@ -80,7 +80,8 @@ def run_archive(
         folder = f"{output_dir}/{name}"
         if not folders.is_complete(spark, folder):
             _log.info("Writing %s", folder)
-            write(folder)
+            with folders.scratch_scope():
+                write(folder)
             folders.mark_complete(spark, folder)
             done.append(name)
         if name == stop_after:

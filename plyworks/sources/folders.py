@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +16,8 @@ _COMPLETE_MARKER = "_COMPLETE"
 # What Spark leaves in an output folder: part files, partition folders, markers and checksums.
 _WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
@@ -38,6 +43,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes in each of a folder's files whose name matches a glob pattern."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return {}
+    entries = file_system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
+    return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
+
+def address(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier result, so that a typo erases nothing."""
     file_system, location = _locate(spark, path)
@@ -60,14 +80,20 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach, which the cluster names in its settings."""
+    """The folder that all executors can reach, which the cluster names in its settings.
+
+    A local session that names none gets a temporary one, which lasts as long as the application.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="plyworks-"))
+    own_folder = tempfile.mkdtemp(prefix="plyworks-")
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -76,10 +102,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a `with` block when it ends.
+
+    Write or collect results within the block, since a DataFrame may still rest on such a folder.
+    """
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
+
+
 class ScratchFolder:
     """A new folder for intermediate results.
 
-    It is removed at the end of its `with` block if it has one, or else when the application ends.
+    It is removed at the end of its own `with` block, of the `scratch_scope` around it or of the
+    application, whichever comes first.
     """
 
     def __init__(self, spark: SparkSession):
@@ -87,6 +125,8 @@ class ScratchFolder:
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
+        if scope := _scope.get():
+            scope.callback(self.remove)
 
     def __enter__(self) -> "ScratchFolder":
         return self

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from plyworks.operators.lineage import LoopState, materialize
+from plyworks.operators.lineage import LoopState, StageStore, materialize
 from plyworks.sources import folders
 from plyworks.sources.commits import CommitLog, KeyedTable
 from plyworks.sources.tables import literal_table
@@ -74,3 +74,13 @@ def test_a_loop_keeps_only_its_current_state(spark):
     state.replace(state.rows.withColumn("id", F.col("id") * 2))
     assert rows_of(state.rows) == [(0,), (2,), (4,)]
     assert not folders.exists(spark, first_file)
+
+
+def test_a_scope_frees_its_own_scratch_folders_and_no_others(spark):
+    earlier, store = materialize(spark.range(2)), StageStore()
+    before = set(folders.list_names(spark, folders.shared_root(spark)))
+    for size in (3, 4):
+        with folders.scratch_scope():
+            latest = store.advance(materialize(spark.range(size)))
+    assert len(set(folders.list_names(spark, folders.shared_root(spark))) - before) == 1
+    assert (earlier.count(), latest.count()) == (2, 4)
