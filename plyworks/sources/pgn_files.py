@@ -8,40 +8,55 @@ from plyworks.sources.tables import source_file_name, spread
 
 _FILE_SUFFIXES = r"(?:\.pgn|\.txt)?(?:\.gz|\.bz2|\.zst|\.zstd)?\z"
 
+# The low bits of monotonically_increasing_id count the rows of a task.
+_ROW_IN_TASK = 2**33 - 1
+
+
+def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, except that its scans never pack files together."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", split_size)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
 
 def read_pgn(spark: SparkSession, path: str) -> DataFrame:
     """The texts of a PGN file or folder, plain or compressed, as (archive_name, pgn).
 
     Files are cut before each `[Event ` line instead of at line ends, so a game that straddles
     two splits still arrives whole, without a shuffle. Text before a file's first game comes
-    back as a row that is not a game, and so does a game whose Event value is not quoted.
+    back as a row that is not a game.
 
     A file's archive is the `archive_name=...` folder that it lies in or, where there are no such
     folders, its own name without the suffixes.
     """
-    files = spark.read.text(path, lineSep="\n" + GAME_START)
+    reader = _one_split_per_task(spark).read.option("lineSep", "\n" + GAME_START)
+    files = reader.text(path)
     if "archive_name" in files.columns:
         # Declared, because Spark would take a name such as 2024-05-01 for a date.
-        reader = spark.read.schema("value string, archive_name string")
-        files = reader.text(path, lineSep="\n" + GAME_START)
+        files = reader.schema("value string, archive_name string").text(path)
         archive_name = F.coalesce("archive_name", F.lit(""))
     else:
         archive_name = F.regexp_replace(source_file_name(), _FILE_SUFFIXES, "")
 
-    # The cut takes `[Event ` off every game but a file's first, up to the opening quote.
-    text = F.col("value")
-    restored = F.when(text.startswith('"'), F.concat(F.lit(GAME_START), text)).otherwise(text)
-    return spread(files.select(archive_name.alias("archive_name"), restored.alias("pgn")))
+    # The cut takes `[Event ` off every text but a file's first, which only its position can tell.
+    opens_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    opens_file = opens_task & (F.col("_metadata.file_block_start") == 0)
+    restored = F.concat(F.when(opens_file, "").otherwise(GAME_START), "value")
+    # A union belongs to the session of its first part, while the scan keeps its own settings.
+    in_own_session = spark.sql("SELECT '' AS archive_name, '' AS pgn LIMIT 0")
+    return spread(in_own_session.union(files.select(archive_name, restored)))
 
 
 def write_pgn(
     records: DataFrame, path: str, compression: str = "none", mode: str = "errorifexists"
 ) -> None:
-    """Write the games among `records` as PGN files, in one folder per archive_name.
+    """Write the games among `records` unchanged as PGN files, in one folder per archive_name.
 
     Other texts are left out, because in a file they would become part of the game before them.
-    An Event line without a quoted value is given one, so that `read_pgn` finds every game again.
     """
-    text = F.regexp_replace("pgn", r'\A\[Event (?!")', '[Event "?"] ')
-    games = records.where(is_game(F.col("pgn"))).select("archive_name", text.alias("value"))
+    games = records.where(is_game(F.col("pgn"))).select("archive_name", "pgn")
     games.write.mode(mode).partitionBy("archive_name").text(path, compression=compression)

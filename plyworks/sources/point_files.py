@@ -1,39 +1,57 @@
-"""The result folder of a clustering run: CSV part files of scaled, labelled points.
+"""The result folders of a clustering run: CSV part files of scaled points or of centres.
 
-Checksum, scratch and unfinished files are ignored. Fields are found by each file's own header,
-because files may order them differently and Spark's CSV reader goes by position. A missing or
-unreadable value is null and its row stays.
+A part file's name contains `part`, ends in `.csv` and does not begin with a dot, which leaves out
+checksum, scratch and unfinished files. Fields are found by each file's own header, because files
+may order them differently and Spark's CSV reader goes by position. A missing or unreadable value is
+null and its row stays.
 """
 
+import io
+from collections.abc import Iterator, Mapping
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.functions.numbers import DECIMAL, INTEGER, finite, parse
 from plyworks.operators.lineage import as_lookup, materialize
+from plyworks.sources import folders
 from plyworks.sources.csv_files import write_csv
-from plyworks.sources.tables import source_file_name
+from plyworks.sources.tables import literal_table, source_file_name
 
-# The columns of a point, and their names in the header of a point file.
-HEADER_NAMES = {
+# The columns of a point and of a centre, and their names in the files' headers. A centre's values
+# are scaled too, whatever its header suggests.
+POINT_HEADER = {
     "scaled_white_elo": "scaled_WhiteElo",
     "scaled_eval": "scaled_Centipawns",
     "scaled_thinking_s": "scaled_ThinkingTime",
     "cluster_no": "prediction",
 }
+CENTRE_HEADER = {
+    "cluster_no": "cluster",
+    "scaled_white_elo": "WhiteElo",
+    "scaled_eval": "Centipawns",
+    "scaled_thinking_s": "ThinkingTime",
+}
+
+_PART_FILES = "*part*.csv"
+_SPLIT_BYTES = 32 * 1024 * 1024
 
 
-def _field_indexes(header: Column) -> Column:
+def _field_indexes(header: Column, layout: Mapping[str, str]) -> Column:
     """A struct with each column's index among a header's fields; -1 if it is not there."""
     names = F.split(header, ",")
     indexes = (
         (F.array_position(names, header_name) - 1).cast("int").alias(column)
-        for column, header_name in HEADER_NAMES.items()
+        for column, header_name in layout.items()
     )
     return F.struct(*indexes).alias("indexes")
 
 
-def _parse_lines(lines: DataFrame) -> DataFrame:
-    """The points in (file_name, indexes, line), the lines below the headers."""
+def _parse_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    """The rows in (file_name, indexes, line), the lines below the headers."""
 
     def value(column: str) -> Column:
         text = F.get("fields", F.col("indexes")[column])
@@ -41,8 +59,8 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
             return parse(text, INTEGER, "long")
         return finite(parse(text, DECIMAL, "double"))
 
-    points = lines.where(F.col("line") != "").withColumn("fields", F.split("line", ","))
-    return points.select("file_name", *(value(column).alias(column) for column in HEADER_NAMES))
+    rows = lines.where(F.col("line") != "").withColumn("fields", F.split("line", ","))
+    return rows.select("file_name", *(value(column).alias(column) for column in layout))
 
 
 def parse_points(files: DataFrame) -> DataFrame:
@@ -54,35 +72,94 @@ def parse_points(files: DataFrame) -> DataFrame:
     lines = (
         files.where(name.contains("part") & name.endswith(".csv") & ~name.startswith("."))
         .select(name, F.split("file_text", r"\r?\n").alias("lines"))
-        .select(name, _field_indexes(F.get("lines", 0)), "lines")
+        .select(name, _field_indexes(F.get("lines", 0), POINT_HEADER), "lines")
         .select(name, "indexes", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
     )
-    return _parse_lines(lines.hint("rebalance"))
+    return _parse_lines(lines.hint("rebalance"), POINT_HEADER)
 
 
-def read_point_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All points of a result folder as one typed table, empty if the folder holds none.
+def _without_line_end(column: str) -> Column:
+    return F.regexp_replace(F.col(column).cast("string"), r"\r?\n?\z", "")
 
-    Large files are read in splits. Each line is stored with its position, which tells a file's
-    header from its other lines without opening the files twice.
-    """
+
+def _visible_lines(spark: SparkSession, folder: str, layout: Mapping[str, str]) -> DataFrame:
+    """Each line is stored with its position, which tells a header without a second reading."""
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     lines = materialize(
-        spark.read.text(folder, lineSep="\n", pathGlobFilter="*part*.csv").select(
+        spark.read.text(folder, lineSep="\n", pathGlobFilter=_PART_FILES).select(
             "_metadata.file_path",
             source_file_name().alias("file_name"),
             position.alias("position"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            _without_line_end("value").alias("line"),
         )
-    )
+    ).where(~F.col("file_name").startswith("_"))
     headers = lines.groupBy("file_path").agg(
-        F.min("position").alias("header_position"), _field_indexes(F.min_by("line", "position"))
+        F.min("position").alias("first"), _field_indexes(F.min_by("line", "position"), layout)
     )
     described = lines.join(as_lookup(headers), "file_path")
-    return _parse_lines(described.where(F.col("position") > F.col("header_position")))
+    return described.where("position > first").select("file_name", "indexes", "line")
+
+
+def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that begin after each split's start and up to its end, with their file's header."""
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        file_system, path = pyarrow.fs.FileSystem.from_uri(split["address"])
+        with io.BufferedReader(file_system.open_input_file(path)) as file:
+            header = file.readline()
+            file.seek(split["start"])
+            left = split["size"] - len(file.readline())
+            lines = (file.read(left) + file.readline()).split(b"\n") if left >= 0 else []
+        found = [split["name"]], [header], pa.array([lines], pa.list_(pa.binary()))
+        yield pa.record_batch(list(found), names=["file_name", "header", "lines"])
+
+
+def _underscored_lines(
+    spark: SparkSession, folder: str, sizes: Mapping[str, int], layout: Mapping[str, str]
+) -> DataFrame:
+    """Spark's readers pass over names that begin with `_`, so tasks open these with Arrow."""
+    root = folders.address(spark, folder)
+    splits = [
+        (name, f"{root}/{quote(name)}", start, _SPLIT_BYTES)
+        for name, size in sizes.items()
+        for start in range(0, size, _SPLIT_BYTES)
+    ]
+    return (
+        literal_table(spark, splits, "name string, address string, start long, size long")
+        .repartition(len(splits))
+        .mapInArrow(_read_splits, "file_name string, header binary, lines array<binary>")
+        .select("file_name", _field_indexes(_without_line_end("header"), layout), "lines")
+        .select("file_name", "indexes", F.explode("lines").alias("line"))
+        .withColumn("line", _without_line_end("line"))
+    )
+
+
+def _read_parts(spark: SparkSession, folder: str, layout: Mapping[str, str]) -> DataFrame:
+    lines = _visible_lines(spark, folder, layout)
+    underscored = folders.file_sizes(spark, folder, f"_{_PART_FILES}")
+    if any(underscored.values()):
+        lines = lines.union(_underscored_lines(spark, folder, underscored, layout))
+    return _parse_lines(lines, layout)
+
+
+def read_point_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All points of a result folder as one typed table, empty if the folder holds none.
+
+    Large files are read in splits.
+    """
+    return _read_parts(spark, folder, POINT_HEADER)
+
+
+def read_centre_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The centres that an older run, or `write_centre_folder`, left in a folder."""
+    return _read_parts(spark, folder, CENTRE_HEADER).drop("file_name")
 
 
 def write_point_folder(points: DataFrame, folder: str) -> None:
     """Write labelled points as a result folder, replacing an earlier one."""
-    named = points.select(*HEADER_NAMES).withColumnsRenamed(HEADER_NAMES)
-    write_csv(named.hint("rebalance"), folder)
+    write_csv(points.select(*POINT_HEADER).toDF(*POINT_HEADER.values()).hint("rebalance"), folder)
+
+
+def write_centre_folder(centres: DataFrame, folder: str) -> None:
+    """Write scaled centres under the header that older plotting scripts expect."""
+    named = centres.orderBy("cluster_no").select(*CENTRE_HEADER).toDF(*CENTRE_HEADER.values())
+    write_csv(named, folder)

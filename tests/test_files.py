@@ -5,7 +5,7 @@ import pytest
 
 from plyworks.archive.games import parse_games, unwrap_movetext
 from plyworks.operators.groups import table_shape
-from plyworks.sources import schemas
+from plyworks.sources import point_files, schemas
 from plyworks.sources.csv_files import read_csv, write_csv
 from plyworks.sources.pgn_files import read_pgn, write_pgn
 from plyworks.sources.point_files import read_point_folder
@@ -55,6 +55,24 @@ def test_text_before_the_first_game_is_no_game(spark, tmp_path, expected_games,
     assert games_in(spark, tmp_path) == expected_games
 
 
+@pytest.mark.parametrize("split_bytes", [9, 60, 10**8])
+def test_every_event_line_starts_a_game_and_no_preamble_does(
+    spark, settings, tmp_path, split_bytes
+):
+    events = ["[Event ?]", '[Event "a"]', '[Event  "b"]', "[Event [Event ", "[Event c"]
+    texts = [f'{event}\n[Site "{n}"]\n\n1. e4 *' for n, event in enumerate(events)]
+    starts = {"bare": "", "quote": '"cut"]\n[Site "no"]\n', "words": "exported in May\n"}
+    for name, start in starts.items():
+        (tmp_path / f"{name}.pgn").write_text(start + "\n".join(texts))
+    settings({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"})
+    found = read_pgn(spark, str(tmp_path))
+    assert found.sparkSession is spark
+    assert rows_of(found) == sorted(
+        (name, text) for name, start in starts.items() for text in (start[:-1], *texts) if text
+    )
+
+
 def test_written_games_are_read_back_under_their_archives(spark, awkward_logs, tmp_path):
     delivered = load_table(spark, awkward_logs, "pgn_records").select("archive_name", "pgn")
     write_pgn(delivered, str(tmp_path / "pgn"), compression="gzip")
@@ -91,6 +109,21 @@ def test_point_files_are_read_by_their_own_headers(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("split_bytes", [4, 13, 10**6])
+def test_a_part_file_may_begin_with_an_underscore(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(point_files, "_SPLIT_BYTES", split_bytes)
+    (tmp_path / "_part-1.csv").write_bytes(b"prediction\r\n1\r\n\r\n22\n333\n4\n55555555")
+    (tmp_path / "_part=2 %41.csv").write_text("scaled_WhiteElo,prediction\n0.5,6\n")
+    (tmp_path / "part-3.csv").write_text("prediction\n7\n")
+    (tmp_path / "_other.csv").write_text("prediction\n8\n")
+    (tmp_path / "_part-4.csv").touch()
+    assert rows_of(read_point_folder(spark, str(tmp_path)).select("file_name", "cluster_no")) == [
+        *(("_part-1.csv", n) for n in (1, 4, 22, 333, 55555555)),
+        ("_part=2 %41.csv", 6),
+        ("part-3.csv", 7),
+    ]
+
+
 def test_a_folder_without_points_gives_an_empty_typed_table(spark, tmp_path):
     points = read_point_folder(spark, str(tmp_path))
     assert tuple(table_shape(points).first()) == (0, 5)
