@@ -123,7 +123,10 @@ def correlations(moves: DataFrame, measures: Sequence[str] = MEASURES) -> DataFr
         usable = usable.where(is_finite(F.col(measure)))
 
     def pair(a: str, b: str) -> Column:
-        correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        # Rounding can leave a constant with a tiny deviation, so its extremes have to tell.
+        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        spreads = F.when(both_vary, F.stddev_pop(a) * F.stddev_pop(b))
+        correlation = F.try_divide(F.covar_pop(a, b), spreads)
         return F.struct(
             F.lit(a).alias("measure_a"),
             F.lit(b).alias("measure_b"),

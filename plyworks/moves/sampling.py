@@ -1,6 +1,7 @@
 """Samples small enough to plot or to try an idea on."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,21 @@ def hashes_below(text: Column, fraction: float) -> Column:
     return F.md5(text) < f"{limit:08x}" if limit < 2**32 else text.isNotNull()
 
 
-def sample_rows(rows: DataFrame, fraction: float = PLOT_FRACTION, seed: int = 1) -> DataFrame:
-    """Keep each row independently. The same seed on the same files keeps the same rows."""
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_rows(
+    rows: DataFrame, fraction: float = PLOT_FRACTION, seed: int = 1, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Keep a fraction of the rows, the same ones however the input is split over tasks.
+
+    With `keys`, their values decide, so rows with equal keys stay or go together and null is like
+    the empty text. Without, the rows must come from Parquet files, and each is drawn on its own by
+    its place in its file.
+    """
+    if keys:
+        values = (F.coalesce(F.col(key).cast("string"), F.lit("")) for key in keys)
+        return rows.where(hashes_below(F.concat_ws(":", F.lit(str(seed)), *values), fraction))
+    place = (f"_metadata.{name}" for name in ("file_name", "file_size", "row_index"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *place), 11) / 2.0**53
+    return rows.where(draw < fraction)
 
 
 def sample_games(moves: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:

@@ -1,7 +1,9 @@
 """Deriving, checking and sampling the move table."""
 
 import math
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +17,7 @@ from plyworks.sources.csv_files import read_csv
 from plyworks.sources.tables import load_table
 from tests.support.compare import rows_of
 from tests.support.sample_games import GAMES, game_text, ply, records
-from tests.support.tables import table
+from tests.support.tables import arrow_table, table
 
 
 @pytest.fixture(scope="module")
@@ -131,6 +133,34 @@ def test_move_sample_is_a_repeatable_thousandth_and_is_exported(spark, server_lo
     assert rows_of(exported) == rows_of(sample.replace("", None))
 
 
+def test_the_move_sample_does_not_depend_on_splits_and_draws_copies_separately(
+    spark, settings, tmp_path
+):
+    rows = [{"move_number": n // 2} for n in range(4000)]
+    pq.write_table(
+        arrow_table("move_rows", rows), tmp_path / "move_rows.parquet", row_group_size=100
+    )
+
+    def drawn(split_bytes, **options):
+        settings({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+        sample = sampling.sample_rows(load_table(spark, str(tmp_path), "move_rows"), 0.1, **options)
+        return Counter(row.move_number for row in sample.collect())
+
+    assert drawn(10**8) == drawn(20_000) != drawn(20_000, seed=2)
+    assert set(drawn(10**8).values()) == {1, 2}
+    assert set(drawn(10**8, keys=["game_id", "move_number"]).values()) == {2}
+
+
+def test_a_constant_measure_has_no_correlation_when_files_are_merged(spark, tmp_path):
+    varying = [name for name in inspection.MEASURES if name != "white_elo"]
+    for part in range(2):
+        rows = [dict.fromkeys(varying, 79 * part + n) for n in range(79)]
+        rows = [{**row, "base_s": 600, "white_elo": 1500} for row in rows]
+        pq.write_table(arrow_table("move_rows", rows), tmp_path / f"{part}.parquet")
+    pairs = inspection.correlations(spark.read.parquet(str(tmp_path))).collect()
+    assert [row.measure_b for row in pairs if row.correlation is None] == ["white_elo"] * 5
+
+
 def test_a_larger_game_sample_contains_a_smaller_one(spark, awkward_logs):
     ids = load_table(spark, awkward_logs, "move_rows").select("game_id")
     none, few, more, every = (
