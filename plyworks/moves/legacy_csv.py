@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.functions.numbers import DECIMAL, INTEGER, finite, has_form, parse
-from plyworks.sources.csv_files import read_csv
+from plyworks.sources.csv_files import read_csv, write_csv
 from plyworks.sources.tables import literal_table, write_table
 
 
@@ -55,13 +55,33 @@ _WELL_TYPED_LINE = ",".join(_FIELD_FORMS.get(field.data_type, _ANY_FIELD) for fi
 _CONTENT_BEFORE_COMMA = r'\G"?+((?<=")[^"]*+|[^",]*+)"?,'
 
 
+def read_export_fields(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """A sound export's files as they are, under their own header names."""
+    schema = ", ".join(f"{field.header_name} {field.data_type}" for field in FIELDS)
+    return read_csv(spark, path, schema, multiline)
+
+
 def read_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A sound export's files as the move table, without the moves that it marks as deleted."""
-    schema = ", ".join(f"{field.header_name} {field.data_type}" for field in FIELDS)
-    moves = read_csv(spark, path, schema, multiline).toDF(*(field.column for field in FIELDS))
+    moves = read_export_fields(spark, path, multiline).toDF(*(field.column for field in FIELDS))
     return moves.where("is_deleted IS NOT TRUE").drop("is_deleted")
 
 
+def write_export(moves: DataFrame, path: str) -> None:
+    """Write the move table in the older layout, replacing an earlier export.
+
+    That layout has no nulls: missing text is empty, and a missing or non-finite number is 0.
+    """
+
+    def written(field: Field) -> Column:
+        value = F.col(field.column)
+        blank = F.lit("" if field.data_type == "string" else 0).cast(field.data_type)
+        filled = F.coalesce(finite(value) if field.data_type == "float" else value, blank)
+        return filled.alias(field.header_name)
+
+    write_csv(moves.withColumn("is_deleted", F.lit(False)).select(*map(written, FIELDS)), path)
+
+
 def _split_lines(lines: DataFrame, form: str) -> DataFrame:
     """The lines below the headers, with their unquoted `fields`; null for one of another form."""
     text = F.col("line_text")

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plyworks.functions.presence import known
 from plyworks.moves import derive, inspection, legacy_csv, mistakes, sampling, thinking
 from plyworks.operators.lineage import materialize
 from plyworks.sources.csv_files import write_csv
-from plyworks.sources.folders import new_folder
+from plyworks.sources.folders import ScratchFolder, new_folder
 from plyworks.sources.tables import load_table, load_text_table
 
 
@@ -30,6 +31,29 @@ def move_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy_csv.infer_types(load_text_table(spark, data_dir, "move_csv_lines"))
 
 
+def legacy_move_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the move table in the older 17-field CSV layout, and return what the files hold."""
+    export_dir = output_dir or new_folder(spark, "older-moves")
+    legacy_csv.write_export(_moves(spark, data_dir), export_dir)
+    return legacy_csv.read_export_fields(spark, export_dir, multiline=True).fillna("")
+
+
+def legacy_stats_baseline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store an old export's thinking times in the older layout, and hold today's against them."""
+    stats_dir = output_dir or new_folder(spark, "older-stats")
+    with ScratchFolder(spark) as loaded:
+        lines = load_text_table(spark, data_dir, "move_csv_lines")
+        old_moves, _ = legacy_csv.load_moves(lines, loaded.path)
+        timed = old_moves.where(known(*thinking.SITUATION, "thinking_s"))
+        thinking.write_stats(timed, stats_dir, older_format=True)
+    baseline = thinking.read_stats(spark, stats_dir, older_format=True)
+    return thinking.against_baseline(_moves(spark, data_dir), baseline)
+
+
 def move_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Draw 0.1% of the moves at random and export them as CSV, to be plotted."""
     sample = materialize(sampling.sample_rows(_moves(spark, data_dir)).hint("rebalance"))

@@ -29,6 +29,17 @@ PIECE_LETTERS = {
     "pawn": "abcdefgh",
 }
 
+# The columns of the statistics in the older CSV layout, and their names in its header.
+OLDER_STATS_HEADER = {
+    "move_number": "MoveNumber",
+    "color": "MoveColor",
+    "base_s": "StartingTime",
+    "mean_s": "AverageThinkingTime",
+    "p90_s": "90thPercentileThinkingTime",
+    "p10_s": "10thPercentileThinkingTime",
+    "stddev_s": "StdDevThinkingTime",
+}
+
 
 def thinking_time_stats(moves: DataFrame) -> DataFrame:
     """Per move number, color and base time: mean, exact 90th and 10th percentile, deviation."""
@@ -39,14 +50,42 @@ def thinking_time_stats(moves: DataFrame) -> DataFrame:
     )
 
 
-def write_stats(moves: DataFrame, path: str) -> None:
+def write_stats(moves: DataFrame, path: str, older_format: bool = False) -> None:
     """Write the moves' `thinking_time_stats`, in order, as CSV."""
-    write_csv(thinking_time_stats(moves).orderBy(*SITUATION), path)
+    stats = thinking_time_stats(moves).orderBy(*SITUATION)
+    if older_format:
+        stats = stats.select(*OLDER_STATS_HEADER).toDF(*OLDER_STATS_HEADER.values())
+    write_csv(stats, path)
+
+
+def read_stats(spark: SparkSession, path: str, older_format: bool = False) -> DataFrame:
+    """What `write_stats` stored, with its types. The older format lacks the count of `moves`."""
+    if not older_format:
+        return read_csv(spark, path, schemas.THINKING_STATS, multiline=True)
+    types = dict(map(str.split, schemas.THINKING_STATS.split(",")))
+    schema = ", ".join(f"`{name}` {types[column]}" for column, name in OLDER_STATS_HEADER.items())
+    return read_csv(spark, path, schema, multiline=True).toDF(*OLDER_STATS_HEADER)
+
 
+def against_baseline(moves: DataFrame, baseline: DataFrame) -> DataFrame:
+    """For each situation of some earlier statistics, how today's moves lie about their band.
 
-def read_stats(spark: SparkSession, path: str) -> DataFrame:
-    """What `write_stats` stored, with its types."""
-    return read_csv(spark, path, schemas.THINKING_STATS, multiline=True)
+    The moves are counted per distinct time before the join, so no situation is a hot key.
+    """
+    old = {name: f"old_{name}" for name in ("mean_s", "p90_s", "p10_s", "stddev_s")}
+    times = moves.where(known("thinking_s")).groupBy(*SITUATION, "thinking_s").count()
+    time, count = F.col("thinking_s"), F.coalesce("count", F.lit(0))
+    return (
+        baseline.withColumnsRenamed(old)
+        .join(times, list(SITUATION), "left")
+        .groupBy(*SITUATION, *old.values())
+        .agg(
+            F.sum(count).alias("moves"),
+            F.try_divide(F.sum(time.cast("double") * count), F.sum(count)).alias("mean_s"),
+            F.sum(F.when(time < F.col("old_p10_s"), count).otherwise(0)).alias("below_band"),
+            F.sum(F.when(time > F.col("old_p90_s"), count).otherwise(0)).alias("above_band"),
+        )
+    )
 
 
 def thinking_time_series(
