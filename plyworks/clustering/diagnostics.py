@@ -96,3 +96,25 @@ def cluster_silhouette(moves: DataFrame, model: ClusterModel) -> DataFrame:
             F.avg(F.try_divide(b - a, F.greatest(a, b))).alias("mean_silhouette"),
         )
     )
+
+
+def label_audit(points: DataFrame, model: ClusterModel) -> DataFrame:
+    """Per centre, in both units: the scaled `points` nearest to it, by the label stored with them.
+
+    That label is this centre's (`confirmed`), another's (`mislabelled`) or none's (`unlabelled`).
+    """
+    stored, columns = F.col("stored"), model.scaling.columns
+    placed = points.where(known(*columns)).withColumnRenamed("cluster_no", "stored")
+    is_known = F.coalesce(stored.isin(*model.centres), F.lit(False))
+    counts = {
+        "points": F.count("*"),
+        "confirmed": F.count_if(stored == F.col("cluster_no")),
+        "mislabelled": F.count_if(is_known & (stored != F.col("cluster_no"))),
+        "unlabelled": F.count_if(~is_known),
+    }
+    by_centre = model.label_scaled(placed).groupBy("cluster_no")
+    return (
+        model.scaling.invert(model.centres_table(points.sparkSession))
+        .join(by_centre.agg(*(n.alias(name) for name, n in counts.items())), "cluster_no", "left")
+        .fillna(0, list(counts))
+    )

@@ -16,8 +16,11 @@ from plyworks.clustering.features import (
 )
 from plyworks.clustering.model import ClusterModel, load_saved_model
 from plyworks.clustering.refit import refit
+from plyworks.clustering.stability import split_half_stability
+from plyworks.moves.sampling import sample_rows
+from plyworks.operators.lineage import materialize
 from plyworks.sources.folders import new_folder
-from plyworks.sources.point_files import parse_points
+from plyworks.sources.point_files import parse_points, write_point_folder
 from plyworks.sources.tables import load_table, load_text_table, write_table
 
 
@@ -71,12 +74,28 @@ def cluster_count_sweep(
     return reduce(DataFrame.unionByName, reports)
 
 
+def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clusters come out alike when each half of the games is clustered on its own."""
+    return split_half_stability(_moves(spark, data_dir))
+
+
 def cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move labelled with its nearest centre in the saved model, without refitting."""
     labelled = load_saved_model(spark, data_dir).label(complete_moves(_moves(spark, data_dir)))
     return labelled.select(*MOVE_KEY, *SCALED_FEATURES, "cluster_no", "distance")
 
 
+def keyed_point_sample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Label a repeatable 0.1% of the moves with the saved model, and export them for plotting."""
+    drawn = sample_rows(_moves(spark, data_dir), keys=MOVE_KEY)
+    points = plots.labelled_points(drawn, load_saved_model(spark, data_dir))
+    sample = materialize(points.hint("rebalance"))
+    write_point_folder(sample, output_dir or new_folder(spark, "point-sample"))
+    return sample
+
+
 def centres_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved centres brought up to date with the current moves."""
     return refit(complete_moves(_moves(spark, data_dir)), load_saved_model(spark, data_dir))

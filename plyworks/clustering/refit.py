@@ -1,62 +1,22 @@
 """Bringing a saved clustering up to date without renumbering its clusters.
 
-A refit can take many iterations, so the rows are prepared for that once. Ratings, evaluations and
-seconds come in fixed steps, which makes a large table repeat the same points over and over. Those
-are counted, and the distinct ones are packed into blocks that a task can use without decoding.
+Spark ML cannot start from given centres, so here each iteration is one aggregation. Ratings,
+evaluations and seconds come in fixed steps, which makes a large table repeat the same points over
+and over. Those are counted once, and the iterations read only the distinct ones.
 """
 
 import math
-from collections.abc import Iterator
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.clustering.features import Scaling
-from plyworks.clustering.kmeans import MAX_ITERATIONS, centre_shift, moved_to_means
+from plyworks.clustering.kmeans import MAX_ITERATIONS, centre_shift, cluster_totals
 from plyworks.clustering.model import ClusterModel
-from plyworks.clustering.points import WeightedPoints
-from plyworks.operators.lineage import materialize
+from plyworks.operators.lineage import materialized
 from plyworks.sources.tables import literal_table
 
 
-def _packed_points(rows: DataFrame, scaling: Scaling) -> DataFrame:
-    """One row per Arrow batch of distinct points: a matrix of the scaled features and weights."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = np.stack([column.to_numpy() for column in batch.columns], dtype=float)
-            yield pa.record_batch({"block": [matrix.tobytes()]})
-
-    points = scaling.apply(rows.groupBy(*scaling.bounds).count())
-    return materialize(points.select(*scaling.columns, "count").mapInArrow(pack, "block binary"))
-
-
-def _cluster_means(blocks: DataFrame, model: ClusterModel) -> list[Row]:
-    """The `size` and `mean` of each cluster that has points."""
-    numbers, columns = sorted(model.centres), model.scaling.columns
-    centres = np.array([model.centres[number] for number in numbers])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(numbers), 1 + len(columns)))
-        for block in (block for batch in batches for block in batch["block"]):
-            matrix = np.frombuffer(block.as_buffer()).reshape(1 + len(columns), -1)
-            sizes, sums, _ = WeightedPoints(matrix[:-1], matrix[-1]).assign(centres)
-            totals += np.column_stack([sizes, sums])
-        yield pa.record_batch([numbers, *totals.T], names=["cluster_no", "size", *columns])
-
-    schema = ", ".join(["cluster_no long", *(f"{name} double" for name in ("size", *columns))])
-    mean = F.array(*(F.sum(column) / F.sum("size") for column in columns))
-    return (
-        blocks.mapInArrow(add_up, schema)
-        .where(F.col("size") > 0)
-        .groupBy("cluster_no")
-        .agg(F.sum("size").cast("long").alias("size"), mean.alias("mean"))
-        .collect()
-    )
-
-
 def refit(
     rows: DataFrame,
     model: ClusterModel,
@@ -69,16 +29,17 @@ def refit(
     last iteration and the number of iterations run, as `rounds`. `ClusterModel.from_tables` makes
     a model of them.
     """
-    blocks = _packed_points(rows, model.scaling)
-    means, iterations, shift = [], 0, math.inf
-    while shift > tolerance and iterations < max_iterations:
-        means = _cluster_means(blocks, model)
-        shift = max((centre_shift(model, cluster) for cluster in means), default=0.0)
-        model = moved_to_means(model, means)
-        iterations += 1
+    clusters, iterations, shift = [], 0, math.inf
+    with materialized(rows.groupBy(*model.scaling.bounds).count()) as points:
+        while shift > tolerance and iterations < max_iterations:
+            clusters = cluster_totals(points, model, F.col("count")).drop("cost").collect()
+            shift = max((centre_shift(model, cluster) for cluster in clusters), default=0.0)
+            means = {cluster["cluster_no"]: tuple(cluster["mean"]) for cluster in clusters}
+            model = replace(model, centres={**model.centres, **means})
+            iterations += 1
 
     spark = rows.sparkSession
-    sizes = [(cluster["cluster_no"], cluster["size"]) for cluster in means]
+    sizes = [(cluster["cluster_no"], cluster["size"]) for cluster in clusters]
     return (
         model.centres_table(spark)
         .join(literal_table(spark, sizes, "cluster_no long, moves long"), "cluster_no", "left")

@@ -1,8 +1,8 @@
 """The single-step jobs that lead from PGN files to CSV reports and clusters.
 
 Each replaces its own earlier output and returns its result. With `preview`, it also prints the
-first rows. The jobs that read the move table take `older_format` for an export with the headers of
-`plyworks.moves.legacy_csv`, and `multiline` if its quoted values may hold line breaks.
+first rows. With `older_format`, a job reads and writes moves, statistics and centres in the CSV
+layouts that older analysis scripts use. Set `multiline` if quoted values may hold line breaks.
 """
 
 import logging
@@ -11,19 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plyworks.archive.cohorts import player_cohort, select_cohort
 from plyworks.archive.games import parse_games, unwrap_movetext
-from plyworks.clustering import kmeans, spark_ml
+from plyworks.clustering import kmeans
+from plyworks.clustering.diagnostics import label_audit
 from plyworks.clustering.features import MOVE_FEATURES, MOVE_KEY, complete_moves
+from plyworks.clustering.model import ClusterModel
 from plyworks.clustering.plots import cluster_planes, labelled_points
 from plyworks.moves import legacy_csv, thinking
 from plyworks.moves.derive import move_table
 from plyworks.moves.sampling import sample_rows
 from plyworks.operators.groups import table_shape
-from plyworks.operators.lineage import materialize
+from plyworks.operators.lineage import materialized
 from plyworks.players import levels
 from plyworks.sources import schemas
 from plyworks.sources.csv_files import read_csv, write_csv
+from plyworks.sources.folders import scratch_scope
 from plyworks.sources.pgn_files import read_pgn
-from plyworks.sources.point_files import read_point_folder, write_point_folder
+from plyworks.sources.point_files import (
+    read_centre_folder,
+    read_point_folder,
+    write_centre_folder,
+    write_point_folder,
+)
 from plyworks.sources.tables import write_table
 
 _log = logging.getLogger(__name__)
@@ -58,11 +66,16 @@ def ingest_games(
 
 
 def export_move_table(
-    spark: SparkSession, archive_dir: str, output_dir: str, preview: bool = False
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str,
+    preview: bool = False,
+    older_format: bool = False,
 ) -> DataFrame:
     """Turn PGN files into the move table of slow, even, analysed games, written as CSV."""
-    write_csv(move_table(parse_games(read_pgn(spark, archive_dir))), output_dir)
-    exported = read_csv(spark, output_dir, schemas.MOVES, multiline=True)
+    write = legacy_csv.write_export if older_format else write_csv
+    write(move_table(parse_games(read_pgn(spark, archive_dir))), output_dir)
+    exported = _exported_moves(spark, output_dir, older_format, multiline=True)
     return _previewed(exported.fillna(""), preview)
 
 
@@ -89,8 +102,10 @@ def thinking_time_report(
     multiline: bool = False,
 ) -> DataFrame:
     """From the move table's CSV, write the thinking-time statistics as CSV."""
-    thinking.write_stats(_exported_moves(spark, moves_dir, older_format, multiline), output_dir)
-    return _previewed(thinking.read_stats(spark, output_dir).orderBy(*thinking.SITUATION), preview)
+    moves = _exported_moves(spark, moves_dir, older_format, multiline)
+    thinking.write_stats(moves, output_dir, older_format)
+    stats = thinking.read_stats(spark, output_dir, older_format)
+    return _previewed(stats.orderBy(*thinking.SITUATION), preview)
 
 
 def thinking_time_series(
@@ -99,9 +114,10 @@ def thinking_time_series(
     base_s: int = 900,
     max_move: int = 80,
     preview: bool = False,
+    older_format: bool = False,
 ) -> DataFrame:
     """From stored thinking-time statistics, the curves to plot for one base time."""
-    stats = thinking.read_stats(spark, stats_dir)
+    stats = thinking.read_stats(spark, stats_dir, older_format)
     return _previewed(thinking.thinking_time_series(stats, base_s, max_move), preview)
 
 
@@ -111,23 +127,24 @@ def cluster_moves(
     output_dir: str,
     k: int = kmeans.MOVE_CLUSTERS,
     seed: int = 1,
-    use_spark_ml: bool = False,
     preview: bool = False,
     older_format: bool = False,
     multiline: bool = False,
 ) -> DataFrame:
     """Cluster all moves in the move table's CSV, and return them as labelled points.
 
-    The output folder gets the `model`, and as CSV the scaled `centres` and a `point_sample`.
+    The output folder gets the `model` and the `points`, and as CSV the scaled `centres` and a
+    `point_sample`.
     """
     exported = _exported_moves(spark, moves_dir, older_format, multiline)
-    # The fit makes several passes, and CSV is slow to parse.
-    moves = materialize(complete_moves(exported.select(*MOVE_KEY, *MOVE_FEATURES)))
-    model = (spark_ml if use_spark_ml else kmeans).fit(moves, k, seed=seed)
-    points = labelled_points(moves, model)
+    # Fitting and labelling each read the moves, and CSV is slow to parse.
+    with materialized(complete_moves(exported.select(*MOVE_KEY, *MOVE_FEATURES))) as moves:
+        model = kmeans.fit(moves, k, seed=seed)
+        points = write_table(labelled_points(moves, model), f"{output_dir}/points")
 
     model.save(spark, f"{output_dir}/model")
-    write_csv(_previewed(model.centres_table(spark), preview).coalesce(1), f"{output_dir}/centres")
+    write = write_centre_folder if older_format else write_csv
+    write(_previewed(model.centres_table(spark), preview).coalesce(1), f"{output_dir}/centres")
     write_point_folder(sample_rows(points, seed=seed), f"{output_dir}/point_sample")
     return _previewed(points, preview)
 
@@ -136,16 +153,36 @@ def merge_point_folder(
     spark: SparkSession, points_dir: str, output_dir: str, preview: bool = False
 ) -> DataFrame:
     """Merge the many part files of a clustering result into one typed table, and log its shape."""
-    points = write_table(read_point_folder(spark, points_dir).hint("rebalance"), output_dir)
+    with scratch_scope():
+        points = write_table(read_point_folder(spark, points_dir).hint("rebalance"), output_dir)
     _log.info("%s holds %d points with %d columns", points_dir, *table_shape(points).first())
     return _previewed(points, preview)
 
 
 def export_cluster_planes(
-    spark: SparkSession, run_dir: str, output_dir: str, preview: bool = False
+    spark: SparkSession,
+    run_dir: str,
+    output_dir: str,
+    preview: bool = False,
+    older_format: bool = False,
 ) -> DataFrame:
     """Write a clustering run's sample and centres as CSV, laid out on the three plotted planes."""
     points = read_point_folder(spark, f"{run_dir}/point_sample")
-    planes = cluster_planes(points, read_csv(spark, f"{run_dir}/centres", schemas.CENTRES))
+    if older_format:
+        centres = read_centre_folder(spark, f"{run_dir}/centres")
+    else:
+        centres = read_csv(spark, f"{run_dir}/centres", schemas.CENTRES)
+    planes = cluster_planes(points, centres)
     write_csv(planes, output_dir)
     return _previewed(planes, preview)
+
+
+def audit_older_run(
+    spark: SparkSession, centres_dir: str, points_dir: str, bounds: DataFrame
+) -> DataFrame:
+    """Load an older run's centres and points from their folders, and check the points' labels.
+
+    Such a run did not store its scaling, so that comes as a table of (feature, lo, hi).
+    """
+    model = ClusterModel.from_tables(bounds, read_centre_folder(spark, centres_dir).dropna())
+    return label_audit(read_point_folder(spark, points_dir), model)

@@ -10,11 +10,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from plyworks.clustering import diagnostics, kmeans, plots, queries, spark_ml
+from plyworks.clustering import diagnostics, kmeans, plots, queries
 from plyworks.clustering.features import MOVE_FEATURES, SCALED_FEATURES, Scaling, complete_moves
 from plyworks.clustering.model import ClusterModel, load_saved_model
+from plyworks.clustering.stability import split_half_stability
 from plyworks.sources.tables import load_table
+from plyworks.sql_specs import load_spec
 from tests.support.compare import rows_of, run_spec, run_sql
+from tests.support.kmeans import best_cost, squares_to
 from tests.support.tables import table
 
 
@@ -27,10 +30,6 @@ def matrix(result, columns=SCALED_FEATURES) -> np.ndarray:
     return np.column_stack([result[column].to_numpy() for column in columns]).astype(float)
 
 
-def squares_to(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
-
-
 def assert_report_is_true(report, points):
     """Each centre's `moves` and `cost` are those of the points nearest to it."""
     report = report.sort_by("cluster_no")
@@ -59,7 +58,7 @@ def test_distant_blobs_are_recovered(spark):
 
 @pytest.mark.parametrize(("distinct", "centres"), [(0, 0), (1, 1), (3, 3), (10, 10), (11, 10)])
 def test_fewer_centres_only_for_fewer_distinct_points(spark, distinct, centres):
-    # The first point is so far out that all others share a cell of the first grid.
+    # The first point is so far out that all others are squeezed together by the scaling.
     points = [(2_000_000_000, 0.0, 0), *((1500 + n, 0.0, 0) for n in range(10))][:distinct]
     moves = moves_at(spark, points * 3)
     model = kmeans.fit(moves)
@@ -67,6 +66,17 @@ def test_fewer_centres_only_for_fewer_distinct_points(spark, distinct, centres):
     assert model.label(moves).select("cluster_no").distinct().count() == centres
 
 
+def test_a_dense_bulk_among_scattered_outliers_gets_its_share_of_centres(spark):
+    lattice = 3202 + 15 * np.indices((20, 20, 20)).reshape(3, -1).T
+    outliers = np.vstack(
+        [np.random.default_rng(1).integers(6401, size=(600, 3)), [0] * 3, [6400] * 3]
+    )
+    bulk = moves_at(spark, lattice.tolist()).withColumn("n", F.expr("explode(sequence(1, 80))"))
+    moves = bulk.drop("n").union(moves_at(spark, outliers.tolist()))
+    cost = kmeans.fit_report(moves, kmeans.fit(moves)).agg(F.sum("cost")).first()[0]
+    assert cost <= 1.5 * best_cost(np.vstack([*[lattice] * 80, outliers]) / 6400, k=10)
+
+
 def test_the_fit_does_not_depend_on_partitioning(spark, server_logs):
     moves = complete_moves(load_table(spark, server_logs, "move_rows"))
     one, other = (kmeans.fit(moves.repartition(n)).centres for n in (2, 7))
@@ -89,13 +99,13 @@ def test_the_sweep_is_true_and_as_good_as_spark_ml(spark, server_logs):
 
 def test_a_spark_ml_fit_scales_and_labels_the_same_once_converted(spark, server_logs):
     moves = complete_moves(load_table(spark, server_logs, "move_rows"))
-    fitted = spark_ml.estimator().fit(moves)
-    both = spark_ml.as_cluster_model(fitted).label(fitted.transform(moves))
+    fitted = kmeans.estimator().fit(moves)
+    both = kmeans.as_cluster_model(fitted).label(fitted.transform(moves))
     found = both.withColumn("scaled", vector_to_array("scaled")).drop("vector").toArrow()
 
     assert np.allclose(found["scaled"].to_pylist(), matrix(found))
     assert found["prediction"].to_pylist() == found["cluster_no"].to_pylist()
-    assert spark_ml.fit(moves.limit(0)).centres == {}
+    assert kmeans.fit(moves.limit(0)).centres == {}
 
 
 def test_one_stored_cluster_is_read_without_the_others(spark, awkward_logs, tmp_path):
@@ -136,6 +146,28 @@ def test_refit_matches_plain_iteration(spark, data_dir):
     assert set(found["rounds"].to_pylist()) == {iterations}
 
 
+def test_stability_compares_the_labels_of_both_halves_models(spark, awkward_logs):
+    halves = f"SELECT *, md5(game_id) >= '8' AS half FROM ({load_spec('complete_moves')})"
+    moves = run_sql(awkward_logs, f"{halves} WHERE game_id <> ''")
+    points, report = matrix(moves, MOVE_FEATURES), queries.cluster_stability(spark, awkward_logs)
+    reports = [report.where(F.col("half") == half).sort("cluster_no").toArrow() for half in (0, 1)]
+    members = []
+    for half, centres in enumerate(reports):
+        own = points[moves["half"].to_numpy() == half]
+        nearest = squares_to(matrix(centres), (points - own.min(axis=0)) / np.ptp(own, axis=0))
+        members.append([nearest.argmin(axis=1) == number for number in range(10)])
+    for half, centres in enumerate(reports):
+        overlaps = [max(sum(a & b) / sum(a | b) for b in members[1 - half]) for a in members[half]]
+        assert centres["moves"].to_pylist() == list(map(sum, members[half]))
+        assert centres["overlap"].to_pylist() == pytest.approx(overlaps)
+
+
+def test_stability_without_a_second_half_has_no_overlap(spark):
+    moves = moves_at(spark, [(1500, 0.0, 1)] * 2).withColumn("game_id", F.lit("a"))
+    assert rows_of(split_half_stability(moves)) == [(0, 0, 0.5, 0.5, 0.5, 2, None)]
+    assert split_half_stability(moves.limit(0)).isEmpty()
+
+
 def test_silhouette_matches_the_one_from_all_pairs(spark, awkward_logs):
     labelled = run_spec(awkward_logs, "cluster_assignment")
     labels, squares = labelled["cluster_no"].to_numpy(), squares_to(*[matrix(labelled)] * 2)
