@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plyworks.archive.games import archive_names, parse_games
 from plyworks.functions.pgn import is_game
 from plyworks.moves.derive import move_table
-from plyworks.operators.lineage import measure
+from plyworks.operators.lineage import materialized, measure
 from plyworks.sources import folders, schemas
 from plyworks.sources.commits import KeyedTable
 from plyworks.sources.tables import literal_table, spread, write_table
@@ -33,32 +33,39 @@ class Backfill:
     def run(self, records: DataFrame, max_archives: int | None = None) -> list[str]:
         """Load the unfinished archives in order of name, all by default; return their names.
 
-        The name is pushed down to the scan, so records that are stored by archive are read once.
+        The raw text is scanned twice, however many archives are loaded.
         """
         pending = [name for name in archive_names(records) if not self.is_finished(name)]
-        for name in pending[:max_archives]:
-            self.load(records, name)
+        self.load(records, *pending[:max_archives])
         return pending[:max_archives]
 
-    def load(self, records: DataFrame, archive_name: str) -> None:
-        """Load or reload one archive, replacing its moves and leaving the others untouched.
+    def load(self, records: DataFrame, *names: str) -> None:
+        """Load or reload some archives, replacing their moves and leaving the others untouched.
 
-        The ledger's figures are taken during the write, so the archive is read once. The archive
-        is marked finished last, so a stop at any point before that has it loaded again.
+        Their moves are derived together and staged by archive, then committed one by one.
         """
-        archive = spread(records.where(F.col("archive_name") == archive_name).select("pgn"))
-        archive, read = measure(
-            archive, records=F.count("*"), games=F.count_if(is_game(F.col("pgn")))
-        )
+        number = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("archive_name"))
+        chosen = records.where(F.col("archive_name").isin(*names))
+        chosen = chosen.select(number.alias("archive_no"), "pgn")
+        counted = chosen.groupBy("archive_no").agg(F.count("*"), F.count_if(is_game(F.col("pgn"))))
+        counts = {archive_no: figures for archive_no, *figures in counted.collect()}
+        moves = move_table(parse_games(spread(chosen)), "archive_no", "match_no")
+        with materialized(moves, partition_by="archive_no") as staged:
+            for archive_no, name in enumerate(names, 1):
+                own_moves = staged.where(F.col("archive_no") == archive_no).drop("archive_no")
+                self._commit(name, own_moves, *counts.get(archive_no, (0, 0)))
+
+    def _commit(self, archive_name: str, moves: DataFrame, records: int, games: int) -> None:
+        """The archive is marked finished last, so a stop before that has it loaded again."""
         moves, written = measure(
-            move_table(parse_games(archive), "match_no"),
+            moves,
             kept_games=F.count_if(F.col("match_no") == 1),
             moves=F.count("*"),
             thinking_total_s=F.coalesce(F.sum("thinking_s"), F.lit(0)),
         )
         write_table(moves.drop("match_no"), self._folder(archive_name))
 
-        figures = {"archive_name": archive_name, **read.get, **written.get}
+        figures = {"archive_name": archive_name, "records": records, "games": games, **written.get}
         entry = tuple(figures[column] for column in schemas.column_names(LEDGER))
         self._ledger.upsert(literal_table(self._spark, [entry], LEDGER))
         folders.mark_complete(self._spark, self._folder(archive_name))

@@ -1,19 +1,19 @@
 """Rewriting the move table without its repeated rows."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.functions.presence import is_filled
-from plyworks.operators.lineage import measure
+from plyworks.operators.lineage import as_lookup, measure
 from plyworks.sources import schemas
 from plyworks.sources.commits import CommitLog
-from plyworks.sources.tables import literal_table
 
 _FEWEST_ROWS_PER_FILE = 100_000
 _MOST_ROWS_PER_FILE = 10_000_000
 
+# Grouping would turn their -0.0 into 0.0, so the stored values are carried along.
+_FLOATS = ("eval", "eval_gain")
+
 
 class RowCountError(RuntimeError):
     """A rewritten table does not account for every row of the original."""
@@ -28,7 +28,7 @@ def read_compacted(spark: SparkSession, output_dir: str) -> DataFrame:
     return _copies(spark, output_dir).read_latest()
 
 
-def _in_files(rows: DataFrame, group_sizes: dict[str, int], rows_per_file: int) -> DataFrame:
+def _in_files(rows: DataFrame, group_sizes: DataFrame, rows_per_file: int) -> DataFrame:
     """Give each group as many partitions as its size calls for, with games whole and in order.
 
     Keeping a game's rows together lets Parquet store its repeated fields once, which about halves
@@ -36,13 +36,12 @@ def _in_files(rows: DataFrame, group_sizes: dict[str, int], rows_per_file: int)
     """
     game = ("game_id", "white", "black", "white_elo", "black_elo")
     stretch_of_game = F.xxhash64(*game, F.shiftright("move_number", 8))
-    file_no, files = F.lit(0), 0
-    for group, size in sorted(group_sizes.items()):
-        needed = math.ceil(size / rows_per_file)
-        own_file = files + F.pmod(stretch_of_game, needed).cast("int")
-        file_no = F.when(F.col("speed_group") == group, own_file).otherwise(file_no)
-        files += needed
-    placed = rows.repartitionById(max(files, 1), file_no)
+    needed = F.ceil(F.col("rows_in") / rows_per_file)
+    # Groups that need one file share tasks; a larger one takes a run of tasks, one for each file.
+    load = F.when(needed > 1, needed).otherwise(F.col("rows_in") / rows_per_file)
+    tasks = group_sizes.agg(F.ceil(F.sum(load))).first()[0] or 1
+    task = F.pmod(F.hash("speed_group") + F.pmod(stretch_of_game, needed), F.lit(tasks))
+    placed = rows.join(group_sizes, "speed_group").repartitionById(tasks, task.cast("int"))
     return placed.sortWithinPartitions("speed_group", "game_id", "move_number")
 
 
@@ -57,16 +56,21 @@ def compact_moves(moves: DataFrame, output_dir: str, rows_per_file: int | None =
     grouped = moves.select(*schemas.column_names(schemas.MOVES)).withColumn(
         "speed_group", F.when(is_filled("speed"), F.col("speed")).otherwise("Other")
     )
-    rows_in = dict(grouped.groupBy("speed_group").count().collect())
+    sizes = grouped.groupBy("speed_group").agg(F.count("*").alias("rows_in"))
+    sizes, total = measure(sizes, rows=F.sum("rows_in"))
+    sizes, rows_in = as_lookup(sizes), total.get["rows"] or 0
     if rows_per_file is None:
-        rows_per_core = sum(rows_in.values()) // spark.sparkContext.defaultParallelism
+        rows_per_core = rows_in // spark.sparkContext.defaultParallelism
         rows_per_file = min(max(rows_per_core // 2, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
 
-    distinct = _in_files(grouped.groupBy(*grouped.columns).count(), rows_in, rows_per_file)
+    keys = [F.col(c).alias(f"{c}_key") if c in _FLOATS else c for c in grouped.columns]
+    stored_floats = (F.first(name).alias(name) for name in _FLOATS)
+    distinct = grouped.groupBy(*keys).agg(F.count("*").alias("count"), *stored_floats)
+    distinct = _in_files(distinct.select(*grouped.columns, "count"), sizes, rows_per_file)
     distinct, seen = measure(distinct, kept=F.count("*"), read=F.sum("count"))
 
     def check(written: DataFrame) -> None:
-        expected = (sum(rows_in.values()), seen.get["kept"])
+        expected = (rows_in, seen.get["kept"])
         found = (seen.get["read"] or 0, written.count())
         if found != expected:
             raise RowCountError(f"Expected {expected} rows in and out, but found {found}.")
@@ -75,10 +79,9 @@ def compact_moves(moves: DataFrame, output_dir: str, rows_per_file: int | None =
     copies.write(distinct, copies.next_number(), partition_by=["speed_group"], check=check)
 
     game_id = F.when(is_filled("game_id"), F.col("game_id"))
-    before = literal_table(spark, list(rows_in.items()), "speed_group string, rows_in long")
     after = (
         copies.read_latest()
         .groupBy("speed_group")
         .agg(F.count("*").alias("rows_out"), F.count_distinct(game_id).alias("games"))
     )
-    return before.join(after, "speed_group")
+    return sizes.join(after, "speed_group")

@@ -63,6 +63,21 @@ class GameStore:
         return self._table.read().drop(*_VERSION_ORDER)
 
 
+def add_to_totals(log: CommitLog, changes: DataFrame, number: int) -> None:
+    """Commit the totals before `number` plus some changes to them.
+
+    The log's columns are a key, a count and further sums. A key whose count falls to 0 is dropped.
+    """
+    key, count, *sums = log.columns
+    totals = (
+        log.read(number - 1)
+        .unionByName(changes)
+        .groupBy(key)
+        .agg(*(F.sum(name).alias(name) for name in (count, *sums)))
+    )
+    log.write(totals.where(F.col(count) > 0), number)
+
+
 class RunningTotals:
     """Sums over the current version of every game, adjusted by each delivery's changes alone.
 
@@ -107,14 +122,7 @@ class RunningTotals:
             self._add(signed_changes(newer), number)
 
     def _add(self, changes: DataFrame, number: int) -> None:
-        key, count, *sums = self.log.columns
-        totals = (
-            self.log.read(number - 1)
-            .unionByName(self._totals_of(changes))
-            .groupBy(key)
-            .agg(*(F.sum(name).alias(name) for name in (count, *sums)))
-        )
-        self.log.write(totals.where(F.col(count) > 0), number)
+        add_to_totals(self.log, self._totals_of(changes), number)
 
 
 class PlayerTotals:

@@ -7,21 +7,25 @@ from plyworks.archive.games import archive_names
 from plyworks.operators.lineage import materialized
 from plyworks.plans.backfill import Backfill
 from plyworks.plans.compaction import compact_moves
+from plyworks.plans.corrections import MoveStore
 from plyworks.plans.merges import GameStore, PlayerTotals, delivered_games
 from plyworks.sources.folders import new_folder
 from plyworks.sources.tables import load_table, load_text_table
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivered_games(load_text_table(spark, data_dir, "pgn_records"))
+
+
 def _merge_archives(
-    spark: SparkSession, data_dir: str, store: GameStore | PlayerTotals
+    store: GameStore | PlayerTotals | MoveStore, start: DataFrame, delivered: DataFrame
 ) -> DataFrame:
-    """Start a store from the loaded headers, and give it each archive as a commit of its own.
+    """Start a store from a loaded table, and give it each archive as a commit of its own.
 
     The raw text is read and parsed once, however many archives it is filed in.
     """
-    store.create(load_table(spark, data_dir, "game_headers"))
-    tags = delivered_games(load_text_table(spark, data_dir, "pgn_records")).drop("movetext")
-    with materialized(tags, partition_by="archive_name") as by_archive:
+    store.create(start)
+    with materialized(delivered, partition_by="archive_name") as by_archive:
         # Partition folders cannot tell an empty name from a null one.
         games = by_archive.fillna("", ["archive_name"])
         for name in archive_names(games):
@@ -44,7 +48,8 @@ def archive_backfill(
 def games_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered and corrected games into the stored ones, archive by archive."""
     store = GameStore(spark, output_dir or new_folder(spark, "games"))
-    return _merge_archives(spark, data_dir, store)
+    headers = load_table(spark, data_dir, "game_headers")
+    return _merge_archives(store, headers, _deliveries(spark, data_dir).drop("movetext"))
 
 
 def player_totals_merge(
@@ -52,7 +57,17 @@ def player_totals_merge(
 ) -> DataFrame:
     """Keep per-player totals current archive by archive, taking back corrected games."""
     totals = PlayerTotals(spark, output_dir or new_folder(spark, "player-totals"))
-    return _merge_archives(spark, data_dir, totals)
+    headers = load_table(spark, data_dir, "game_headers")
+    return _merge_archives(totals, headers, _deliveries(spark, data_dir).drop("movetext"))
+
+
+def move_table_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply new, corrected and newly analysed games to the move table, archive by archive."""
+    store = MoveStore(spark, output_dir or new_folder(spark, "corrected-moves"))
+    moves = load_table(spark, data_dir, "move_rows")
+    return _merge_archives(store, moves, _deliveries(spark, data_dir))
 
 
 def move_table_compaction(

@@ -13,12 +13,16 @@ from plyworks.clustering.model import ClusterModel
 from plyworks.clustering.plots import labelled_points
 from plyworks.moves.derive import move_table
 from plyworks.moves.legacy_csv import FIELDS
+from plyworks.moves.thinking import thinking_time_stats
 from plyworks.plans import archive_run, compaction, exports
 from plyworks.plans.backfill import Backfill
+from plyworks.plans.corrections import MoveStore
 from plyworks.plans.merges import GameStore, PlayerTotals, delivered_games
+from plyworks.sources import folders
 from plyworks.sources.commits import CommitLog, KeyedTable
 from plyworks.sources.csv_files import read_csv, write_csv
 from plyworks.sources.folders import list_names, shared_root
+from plyworks.sources.point_files import read_centre_folder
 from plyworks.sources.tables import load_table
 from tests.support.compare import assert_same_table, rows_of
 from tests.support.sample_games import GAMES, WIN_TOTALS, game_text, records
@@ -90,20 +94,51 @@ def test_jobs_read_an_export_in_the_older_format(spark, tmp_path):
     moves.write_text("\n".join(lines))
 
     stats = exports.thinking_time_report(spark, str(moves), f"{tmp_path}/stats", older_format=True)
-    assert [row[:7] for row in stats.collect()] == [(1, "White", 900, 2, 6.0, 8, 4)]
-    points = exports.cluster_moves(
-        spark, str(moves), f"{tmp_path}/run", k=2, use_spark_ml=True, older_format=True
-    )
+    assert rows_of(stats) == [(1, "White", 900, 6.0, 8, 4, math.sqrt(8))]
+    points = exports.cluster_moves(spark, str(moves), f"{tmp_path}/run", k=2, older_format=True)
     assert rows_of(points.select("game_id", "scaled_white_elo")) == [("007", 0.0), ("008", 1.0)]
     assert rows_of(points.select("cluster_no")) == [(0,), (1,)]
 
 
+def test_the_older_layouts_make_a_round_trip_through_every_job(spark, archive_dir, tmp_path):
+    def header(folder):
+        return next(tmp_path.glob(f"{folder}/part-*.csv")).read_text().splitlines()[0]
+
+    moves_dir, stats_dir, run_dir = (f"{tmp_path}/{name}" for name in ("moves", "stats", "run"))
+    moves = exports.export_move_table(spark, archive_dir, moves_dir, older_format=True)
+    assert header("moves").startswith("ID,MarkAsDeleted,White,Black,Result,WhiteElo,BlackElo,Type,")
+    assert rows_of(moves) == rows_of(move_table(parse_games(records(spark, GAMES))))
+
+    stats = exports.thinking_time_report(spark, moves_dir, stats_dir, older_format=True)
+    assert header("stats").startswith("MoveNumber,MoveColor,StartingTime,AverageThinkingTime,90th")
+    assert rows_of(stats) == rows_of(thinking_time_stats(moves).drop("moves"))
+    assert exports.thinking_time_series(spark, stats_dir, older_format=True).count() == 4
+
+    exports.cluster_moves(spark, moves_dir, run_dir, k=3, older_format=True)
+    assert header("run/centres") == "cluster,WhiteElo,Centipawns,ThinkingTime"
+    centres = ClusterModel.load(spark, f"{run_dir}/model").centres_table(spark)
+    assert rows_of(read_centre_folder(spark, f"{run_dir}/centres")) == rows_of(centres)
+    planes = exports.export_cluster_planes(spark, run_dir, f"{tmp_path}/planes", older_format=True)
+    assert planes.where("kind = 'centre'").count() == 9
+
+
+def test_previews_have_their_own_lengths(spark, archive_dir, tmp_path, monkeypatch):
+    shown = []
+    monkeypatch.setattr(type(spark.range(0)), "show", lambda _, rows: shown.append(rows))
+    exports.export_move_table(spark, archive_dir, f"{tmp_path}/moves", preview=True)
+    exports.rating_progress_report(spark, archive_dir, preview=True)
+    exports.win_rate_report(spark, archive_dir, preview=True)
+    assert shown == [20, 30, 50]
+
+
 def test_clustering_stores_a_model_centres_and_a_readable_sample(
     spark, server_logs, tmp_path, caplog
 ):
     moves = load_table(spark, server_logs, "move_rows")
     write_csv(moves, f"{tmp_path}/moves")
+    scratch_before = set(list_names(spark, shared_root(spark)))
     points = exports.cluster_moves(spark, f"{tmp_path}/moves", f"{tmp_path}/run")
+    assert set(list_names(spark, shared_root(spark))) == scratch_before
 
     relabelled = labelled_points(moves, ClusterModel.load(spark, f"{tmp_path}/run/model"))
     assert_same_table(points.toArrow(), relabelled.replace("", None).toArrow())
@@ -176,6 +211,43 @@ def test_backfill_resumes_and_reloads_one_archive_alone(spark, tmp_path, monkeyp
     assert files_in(tmp_path / "moves" / "archive_name=june") == june_files
 
 
+def test_backfill_reads_the_records_no_more_often_for_more_archives(spark, tmp_path):
+    def rows_read(archives):
+        seen = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        rows = [(n, f"month {n % archives}", None, text) for n, text in enumerate(GAMES)]
+        source = table(spark, "pgn_records", rows)
+        Backfill(spark, f"{tmp_path}/{archives}").run(source.mapInArrow(counted, source.schema))
+        return seen.value
+
+    scratch_before = set(list_names(spark, shared_root(spark)))
+    assert rows_read(archives=4) == rows_read(archives=1)
+    assert set(list_names(spark, shared_root(spark))) == scratch_before
+
+
+def test_move_corrections_can_be_reordered_replayed_and_stopped(spark, tmp_path, monkeypatch):
+    long_game, short_game = GAMES[0], game_text("A")
+    first, second, third = (
+        delivered_games(records(spark, [text], first_id=10 * n))
+        for n, text in enumerate([long_game, short_game, game_text("A", movetext="1. e4")])
+    )
+    store = MoveStore(spark, str(tmp_path))
+    for delivery in (second, first, second):
+        store.merge(delivery)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(folders, "mark_complete", stop)
+        store.merge(third)
+    assert rows_of(store.read().select("clock_s", "origin")) == [(300, "inserted")]
+    for delivery in (third, first):
+        store.merge(delivery)
+    assert store.read().isEmpty()
+
+
 @pytest.fixture
 def deliveries(spark):
     """A stored game, an archive that corrects it and adds one, and one that corrects both."""
@@ -248,6 +320,14 @@ def test_compaction_evens_out_files_and_removes_nothing_the_second_time(
     assert all(group.rows_in == group.rows_out for group in report)
 
 
+def test_compaction_takes_a_thousand_speeds_and_keeps_a_negative_zero(spark, tmp_path):
+    rows = [{"speed": f"speed {n}", "eval": -0.0, "eval_gain": 0.0} for n in range(1000)]
+    report = compaction.compact_moves(table(spark, "move_rows", rows * 2), str(tmp_path))
+    assert rows_of(report) == sorted((row["speed"], 2, 1, 0) for row in rows)
+    (stored,) = pq.read_table(next(tmp_path.glob("*/*/*.parquet"))).to_pylist()
+    assert (str(stored["eval"]), str(stored["eval_gain"])) == ("-0.0", "0.0")
+
+
 def test_a_compaction_that_loses_rows_does_not_replace_the_table(
     spark, awkward_logs, tmp_path, monkeypatch
 ):
