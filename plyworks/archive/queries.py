@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyworks.archive import cohorts, plies, quality, sequences
+from plyworks.archive import cohorts, openings, plies, quality, sequences
 from plyworks.archive.games import assemble_records, parse_games, unwrap_movetext
 from plyworks.sources.folders import new_folder
 from plyworks.sources.tables import load_table, load_text_table
@@ -80,6 +80,16 @@ def opening_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.opening_tree(_games(spark, data_dir))
 
 
+def opening_traps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rating level, the ten opening lines whose next move is most often a blunder."""
+    return openings.opening_traps(_games(spark, data_dir))
+
+
+def first_move_out_of_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each game leaves the common lines, and how time use and losses change from there."""
+    return openings.book_exits(_games(spark, data_dir))
+
+
 def replayed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games that repeat another move for move, a sign of arranged results."""
     return sequences.replayed_games(_games(spark, data_dir))

@@ -16,6 +16,9 @@ EVAL = r"-?\d{1,9}(?:\.\d+)?"
 CLOCK = r"\d{1,4}:\d{1,4}:\d{1,4}"
 _ANNOTATED_PLY = rf"{LABEL}\s+\S+\s+\{{\s+\[%eval\s+{EVAL}\]\s+\[%clk\s+{CLOCK}\]\s+\}}"
 
+# In binary floating point 2.3 - 0.3 falls short of 2, so limits are applied in this type.
+EXACT_EVAL = "decimal(37, 27)"
+
 # Each match resumes where the last one ended (\G) and steps over white space, comments, labels
 # and results, so that a word inside a comment is never taken for a ply. Repeated groups are
 # possessive, which keeps Java's matcher from recursing on long texts.
@@ -112,9 +115,9 @@ def _note_value(ply_with_note: Column, command: str, form: str) -> Column:
     return F.nullif(F.regexp_extract(note, rf"\[%{command}\s+(?:{form}\])?", 1), F.lit(""))
 
 
-def noted_eval(ply_with_note: Column) -> Column:
+def noted_eval(ply_with_note: Column, data_type: str = "double") -> Column:
     """A note's evaluation in pawns, which may carry a `+`."""
-    return _note_value(ply_with_note, "eval", rf"({PGN_NUMBER}(?:\.\d+)?)").cast("double")
+    return _note_value(ply_with_note, "eval", rf"({PGN_NUMBER}(?:\.\d+)?)").cast(data_type)
 
 
 def noted_mate(ply_with_note: Column) -> Column:
