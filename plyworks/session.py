@@ -1,21 +1,41 @@
-"""A Spark session with settings that suit the library. Every function works on others too."""
+"""Settings that suit the library. Every function works on any session."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streams keep their state for good, so it belongs on disk and not in the executors' heap.
+# Streams keep their state for good, so it belongs on disk and not in the executors' heap.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+DEFAULTS = {"spark.sql.session.timeZone": "UTC", **STATE_DEFAULTS}
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+@contextmanager
+def falling_back_on(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For one `with` block, use the defaults wherever the session sets nothing."""
+    filled = _fill_in(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in filled:
+            spark.conf.unset(name)
+
 
 def get_session(app_name: str = "plyworks") -> SparkSession:
     """The running session or a new one, with `DEFAULTS` wherever the cluster sets nothing."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for name, value in DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _fill_in(spark, DEFAULTS)
     return spark

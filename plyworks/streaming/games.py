@@ -10,11 +10,13 @@ from plyworks.functions.chess import WHITE_WINS
 from plyworks.functions.pgn import is_game
 from plyworks.functions.utc import HOUR_S, later_by_more_than, utc_hour
 from plyworks.moves.derive import move_table
-from plyworks.plans.merges import RunningTotals, delivered_games
+from plyworks.plans.merges import add_to_totals, delivered_games
 from plyworks.players.levels import win_totals, with_win_rate
 from plyworks.players.sides import rated_sides
 from plyworks.sources import schemas
-from plyworks.streaming.jobs import AppendJob, StreamJob, UpsertJob, first_arrivals
+from plyworks.sources.commits import CommitLog
+from plyworks.streaming.jobs import AppendJob, StreamJob, UpsertJob, commit_updates, first_arrivals
+from plyworks.streaming.versions import version_changes
 
 
 class MoveIngest(AppendJob):
@@ -40,9 +42,10 @@ class GameVersions(AppendJob):
 
     def new_rows(self, feed: DataFrame) -> DataFrame:
         text = F.col("pgn")
-        hashed = feed.where(is_game(text)).select(F.sha2(text, 256).alias("text_sha256"), text)
-        versions = first_arrivals(hashed, ["text_sha256"]).withColumn("text", text)
-        return parse_games(versions).select(schemas.column_names(self.schema))
+        hashed = feed.where(is_game(text)).withColumn("text_sha256", F.sha2(text, 256))
+        versions = first_arrivals(hashed, ["text_sha256"], delivery=F.col("record_id"))
+        games = parse_games(versions.withColumn("text", text))
+        return games.select(schemas.column_names(self.schema))
 
 
 class HourlyGames(UpsertJob):
@@ -104,22 +107,25 @@ class WinRate(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self._totals = RunningTotals(
-            spark,
-            output_dir,
-            game_schema="result string, white_bucket int, black_bucket int, counts boolean",
-            totals_schema="elo_bucket int, total_games long, total_wins long",
-            totals_of=lambda games: win_totals(games.where("counts"), F.col("sign")),
-        )
+        schema = "elo_bucket int, total_games long, total_wins long"
+        self._totals = CommitLog(spark, f"{output_dir}/totals", schema)
 
     def read(self) -> DataFrame:
-        return with_win_rate(self._totals.log.read_latest())
+        return with_win_rate(self._totals.read_latest())
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         # A version outside the cohort is kept too, because it may replace one that counted.
-        games = delivered_games(feed).withColumn("counts", in_cohort(player_cohort()))
-        return games.select(self._totals.game_columns).writeStream.foreachBatch(self._count)
+        games = delivered_games(feed).select(
+            "game_id",
+            F.unix_micros("received_at").alias("received_at"),
+            "record_id",
+            "result",
+            "white_bucket",
+            "black_bucket",
+            in_cohort(player_cohort()).alias("counts"),
+        )
+        changes = version_changes(games, "game_id", ["received_at", "record_id"])
+        return commit_updates(changes.where("counts"), self._totals, self._count)
 
-    def _count(self, games: DataFrame, batch_no: int) -> None:
-        if not self._totals.log.has(batch_no):
-            self._totals.merge(games, batch_no)
+    def _count(self, changes: DataFrame, batch_no: int) -> None:
+        add_to_totals(self._totals, win_totals(changes, F.col("sign")), batch_no)

@@ -1,17 +1,17 @@
 """What all streaming jobs share: a feed, a checkpoint, and a result that survives restarts.
 
 No job sets a watermark. Games are corrected months later and plies come up to a day late, and
-each of them has to count, so state is kept for good. `plyworks.session` puts it in RocksDB.
+each of them has to count, so state is kept for good: in RocksDB, unless the session names a store.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from plyworks.session import STATE_DEFAULTS, falling_back_on
 from plyworks.sources.commits import CommitLog, KeyedTable
 
 
@@ -32,7 +32,8 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(feed).option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with falling_back_on(feed.sparkSession, STATE_DEFAULTS):
+            return writer.trigger(**trigger).start()
 
     def follow(
         self, inbox_dir: str, files_per_batch: int = 1000, interval: str | None = None
@@ -104,18 +105,13 @@ def commit_updates(
     return rows.writeStream.outputMode("update").foreachBatch(publish)
 
 
-def first_arrivals(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_arrivals(
+    feed: DataFrame, keys: Sequence[str], delivery: Column, salts: int = 256
+) -> DataFrame:
     """Pass on the first row of each key, however far apart its copies arrive.
 
     Streaming deduplication has no map-side step, so a flood of copies would all go to one task.
-    Each task therefore first drops the copies that it sees side by side.
+    They are therefore first thinned out under a salt from `delivery`, which differs between copies.
     """
-    keys = list(keys)
-
-    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return feed.mapInArrow(without_local_copies, feed.schema).dropDuplicates(keys)
+    salted = feed.withColumn("salt", F.pmod(F.xxhash64(delivery), F.lit(salts)))
+    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))

@@ -125,8 +125,7 @@ class BlunderAlerts(StreamJob):
         )
         times = ("before.played_at", "played_at")
         evaluations = (F.col("before.eval_text"), F.col("eval_text"))
-        # In binary floating point 2.3 - 0.3 falls short of 2, so losses are taken on decimals.
-        before, after = (text.cast("decimal(37, 27)") for text in evaluations)
+        before, after = (text.cast(plies.EXACT_EVAL) for text in evaluations)
         color = chess.color_of_ply(F.col("ply_no"))
         loss = chess.own_view(before - after, color)
         return (

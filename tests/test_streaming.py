@@ -10,7 +10,7 @@ import pytest
 from plyworks.archive.games import parse_games
 from plyworks.clustering.model import load_saved_model
 from plyworks.moves.derive import move_table
-from plyworks.session import DEFAULTS
+from plyworks.session import STATE_DEFAULTS
 from plyworks.sources.commits import KeyedTable
 from plyworks.streaming import clusters, games, plies
 from tests.support.compare import rows_of
@@ -44,7 +44,6 @@ class Feed:
 
 @pytest.fixture
 def feed(spark, settings, tmp_path):
-    settings({name: value for name, value in DEFAULTS.items() if ".streaming." in name})
     settings({"spark.sql.shuffle.partitions": "2"})
     return partial(Feed, spark, tmp_path)
 
@@ -95,6 +94,36 @@ def test_a_correction_replaces_what_its_game_counted(feed):
     assert report_after(7, ratings=(1500, 2500)) == []
 
 
+def run_batch(job, inbox: Path, texts):
+    """Deliver some texts, run a job on them and return its finished query."""
+    inbox.mkdir(exist_ok=True)
+    earlier = len(list(inbox.iterdir()))
+    delivery = arrow_table("pgn_records", record_rows(texts, first_id=1000 * earlier))
+    pq.write_table(delivery, inbox / f"{earlier}.parquet")
+    query = job.start(job.spark.readStream.schema(job.feed_schema).parquet(str(inbox)))
+    query.awaitTermination()
+    return query
+
+
+def test_a_plain_session_deduplicates_in_rocksdb_without_python(spark, tmp_path, capsys):
+    query = run_batch(games.GameVersions(spark, f"{tmp_path}/out"), tmp_path / "inbox", GAMES)
+    for operator in query.lastProgress.stateOperators:
+        assert any(name.startswith("rocksdb") for name in operator.customMetrics)
+    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_a_win_rate_batch_touches_only_its_own_games(spark, tmp_path):
+    job = games.WinRate(spark, f"{tmp_path}/out")
+    run_batch(job, tmp_path / "inbox", [game_text(f"game {n}") for n in range(200)])
+    query = run_batch(job, tmp_path / "inbox", [game_text("game 7", ratings=(1400, 1400))] * 50)
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (200, 1)
+    assert rows_of(job.read()) == [(14, 2, 1, 0.5), (15, 398, 199, 0.5)]
+
+
 def test_a_stream_stays_right_while_its_commits_are_merged(feed, monkeypatch):
     monkeypatch.setattr(KeyedTable, "COMMITS_PER_MERGE", 2)
     inbox = feed(games.HourlyGames, "pgn_records")
