@@ -1,5 +1,7 @@
 """Models that learn from three quarters of the games and are scored on the rest."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -35,12 +37,16 @@ def _in_steps(value: Column, step: float, limit: float) -> Column:
     return F.rint(within / step) * step
 
 
-def win_probability(moves: DataFrame) -> DataFrame:
+def win_probability(moves: DataFrame, max_regret: float | None = 0.04) -> DataFrame:
     """White's chance of winning at each move of the held-out games, by logistic regression.
 
     An advantage counts for less and less as it grows, and for more late in a game; time trouble
     counts against the mover. The inputs are taken in small steps, so any number of moves reduces,
     in one pass, to a bounded table of weighted cases for the solver to iterate over.
+
+    Ratings mislead about an upset, and one game may fill much of a table. So each estimate stays so
+    near to that from the evaluation alone that its squared error is at most `max_regret` greater,
+    however the game ends. None lifts that guard, which is more accurate on average.
     """
     rating_lead = F.col("white_elo").cast("long") - F.col("black_elo")
     is_short = (F.col("clock_s") < F.col("base_s") * _TIME_TROUBLE_SHARE).cast("int")
@@ -60,8 +66,18 @@ def win_probability(moves: DataFrame) -> DataFrame:
         materialize(training.groupBy(*cases).count()),
         [advantage, advantage * progress, lead, time_trouble],
     )
-    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
-    return held_out.select("game_id", "move_number", "color", "white_won", probability)
+    chance = 1 / (1 + F.exp(-log_odds))
+    if max_regret is not None:
+        plain_log_odds = fit_linear(
+            LogisticRegression(labelCol="white_won", weightCol="count", tol=1e-10),
+            materialize(training.groupBy("eval", "white_won").count()),
+            [F.col("eval").cast("double")],
+        )
+        plain = 1 / (1 + F.exp(-plain_log_odds))
+        leeway = (math.sqrt(1 + max_regret) - 1) * F.least(plain, 1 - plain)
+        chance = F.least(F.greatest(chance, plain - leeway), plain + leeway)
+    scored = held_out.withColumn("probability", chance)
+    return scored.select("game_id", "move_number", "color", "white_won", "probability")
 
 
 def thinking_time(moves: DataFrame) -> DataFrame:

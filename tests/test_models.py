@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plyworks.models import fair_play, predictions, queries
+from plyworks.models import fair_play, predictions, queries, styles
 from plyworks.sources.tables import load_table
 from plyworks.sql_specs import load_spec
 from tests.support.compare import assert_same_table, rows_of, run_spec, run_sql
+from tests.support.kmeans import best_cost
 from tests.support.tables import table
 
 IS_HELD_OUT = "md5(game_id)[1] IN ('0', '1', '2', '3')"
@@ -51,19 +52,32 @@ def test_every_held_out_row_gets_a_finite_prediction(spark, data_dir, query, sta
     assert np.isfinite(predicted.columns[-1].to_numpy()).all()
 
 
-def test_win_probability_beats_a_regression_on_the_evaluation_alone(spark, server_logs):
-    training, held_out = split(server_logs, FINISHED_MOVES)
+def plain_win_errors(data_dir):
+    """Per held-out game, the summed squared error of a regression on the evaluation alone."""
+    training, held_out = split(data_dir, FINISHED_MOVES)
     inputs, weights = np.column_stack([np.ones(len(training)), training.pawns]), np.zeros(2)
     for _ in range(15):
         chance = 1 / (1 + np.exp(-inputs @ weights))
         curvature = (inputs.T * chance * (1 - chance)) @ inputs
         weights += np.linalg.solve(curvature, inputs.T @ (training.won - chance))
     baseline = 1 / (1 + np.exp(-weights[0] - weights[1] * held_out.pawns))
+    return ((baseline - held_out.won) ** 2).groupby(held_out.game_id).sum()
 
-    found = queries.win_probability_model(spark, server_logs).toPandas()
+
+def win_errors(predicted):
+    found = predicted.toPandas()
     assert found.probability.between(0, 1).all()
-    error = ((found.probability - found.white_won) ** 2).mean()
-    assert error < ((baseline - held_out.won) ** 2).mean()
+    return ((found.probability - found.white_won) ** 2).groupby(found.game_id).sum()
+
+
+def test_win_probability_beats_the_evaluation_alone_and_no_upset_can_undo_that(spark, server_logs):
+    baseline = plain_win_errors(server_logs)
+    guarded = win_errors(queries.win_probability_model(spark, server_logs))
+    moves = load_table(spark, server_logs, "move_rows")
+    free = win_errors(predictions.win_probability(moves, max_regret=None))
+    assert free.sum() < guarded.sum() < baseline.sum()
+    # Copies of one game push a table's ratio towards that game's own.
+    assert (guarded / baseline).max() <= 1.05 < (free / baseline).max()
 
 
 def test_thinking_time_beats_the_median(spark, server_logs):
@@ -123,6 +137,14 @@ def test_styles_describe_the_players_and_each_is_nearest_its_own(spark, data_dir
         assert (nearest == players.style_no).all()
 
 
+def test_styles_cost_little_more_than_the_best_of_ten_runs(spark, server_logs):
+    players = styles.style_clusters(load_table(spark, server_logs, "move_rows")).toPandas()
+    features = players[list(styles.STYLE_FEATURES)]
+    scaled = (features - features.min()) / (features.max() - features.min())
+    cost = ((scaled - scaled.groupby(players.style_no).transform("mean")) ** 2).to_numpy().sum()
+    assert len(players) >= 100 and cost <= 1.5 * best_cost(scaled.to_numpy(), k=5)
+
+
 def test_similar_players_are_the_true_nearest(spark, data_dir):
     movers = run_spec(data_dir, "mover_moves").to_pandas().dropna(subset=["player", "thinking_s"])
     profiles = {
