@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plyworks.archive.cohorts import even_buckets, in_cohort
-from plyworks.players import activity, glicko, graph, levels, outcomes, standings, timelines
+from plyworks.players import (
+    activity,
+    bootstrap,
+    glicko,
+    graph,
+    levels,
+    outcomes,
+    standings,
+    timelines,
+)
+from plyworks.players.sides import RATING_DIFFS, RATINGS, distinct_games
 from plyworks.sources.folders import new_folder
 from plyworks.sources.tables import load_table, write_table
 
@@ -23,6 +33,13 @@ def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.player_summary(games.where(in_cohort(even_buckets())))
 
 
+def win_rate_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating level's win rate in evenly matched games, with a 95% interval around it."""
+    columns = ("white", "black", "result", *RATINGS, *RATING_DIFFS)
+    games = levels.with_buckets(distinct_games(_headers(spark, data_dir), *columns))
+    return bootstrap.win_rate_intervals(games.where(in_cohort(even_buckets())))
+
+
 def time_control_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which time controls are played, and how often they end on time."""
     return outcomes.time_control_mix(_headers(spark, data_dir))

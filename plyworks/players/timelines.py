@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions.chess import expected_score, has_won, score
 from plyworks.functions.numbers import band_start, floor_div
-from plyworks.functions.presence import known
+from plyworks.functions.presence import is_filled, known
 from plyworks.functions.utc import DAY_S, HOUR_S, later_by_more_than, utc_date
 from plyworks.operators.sequences import BLOCK, in_balanced_blocks, run_number, with_previous
 from plyworks.players.sides import (
@@ -106,21 +106,24 @@ def form_after_result(headers: DataFrame) -> DataFrame:
     """How players score right after a win, a draw or a loss, by the pause since that game.
 
     `surplus` is their mean score less what the ratings predict. A negative one after losses that
-    fades with the pause is what players call tilt.
+    fades with the pause is what players call tilt. The game before is the player's last one of
+    any kind; if it was unfinished or against themself, the next one counts nowhere.
     """
-    order = ["played_at", "game_id"]
-    games = contests(headers.where(known("played_at", *RATINGS)), "played_at", *RATINGS)
-    sides = game_sides(games).select(
+    order = ["played_at", "game_id", "color"]
+    columns = ("played_at", "white", "black", "result", *RATINGS)
+    against_other = ~F.col("player").eqNullSafe(F.col("opponent"))
+    lead = F.col("rating").cast("long") - F.col("opponent_rating")
+    sides = named_sides(distinct_games(headers.where(known("played_at")), *columns)).select(
         "player",
         *order,
-        score(F.col("result"), F.col("color")).alias("score"),
-        expected_score(F.col("rating").cast("long") - F.col("opponent_rating")).alias("expected"),
+        F.when(against_other, score(F.col("result"), F.col("color"))).alias("score"),
+        F.when(is_filled("opponent"), expected_score(lead)).alias("expected"),
     )
     blocks = in_balanced_blocks(sides, ["player", *order])
     pause_s = F.unix_seconds("played_at") - F.unix_seconds("previous.played_at")
     return (
         with_previous(blocks, ["player"], order, ["played_at", "score"])
-        .where(known("previous"))
+        .where(known("previous.score", "score", "expected"))
         .groupBy(
             F.col("previous.score").alias("previous_score"),
             band_start(pause_s, PAUSE_BANDS_S).alias("pause_from_s"),

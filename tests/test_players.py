@@ -3,13 +3,14 @@
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from plyworks.archive.cohorts import in_cohort, player_cohort
 from plyworks.archive.games import parse_games
 from plyworks.players import activity, glicko, levels, queries, timelines
-from tests.support.compare import rows_of, run_spec
+from tests.support.compare import rows_of, run_spec, run_sql
 from tests.support.sample_games import GAMES, WIN_TOTALS, records
 from tests.support.tables import at, table
 
@@ -135,3 +136,33 @@ def test_sketches_stay_small_and_merge_without_double_counting(spark):
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000
     overall = activity.active_players(sketches).where("grain = 'all'").first()
     assert (overall.sides, overall.players) == (600_000, pytest.approx(100_001, rel=0.03))
+
+
+def test_win_rate_intervals_match_many_resamples_on_any_layout(spark, settings, server_logs):
+    records = run_sql(
+        server_logs,
+        """
+        WITH games AS (
+            SELECT DISTINCT *, floor(coalesce(white_elo, 0) / 100) AS w,
+                floor(coalesce(black_elo, 0) / 100) AS b
+            FROM game_headers WHERE abs(w - b) <= 2 AND floor((w + b) / 2) BETWEEN 8 AND 22
+        )
+        SELECT w::INT AS bucket, count(*) AS games, count(*) FILTER (won) AS wins
+        FROM (
+            SELECT w, white, result = '1-0' AS won FROM games
+            UNION ALL SELECT b, black, result = '0-1' FROM games
+        )
+        WHERE white <> '' GROUP BY w, white ORDER BY w, white
+        """,
+    ).to_pandas()
+    report = rows_of(queries.win_rate_bootstrap(spark, server_logs))
+    for (bucket, own), (*counts, low, high) in zip(records.groupby("bucket"), report, strict=True):
+        assert counts == [bucket, len(own), own.games.sum(), own.wins.sum() / own.games.sum()]
+        if len(own) >= 30:
+            weights = np.random.default_rng(1).poisson(size=(20_000, len(own)))
+            rates = weights @ own.wins.to_numpy() / (weights @ own.games.to_numpy())
+            assert 0.005 <= (rates <= low).mean() <= 0.06 and 0.94 <= (
+                rates <= high
+            ).mean() <= 0.995
+    settings({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"})
+    assert rows_of(queries.win_rate_bootstrap(spark, server_logs)) == report
