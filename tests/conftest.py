@@ -55,6 +55,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def server_logs():
     """A data folder of realistic size and shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
