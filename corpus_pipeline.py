@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plyworks.llm import decontamination, line_dedup, quality, simhash
 from plyworks.llm.queries import read_table, tokenized
 from plyworks.operators.lineage import StageStore
+from plyworks.sources.folders import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, through Parquet in the cluster's shared folder."""
+    """Apply the stages to the folder's documents, through Parquet in the shared folder."""
     docs, store = read_table(spark, sf_dir, "documents"), StageStore()
     for _, stage in STAGES:
-        docs = store.advance(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = store.advance(stage(spark, docs, sf_dir))
     return docs
