@@ -30,8 +30,8 @@ class Tolerance(NamedTuple):
     survive.
     """
 
-    passage_chars: int = 80
-    stride: int = 10
+    passage_chars: int = 64
+    stride: int = 8
     min_chars: int = 24
     error_rate: float = 0.08
     q: int = 9
