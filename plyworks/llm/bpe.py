@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from plyworks.llm.arrays import offsets_of, struct_of
+from plyworks.llm.arrays import Texts, offsets_of, struct_of
 from plyworks.llm.frames import chunks, map_texts
 from plyworks.llm.transducer import ID_TYPE, StreamDecoder, Transducer
 
@@ -20,42 +20,35 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The vocabulary goes to every executor.
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 
-_PIECES_REMEMBERED, _LONGEST_PIECE_REMEMBERED = 300_000, 32
+# A chunk's equal pieces are encoded once, so chunks are large.
+_CHUNK_BYTES = 1 << 21
 _IDS_AT_ONCE = 1 << 16
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
-    """Read a local `.tiktoken` file: on each line a token in Base64 and its rank, which is its id."""
+    """Read a local `.tiktoken` file: per line a token in Base64 and its rank, which is its id."""
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-class _Encoder(dict):
-    """Encodes texts piece by piece, and remembers what the transducer said of short pieces."""
+class _Encoder:
+    """Splits texts into pieces and runs the transducer over the distinct ones."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        super().__init__()
         self._transducer, self._split = Transducer(ranks), regex.compile(pattern).findall
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._transducer.encode(piece.encode())
-        if len(self) >= _PIECES_REMEMBERED:
-            self.clear()
-        if len(piece) <= _LONGEST_PIECE_REMEMBERED:
-            self[piece] = ids
-        return ids
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        pieces = (self._split(text, concurrent=False) for text in decoded)
-        packed = [b"".join(map(self.__getitem__, some)) for some in pieces]
-        ids = np.frombuffer(b"".join(packed), ID_TYPE)
-        offsets = offsets_of([len(some) for some in packed]) // ids.itemsize
+        split = [pa.array(self._split(text, concurrent=False), pa.binary()) for text in decoded]
+        pieces = pa.concat_arrays(split).dictionary_encode()
+        packed = Texts.of_bytes(self._transducer.encode(pieces.dictionary).take(pieces.indices))
+        ids = packed.units.view(ID_TYPE)
+        offsets = packed.offsets[offsets_of(list(map(len, split)))] // ids.itemsize
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
 def _encoder_in(shared: dict) -> _Encoder:
-    """A worker keeps a broadcast value from task to task, and with it the arcs worked out so far."""
+    """A worker keeps a broadcast value from task to task, and with it the arcs found so far."""
     if "encoder" not in shared:
         shared["encoder"] = _Encoder(shared["ranks"], shared["pattern"])
     return shared["encoder"]
@@ -63,8 +56,8 @@ def _encoder_in(shared: dict) -> _Encoder:
 
 def _decode(decoder: StreamDecoder, sequences: pa.ListArray) -> pa.Array:
     def text_of(ids: pa.Array) -> str:
-        parts = [decoder.feed(ids[at : at + _IDS_AT_ONCE]) for at in range(0, len(ids), _IDS_AT_ONCE)]
-        return "".join(parts) + decoder.finish()
+        blocks = (ids[at : at + _IDS_AT_ONCE] for at in range(0, len(ids), _IDS_AT_ONCE))
+        return "".join(map(decoder.feed, blocks)) + decoder.finish()
 
     return pa.array([text_of(sequence.values) for sequence in sequences], pa.string())
 
@@ -72,12 +65,14 @@ def _decode(decoder: StreamDecoder, sequences: pa.ListArray) -> pa.Array:
 class Tokenizer:
     """Column functions for one vocabulary. They give the ids that tiktoken gives ordinary text.
 
-    Each row stands alone, so ids, repeated rows, other columns and empty tables need no care. A null
-    text is empty and has no tokens. Long texts are encoded whole, and even a single huge piece takes
-    time in proportion to its length. Of equal pairs the leftmost is merged first.
+    Each row stands alone, so ids, repeated rows, other columns and empty tables need no care. A
+    null text is empty and has no tokens. Long texts are encoded whole, and even a single huge piece
+    takes time in proportion to its length. Of equal pairs the leftmost is merged first.
     """
 
-    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+    ):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
         if sum(map(len, ranks)) > MAX_VOCABULARY_BYTES:
@@ -88,11 +83,15 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """A text's token ids."""
-        shared, whole = self._shared, F.coalesce(text, F.lit(""))
-        return map_texts(whole, lambda: _encoder_in(shared.value).encode, "array<int>")
+        shared = self._shared
+
+        def new_kernel():
+            return _encoder_in(shared.value).encode
+
+        return map_texts(F.coalesce(text, F.lit("")), new_kernel, "array<int>", _CHUNK_BYTES)
 
     def decode(self, ids: Column) -> Column:
-        """The text of token ids. Nulls are skipped, broken characters give U+FFFD, unknown ids fail."""
+        """The text of ids. Nulls are skipped, broken characters give U+FFFD, unknown ids fail."""
         shared = self._shared
 
         @F.arrow_udf("string")
@@ -105,7 +104,7 @@ class Tokenizer:
         return decode_ids(F.coalesce(F.array_compact(ids), F.array()))
 
     def round_trip(self, text: Column) -> Column:
-        """A struct of a text's `token_ids` and what they are `decoded` to, from one visit to Python."""
+        """A text's `token_ids` and what they are `decoded` to, from one visit to Python."""
         shared = self._shared
 
         def new_kernel():
@@ -118,4 +117,4 @@ class Tokenizer:
             return kernel
 
         whole = F.coalesce(text, F.lit(""))
-        return map_texts(whole, new_kernel, "token_ids array<int>, decoded string")
+        return map_texts(whole, new_kernel, "token_ids array<int>, decoded string", _CHUNK_BYTES)

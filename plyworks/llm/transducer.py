@@ -1,17 +1,20 @@
 """Byte-pair merges as a finite-state transducer, and its inverse as a streaming decoder.
 
-A sequence of tokens is what the merges produce exactly if every two neighbours, merged on their own,
-stay as they are (Berglund, Martens and van der Merwe, 2024). That gives a nondeterministic
+A sequence of tokens is what the merges produce exactly if every two neighbours, merged on their
+own, stay as they are (Berglund, Martens and van der Merwe, 2024). That gives a nondeterministic
 transducer: walk the trie of tokens, and at the end of a token that may follow the last one, either
 emit it or walk on. It is determinised by the subset construction, one arc at a time as the text
 calls for it.
 """
 
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from plyworks.llm.arrays import Texts
 
@@ -20,10 +23,24 @@ ID_TYPE = "i"
 _NO_RANK = 2**31
 _BYTES = [bytes([value]) for value in range(256)]
 
+# The input symbols are the bytes and this one, which ends a piece.
+END = 256
+_SYMBOLS = END + 1
+
+# Pieces up to this length are run side by side, so many at a time.
+_SHORT_PIECE_BYTES, _PIECES_AT_ONCE = 32, 1 << 15
+
+# A prime number of slots that hold the arcs last taken, where whole arrays can look them up.
+_RECENT_SLOTS = 2_000_003
+
 # A way to read the input so far: the tokens not yet emitted, and the start of one more.
 Thread = tuple[tuple[int, ...], bytes]
 
 
+def _packed(ids: Sequence[int]) -> bytes:
+    return array(ID_TYPE, ids).tobytes()
+
+
 class Transducer:
     """Turns bytes into token ids.
 
@@ -36,13 +53,20 @@ class Transducer:
         self._ranks, self._max_arcs = ranks, max_arcs
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._trie = {token[:end] for token in ranks for end in range(1, len(token))}
+        self._whole_tokens = pa.array(list(ranks), pa.large_binary())
+        self._whole_ids = pa.array([_packed([rank]) for rank in ranks.values()], pa.large_binary())
         self._forget()
 
     def _forget(self) -> None:
         self._threads: list[tuple[Thread, ...]] = [(((), b""),)]
         self._states: dict[tuple[int, ...], int] = {(): 0}
-        self._arcs: dict[int, tuple[int, bytes]] = {}
         self._neighbours: dict[int, bool] = {}
+        # Arcs are numbered as they are found, and looked up by state * _SYMBOLS + symbol.
+        self._arcs: dict[int, int] = {}
+        self._targets, self._outputs, self._output_offsets = array("q"), bytearray(), array(
+            "q", [0]
+        )
+        self._recent_keys, self._recent_arcs = np.full((2, _RECENT_SLOTS), -1)
 
     def _survives(self, *tokens: bytes) -> bool:
         """Whether merging the bytes of these tokens, lowest rank first, ends with just them."""
@@ -66,8 +90,16 @@ class Transducer:
             allowed = self._neighbours[pair] = self._survives(*spelt)
         return allowed
 
+    def _state_of(self, threads: tuple[Thread, ...]) -> int:
+        state = self._states.setdefault(threads[-1][0], len(self._threads))
+        if state == len(self._threads):
+            self._threads.append(threads)
+        return state
+
     def _determinise(self, state: int, byte: int) -> tuple[int, bytes]:
         """Work out an arc: the next state and the ids emitted on the way."""
+        if byte == END:
+            return 0, _packed(self._threads[state][-1][0])
         threads, closed = [], None
         for held, stem in self._threads[state]:
             stem += _BYTES[byte]
@@ -81,36 +113,65 @@ class Transducer:
         agreed = commonprefix([held for held, _ in threads])
         if agreed:
             threads = [(held[len(agreed) :], stem) for held, stem in threads]
-
-        is_full = len(self._arcs) >= self._max_arcs
-        if is_full:
-            self._forget()
-        target = self._states.setdefault(threads[-1][0], len(self._threads))
-        if target == len(self._threads):
-            self._threads.append(tuple(threads))
-        arc = target, array(ID_TYPE, agreed).tobytes()
-        if not is_full:
-            self._arcs[state << 8 | byte] = arc
+        return self._state_of(tuple(threads)), _packed(agreed)
+
+    def _arc(self, key: int) -> int:
+        arc = self._arcs.get(key)
+        if arc is None:
+            target, emitted = self._determinise(*divmod(key, _SYMBOLS))
+            arc = self._arcs[key] = len(self._targets)
+            self._targets.append(target)
+            self._outputs += emitted
+            self._output_offsets.append(len(self._outputs))
         return arc
 
-    def feed(self, data: bytes, state: int = 0) -> tuple[int, bytes]:
+    def _many_arcs(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys % _RECENT_SLOTS
+        arcs, missed = self._recent_arcs[slots], np.flatnonzero(self._recent_keys[slots] != keys)
+        arcs[missed] = list(map(self._arc, keys[missed].tolist()))
+        self._recent_keys[slots[missed]] = keys[missed]
+        self._recent_arcs[slots[missed]] = arcs[missed]
+        return arcs
+
+    def feed(self, symbols: Iterable[int], state: int = 0) -> tuple[int, bytes]:
         """Read on from the state that the last call gave; return the new one and the packed ids."""
         ids = bytearray()
-        for byte in data:
-            state, emitted = self._arcs.get(state << 8 | byte) or self._determinise(state, byte)
-            ids += emitted
+        for symbol in symbols:
+            if len(self._arcs) >= self._max_arcs:
+                threads = self._threads[state]
+                self._forget()
+                state = self._state_of(threads)
+            arc = self._arc(state * _SYMBOLS + symbol)
+            ids += self._outputs[self._output_offsets[arc] : self._output_offsets[arc + 1]]
+            state = self._targets[arc]
         return state, bytes(ids)
 
-    def finish(self, state: int) -> bytes:
-        """The packed ids that a state still holds when the input ends."""
-        return array(ID_TYPE, self._threads[state][-1][0]).tobytes()
-
-    def encode(self, piece: bytes) -> bytes:
-        """The packed ids of one piece. A piece that is in the vocabulary is always one token."""
-        if piece in self._ranks:
-            return array(ID_TYPE, [self._ranks[piece]]).tobytes()
-        state, ids = self.feed(piece)
-        return ids + self.finish(state)
+    def _side_by_side(self, pieces: pa.Array) -> pa.Array:
+        """Run many pieces together, one symbol of each at every step."""
+        if len(self._arcs) >= self._max_arcs:
+            self._forget()
+        data, offsets = Texts.of_bytes(pieces)
+        symbols, offsets = Texts(data.astype(np.int16), offsets).separated(END)
+        at, states = offsets[:-1], np.zeros(len(pieces), np.int64)
+        taken = np.empty(len(symbols), np.int64)
+        while len(at):
+            arcs = taken[at] = self._many_arcs(states * _SYMBOLS + symbols[at])
+            goes_on = symbols[at] != END
+            at, states = at[goes_on] + 1, np.frombuffer(self._targets, np.int64)[arcs[goes_on]]
+        outputs = Texts(np.array(self._outputs), np.array(self._output_offsets)).to_arrow()
+        ids, bounds = Texts.of_bytes(outputs.take(taken))
+        return Texts(ids, bounds[offsets]).to_arrow()
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece. A piece that is in the vocabulary is always one token."""
+        pieces = pieces.cast(pa.large_binary())
+        is_long = Texts.of_bytes(pieces).lengths > _SHORT_PIECE_BYTES
+        short, step = pieces.filter(~is_long), _PIECES_AT_ONCE
+        parts = [self._side_by_side(short[at : at + step]) for at in range(0, len(short), step)]
+        long = [self.feed(chain(piece, [END]))[1] for piece in pieces.filter(is_long).to_pylist()]
+        by_length = pa.concat_arrays([*parts, pa.array(long, pa.large_binary())])
+        ids = by_length.take(np.argsort(np.argsort(is_long, kind="stable")))
+        return pc.coalesce(self._whole_ids.take(pc.index_in(pieces, self._whole_tokens)), ids)
 
 
 # Well-formed UTF-8, from the Unicode Standard: by state, the ranges of bytes and where they lead.

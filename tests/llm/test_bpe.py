@@ -6,13 +6,14 @@ import unicodedata
 from array import array
 from functools import cache
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plyworks.llm import bpe, queries
-from plyworks.llm.transducer import StreamDecoder, Transducer
+from plyworks.llm.transducer import END, StreamDecoder, Transducer
 from tests.llm.samples import documents, odd_rows, ordered, sha256, with_clashing_columns
 
 BYTE_RANKS = {bytes([value]): value for value in range(256)}
@@ -40,10 +41,14 @@ def test_the_query_matches_tiktoken(spark, server_logs, table):
 @pytest.mark.parametrize("name", [queries.VOCABULARY_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_texts_match_tiktoken_and_make_the_round_trip(spark, name):
     assigned = (chr(n) for n in [*range(0x3100), *range(0x3100, sys.maxunicode, 37)])
-    unicode = "".join(f"a{c}1 {c} " for c in assigned if unicodedata.category(c) not in ("Cn", "Cs"))
+    unicode = "".join(
+        f"a{c}1 {c} " for c in assigned if unicodedata.category(c) not in ("Cn", "Cs")
+    )
     rows = odd_rows() + [(20, unicode), (21, "<|endoftext|> it's   we'LL \n\n x"), (22, "-" * 999)]
     tokenizer = bpe.Tokenizer(spark, vocabulary(name))
-    encoded = with_clashing_columns(documents(spark, rows)).withColumn("ids", tokenizer.encode("text"))
+    encoded = with_clashing_columns(documents(spark, rows)).withColumn(
+        "ids", tokenizer.encode("text")
+    )
     found = encoded.withColumn("decoded", tokenizer.decode("ids")).collect()
     encoder = library_encoder(vocabulary(name))
     assert len(found) == len(rows)
@@ -62,7 +67,10 @@ def test_any_ranks_give_what_merging_gives_even_with_a_tiny_cache(tokens, piece)
     ranks = BYTE_RANKS | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}
     expected = library_encoder(ranks, ".+").encode_ordinary(piece)
     for max_arcs in (3, 1000):
-        assert array("i", Transducer(ranks, max_arcs).encode(piece.encode())).tolist() == expected
+        transducer = Transducer(ranks, max_arcs)
+        _, ids, _ = transducer.encode(pa.array(["ab" * 20, piece, "ba"])).to_pylist()
+        assert array("i", ids).tolist() == expected
+        assert piece in tokens or transducer.feed([*piece.encode(), END]) == (0, ids)
 
 
 def test_tokens_come_out_after_a_bounded_lookahead():
