@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from plyworks.archive.games import parse_games
 from plyworks.functions.chess import has_won
 from plyworks.operators.groups import latest_per_key
-from plyworks.operators.lineage import materialized
+from plyworks.operators.lineage import as_lookup, materialized
 from plyworks.operators.versions import newer_versions, signed_changes
 from plyworks.players.levels import with_buckets
 from plyworks.players.sides import named_sides
 from plyworks.sources import schemas
-from plyworks.sources.commits import CommitLog, KeyedTable
+from plyworks.sources.commits import KeyedTable
+from plyworks.sources.folders import scratch_scope
 
 # What makes one delivery of a game later than another. Both are null for a game that was stored
 # before any delivery, which makes it the oldest version.
@@ -63,27 +64,13 @@ class GameStore:
         return self._table.read().drop(*_VERSION_ORDER)
 
 
-def add_to_totals(log: CommitLog, changes: DataFrame, number: int) -> None:
-    """Commit the totals before `number` plus some changes to them.
-
-    The log's columns are a key, a count and further sums. A key whose count falls to 0 is dropped.
-    """
-    key, count, *sums = log.columns
-    totals = (
-        log.read(number - 1)
-        .unionByName(changes)
-        .groupBy(key)
-        .agg(*(F.sum(name).alias(name) for name in (count, *sums)))
-    )
-    log.write(totals.where(F.col(count) > 0), number)
-
-
 class RunningTotals:
     """Sums over the current version of every game, adjusted by each delivery's changes alone.
 
     `game_schema` names the game fields to remember, so that a version can be taken back when it
     is corrected. `totals_schema` is a key, a count and then further sums; a key whose count falls
     to 0 is dropped. `totals_of` gives such rows for games that each have a `sign` of 1 or -1.
+    A merge writes only the games and the totals that it changes.
     """
 
     def __init__(
@@ -95,34 +82,46 @@ class RunningTotals:
         totals_of: Callable[[DataFrame], DataFrame],
     ):
         counted = f"game_id string, {VERSION}, {game_schema}"
+        key, *self._sums = schemas.column_names(totals_schema)
         self._games = KeyedTable(spark, f"{path}/games", counted, ["game_id"])
         self._totals_of = totals_of
-        self.game_columns = schemas.column_names(counted)
-        self.log = CommitLog(spark, f"{path}/totals", totals_schema)
+        self._totals = KeyedTable(spark, f"{path}/totals", totals_schema, [key])
 
-    def merge(self, games: DataFrame, number: int | None = None) -> None:
+    def is_started(self) -> bool:
+        """Whether any games have been merged."""
+        return self._totals.log.next_number() > 0
+
+    def merge(self, games: DataFrame) -> None:
         """Count the games that are new or newer, and take back the versions that they replace.
 
-        The totals are committed last, under the next number unless a stream gives its batch's.
-        Games that a stopped merge stored without them are overwritten by the next one.
+        The totals are committed last. Games that a stopped merge stored without them are
+        overwritten by the next one.
         """
-        number = self.log.next_number() if number is None else number
-        games = games.select(self.game_columns)
+        number, games = self._totals.log.next_number(), games.select(self._games.log.columns)
         if number == 0:
             self._games.upsert(latest_per_key(games, ["game_id"], _VERSION_ORDER), number)
-            self._add(self._games.read(number).withColumn("sign", F.lit(1)), number)
+            counted = self._games.read(number).withColumn("sign", F.lit(1))
+            self._totals.upsert(self._summed(self._totals_of(counted)), number)
             return
 
         look_up = partial(self._games.lookup, as_of=number - 1)
         with (
             newer_versions(games, look_up, "game_id", _VERSION_ORDER) as found,
             materialized(found) as newer,
+            scratch_scope(),
         ):
             self._games.upsert(newer, number)
-            self._add(signed_changes(newer), number)
+            changes = as_lookup(self._summed(self._totals_of(signed_changes(newer))))
+            before = self._totals.lookup(changes, as_of=number - 1)
+            self._totals.upsert(self._summed(before.unionByName(changes)), number)
+
+    def read(self) -> DataFrame:
+        """The totals as of the last complete merge."""
+        return self._totals.read().where(F.col(self._sums[0]) > 0)
 
-    def _add(self, changes: DataFrame, number: int) -> None:
-        add_to_totals(self.log, self._totals_of(changes), number)
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        by_key = rows.groupBy(self._totals.keys)
+        return by_key.agg(*(F.sum(name).alias(name) for name in self._sums))
 
 
 class PlayerTotals:
@@ -150,7 +149,7 @@ class PlayerTotals:
 
     def create(self, headers: DataFrame) -> None:
         """Start from the totals of earlier loaded headers, unless there are totals already."""
-        if self._totals.log.next_number() == 0:
+        if not self._totals.is_started():
             games = with_buckets(headers.where(F.col("game_id") != ""))
             self._totals.merge(_oldest_versions(games))
 
@@ -161,4 +160,4 @@ class PlayerTotals:
     def read(self) -> DataFrame:
         """The totals as of the last complete merge."""
         level = F.floor(F.col("bucket_sum") / F.col("games"))
-        return self._totals.log.read_latest().withColumn("mean_bucket", level).drop("bucket_sum")
+        return self._totals.read().withColumn("mean_bucket", level).drop("bucket_sum")

@@ -10,7 +10,7 @@ from plyworks.functions.chess import WHITE_WINS
 from plyworks.functions.pgn import is_game
 from plyworks.functions.utc import HOUR_S, later_by_more_than, utc_hour
 from plyworks.moves.derive import move_table
-from plyworks.plans.merges import add_to_totals, delivered_games
+from plyworks.plans.merges import delivered_games
 from plyworks.players.levels import win_totals, with_win_rate
 from plyworks.players.sides import rated_sides
 from plyworks.sources import schemas
@@ -128,4 +128,6 @@ class WinRate(StreamJob):
         return commit_updates(changes.where("counts"), self._totals, self._count)
 
     def _count(self, changes: DataFrame, batch_no: int) -> None:
-        add_to_totals(self._totals, win_totals(changes, F.col("sign")), batch_no)
+        both = self._totals.read(batch_no - 1).unionByName(win_totals(changes, F.col("sign")))
+        sums = (F.sum(name).alias(name) for name in ("total_games", "total_wins"))
+        self._totals.write(both.groupBy("elo_bucket").agg(*sums).where("total_games > 0"), batch_no)

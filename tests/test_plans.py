@@ -282,6 +282,14 @@ def test_merges_can_be_replayed_and_reordered(spark, tmp_path, deliveries):
     ]
 
 
+def test_a_merge_writes_only_the_totals_that_it_changes(spark, tmp_path, deliveries):
+    totals = PlayerTotals(spark, str(tmp_path))
+    totals.create(deliveries[0])
+    totals.merge(delivered_games(records(spark, [game_text("new", ("cy", "bob"))])))
+    written = spark.read.parquet(f"{tmp_path}/totals/commit_no=1")
+    assert rows_of(written.select("player", "games")) == [("bob", 2), ("cy", 1)]
+
+
 def test_a_merge_stopped_between_its_two_writes_counts_nothing(
     spark, tmp_path, deliveries, monkeypatch
 ):
