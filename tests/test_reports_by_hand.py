@@ -119,6 +119,92 @@ def test_lopsided_pairs(report):
     assert report("lopsided_pairs", game_headers=games) == [("ann", "bob", 9, 9.0, 4.5, 3.0)]
 
 
+def test_monthly_leaderboard(report):
+    games = [
+        header(1, "ann", "bob", ratings=(1400, 1510), days=1),
+        header(2, "ann", "", ratings=(1500, 1700), days=2) | {"white_rating_diff": 10},
+        header(3, "cy", "bob", ratings=(1600, None), days=70),
+    ]
+    january, march = date(2024, 1, 1), date(2024, 3, 1)
+    assert report("monthly_leaderboard", game_headers=games) == [
+        (january, "ann", 1510, True, 1),
+        (january, "bob", 1510, True, 1),
+        (march, "ann", 1510, False, 2),
+        (march, "bob", 1510, False, 2),
+        (march, "cy", 1600, True, 1),
+    ]
+
+
+def test_win_graph_rank(report):
+    # The loser's score solves x = 0.075 + 0.85 * (1 - x) / 2.
+    assert report("win_graph_rank", game_headers=[header(1, "ann", "bob")] * 2) == [
+        ("ann", 1, 0, approx(37 / 57)),
+        ("bob", 0, 1, approx(20 / 57)),
+    ]
+
+
+def test_player_strength(report):
+    # Twenty rounds end near the strengths s and 1 / s with 2s / (s + 1) + s^2 / (s^2 + 1) = 2.
+    lead = 400 * math.log10(1.69562)
+    games = [header(1, "ann", "bob"), header(2, "cy", "dee", "1/2-1/2")]
+    assert report("player_strength", game_headers=games) == [
+        ("ann", 1, 1.0, approx(1500 + lead, abs=0.1)),
+        ("bob", 1, 0.0, approx(1500 - lead, abs=0.1)),
+        ("cy", 1, 0.5, approx(1500)),
+        ("dee", 1, 0.5, approx(1500)),
+    ]
+
+
+def test_rating_chain_breaks(report):
+    games = [
+        header(1, "ann", "bob", days=1) | {"white_rating_diff": 8},
+        header(2, "bob", "ann", ratings=(1492, 1508), days=2),
+    ]
+    assert report("rating_chain_breaks", game_headers=games) == [
+        ("2", "White", "bob", "1", 1492, 1500, -8)
+    ]
+
+
+def test_rating_gap_calibration(report):
+    games = [
+        header(1, "a", "b", "0-1", ratings=(1900, 1500)),
+        header(2, "a", "b", "1-0"),
+        header(3, "a", "b", "1/2-1/2"),
+        header(4, "a", "b", "*"),
+    ]
+    assert report("rating_gap_calibration", game_headers=games) == [
+        (0, 2, 0.75, 0.5, 0.125),
+        (400, 1, 0.0, approx(10 / 11), approx(100 / 121)),
+    ]
+
+
+def test_bucket_migration(report):
+    games = [
+        header(1, "ann", "bob", ratings=(1599, 1500), days=1),
+        header(2, "ann", "", ratings=(1699, 1500), days=2),
+        header(3, "ann", "", ratings=(1600, 1500), days=40),
+    ]
+    assert report("bucket_migration", game_headers=games) == [
+        (date(2024, 1, 1), 15, 16, 1, 0.5),
+        (date(2024, 1, 1), 15, None, 1, 0.5),
+        (date(2024, 2, 1), 16, None, 1, 1.0),
+    ]
+
+
+def test_game_turning_points(report):
+    plies = [(1, "White", 0.5), (1, "Black", 2.0), (2, "White", 0.5), (3, "White", -9.0)]
+    rows = [dict(zip(("move_number", "color", "eval"), one), game_id="g") for one in plies]
+    assert report("game_turning_points", move_rows=rows) == [("g", 1, "Black", 0.5, 2.0, 1.5)]
+
+
+def test_tag_census(report):
+    texts = ['[Event "b"]\n[Round "2"]\n[Round "1"]', '[Event "a"]', '[Round "no game"]']
+    assert report("tag_census", pgn_records=record_rows(texts)) == [
+        ("may", "Event", 2, 1.0, 0, 2, "a"),
+        ("may", "Round", 1, 0.5, 1, 1, "2"),
+    ]
+
+
 def test_feature_correlations(report):
     rows = [
         dict(base_s=60, clock_s=9 - x, eval=y, eval_gain=0.5, move_number=x, thinking_s=2 * x)
