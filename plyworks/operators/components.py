@@ -8,19 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.operators.lineage import as_lookup, materialize, measure
+from plyworks.operators.lineage import as_lookup, materialize, measure, sized_for
 
 # A task follows this many Arrow batches of links at a time, by default half a million links.
 _BATCHES_AT_ONCE = 50
 
 
-def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
+def _store_links(links: DataFrame, most: int | None) -> tuple[DataFrame, int]:
     """Each link between two different nodes once, and how many there are."""
     simple = (
         links.where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
+    simple = simple if most is None else sized_for(simple, most)
     measured, size = measure(simple, links=F.count("*"))
     return materialize(measured), size.get["links"]
 
@@ -55,21 +56,23 @@ def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("a").agg(F.min(F.struct("rank_b", "b"))["b"]).toDF("node", "leader")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, most_links: int | None = None) -> DataFrame:
     """(node, component) for every node that links (a, b) join to another node.
 
     A component is named after an arbitrary member. At each step every node merges into a leader
     among the nodes that a task's own links lead it to. Even if those are only its neighbours, that
     removes a constant share of the nodes whatever the shape of the graph. So chains take at most a
-    logarithmic number of steps, and a hub's links never have to come together.
+    logarithmic number of steps, and a hub's links never have to come together. Steps take fewer
+    tasks as the graph shrinks; `most_links`, if known, does that for the first too.
     """
-    links, remaining = _store_links(links)
+    links, remaining = _store_links(links, most_links)
     merges = []
     while remaining:
-        leaders = as_lookup(_choose_leaders(links, step=len(merges)))
+        leaders = _choose_leaders(sized_for(links, remaining), step=len(merges))
+        leaders = as_lookup(sized_for(leaders, remaining))
         merges.append(leaders)
         merged = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-        links, remaining = _store_links(merged.select("new_a", "new_b").toDF("a", "b"))
+        links, remaining = _store_links(merged.select("new_a", "new_b").toDF("a", "b"), remaining)
 
     components = links.toDF("node", "component")
     for leaders in reversed(merges):

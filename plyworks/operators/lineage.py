@@ -1,5 +1,6 @@
 """Intermediate results, written to the shared folder so that they outlive any executor."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -41,6 +42,11 @@ def measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observ
     return rows.observe(observation, *named), observation
 
 
+def sized_for(rows: DataFrame, count: int, rows_per_task: int = 250_000) -> DataFrame:
+    """Use no more tasks, and so no more files, than work on `count` rows calls for."""
+    return rows.coalesce(max(math.ceil(count / rows_per_task), 1))
+
+
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     word = F.lit(_WORD_BYTES).cast("long")
     if isinstance(data_type, StringType | BinaryType):
