@@ -20,16 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.llm import segments
-from plyworks.llm.arrays import Texts, lists_of, offsets_of, scramble, slices, struct_of
-from plyworks.llm.frames import (
-    attach,
-    chunks,
-    content_key,
-    shuffle_partitions,
-    spare_name,
-    text_of,
-    with_fields,
-)
+from plyworks.llm.arrays import Texts, offsets_of, scramble, slices
+from plyworks.llm.frames import attach, chunks, content_key, shuffle_partitions, spare_name, text_of
 from plyworks.llm.segments import PLACE, Segments, merge_spans
 from plyworks.operators.lineage import materialize, measure
 
@@ -179,7 +171,7 @@ def _run_pass(pieces: DataFrame, size: int, shape: _Pass) -> tuple[DataFrame, in
 
 
 def _repeated_spans(docs: DataFrame, text: Column, length: int, task_bytes: int) -> DataFrame:
-    """For each text with repeats, its key and spans that together cover them."""
+    """Spans (high, low, start, size) that together cover all repeats."""
     band, outcomes = segments.anchor_offsets(length), []
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     size *= 1 + 2 * (length - 1) / (band + 1)
@@ -191,25 +183,31 @@ def _repeated_spans(docs: DataFrame, text: Column, length: int, task_bytes: int)
         outcomes.append(outcome)
         pieces = outcome.where(F.col("text").isNotNull())
         band, size = math.ceil(band / _NARROWING), left * _NARROWING
-    spans = reduce(DataFrame.union, outcomes).where(F.col("text").isNull())
-    return spans.groupBy(F.struct("high", "low")).agg(F.collect_set(F.struct("start", "size")))
-
-
-def _cut_out(rows: pa.StructArray) -> pa.StructArray:
-    texts, found = Texts.of_bytes(rows.field("text")), rows.field("spans")
-    spans = np.zeros(len(found.flatten()), PLACE)
-    spans["high"] = found.value_parent_indices()
-    spans["start"], spans["size"] = found.flatten().flatten()
-    spans = merge_spans(spans)
-    owners, starts = spans["high"], texts.offsets[spans["high"]] + spans["start"]
-    gaps = np.append(0, starts + spans["size"]), np.append(starts, len(texts.units))
-    kept = np.frombuffer(b"".join(slices(memoryview(texts.units), *gaps)), np.uint8)
-    sizes = texts.lengths - np.bincount(owners, spans["size"], texts.size).astype(np.int64)
-    removed = struct_of(start=spans["start"], end=spans["start"] + spans["size"])
-    return struct_of(
-        removed=lists_of(removed, owners, texts.size),
-        kept=Texts(kept, offsets_of(sizes)).to_arrow().cast(pa.binary()),
+    return reduce(DataFrame.union, outcomes).where(F.col("text").isNull())
+
+
+def _maximal_runs(spans: DataFrame) -> DataFrame:
+    """Each text's key and the union of its spans.
+
+    With starts and ends sorted apart, there is a gap wherever a start passes the end before it.
+    """
+    bounds = F.collect_set(F.struct("start", (F.col("start") + F.col("size")).alias("end")))
+    texts = spans.groupBy(F.struct("high", "low").alias("key")).agg(
+        F.sort_array(bounds["start"]).alias("starts"), F.sort_array(bounds["end"]).alias("ends")
     )
+    starts = F.filter("starts", lambda start, n: (n == 0) | (start > F.get("ends", n - 1)))
+    ends = F.filter("ends", lambda end, n: F.coalesce(F.get("starts", n + 1) > end, F.lit(True)))
+    return texts.select("key", F.arrays_zip(starts.alias("start"), ends.alias("end")))
+
+
+def _cut_out(rows: pa.StructArray) -> pa.Array:
+    texts, runs = Texts.of_bytes(rows.field("text")), rows.field("runs")
+    owners = runs.value_parent_indices().to_numpy()
+    starts, ends = (texts.offsets[owners] + bound.to_numpy() for bound in runs.flatten().flatten())
+    gaps = np.append(0, ends), np.append(starts, len(texts.units))
+    kept = np.frombuffer(b"".join(slices(memoryview(texts.units), *gaps)), np.uint8)
+    sizes = texts.lengths - np.bincount(owners, ends - starts, texts.size).astype(np.int64)
+    return Texts(kept, offsets_of(sizes)).to_arrow().cast(pa.binary())
 
 
 def remove_repeated_substrings(
@@ -228,13 +226,15 @@ def remove_repeated_substrings(
     if length < 1:
         raise ValueError("The length must be positive.")
 
-    @F.arrow_udf("removed array<struct<start int, end int>>, kept binary")
+    @F.arrow_udf("binary")
     def cut_out(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             offsets = Texts.of_bytes(rows.field("text")).offsets
             yield from map(_cut_out, chunks(rows, offsets, _RECUT_BYTES))
 
-    whole, spans = text_of(text), spare_name(docs, "spans")
-    marked = attach(docs, whole, _repeated_spans(docs, whole, length, task_bytes), spans)
-    both = F.struct(whole.cast("binary").alias("text"), F.col(spans).alias("spans"))
-    return with_fields(marked, cut_out.asNondeterministic()(both)).drop(spans)
+    whole, name = text_of(text), spare_name(docs, "runs")
+    runs = _maximal_runs(_repeated_spans(docs, whole, length, task_bytes))
+    removed = F.coalesce(name, F.array())
+    kept = cut_out(F.struct(whole.cast("binary").alias("text"), removed.alias("runs")))
+    marked = attach(docs, whole, runs, name)
+    return marked.withColumns({"removed": removed, "kept": kept}).drop(name)
