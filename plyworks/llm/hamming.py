@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from plyworks.llm.arrays import roots_of
 from plyworks.operators.components import connected_components
-from plyworks.operators.lineage import as_lookup, materialize
+from plyworks.operators.lineage import as_lookup, materialize, sized_for
 
 BITS = 64
 
@@ -87,17 +87,21 @@ def _link_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"a": names[moved], "b": names[roots[moved]]})
 
 
-def _components(members: DataFrame, tile: list[str], max_distance: int) -> DataFrame:
-    """(node, component) for the labels that some tile links to another label."""
-    tiles = members.select(F.xxhash64(*tile).alias("tile"), "fingerprint", "label")
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
-    links = in_order.mapInArrow(partial(_link_tiles, max_distance), "a long, b long")
-    return connected_components(links)
+def _by_tile(members: DataFrame, *tile: str) -> DataFrame:
+    tiled = members.select(F.xxhash64(*tile).alias("tile"), "fingerprint", "label")
+    return tiled.repartition("tile")
 
 
-def _relabel(labels: DataFrame, components: DataFrame) -> DataFrame:
-    merged = labels.join(as_lookup(components).toDF("label", "merged"), "label", "left")
-    return materialize(merged.withColumn("label", F.coalesce("merged", "label")).drop("merged"))
+def _links(tiled: DataFrame, max_distance: int) -> DataFrame:
+    in_order = tiled.sortWithinPartitions("tile")
+    return in_order.mapInArrow(partial(_link_tiles, max_distance), "a long, b long")
+
+
+def _relabel(labels: DataFrame, components: DataFrame, size: int) -> DataFrame:
+    renamed = as_lookup(sized_for(components, size)).toDF("label", "merged")
+    joined = labels.join(renamed, "label", "left")
+    merged = joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+    return materialize(sized_for(merged, size))
 
 
 def label_components(rows: DataFrame, max_distance: int, tile_size: int = 1024) -> DataFrame:
@@ -107,8 +111,9 @@ def label_components(rows: DataFrame, max_distance: int, tile_size: int = 1024)
     `tile_size` is cut into tiles, which are first searched one by one. That leaves most of a crowd
     under one label, and only the rest of the cell still has to meet every tile.
     """
-    masks = grid_masks(max_distance, rows.count())
-    fingerprint = F.col("fingerprint")
+    size = rows.count()
+    masks = grid_masks(max_distance, size)
+    fingerprint, memberships = F.col("fingerprint"), size * len(masks)
     cells = F.array(*(F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks))
     part = F.pmod(F.xxhash64("cell", fingerprint), F.coalesce("parts", F.lit(1)))
 
@@ -117,9 +122,10 @@ def label_components(rows: DataFrame, max_distance: int, tile_size: int = 1024)
 
     labels = rows.withColumn("label", fingerprint)
     parts = in_cells(labels).groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
-    crowded = as_lookup(parts.where(F.col("parts") > 1))
+    crowded = as_lookup(sized_for(parts.where(F.col("parts") > 1), memberships))
     members = in_cells(labels).join(crowded, "cell", "left").withColumn("part", part)
-    labels = _relabel(labels, _components(members, ["cell", "part"], max_distance))
+    links = _links(sized_for(_by_tile(members, "cell", "part"), memberships), max_distance)
+    labels = _relabel(labels, connected_components(links, memberships), size)
     if crowded.isEmpty():
         return labels
 
@@ -140,5 +146,5 @@ def label_components(rows: DataFrame, max_distance: int, tile_size: int = 1024)
         .withColumn("visit", F.pmod(F.xxhash64(fingerprint), "visits"))
         .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
     )
-    meetings = hosts.unionByName(visitors)
-    return _relabel(labels, _components(meetings, ["cell", "part", "visit"], max_distance))
+    meetings = _by_tile(hosts.unionByName(visitors), "cell", "part", "visit")
+    return _relabel(labels, connected_components(_links(meetings, max_distance)), size)
