@@ -100,7 +100,7 @@ def train(
     lengths: Sequence[int],
     labels: np.ndarray,
     units: int = 16,
-    updates: int = 500,
+    updates: int = 800,
     batch_size: int = 16,
     learning_rate: float = 0.02,
     weight_decay: float = 0.05,

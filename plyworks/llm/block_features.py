@@ -6,7 +6,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from plyworks.llm.arrays import Texts, leading_bytes, offsets_of, scramble
+from plyworks.llm.arrays import Texts, leading_bytes, offsets_of, roots_of, scramble
 from plyworks.llm.html_blocks import BLOCK_TAGS, Page
 
 # Words that page authors use in class, id and role for each part of a page.
@@ -35,6 +35,10 @@ MARKS = {name: 1 << bit for bit, name in enumerate([*BLOCK_TAGS, *(f".{cue}" for
 
 _MARK_OF_WORD = {word: MARKS[f".{cue}"] for cue, words in CUES.items() for word in words}
 _NAMING = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# A name such as has-sidebar or comments-open tells a state, not what the element is.
+_STATE_WORDS = frozenset(
+    "has no not with without open closed enabled disabled category tag".split()
+)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDDEN = re.compile(r"""display:\s*none|aria-hidden=.true|\shidden(?:=|\s*$|\s+[\w-]+=)""")
 _TELLING = sum(MARKS[name] for name in MARKS if name[0] == ".") + sum(
@@ -46,8 +50,10 @@ def element_marks(tag: str, attributes: str) -> int:
     """An element's tag and cues as bits. The body's classes only describe the layout."""
     marks = MARKS.get(tag, 0)
     if attributes and tag != "body":
-        for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))):
-            marks |= _MARK_OF_WORD.get(word.lower(), 0)
+        for name in " ".join(_NAMING.findall(attributes)).split():
+            words = set(map(str.lower, _NAME_WORD.findall(name)))
+            for word in words if words.isdisjoint(_STATE_WORDS) else ():
+                marks |= _MARK_OF_WORD.get(word, 0)
         marks |= MARKS[".hidden"] if _HIDDEN.search(attributes) else 0
     return marks
 
@@ -85,31 +91,43 @@ def _hashed_words(texts: list[str]) -> np.ndarray:
     return buckets.astype(np.float32) / (counts[:, None] + 2).astype(np.float32)
 
 
+def _surroundings(pages: Sequence[Page], own: np.ndarray, roots: np.ndarray) -> list[np.ndarray]:
+    """The weight and the links of the three nearest elements that group each block with others.
+
+    Wrappers that add no block are passed over, so it does not matter how many a page uses.
+    """
+    sizes = [len(page.elements) for page in pages]
+    parents = np.array([element.parent for page in pages for element in page.elements])
+    parents += np.repeat(offsets_of(sizes)[:-1], sizes)
+    chars, linked, counts = np.array([total for page in pages for total in _totals_below(page)]).T
+    outermost = roots_of(np.where(counts[parents] == counts, parents, np.arange(len(parents))))
+    groups = np.where(counts[own] > 1, own, parents[outermost[own]])
+    columns = [outermost[own] != own, counts[own] > 1]
+    for _ in range(3):
+        columns += [chars[groups] / chars[roots], linked[groups] / chars[groups]]
+        columns += [np.diff(groups, prepend=-1) == 0, np.diff(groups, append=-1) == 0]
+        columns += [1 / counts[groups], counts[groups] == counts[roots]]
+        groups = parents[outermost[groups]]
+    return columns
+
+
 def block_vectors(pages: Sequence[Page]) -> np.ndarray:
     """One row for each block of each page."""
     blocks = [block for page in pages for block in page.blocks]
-    sizes = [len(page.elements) for page in pages]
-    roots = np.repeat(offsets_of(sizes)[:-1], [len(page.blocks) for page in pages])
+    first_elements = offsets_of([len(page.elements) for page in pages])[:-1]
+    roots = np.repeat(first_elements, [len(page.blocks) for page in pages])
     own = roots + np.array([block.element for block in blocks], np.int64)
-    parents, depths = np.array([(e.parent, e.depth) for page in pages for e in page.elements]).T
-    parents = parents + np.repeat(offsets_of(sizes)[:-1], sizes)
 
     paths = np.array([path for page in pages for path in tag_paths(page)], "<u8")[own]
     bits = np.unpackbits(paths.view(np.uint8), axis=1, bitorder="little").reshape(-1, 3, 64)
+    leaf, nearest, whole_path = bits[:, :, : len(MARKS)].swapaxes(0, 1)
     is_telling = [bool(_TELLING & mark) for mark in MARKS.values()]
-    bits = bits[:, :, : len(MARKS)]
-
-    chars, linked, counts = np.array([total for page in pages for total in _totals_below(page)]).T
-    lengths = np.array([len(block.text) for block in blocks])
     shape = [
-        np.log1p(lengths) / 3 - 1,
+        np.log1p([len(block.text) for block in blocks]) / 3 - 1,
         [block.link_share for block in blocks],
         [block.text[-1] in ".!?。" for block in blocks],
-        np.diff(depths[own], prepend=0).clip(-2, 2) / 2 * (np.diff(roots, prepend=-1) == 0),
+        ["©" in block.text for block in blocks],
+        *_surroundings(pages, own, roots),
     ]
-    for _ in range(3):
-        own = parents[own]
-        shape += [chars[own] / chars[roots], linked[own] / chars[own], 1 / counts[own]]
-        shape += [np.diff(own, prepend=-1) == 0, np.diff(own, append=-1) == 0]
-    columns = bits[:, 0], bits[:, 1, is_telling], bits[:, 2], np.transpose(shape)
+    columns = leaf, nearest[:, is_telling], whole_path, np.transpose(shape)
     return np.hstack([*columns, _hashed_words([block.text for block in blocks])], dtype=np.float32)

@@ -40,7 +40,6 @@ class Element:
     tag: str
     attributes: str
     parent: int
-    depth: int
 
 
 @dataclass(slots=True)
@@ -70,7 +69,7 @@ def _decode_references(text: str) -> str:
 
 def parse_page(markup: str) -> Page:
     """Read any markup in one pass. Stray end tags are ignored, and missing ones are implied."""
-    page = Page([Element("", "", 0, 0)], [])
+    page = Page([Element("", "", 0)], [])
     path, open_tags = [0], Counter()
     pieces, linked, in_link = [], 0, False
 
@@ -106,7 +105,7 @@ def parse_page(markup: str) -> Page:
             while page.elements[path[-1]].tag in ("p", *_CLOSES.get(tag, ())):
                 close()
             open_tags[tag] += 1
-            page.elements.append(Element(tag, attributes, path[-1], len(path)))
+            page.elements.append(Element(tag, attributes, path[-1]))
             path.append(len(page.elements) - 1)
     end_block()
     return page

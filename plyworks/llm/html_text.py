@@ -49,7 +49,7 @@ def train_labeller(
     html: str = "html",
     max_pages: int = 300,
     max_page_bytes: int = 200_000,
-    practice_pages: int = 1_500,
+    practice_pages: int = 3_000,
     seed: int = 1,
 ) -> bilstm.BiLstm:
     """Train on a hash sample of at most `max_pages` distinct pages of at most `max_page_bytes`."""

@@ -68,7 +68,8 @@ class _Layout:
         self.uses_tags = self.any_of(0, 0.6, 1)
         self.uses_names = self.any_of(0, 0.7, 1, 1)
         self.uses_phrases = self.any_of(0, 0.6)
-        self.paragraph_tag = self.any_of("p", "p", "p", "p", "div", "br")
+        self.paragraph_tag = self.any_of("p", "p", "p", "p", "div", "div", "br")
+        self.wraps_paragraphs = self.chance(0.1)
 
     def any_of(self, *choices):
         return self.dice.choice(choices)
@@ -100,7 +101,8 @@ class _Layout:
 
     def links(self, part: str, words: int = 2) -> str:
         as_list = "<li>{}</li>", "<ul>{}</ul>"
-        item, around = self.any_of(as_list, as_list, as_list, ("{} | ", "{}"), ("<p>{}</p>", "{}"))
+        in_a_row = self.any_of("{} | ", "{}<br>", "<p>{}</p>"), "{}"
+        item, around = self.any_of(as_list, as_list, in_a_row)
         items = self.several(lambda: item.format(self.element("a", words, part)), 7, 2)
         return around.format(items)
 
@@ -109,7 +111,11 @@ class _Layout:
 
     def remark(self, part: str, words: int) -> str:
         text = self.text(words, part) + self.maybe(0.25, " " + self.element("a", 2, part))
-        return self.any_of("{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>").format(text)
+        return self.any_of("{}", "{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>").format(text)
+
+    def teaser(self) -> str:
+        inner = f"<h3>{self.element('a', 6)}</h3>{self.element('p', 30)}"
+        return self.box(inner, tag="article" if self.uses_tags else "div")
 
     def comments(self) -> str:
         tag = self.any_of("div", "div", "li", "article" if self.uses_tags else "div")
@@ -122,7 +128,9 @@ class _Layout:
             body = self.box(self.text(80), body_part, body_tag)
             return self.box(author + body + "<a href=#>Reply</a>" * has_reply, item_part, tag)
 
-        thread = self.several(comment, 6)
+        thread = self.several(comment, self.any_of(3, 9))
+        if self.chance(0.15):
+            tag, thread = "p", self.several(lambda: self.element("p", 60), 6)
         return self.heading("comment") + (f"<ol>{thread}</ol>" if tag == "li" else thread)
 
     def content_of(self, part: str) -> str:
@@ -134,9 +142,11 @@ class _Layout:
                 return name + self.remark(part, 10) + self.maybe(0.5, self.links("menu"))
             case "footer":
                 small_print = self.several(lambda: self.remark(part, 25), 2)
+                small_print = self.any_of(small_print, f"&copy; {self.text(12)}")
                 return self.maybe(0.4, self.links(part)) + small_print
             case "sidebar":
-                boxes = self.links(part, 9), self.links(part), self.remark(part, 60)
+                teasers = self.several(self.teaser, 3)
+                boxes = self.links(part, 9), self.links(part), self.remark(part, 60), teasers
                 return self.heading(part) + self.several(lambda: self.any_of(*boxes), 2)
             case "notice":
                 return self.remark(part, 29) + self.maybe(0.4, self.element("button", 1, part))
@@ -152,7 +162,7 @@ class _Layout:
         tag = "div"
         if self.chance(self.uses_tags) or part == "form" and self.chance(0.7):
             tag = _TAGS.get(part) or self.any_of("div", "div", "section", "aside")
-        is_named = part == "hidden" or is_marked and tag in ("div", "section")
+        is_named = part == "hidden" or tag == "section" or is_marked and tag == "div"
         return self.box(self.content_of(part), part, tag, _OTHER_TEXT, is_named)
 
     def parts(self, is_marked: bool = False, **chances: float) -> str:
@@ -166,7 +176,12 @@ class _Layout:
         text += self.maybe(0.15, f" {self.element('a', 3)} {self.text(20)}")
         if self.paragraph_tag == "br":
             return f"{text}<br>"
-        return self.box(text, tag=self.paragraph_tag)
+        paragraph = self.box(text, tag=self.paragraph_tag)
+        return self.box(paragraph) if self.wraps_paragraphs else paragraph
+
+    def section(self) -> str:
+        inner = self.maybe(0.7, self.heading()) + self.several(self.paragraph, 3)
+        return self.box(inner, tag="section" if self.uses_tags else "div")
 
     def passage(self) -> str:
         if self.chance(0.75):
@@ -175,8 +190,7 @@ class _Layout:
             case "heading":
                 return self.heading() + self.paragraph()
             case "section":
-                inner = self.heading() + self.several(self.paragraph, 3)
-                return self.box(inner, tag=self.any_of("section", "div"))
+                return self.section()
             case "list":
                 items = self.several(lambda: self.element("li", 12), 4)
                 return self.box(items, tag=self.any_of("ul", "ol"))
@@ -193,10 +207,11 @@ class _Layout:
         return intruders + self.paragraph()
 
     def article(self) -> str:
-        title = self.maybe(0.85, self.box(self.text(10), tag=self.any_of("h1", "h1", "h1", "h2")))
+        title = self.maybe(0.7, self.box(self.text(10), tag=self.any_of("h1", "h1", "h1", "h2")))
         if title and self.chance(0.2):
             title = self.box(title, "header", "header" if self.uses_tags else "div")
-        body = self.paragraph() + self.several(self.passage, self.any_of(2, 8, 16), 0)
+        body = self.paragraph() + self.several(self.passage, self.any_of(2, 2, 8, 8, 16, 50), 0)
+        body = self.several(self.section, 5) if self.chance(0.15) else body
         body = self.box(body, "content") if self.chance(0.3) else body
         after = self.parts(True, form=0.1, menu=0.05, footer=0.1, sidebar=0.1, comment=0.15)
         tags = ["article", "article", "main", "section"] if self.chance(self.uses_tags) else ["div"]
@@ -209,7 +224,8 @@ class _Layout:
             middle = self.box(middle, "content", "main" if self.chance(self.uses_tags) else "div")
         columns = [self.parts(sidebar=0.2), middle, self.parts(sidebar=0.4, advert=0.2)]
         if not self.uses_tags and self.chance(0.25):
-            return f"<table><tr><td>{'</td><td>'.join(columns)}</table>"
+            top, bottom = (self.maybe(0.5, self.content_of(part)) for part in ("header", "footer"))
+            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
         # A wrapper may be named after the sidebar that it holds beside the article.
         plain = "".join(columns)
         return self.box(plain, self.maybe(0.1, "sidebar")) if self.chance(0.4) else plain
@@ -219,6 +235,9 @@ class _Layout:
             return self.article()
         if self.chance(0.04):
             return self.parts(True, notice=0.4, header=0.5, menu=0.8, advert=0.5, footer=0.8)
+        if self.chance(0.06):
+            text = self.several(self.paragraph, 12)
+            return f"<body{_MAIN_TEXT}>{self.parts(menu=0.8)}{text}{self.parts(True, footer=0.8)}"
         top = self.parts(notice=0.25, header=0.6, menu=0.8, advert=0.35, form=0.1)
         whole = top + self.columns() + self.parts(footer=0.9, notice=0.15, hidden=0.05)
         if self.chance(0.4):

@@ -45,12 +45,15 @@ LAYOUTS = [
     <div><div>Sam</div><p>{short}</p></div></div></div><div class="e5">&copy; 2001 {short}</div>""",
     """<table><tr><td colspan=2><ul>{links}</ul><tr><td><ul>{links}</ul><td><h1>{title}</h1>{start}
     {end}</table><form><p>{short}</p><input><button>Send</button></form>""",
+    """<div class="page has-ads nav-open"><ul>{links}</ul><div class="entry comments-open">
+    <h1>{title}</h1><section><div>{start}</div></section><section>{end}</section></div>
+    <div role="complementary">{other}</div></div>""",
 ]
 
 
 @pytest.fixture(scope="module")
 def labeller():
-    return html_text.train_on_pages([], practice_pages=1500, seed=1)
+    return html_text.train_on_pages([], practice_pages=3000, seed=1)
 
 
 @pytest.mark.parametrize(
@@ -96,7 +99,7 @@ def test_labels_can_depend_on_both_ends_of_a_sequence():
     assert np.array_equal(model.log_odds(vectors, lengths) > 0, labels)
 
 
-@pytest.mark.parametrize("layout", LAYOUTS, ids=["elements", "names", "nothing", "table"])
+@pytest.mark.parametrize("layout", LAYOUTS, ids=["elements", "names", "nothing", "table", "states"])
 def test_the_article_is_found_in_unseen_layouts(labeller, layout):
     page = pa.array([layout.format(**PARTS)], pa.binary())
     assert html_text.main_texts(labeller, page).to_pylist() == [ARTICLE]
