@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plyworks.clustering import diagnostics, kmeans, plots
 from plyworks.clustering.features import (
+    MOVE_FEATURES,
     MOVE_KEY,
     SCALED_FEATURES,
     Scaling,
@@ -67,9 +68,10 @@ def cluster_count_sweep(
 ) -> DataFrame:
     """The centres and costs for several numbers of clusters, to judge whether ten is right."""
     moves = complete_moves(_moves(spark, data_dir))
+    points, copies = materialize(moves.groupBy(*MOVE_FEATURES).count()), F.col("count")
     reports = (
-        kmeans.fit_report(moves, model).select(F.lit(k).alias("k"), "*")
-        for k, model in kmeans.fit_several(moves, ks).items()
+        kmeans.fit_report(points, model, copies).select(F.lit(k).alias("k"), "*")
+        for k, model in kmeans.fit_several(points, ks, copies=copies).items()
     )
     return reduce(DataFrame.unionByName, reports)
 
