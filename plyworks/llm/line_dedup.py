@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.llm.arrays import lists_of, struct_of
-from plyworks.llm.frames import TEXT_KEY, attach, content_key, map_texts, spare_name, text_of
+from plyworks.llm.frames import (
+    TEXT_KEY,
+    attach,
+    content_key,
+    map_texts,
+    shuffle_partitions,
+    spare_name,
+    text_of,
+)
 from plyworks.llm.perfect_hash import PerfectHash
 from plyworks.operators.lineage import join_hint, materialize, materialized, measure
 
@@ -35,7 +43,7 @@ _ARRAYS = {
     "shared_slots": "<u4",
     "owners": "<i8",
 }
-_SHARD_SCHEMA = "shard long, load long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
+_SHARD_SCHEMA = "shard int, load long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
 
 # Every chunk visits every shard, so chunks are large.
 _PROBE_CHUNK_BYTES = 1 << 22
@@ -70,7 +78,7 @@ def _hashes_in(lines: pa.Table) -> np.ndarray:
 
 
 def _shard_of_line(shard_count: int) -> Column:
-    return F.pmod("high", F.lit(shard_count))
+    return F.pmod("high", F.lit(shard_count)).cast("int")
 
 
 def _build_shard(lines: pa.Table) -> pa.Table:
@@ -132,7 +140,9 @@ def build_line_index(
     lines, totals = measure(lines, lines=F.count("*"))
     with materialized(lines) as lines:
         shard_count = max(math.ceil(totals.get["lines"] / lines_per_shard), 1)
-        by_shard = lines.withColumn("shard", _shard_of_line(shard_count)).groupBy("shard")
+        homed = lines.withColumn("shard", _shard_of_line(shard_count))
+        tasks = min(shard_count, shuffle_partitions(lines))
+        by_shard = homed.repartitionById(tasks, "shard").groupBy("shard")
         shards, size = measure(
             by_shard.applyInArrow(_build_shard, _SHARD_SCHEMA),
             bytes=F.sum(sum(map(F.octet_length, _ARRAYS))),
