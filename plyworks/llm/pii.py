@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyworks.llm.frames import TEXT_KEY, attach, content_key, spare_name, text_of
-from plyworks.operators.lineage import as_lookup, materialize, measure
+from plyworks.operators.lineage import as_lookup, materialize, measure, sized_for
 
 DISCOVERED = "identifier"
 
+_PATTERN = ["side", "phrase"]
 _CONTEXT_CHARS = 64
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 
@@ -33,7 +34,8 @@ def _digits(value: Column) -> Column:
 
 
 def _is_ip(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
+    parts = F.split(value, r"\.").try_cast("array<int>")
+    return F.forall(parts, lambda part: part.isNotNull() & (part <= 255))
 
 
 def _is_card(value: Column) -> Column:
@@ -63,7 +65,7 @@ SEED_FORMATS = {
     ),
 }
 
-# What could be an identifier: groups of digits, or a word that holds a digit, an @ or an underscore.
+# What could be an identifier: groups of digits, or a word with a digit, an @ or an underscore.
 _CANDIDATE = _Format(
     r"(?<![\p{L}\p{N}._@+/-])(?:\+?\(?[0-9][\x20()./0-9-]*[0-9](?![\p{L}\p{N}@_])"
     r"|(?=[\p{L}.+/-]*+[0-9@_])[\p{L}\p{N}._@+/-]*[\p{L}\p{N}])",
@@ -76,10 +78,10 @@ _FORMATS = {**SEED_FORMATS, DISCOVERED: _CANDIDATE}
 class Bootstrap(NamedTuple):
     """How readily patterns are trusted.
 
-    A pattern's confidence is the mean over the distinct strings it occurs with, as if there were one
-    more of confidence 0. It is trusted from `min_confidence`, if `min_support` of its strings are
-    known and at least `min_selectivity` of its uses in the corpus stand next to such a string. A
-    string gets `damping` times the noisy-or of its trusted patterns; a seed always has 1.
+    A pattern's confidence is the mean over the distinct strings it occurs with, as if there were
+    one more of confidence 0. It is trusted from `min_confidence`, if `min_support` of its strings
+    are known and at least `min_selectivity` of its uses in the corpus stand next to such a string.
+    A string gets `damping` times the noisy-or of its trusted patterns; a seed always has 1.
     """
 
     rounds: int = 4
@@ -116,35 +118,49 @@ def _phrase(*words: Column) -> Column:
     return F.when(words[0].isNotNull() & words[-1].isNotNull(), F.xxhash64(*words))
 
 
-def _mentions(docs: DataFrame, text: Column) -> DataFrame:
-    """The seeds in each distinct text, and the candidates clear of them, with their patterns."""
+def _located_matches(docs: DataFrame, text: Column) -> DataFrame:
+    """The valid matches in each distinct text, with their places and the text's `copies`."""
     texts = docs.select(text.alias("text")).where(F.col("text").rlike(_CANDIDATE.trace))
-    text, forms = F.col("text"), list(enumerate(_FORMATS.values()))
-    matches = F.concat(*(_matches(text, rank, form) for rank, form in forms))
-    found = texts.select(content_key(text).alias(TEXT_KEY), "text").select(TEXT_KEY, F.inline(matches))
-
-    in_order = Window.partitionBy(TEXT_KEY, "rank").orderBy("number")
-    end = F.sum(F.col("gap") + F.length("value")).over(in_order).cast("int")
-    is_valid = F.coalesce(*(F.when(F.col("rank") == n, form.is_valid(F.col("value"))) for n, form in forms))
-    placed = (
-        found.distinct()
+    text, rank, value = F.col("text"), F.col("rank"), F.col("value")
+    forms = list(enumerate(_FORMATS.values()))
+    matches = F.concat(*(_matches(text, number, form) for number, form in forms))
+    is_valid = F.coalesce(*(F.when(rank == number, form.is_valid(value)) for number, form in forms))
+    in_order = Window.partitionBy(TEXT_KEY, rank).orderBy("number")
+    end = F.sum(F.col("gap") + F.length(value)).over(in_order).cast("int")
+    found = texts.withColumn(TEXT_KEY, content_key(text)).select(TEXT_KEY, F.inline(matches))
+    return (
+        found.groupBy(*found.columns)
+        .agg(F.count("*").alias("copies"))
         .withColumns({"end": end, "after": F.lead("gap_head").over(in_order)})
-        .where(F.col("value").isNotNull() & is_valid)
-        .withColumns({"start": F.col("end") - F.length("value"), "is_seed": F.col("rank") < len(SEED_FORMATS)})
+        .where(value.isNotNull() & is_valid)
+        .withColumns({"start": F.col("end") - F.length(value), "is_seed": rank < len(SEED_FORMATS)})
     )
 
-    in_text, is_seed = Window.partitionBy(TEXT_KEY), F.col("is_seed")
-    seed_before = F.max(F.when(is_seed, F.col("end"))).over(in_text.orderBy("start"))
-    seed_after = F.min(F.when(is_seed, F.col("start"))).over(in_text.orderBy(F.desc("start")))
-    overlaps = F.coalesce((seed_before > F.col("start")) | (seed_after < F.col("end")), F.lit(False))
-    left = [F.try_element_at(_words(F.col("before")), F.lit(place)) for place in (-2, -1)]
-    right = [F.try_element_at(_words(F.col("after")), F.lit(place)) for place in (1, 2)]
-    sides = [("before", left[1:]), ("before", left), ("after", right[:1]), ("after", right)]
-    patterns = (F.struct(F.lit(side).alias("side"), _phrase(*words).alias("phrase")) for side, words in sides)
+
+def _patterns(before: Column, after: Column) -> Column:
+    """The one and the two words on each side of a mention."""
+    left = [F.try_element_at(_words(before), F.lit(place)) for place in (-2, -1)]
+    right = [F.try_element_at(_words(after), F.lit(place)) for place in (1, 2)]
+
+    def pattern(side: str, words: list[Column]) -> Column:
+        return F.struct(F.lit(side).alias("side"), _phrase(*words).alias("phrase"))
+
+    sides = ("before", left[1:]), ("before", left), ("after", right[:1]), ("after", right)
+    return F.array(*(pattern(side, words) for side, words in sides))
+
+
+def _mentions(docs: DataFrame, text: Column) -> DataFrame:
+    """The seeds in each distinct text, and the candidates clear of them, with their patterns."""
+    start, end, is_seed = F.col("start"), F.col("end"), F.col("is_seed")
+    in_text = Window.partitionBy(TEXT_KEY)
+    seed_before = F.max(F.when(is_seed, end)).over(in_text.orderBy(start))
+    seed_after = F.min(F.when(is_seed, start)).over(in_text.orderBy(start.desc()))
     return (
-        placed.withColumn("overlaps", overlaps)
-        .where(is_seed | ~F.col("overlaps"))
-        .select(TEXT_KEY, "start", "rank", "end", "value", "is_seed", F.array(*patterns).alias("patterns"))
+        _located_matches(docs, text)
+        .withColumn("overlaps", (seed_before > start) | (seed_after < end))
+        .where("is_seed OR `overlaps` IS NOT TRUE")
+        .withColumn("patterns", _patterns(F.col("before"), F.col("after")))
+        .select(TEXT_KEY, "copies", "start", "rank", "end", "value", "is_seed", "patterns")
     )
 
 
@@ -153,46 +169,52 @@ def _phrase_uses(docs: DataFrame, text: Column, phrases: DataFrame) -> DataFrame
     words = docs.select(_words(text).alias("words")).select("words", F.posexplode_outer("words"))
     word, following = F.col("col"), F.get("words", F.col("pos") + 1)
     used = words.select(F.explode(F.array(_phrase(word), _phrase(word, following))).alias("phrase"))
-    return used.join(phrases, "phrase", "left_semi").groupBy("phrase").agg(F.count("*").alias("uses"))
+    wanted = used.join(phrases, "phrase", "left_semi")
+    return wanted.groupBy("phrase").agg(F.count("*").alias("uses"))
 
 
-def _pattern_graph(docs: DataFrame, text: Column, mentions: DataFrame, rules: Bootstrap) -> DataFrame:
+def _pattern_graph(
+    docs: DataFrame, text: Column, mentions: DataFrame, size: int, rules: Bootstrap
+) -> DataFrame:
     """Edges between strings and the patterns that are supported and selective enough to be scored.
 
     Without the selectivity, "the" would be trusted wherever most identifiers happen to be seeds.
     """
-    copies = docs.where(text.rlike(_CANDIDATE.trace)).groupBy(content_key(text).alias(TEXT_KEY)).count()
-    sightings = mentions.join(copies, TEXT_KEY).select("value", "count", F.inline("patterns")).dropna()
-    edges = materialize(sightings.groupBy("side", "phrase", "value").agg(F.sum("count").alias("count")))
-    totals = edges.groupBy("side", "phrase").agg(F.count("*").alias("strings"), F.sum("count").alias("count"))
-    induced = as_lookup(totals.where(F.col("strings") >= rules.min_support))
+    sightings = mentions.select("value", "copies", F.inline("patterns")).dropna()
+    edges = sightings.groupBy(*_PATTERN, "value").agg(F.sum("copies").alias("count"))
+    edges = materialize(sized_for(edges, size))
+    strings, count = F.count("*").alias("strings"), F.sum("count").alias("count")
+    totals = edges.groupBy(*_PATTERN).agg(strings, count)
+    induced = as_lookup(sized_for(totals.where(F.col("strings") >= rules.min_support), size))
     selective = (
         _phrase_uses(docs, text, induced)
         .join(induced, "phrase")
         .where(F.col("count") >= rules.min_selectivity * F.col("uses"))
     )
-    return materialize(edges.join(as_lookup(selective), ["side", "phrase"], "left_semi"))
+    return materialize(edges.join(as_lookup(sized_for(selective, size)), _PATTERN, "left_semi"))
 
 
-def _bootstrap(edges: DataFrame, seeds: DataFrame, rules: Bootstrap) -> DataFrame:
+def _bootstrap(edges: DataFrame, seeds: DataFrame, size: int, rules: Bootstrap) -> DataFrame:
     """The `confidence` of each `value` that is a seed or has been reached by a trusted pattern."""
-    known = seeds = materialize(seeds.withColumn("confidence", F.lit(1.0)))
-    trusted_before = 0
+    known = seeds = materialize(sized_for(seeds.withColumn("confidence", F.lit(1.0)), size))
+    trust, trusted_before = F.sum("confidence") / (F.count("*") + 1), 0
+    confidence = rules.damping * (1 - F.exp(F.sum(F.log1p(-F.col("trust")))))
     for _ in range(rules.rounds):
         patterns = (
             edges.join(known, "value", "left")
-            .groupBy("side", "phrase")
-            .agg((F.sum("confidence") / (F.count("*") + 1)).alias("trust"), F.count("confidence").alias("support"))
-            .where((F.col("trust") >= rules.min_confidence) & (F.col("support") >= rules.min_support))
+            .groupBy(*_PATTERN)
+            .agg(trust.alias("trust"), F.count("confidence").alias("support"))
+            .where(F.col("trust") >= rules.min_confidence)
+            .where(F.col("support") >= rules.min_support)
         )
-        patterns, trusted = measure(patterns, count=F.count("*"))
+        patterns, trusted = measure(sized_for(patterns, size), count=F.count("*"))
         patterns = as_lookup(patterns)
         if trusted.get["count"] == trusted_before:
             break
         trusted_before = trusted.get["count"]
-        noisy_or = 1 - F.exp(F.sum(F.log1p(-F.col("trust"))))
-        reached = edges.join(patterns, ["side", "phrase"]).groupBy("value").agg(rules.damping * noisy_or)
-        known = materialize(seeds.union(reached).groupBy("value").agg(F.max("confidence").alias("confidence")))
+        reached = edges.join(patterns, _PATTERN).groupBy("value").agg(confidence)
+        by_value = seeds.union(reached).groupBy("value")
+        known = materialize(sized_for(by_value.agg(F.max("confidence").alias("confidence")), size))
     return known
 
 
@@ -210,26 +232,31 @@ def find_personal_data(
     replaced and all others stay. No rows give no rows.
     """
     whole = text_of(text)
-    mentions = materialize(_mentions(docs, whole))
+    mentions, counted = measure(_mentions(docs, whole), edges=F.sum(F.size("patterns")))
+    mentions, size = materialize(mentions), counted.get["edges"] or 0
     seeds = mentions.where("is_seed").select("value").distinct()
-    known = _bootstrap(_pattern_graph(docs, whole, mentions, rules), seeds, rules)
+    known = _bootstrap(_pattern_graph(docs, whole, mentions, size, rules), seeds, size, rules)
     kind = F.get(F.lit(list(_FORMATS)), "rank").alias("kind")
     span = F.struct("start", "rank", F.struct(kind, "start", "end", "confidence").alias("span"))
-    spans = mentions.join(known, "value").groupBy(TEXT_KEY).agg(F.sort_array(F.collect_list(span))["span"].alias("spans"))
+    in_order = F.sort_array(F.collect_list(span))["span"]
+    spans = sized_for(mentions.join(known, "value").groupBy(TEXT_KEY).agg(in_order), size)
     return attach(docs, whole, spans, output).withColumn(output, F.coalesce(output, F.array()))
 
 
-def redact_personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap(), text: str = "text") -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, rules: Bootstrap = Bootstrap(), text: str = "text"
+) -> DataFrame:
     """The same rows with every code point in a span of `find_personal_data` replaced by `*`."""
     spans, points = spare_name(docs, "spans"), spare_name(docs, "points")
+    mask = F.lit("*").alias("point")
     hidden = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
     shown = F.array_except(F.sequence(F.lit(0), F.size(points) - 1), hidden)
     placed = F.concat(
         F.transform(shown, lambda at: F.struct(at.alias("at"), F.get(points, at).alias("point"))),
-        F.transform(F.array_distinct(hidden), lambda at: F.struct(at.alias("at"), F.lit("*").alias("point"))),
+        F.transform(F.array_distinct(hidden), lambda at: F.struct(at.alias("at"), mask)),
     )
     has_spans = F.size(spans) > 0
-    redacted = F.when(has_spans, F.array_join(F.sort_array(placed)["point"], "")).otherwise(F.col(text))
+    redacted = F.when(has_spans, F.array_join(F.sort_array(placed)["point"], ""))
     marked = find_personal_data(docs, rules, text, spans)
     marked = marked.withColumn(points, F.when(has_spans, F.split(text, "")))
-    return marked.withColumn(text, redacted).drop(spans, points)
+    return marked.withColumn(text, F.coalesce(redacted, text)).drop(spans, points)
