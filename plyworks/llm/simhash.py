@@ -102,7 +102,7 @@ def drop_near_duplicates(
     member = F.struct(*by_id, identity.alias("key"))
     fingerprint = simhash(text_of(text), shingle_words).alias("fingerprint")
     _, firsts = _first_members(docs.select(member.alias("member"), fingerprint), max_distance)
-    key = spare_name(docs)
-    keepers = firsts.select(F.col("first.key").alias(key))
-    distinct = docs.withColumn(key, identity).dropDuplicates([key])
-    return distinct.join(keepers, key, "left_semi").drop(key)
+    halves = {spare_name(docs, half): half for half in ("high", "low")}
+    keepers, key = firsts.select("first.key.*").toDF(*halves), list(halves)
+    keyed = docs.withColumns({name: identity[half] for name, half in halves.items()})
+    return keyed.dropDuplicates(key).join(keepers, key, "left_semi").drop(*key)
