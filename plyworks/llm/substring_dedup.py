@@ -35,6 +35,9 @@ _SMALLEST_PART_BYTES = 1 << 18
 _NARROWING = 6
 _RECUT_BYTES = 1 << 19
 
+# Parts are smaller than a usual shuffle partition. Beyond this many, a task sorts several in turn.
+_TASKS_PER_PARTITION = 8
+
 
 def _gathered(batches: Iterable[Segments], size: int) -> Iterator[Segments]:
     """The same segments in batches of about `size` bytes."""
@@ -164,7 +167,8 @@ def _run_pass(pieces: DataFrame, size: int, shape: _Pass) -> tuple[DataFrame, in
         crowded = loads.where(F.col("sum(load)") > part_bytes).collect()
         shape = replace(shape, crowded_cells=tuple(row["cell"] for row in crowded))
     parcels = pieces.mapInArrow(shape.send, _PARCEL_SCHEMA)
-    by_part = parcels.repartitionById(shape.parts, "part").groupBy("part")
+    tasks = min(shape.parts, _TASKS_PER_PARTITION * shuffle_partitions(pieces))
+    by_part = parcels.repartitionById(tasks, "part").groupBy("part")
     outcome = by_part.applyInArrow(lambda part: shape.settle(part), _PIECE_SCHEMA)
     outcome, left = measure(outcome, bytes=F.sum(F.octet_length("text")))
     return materialize(outcome), left.get["bytes"] or 0
