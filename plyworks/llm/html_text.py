@@ -5,6 +5,7 @@ same sentence can be the article on one page and a reader's comment on another.
 """
 
 import random
+from collections.abc import Iterator
 from functools import partial
 from itertools import compress
 
@@ -32,7 +33,7 @@ def _parsed(markup: pa.Array) -> list[Page]:
     return [parse_page(page.decode(errors="replace")) for page in markup.to_pylist()]
 
 
-def train_on_pages(pages: list[Page], practice_pages: int, seed: int) -> bilstm.BiLstm:
+def _train_on_pages(pages: list[Page], practice_pages: int, seed: int) -> bilstm.BiLstm:
     """Train on what the pages' markup says of them, and on practice pages made of their text."""
     dice = random.Random(seed)
     sentences = [block.text for page in pages for block in page.blocks if not block.link_share]
@@ -52,10 +53,21 @@ def train_labeller(
     practice_pages: int = 3_000,
     seed: int = 1,
 ) -> bilstm.BiLstm:
-    """Train on a hash sample of at most `max_pages` distinct pages of at most `max_page_bytes`."""
+    """Train on a hash sample of at most `max_pages` distinct pages of at most `max_page_bytes`.
+
+    That happens in a task, so only the weights are collected.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labeller = _train_on_pages(_parsed(batch[0].flatten()), practice_pages, seed)
+            yield pa.record_batch({"weights": [weights.tolist() for weights in labeller]})
+
     markup = pages.select(text_of(html).cast("binary").alias("html"))
     sample = bounded_sample(markup.where(F.octet_length("html") <= max_page_bytes), max_pages)
-    return train_on_pages(_parsed(sample.toArrow().sort_by("html")["html"]), practice_pages, seed)
+    gathered = sample.agg(F.sort_array(F.collect_list("html")))
+    fitted = gathered.mapInArrow(fit, "weights array<array<array<double>>>").collect()
+    return bilstm.BiLstm(*(np.array(row["weights"], np.float32) for row in fitted))
 
 
 def main_texts(labeller: bilstm.BiLstm, markup: pa.Array) -> pa.Array:

@@ -52,8 +52,8 @@ LAYOUTS = [
 
 
 @pytest.fixture(scope="module")
-def labeller():
-    return html_text.train_on_pages([], practice_pages=3000, seed=1)
+def labeller(spark):
+    return html_text.train_labeller(documents(spark, []), html="text")
 
 
 @pytest.mark.parametrize(
@@ -133,4 +133,4 @@ def test_odd_pages(spark, labeller):
     found = html_text.extract_main_text(pages, labeller).collect()
     assert ordered((row.page_id, row.html, row.text) for row in found) == ordered(cases)
     assert all(map(has_clashing_columns, found))
-    assert html_text.extract_main_text(pages.limit(0)).count() == 0
+    assert html_text.extract_main_text(pages.limit(0), labeller).count() == 0
