@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plyworks.llm.arrays import Texts, gram_hashes, lists_of, struct_of
 from plyworks.llm.frames import bounded_sample, chunks, map_texts, text_of
 from plyworks.llm.lexicon import WILDCARD, Folder, Matcher
-from plyworks.operators.lineage import as_lookup, materialized
+from plyworks.operators.lineage import as_lookup, materialized, sized_for
 
 # Common English abuse, with weights for use before any label is seen.
 SEED_TERMS = {
@@ -50,6 +50,7 @@ _STEM_CHARS, _LONGEST_TERM = range(4, 10), 40
 _FEWEST_TOXIC_DOCUMENTS = 2
 _FAMILY_GRAM_BYTES = 24
 _COUNTED_TOGETHER_BYTES = 1 << 21
+_EXAMPLES_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -207,9 +208,11 @@ def learn_lexicon(
     is_toxic = (F.col(label).cast("int") > 0).cast("long")
     known = labels.groupBy(doc_id).agg(F.max(is_toxic)).toDF("id", "toxic").dropna()
     texts = docs.select(doc_id, text_of(text).cast("binary")).toDF("id", "text")
-    labelled = texts.join(as_lookup(bounded_sample(known, max_examples)), "id")
+    chosen = sized_for(bounded_sample(known, max_examples), max_examples)
+    labelled = texts.join(as_lookup(chosen), "id")
     families = labelled.withColumn("family", _family(F.col("text"))).groupBy("family", "toxic")
-    with materialized(families.agg(F.min("text").alias("text"))) as examples:
+    examples = families.agg(F.min("text").alias("text"))
+    with materialized(sized_for(examples, max_examples, _EXAMPLES_PER_TASK)) as examples:
         toxic_share = examples.agg(F.avg("toxic")).first()[0]
         if toxic_share in (None, 0, 1):
             return seed
