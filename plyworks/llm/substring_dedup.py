@@ -181,7 +181,8 @@ def _repeated_spans(docs: DataFrame, text: Column, length: int, task_bytes: int)
     size *= 1 + 2 * (length - 1) / (band + 1)
     key, zeros = content_key(text), (F.lit(0).alias(name) for name in ("start", "size", "anchor"))
     whole_texts = docs.select(key["high"], key["low"], *zeros, text.cast("binary"))
-    pieces = whole_texts.toDF(*PLACE.names, "text")
+    # A task that is run again must settle the same copies, in whatever order its rows arrive.
+    pieces = whole_texts.toDF(*PLACE.names, "text").sortWithinPartitions("high", "low")
     while size or not outcomes:
         outcome, left = _run_pass(pieces, size, _Pass(length, band, not outcomes, 1, task_bytes))
         outcomes.append(outcome)
