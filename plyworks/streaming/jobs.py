@@ -32,7 +32,10 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(feed).option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        with falling_back_on(feed.sparkSession, STATE_DEFAULTS):
+        # Each partition is a state store of its own, which adaptive execution cannot merge.
+        cores = self.spark.sparkContext.defaultParallelism
+        defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
+        with falling_back_on(feed.sparkSession, defaults):
             return writer.trigger(**trigger).start()
 
     def follow(
