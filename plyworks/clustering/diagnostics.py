@@ -13,7 +13,10 @@ from plyworks.operators.sequences import adjacent_values
 
 
 def cluster_profiles(moves: DataFrame, model: ClusterModel) -> DataFrame:
-    """Per cluster, empty ones too: its size, typical features and how often the mover wins."""
+    """Per cluster, empty ones too: its size, typical features and how often the mover wins.
+
+    One pass over the moves totals each cluster both by thinking time and by game.
+    """
     labelled = model.label(complete_moves(moves))
     sums = {
         "ratings": F.col("white_elo"),
@@ -21,15 +24,16 @@ def cluster_profiles(moves: DataFrame, model: ClusterModel) -> DataFrame:
         "with_mover": F.col("color").isin(*COLORS).cast("int"),
         "won": has_won(F.col("result"), F.col("color")).cast("int"),
     }
-    times = distribution(labelled, ["cluster_no"], "thinking_s", [50], sums)
-    games = (
-        labelled.where(is_filled("game_id"))
-        .groupBy("cluster_no")
-        .agg(F.count_distinct("game_id").alias("games"))
+    groupings = [("cluster_no", "thinking_s"), ("cluster_no", "game_id")]
+    totals = labelled.groupingSets(groupings, "cluster_no", "thinking_s", "game_id").agg(
+        F.count("*").alias("moves"), *(F.sum(term).alias(name) for name, term in sums.items())
     )
+    carried = {name: F.when(known("thinking_s"), F.col(name)) for name in sums}
+    carried["games"] = is_filled("game_id").cast("int")
+    profiles = distribution(totals, ["cluster_no"], "thinking_s", [50], carried, F.col("moves"))
     return (
         model.centres_table(moves.sparkSession)
-        .join(times.join(games, "cluster_no", "full"), "cluster_no", "left")
+        .join(profiles, "cluster_no", "left")
         .fillna(0, ["n", "games"])
         .select(
             "cluster_no",

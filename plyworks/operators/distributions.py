@@ -19,18 +19,20 @@ def distribution(
     value: str,
     percents: Sequence[int],
     sums: Mapping[str, Column] | None = None,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Describe a column of few distinct values, such as whole seconds, per group.
 
     The result has the keys and, over the non-null values, `n`, `mean`, `stddev` (the sample
     deviation), `min`, `max` and `p<percent>`: the value at ascending rank ceil(n * percent / 100).
     A group without values stays, with n 0. `sums` names more expressions to total per group in
-    the same pass.
+    the same pass. A row's value counts `weight` times, and its terms in `sums` once.
     """
     sums = sums or {}
     x, copies = F.col(value), F.col("copies")
     counts = rows.groupBy(*keys, value).agg(
-        F.count(value).alias("copies"), *(F.sum(term).alias(name) for name, term in sums.items())
+        F.sum(F.when(x.isNull(), 0).otherwise(weight)).alias("copies"),
+        *(F.sum(term).alias(name) for name, term in sums.items()),
     )
 
     group = Window.partitionBy(*keys)

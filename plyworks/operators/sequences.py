@@ -55,13 +55,15 @@ def distinct_with_previous(
 ) -> DataFrame:
     """As `with_previous` for numbered rows, where those with one key and `position` are copies.
 
-    Copies count once, and `previous` holds all columns but the keys, which must not be null. A
-    block is 2 ** `block_bits` positions. That is few enough to gather as a set, so removing the
-    copies and ordering the rows take a single shuffle.
+    Copies count once, rows with a null key are dropped, and `previous` holds all columns but the
+    keys. A block is 2 ** `block_bits` positions. That is few enough to gather as a set, so removing
+    the copies and ordering the rows take a single scan and a single shuffle.
     """
     row = F.struct(position, *rows.drop(*keys, position).columns)
     block = F.shiftright(position, block_bits).alias(BLOCK)
-    blocks = rows.groupBy(*keys, block).agg(F.sort_array(F.collect_set(row)).alias("rows"))
+    # Spark would filter only one side of the join like this, and the two could share no work.
+    keyed = rows.where(known(*keys))
+    blocks = keyed.groupBy(*keys, block).agg(F.sort_array(F.collect_set(row)).alias("rows"))
 
     earlier_end = F.lag(F.element_at("rows", -1)).over(Window.partitionBy(*keys).orderBy(BLOCK))
     handed_on = blocks.select(*keys, BLOCK, earlier_end.alias("end")).where(known("end"))

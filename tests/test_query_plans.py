@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from plyworks.archive.cohorts import player_cohort, select_cohort
 from plyworks.archive.games import parse_games
 from plyworks.catalog import REPORTS
-from plyworks.moves.derive import move_table
+from plyworks.moves.derive import move_table, time_and_gain_from_feed
 from plyworks.moves.inspection import audit
 from plyworks.operators.graphs import Graph
-from plyworks.operators.lineage import BROADCAST_SETTING, as_lookup
+from plyworks.operators.lineage import BROADCAST_SETTING, as_lookup, materialize
 from plyworks.players.levels import win_rate_by_rating
 from plyworks.sources.tables import load_table
 from tests.support.compare import rows_of
@@ -66,6 +66,26 @@ def test_top_lists_are_cut_before_the_shuffle(spark, server_logs, capsys):
     assert "row_number(), 10, Partial" in plan
 
 
+def test_cluster_profiles_read_the_moves_once(spark, awkward_logs, capsys):
+    assert plan_of(REPORTS["cluster_profiles"](spark, awkward_logs), capsys).count("Location") == 1
+
+
+def test_a_feed_is_read_once_even_if_a_game_spans_blocks(spark, capsys):
+    feed = spark.range(1, 2001).selectExpr(
+        "'long' AS game_id",
+        "int(id) AS ply_no",
+        "concat(ceil(id / 2), if(id % 2 = 1, '.', '...')) AS move_label",
+        "'0.1' AS eval_text",
+        "'0:10:00' AS clock_text",
+        "'600+5' AS time_control",
+    )
+    plies = time_and_gain_from_feed(materialize(feed))
+    assert [ply.thinking_s for ply in plies.collect()] == [5] * 2000
+    executed, _ = plan_of(plies, capsys).split("== Initial Plan ==")
+    assert executed.count("Scan parquet") == 1
+    assert "ReusedExchange" in executed
+
+
 @pytest.fixture
 def skewed_join(spark):
     """Rows, half of them under one key, joined to their own per-key counts."""
