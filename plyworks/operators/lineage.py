@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from plyworks.session import falling_back_on
 from plyworks.sources.folders import ScratchFolder
 
 BROADCAST_SETTING = "spark.plyworks.broadcastBytes"
@@ -17,9 +18,13 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _WORD_BYTES = 8
 _HASH_ENTRY_BYTES = 32
 
+# Once rows are stored, their shuffles are spent. Spark would keep them until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _store(rows: DataFrame, scratch: ScratchFolder, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(scratch.path, mode="append", partitionBy=partition_by)
+    with falling_back_on(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(scratch.path, mode="append", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)
 
 

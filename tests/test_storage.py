@@ -1,5 +1,6 @@
 """Tables that change by commits, and intermediate results in the shared folder."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -62,6 +63,20 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_storing_a_result_frees_the_shuffles_behind_it(spark):
+    def shuffle_files() -> set[str]:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllBlocks().mkString(" ").split() if "shuffle_" in name}
+
+    before = shuffle_files()
+    stored = materialize(spark.range(1000).repartition(4, "id"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= before
+    assert stored.count() == 1000
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
