@@ -39,9 +39,10 @@ def chunks(rows: pa.Array, offsets: np.ndarray, size: int) -> Iterator[pa.Array]
 
 
 def map_texts(
-    text: Column, new_kernel: Callable[
-        [], Kernel
-    ], result_type: str, chunk_bytes: int = _CHUNK_BYTES
+    text: Column,
+    new_kernel: Callable[[], Kernel],
+    result_type: str,
+    chunk_bytes: int = _CHUNK_BYTES,
 ) -> Column:
     """One value per text. Each task makes a kernel and hands it arrays of whole UTF-8 texts.
 

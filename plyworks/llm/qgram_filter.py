@@ -1,7 +1,7 @@
 """Finding passages of known texts within an edit budget (Rasmussen, Stoye and Myers, 2006).
 
-By the q-gram lemma, a passage of m characters that occurs with at most k edits keeps at least m + 1
-- q(k + 1) of its q-grams, and these lie on k + 1 neighbouring diagonals. So shared q-grams are
+By the q-gram lemma, a passage of m characters that occurs with at most k edits keeps at least
+m + 1 - q(k + 1) of its q-grams, and these lie on k + 1 neighbouring diagonals. Shared q-grams are
 counted in overlapping bands of diagonals, and only bands that reach the bound are aligned.
 """
 

@@ -63,9 +63,8 @@ class Transducer:
         self._neighbours: dict[int, bool] = {}
         # Arcs are numbered as they are found, and looked up by state * _SYMBOLS + symbol.
         self._arcs: dict[int, int] = {}
-        self._targets, self._outputs, self._output_offsets = array("q"), bytearray(), array(
-            "q", [0]
-        )
+        self._targets = array("q")
+        self._outputs, self._output_offsets = bytearray(), array("q", [0])
         self._recent_keys, self._recent_arcs = np.full((2, _RECENT_SLOTS), -1)
 
     def _survives(self, *tokens: bytes) -> bool:

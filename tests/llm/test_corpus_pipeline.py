@@ -30,9 +30,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     documents(spark, [item]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     kept = {0: prose(0, 80), 1: prose(1, 80), 2: texts[2], 4: texts[4]}
-    assert {
-        row.doc_id: row.decoded_sha256 for row in rows
-    } == {n: sha256(t) for n, t in kept.items()}
+    digests = {doc_id: sha256(text) for doc_id, text in kept.items()}
+    assert {row.doc_id: row.decoded_sha256 for row in rows} == digests
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in rows)
 
 

@@ -72,9 +72,8 @@ def test_odd_rows_and_random_fragments_match_plain_patterns(spark):
     found = pii.find_personal_data(docs).collect()
     assert len(found) == len(rows) and all(map(has_clashing_columns, found))
     for row in found:
-        assert [
-            span[:3] for span in row.spans if span.kind != pii.DISCOVERED
-        ] == known_spans(row.text)
+        seeds = [span[:3] for span in row.spans if span.kind != pii.DISCOVERED]
+        assert seeds == known_spans(row.text)
 
 
 def test_long_runs_neither_stall_nor_overflow_the_stack(spark):
