@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plyworks.llm.arrays import Texts, offsets_of, struct_of
 from plyworks.llm.frames import chunks, map_texts
+from plyworks.llm.pieces import split_texts
 from plyworks.llm.transducer import ID_TYPE, StreamDecoder, Transducer
 
 # How the public 50k byte-level vocabularies cut a text into the pieces that are encoded.
@@ -35,11 +36,10 @@ class _Encoder:
     """Splits texts into pieces and runs the transducer over the distinct ones."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self._transducer, self._split = Transducer(ranks), regex.compile(pattern).findall
+        self._transducer, self._pattern = Transducer(ranks), regex.compile(pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        split = [pa.array(self._split(text, concurrent=False), pa.binary()) for text in decoded]
+        split = [pa.array(pieces, pa.binary()) for pieces in split_texts(texts, self._pattern)]
         pieces = pa.concat_arrays(split).dictionary_encode()
         packed = Texts.of_bytes(self._transducer.encode(pieces.dictionary).take(pieces.indices))
         ids = packed.units.view(ID_TYPE)

@@ -8,6 +8,7 @@ from functools import cache
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +18,7 @@ from plyworks.llm.transducer import END, StreamDecoder, Transducer
 from tests.llm.samples import documents, odd_rows, ordered, sha256, with_clashing_columns
 
 BYTE_RANKS = {bytes([value]): value for value in range(256)}
+CHARACTERS = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
 
 
 @cache
@@ -40,10 +42,7 @@ def test_the_query_matches_tiktoken(spark, server_logs, table):
 
 @pytest.mark.parametrize("name", [queries.VOCABULARY_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_texts_match_tiktoken_and_make_the_round_trip(spark, name):
-    assigned = (chr(n) for n in [*range(0x3100), *range(0x3100, sys.maxunicode, 37)])
-    unicode = "".join(
-        f"a{c}1 {c} " for c in assigned if unicodedata.category(c) not in ("Cn", "Cs")
-    )
+    unicode = "".join(f"a{c}1 {c} " for c in CHARACTERS[:0x3100] + CHARACTERS[0x3100::37])
     rows = odd_rows() + [(20, unicode), (21, "<|endoftext|> it's   we'LL \n\n x"), (22, "-" * 999)]
     tokenizer = bpe.Tokenizer(spark, vocabulary(name))
     encoded = with_clashing_columns(documents(spark, rows)).withColumn(
@@ -57,6 +56,15 @@ def test_odd_texts_match_tiktoken_and_make_the_round_trip(spark, name):
         assert row.decoded == (row.text or "")
 
 
+def test_recent_letters_and_numbers_are_split_as_tiktoken_splits_them(spark):
+    letters_and_numbers = regex.findall(r"[\p{L}\p{N}]", CHARACTERS)
+    texts = [f"{c}'s" for c in letters_and_numbers if unicodedata.category(c) == "Cn"]
+    encoder = library_encoder(vocabulary())
+    found = queries.tokenized(documents(spark, texts)).select("doc_id", "token_ids").collect()
+    assert len(found) == len(texts)
+    assert sum(ids != encoder.encode_ordinary(texts[number]) for number, ids in found) == 0
+
+
 def test_no_rows_give_no_rows(spark):
     assert queries.tokenized(documents(spark, [])).count() == 0
 

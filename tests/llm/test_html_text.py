@@ -92,9 +92,8 @@ def test_labels_can_depend_on_both_ends_of_a_sequence():
     ends = np.random.default_rng(1).integers(2, size=(200, 2))
     vectors = np.zeros((200, 9, 1), np.float32)
     vectors[:, [0, -1], 0] = 2 * ends - 1
-    vectors, lengths, labels = vectors.reshape(-1, 1), np.full(200, 9), np.repeat(
-        ends.all(axis=1), 9
-    )
+    vectors, lengths = vectors.reshape(-1, 1), np.full(200, 9)
+    labels = np.repeat(ends.all(axis=1), 9)
     model = train(vectors, lengths, labels.astype(float), updates=200)
     assert np.array_equal(model.log_odds(vectors, lengths) > 0, labels)
 
