@@ -101,7 +101,7 @@ def train(
     labels: np.ndarray,
     units: int = 16,
     updates: int = 800,
-    batch_size: int = 16,
+    batch_size: int = 32,
     learning_rate: float = 0.02,
     weight_decay: float = 0.05,
     seed: int = 1,

@@ -21,7 +21,7 @@ CUES = {
     "notice": """notice cookie cookies consent gdpr alert modal popup overlay dialog disclaimer
         notification paywall""".split(),
     "advert": """ad ads advert adverts advertisement advertising banner promo promotion sponsor
-        sponsored""".split(),
+        sponsored adsbygoogle""".split(),
     "form": "form search login signup subscribe newsletter share sharing social".split(),
     "comment": """comment comments commentlist reply replies respond responses discussion thread
         feedback""".split(),
@@ -35,10 +35,16 @@ MARKS = {name: 1 << bit for bit, name in enumerate([*BLOCK_TAGS, *(f".{cue}" for
 
 _MARK_OF_WORD = {word: MARKS[f".{cue}"] for cue, words in CUES.items() for word in words}
 _NAMING = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# A name such as has-sidebar or comments-open tells a state, not what the element is.
+# A name such as has-sidebar or border-top tells a state or a style, not what the element is.
 _STATE_WORDS = frozenset(
-    "has no not with without open closed enabled disabled category tag".split()
+    """has no not with without open closed enabled disabled category tag align border margin
+    muted overflow pad padding rounded shadow space spacing xs sm md lg xl""".split()
 )
+# Words that are run together with a cue, as in sitefooter or cookiebar.
+_PLACE_WORDS = """area bar block box container global inner left list page panel primary reader
+    right section site sub user wrap wrapper""".split()
+_KNOWN_WORD = "|".join(sorted({*_MARK_OF_WORD, *_STATE_WORDS, *_PLACE_WORDS}))
+_TWO_WORDS = re.compile(f"({_KNOWN_WORD})({_KNOWN_WORD})")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDDEN = re.compile(r"""display:\s*none|aria-hidden=.true|\shidden(?:=|\s*$|\s+[\w-]+=)""")
 _TELLING = sum(MARKS[name] for name in MARKS if name[0] == ".") + sum(
@@ -46,12 +52,19 @@ _TELLING = sum(MARKS[name] for name in MARKS if name[0] == ".") + sum(
 )
 
 
+def _words_in(name: str) -> set[str]:
+    """The words of a class or an id, including both halves of two known words run together."""
+    words = set(map(str.lower, _NAME_WORD.findall(name)))
+    pairs = filter(None, map(_TWO_WORDS.fullmatch, words.difference(_MARK_OF_WORD)))
+    return words.union(*(pair.groups() for pair in pairs))
+
+
 def element_marks(tag: str, attributes: str) -> int:
     """An element's tag and cues as bits. The body's classes only describe the layout."""
     marks = MARKS.get(tag, 0)
     if attributes and tag != "body":
         for name in " ".join(_NAMING.findall(attributes)).split():
-            words = set(map(str.lower, _NAME_WORD.findall(name)))
+            words = _words_in(name)
             for word in words if words.isdisjoint(_STATE_WORDS) else ():
                 marks |= _MARK_OF_WORD.get(word, 0)
         marks |= MARKS[".hidden"] if _HIDDEN.search(attributes) else 0

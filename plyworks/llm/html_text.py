@@ -18,10 +18,7 @@ from plyworks.llm import bilstm
 from plyworks.llm.block_features import block_vectors
 from plyworks.llm.frames import bounded_sample, map_texts, text_of
 from plyworks.llm.html_blocks import Page, parse_page
-from plyworks.llm.page_layouts import labels_from_markup, practice_page
-
-# What practice pages are made of if the sample has no text.
-_FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor. " * 8
+from plyworks.llm.page_layouts import filler_sentences, labels_from_markup, practice_page
 
 # The steps of many pages are taken together, which takes large chunks.
 _CHUNK_BYTES = 1 << 20
@@ -37,9 +34,10 @@ def _train_on_pages(pages: list[Page], practice_pages: int, seed: int) -> bilstm
     """Train on what the pages' markup says of them, and on practice pages made of their text."""
     dice = random.Random(seed)
     sentences = [block.text for page in pages for block in page.blocks if not block.link_share]
+    sentences = sentences or filler_sentences(dice)
     short = [page for page in pages if len(page.blocks) <= _MOST_TRAINING_BLOCKS]
     examples = [(page, labels_from_markup(page)) for page in short]
-    examples += [practice_page(sentences or [_FILLER], dice) for _ in range(practice_pages)]
+    examples += [practice_page(sentences, dice) for _ in range(practice_pages)]
     pages, labels = zip(*examples)
     lengths = list(map(len, labels))
     return bilstm.train(block_vectors(pages), lengths, np.concatenate(labels), seed=seed)
@@ -50,7 +48,7 @@ def train_labeller(
     html: str = "html",
     max_pages: int = 300,
     max_page_bytes: int = 200_000,
-    practice_pages: int = 3_000,
+    practice_pages: int = 5_000,
     seed: int = 1,
 ) -> bilstm.BiLstm:
     """Train on a hash sample of at most `max_pages` distinct pages of at most `max_page_bytes`.

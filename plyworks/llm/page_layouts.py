@@ -10,6 +10,7 @@ import math
 import random
 from collections.abc import Callable, Sequence
 from itertools import compress
+from string import ascii_lowercase
 
 from plyworks.llm.block_features import CUES, MARKS, tag_paths
 from plyworks.llm.html_blocks import Page, parse_page
@@ -122,9 +123,10 @@ class _Layout:
         item_part, body_part = self.any_of("", "comment"), self.any_of("", "", "content", "comment")
         has_author, has_reply = self.chance(0.7), self.chance(0.4)
         body_tag = self.any_of("p", "p", "div")
+        author_tag, author_words = self.any_of(body_tag, body_tag, "b"), self.any_of(1, 3)
 
         def comment() -> str:
-            author = self.box(self.text(3, "comment"), tag=body_tag) * has_author
+            author = self.box(self.text(author_words, "comment"), tag=author_tag) * has_author
             body = self.box(self.text(80), body_part, body_tag)
             return self.box(author + body + "<a href=#>Reply</a>" * has_reply, item_part, tag)
 
@@ -207,7 +209,8 @@ class _Layout:
         return intruders + self.paragraph()
 
     def article(self) -> str:
-        title = self.maybe(0.7, self.box(self.text(10), tag=self.any_of("h1", "h1", "h1", "h2")))
+        title_tag = self.any_of("h1", "h1", "h1", "h2", "h2" if self.uses_tags else "div")
+        title = self.maybe(0.7, self.box(self.text(self.any_of(5, 10)), tag=title_tag))
         if title and self.chance(0.2):
             title = self.box(title, "header", "header" if self.uses_tags else "div")
         body = self.paragraph() + self.several(self.passage, self.any_of(2, 2, 8, 8, 16, 50), 0)
@@ -245,6 +248,15 @@ class _Layout:
         return self.maybe(0.9, "<body>") + whole
 
 
+def filler_sentences(dice: random.Random, count: int = 500) -> list[str]:
+    """Random words for a sample without text; with one fixed text, its words would be learnt."""
+
+    def word() -> str:
+        return "".join(dice.choices(ascii_lowercase, k=dice.randint(1, 10)))
+
+    return [" ".join(word() for _ in range(dice.randint(3, 100))) + "." for _ in range(count)]
+
+
 def practice_page(sentences: Sequence[str], dice: random.Random) -> tuple[Page, list[float]]:
     """A random page made of the sentences, and the label of each of its blocks."""
     layout = _Layout(sentences, dice)

@@ -8,7 +8,7 @@ import pytest
 
 from plyworks.llm import html_text, queries
 from plyworks.llm.bilstm import BiLstm, train
-from plyworks.llm.block_features import block_vectors
+from plyworks.llm.block_features import block_vectors, element_marks
 from plyworks.llm.html_blocks import parse_page
 from plyworks.llm.page_layouts import practice_page
 from tests.llm.samples import (
@@ -48,7 +48,13 @@ LAYOUTS = [
     """<div class="page has-ads nav-open"><ul>{links}</ul><div class="entry comments-open">
     <h1>{title}</h1><section><div>{start}</div></section><section>{end}</section></div>
     <div role="complementary">{other}</div></div>""",
+    """<ul class="flex">{links}</ul><div class="border-top overflow-hidden"><h1>{title}</h1>
+    <div class="margin-bottom">{start}{end}</div></div><div>&copy; {short}</div>""",
+    """<ul class="topnav">{links}</ul><div class="cookiebar">{short}</div><div class="maincontent">
+    <h1>{title}</h1>{start}<div class="adbox">{other}</div>{end}</div><div class="usercomments">
+    <p>{other}</p></div><div class="rightsidebar"><p>{other}</p></div>""",
 ]
+LAYOUT_NAMES = ["elements", "names", "nothing", "table", "states", "styles", "joined names"]
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +78,11 @@ def test_blocks_of_broken_markup(markup, expected):
     assert [block.text for block in parse_page(markup).blocks] == expected
 
 
+@pytest.mark.parametrize("name", ["commentary", "research", "platform", "nosidebar", "margintop"])
+def test_a_cue_inside_another_word_is_no_cue(name):
+    assert element_marks("div", f' class="{name}"') == element_marks("div", "")
+
+
 def test_gradients_match_finite_differences():
     dice, lengths = np.random.default_rng(1), np.array([3, 0, 5, 1])
     vectors, labels = dice.normal(size=(9, 4)), dice.integers(2, size=9)
@@ -98,7 +109,7 @@ def test_labels_can_depend_on_both_ends_of_a_sequence():
     assert np.array_equal(model.log_odds(vectors, lengths) > 0, labels)
 
 
-@pytest.mark.parametrize("layout", LAYOUTS, ids=["elements", "names", "nothing", "table", "states"])
+@pytest.mark.parametrize("layout", LAYOUTS, ids=LAYOUT_NAMES)
 def test_the_article_is_found_in_unseen_layouts(labeller, layout):
     page = pa.array([layout.format(**PARTS)], pa.binary())
     assert html_text.main_texts(labeller, page).to_pylist() == [ARTICLE]
