@@ -36,7 +36,7 @@ class _Encoder:
     """Splits texts into pieces and runs the transducer over the distinct ones."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self._transducer, self._pattern = Transducer(ranks), regex.compile(pattern)
+        self._transducer, self._pattern = Transducer(ranks), pattern
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         split = [pa.array(pieces, pa.binary()) for pieces in split_texts(texts, self._pattern)]

@@ -28,14 +28,15 @@ def _character_class(code_points: str) -> str:
 _LATER = _character_class(_LATER_LETTERS + _LATER_NUMBERS)
 
 
-def split_texts(texts: pa.Array, pattern: regex.Pattern) -> Iterator[list[str]]:
+def split_texts(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
     """The pattern's matches in each text of a binary array; broken UTF-8 reads as U+FFFD."""
+    compiled = regex.compile(pattern)
     as_strings = texts.cast(pa.large_binary()).view(pa.large_string())
     have_later = pc.match_substring_regex(as_strings, _LATER).to_pylist()
     for data, has_later in zip(texts.to_pylist(), have_later):
         text = data.decode(errors="replace")
         if has_later:
-            matches = pattern.finditer(regex.sub(_LATER, _ANY_SYMBOL, text))
+            matches = compiled.finditer(regex.sub(_LATER, _ANY_SYMBOL, text))
             yield [text[match.start() : match.end()] for match in matches]
         else:
-            yield pattern.findall(text, concurrent=False)
+            yield compiled.findall(text, concurrent=False)
