@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 SPACE = ord(" ")
 
@@ -46,6 +47,13 @@ def gram_hashes(units: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def slice_hashes(units: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A multilinear 64-bit hash of the `width` bytes at each start."""
+    words = np.zeros((len(starts), (width + 3) // 4), "<u4")
+    words.view(np.uint8)[:, :width] = sliding_window_view(units, width)[starts]
+    return words @ scramble(np.arange(1, words.shape[1] + 1, dtype=np.uint64))
+
+
 def leading_bytes(padded: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Up to seven bytes of each slice and their count, as a number that sorts like the bytes.
 

@@ -10,18 +10,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from plyworks.llm.arrays import Texts, expand_ranges, gram_hashes, slices
+from plyworks.llm.arrays import Texts, expand_ranges, gram_hashes, scramble, slice_hashes, slices
 from plyworks.llm.suffix_sort import sort_suffixes
 
-# Where a segment or a span lies: the key of its text, its bytes there, and the anchor's offset.
-PLACE = np.dtype(
-    [("high", "<i8"), ("low", "<i8"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<i4")]
-)
+# A span is the key of a text and some bytes there. A segment's place adds the anchor's offset.
+SPAN_SCHEMA = "high long, low long, start int, size int"
+SPAN = np.dtype([("high", "<i8"), ("low", "<i8"), ("start", "<i4"), ("size", "<i4")])
+PLACE = np.dtype([*SPAN.descr, ("anchor", "<i4")])
+FINGERPRINT = np.dtype([*SPAN.descr, ("key", "<u8")])
 
 _ANCHOR_BYTES = 16
-_WINDOWS_AT_ONCE = 1 << 16
+_WINDOWS_AT_ONCE = 64_000
 
 
 class Segments(NamedTuple):
@@ -37,61 +37,116 @@ def anchor_offsets(length: int) -> int:
     return length - min(_ANCHOR_BYTES, (length + 1) // 2) + 1
 
 
-def _segments(
-    data: bytes, starts: np.ndarray, places: np.ndarray, length: int, band: int
-) -> Segments:
-    """Segments whose windows have their anchors within one band of offsets.
-
-    The key is a hash of the core, the bytes around the anchor that every window of the band covers.
-    """
+def _keys(
+    units: np.ndarray, starts: np.ndarray, places: np.ndarray, length: int, band: int
+) -> np.ndarray:
+    """A hash of each core, the bytes around the anchor that every window of the band covers."""
     numbers = places["anchor"] // band
     core_starts = starts + places["anchor"] - numbers * band
-    cores = slices(data, core_starts, core_starts + length - band + 1)
-    hashes = map(xxhash.xxh3_64_intdigest, cores, numbers.tolist())
-    texts = pa.array(list(slices(data, starts, starts + places["size"])), pa.large_binary())
-    return Segments(texts, places, np.fromiter(hashes, np.uint64, len(starts)))
+    return scramble(slice_hashes(units, core_starts, length - band + 1) + numbers.astype(np.uint64))
 
 
-def cut_texts(texts: Texts, places: np.ndarray, length: int) -> Iterator[Segments]:
-    """Segments that hold every window of the texts exactly once."""
+def _segments(
+    units: np.ndarray, starts: np.ndarray, places: np.ndarray, length: int, band: int
+) -> Segments:
+    """Segments whose windows have their anchors within one band of offsets."""
+    pieces = slices(units.tobytes(), starts, starts + places["size"])
+    texts = pa.array(list(pieces), pa.large_binary())
+    return Segments(texts, places, _keys(units, starts, places, length, band))
+
+
+def _minimisers(units: np.ndarray, length: int) -> np.ndarray:
+    """The position of each window's anchor."""
     band = anchor_offsets(length)
+    # A hash and its position share a word, and the narrower word is twice as fast.
+    word, half = (np.uint32, 16) if _WINDOWS_AT_ONCE + band <= 1 << 16 else (np.uint64, 32)
+    hashes = (gram_hashes(units, length - band + 1) >> (32 - half)).astype(word, copy=False)
+    lowest, covered = hashes << half | np.arange(len(hashes), dtype=word), 1
+    while covered < band:
+        step = min(covered, band - covered)
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return lowest & ((1 << half) - 1)
+
+
+def _anchored(
+    texts: Texts, places: np.ndarray, length: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some of the bytes at a time, with the starts and places of the segments in them."""
     for base in range(0, len(texts.units) - length + 1, _WINDOWS_AT_ONCE):
         units = texts.units[base : base + _WINDOWS_AT_ONCE + length - 1]
-        hashes = gram_hashes(units, length - band + 1)
-        lowest, covered = hashes.astype(np.int64) << 31 | np.arange(len(hashes)), 1
-        while covered < band:
-            step = min(covered, band - covered)
-            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+        anchors = _minimisers(units, length)
 
         first_text, last_text = texts.owners([base, base + len(units) - 1])
         edges = texts.offsets[first_text : last_text + 2] - base
-        changes = np.flatnonzero(lowest[1:] != lowest[:-1]) + 1
-        cuts = np.unique(np.concatenate([changes, edges, edges - length + 1]).clip(0, len(lowest)))
+        is_cut = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
+        is_cut[np.concatenate([edges, edges - length + 1]).clip(0, len(anchors))] = True
+        cuts = np.flatnonzero(is_cut)
         starts, ends = cuts[:-1], cuts[1:] + length - 1
         owners = texts.owners(base + starts)
         inside = base + ends <= texts.offsets[owners + 1]
         starts, ends, owners = starts[inside], ends[inside], owners[inside]
 
-        found = places[owners]
-        found["start"], found["size"] = base + starts - texts.offsets[owners], ends - starts
-        found["anchor"] = (lowest[starts] & (2**31 - 1)) - starts
-        yield _segments(units.tobytes(), starts, found, length, band)
+        found = places.take(owners)
+        found["start"] += base + starts - texts.offsets[owners]
+        found["size"], found["anchor"] = ends - starts, anchors[starts].astype(np.int64) - starts
+        yield units, starts, found
 
 
-def cut_segments(texts: Texts, places: np.ndarray, length: int, band: int) -> Iterator[Segments]:
-    """The same windows in segments of a narrower band, whose longer cores tell more apart."""
+def _narrowed(
+    starts: np.ndarray, places: np.ndarray, length: int, band: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and places of segments, once they are split by their windows' bands."""
     highest = places["anchor"].astype(np.int64)
     lowest = highest - (places["size"] - length)
     counts = highest // band - lowest // band + 1
-    owners = np.repeat(np.arange(texts.size), counts)
+    owners = np.repeat(np.arange(len(places)), counts)
     numbers = expand_ranges(lowest // band, counts)
     high = np.minimum(highest[owners], (numbers + 1) * band - 1)
     low, skipped = np.maximum(lowest[owners], numbers * band), highest[owners] - high
 
-    found = places[owners]
+    found = places.take(owners)
     found["start"] += skipped
     found["size"], found["anchor"] = length + high - low, high
-    yield _segments(texts.units.tobytes(), texts.offsets[owners] + skipped, found, length, band)
+    return starts[owners] + skipped, found
+
+
+def cut_texts(texts: Texts, places: np.ndarray, length: int) -> Iterator[Segments]:
+    """Segments that hold every window of the texts exactly once."""
+    for units, starts, found in _anchored(texts, places, length):
+        yield _segments(units, starts, found, length, anchor_offsets(length))
+
+
+def cut_segments(texts: Texts, places: np.ndarray, length: int, band: int) -> Iterator[Segments]:
+    """The same windows in segments of a narrower band, whose longer cores tell more apart."""
+    yield _segments(texts.units, *_narrowed(texts.offsets, places, length, band), length, band)
+
+
+def fingerprints(texts: Texts, places: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Spans that hold every window exactly once. Those of equal windows have the same key.
+
+    There are two bands, so a key stands for more than half of each window.
+    """
+    band = (anchor_offsets(length) + 1) // 2
+    for units, *wide in _anchored(texts, places, length):
+        starts, found = _narrowed(*wide, length, band)
+        marks = np.empty(len(found), FINGERPRINT)
+        marks["key"] = _keys(units, starts, found, length, band)
+        for name in SPAN.names:
+            marks[name] = found[name]
+        yield marks
+
+
+def records_of(rows: pa.RecordBatch, kind: np.dtype) -> np.ndarray:
+    """The columns that a kind of record names, as an array of such records."""
+    records = np.empty(len(rows), kind)
+    for name in kind.names:
+        records[name] = rows[name]
+    return records
+
+
+def span_rows(spans: np.ndarray) -> pa.RecordBatch:
+    """Spans as rows of `SPAN_SCHEMA`."""
+    return pa.record_batch({name: spans[name] for name in SPAN.names})
 
 
 def merge_spans(spans: np.ndarray) -> np.ndarray:

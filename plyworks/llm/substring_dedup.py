@@ -1,7 +1,8 @@
 """Removing long strings that occur more than once in a corpus, with a distributed suffix array.
 
-Texts are cut into segments, which are shuffled so that equal windows meet. Each task sorts the
-suffixes at its segments' anchors and reads the repeats off the common prefix lengths. Hashes only
+Fingerprints of all texts first show which passages can hold a repeat. These are cut into segments,
+which are shuffled so that equal windows meet. Each task sorts the suffixes at its segments' anchors
+and reads the repeats off the common prefix lengths. Hashes only rule out what is surely unique and
 decide where a segment goes; every match is one of bytes.
 
 Two things keep popular passages from swamping a task. Copies of a segment are settled before the
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from plyworks.llm import segments
 from plyworks.llm.arrays import Texts, offsets_of, scramble, slices
 from plyworks.llm.frames import attach, chunks, content_key, shuffle_partitions, spare_name, text_of
-from plyworks.llm.segments import PLACE, Segments, merge_spans
+from plyworks.llm.repeat_candidates import candidate_spans, fingerprint_bytes
+from plyworks.llm.segments import PLACE, SPAN, SPAN_SCHEMA, Segments, merge_spans, records_of
+from plyworks.llm.workers import held_back, map_batches, map_parts
 from plyworks.operators.lineage import materialize, measure
 
 # A row with a text is a segment that is still to be judged; one without is a repeated span.
@@ -88,11 +91,12 @@ def _piece_table(places: np.ndarray, texts: pa.Array) -> pa.Table:
     return pa.table(columns | {"text": texts.cast(pa.binary())})
 
 
-def _places_of(pieces: pa.RecordBatch) -> np.ndarray:
-    places = np.empty(len(pieces), PLACE)
-    for name in PLACE.names:
-        places[name] = pieces[name]
-    return places
+def _without_copies(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct texts, where each first stands, and which of the given ones have a copy."""
+    encoded = texts.dictionary_encode()
+    names = encoded.indices.to_numpy()
+    _, firsts, copies = np.unique(names, return_index=True, return_counts=True)
+    return encoded.dictionary, firsts, copies[names] > 1
 
 
 @dataclass(frozen=True)
@@ -109,7 +113,7 @@ class _Pass:
     def _cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Segments]:
         for batch in batches:
             for chunk in chunks(batch, Texts.of_bytes(batch["text"]).offsets, _RECUT_BYTES):
-                texts, places = Texts.of_bytes(chunk["text"]), _places_of(chunk)
+                texts, places = Texts.of_bytes(chunk["text"]), records_of(chunk, PLACE)
                 if self.is_first:
                     yield from segments.cut_texts(texts, places, self.length)
                 else:
@@ -118,12 +122,9 @@ class _Pass:
     def _distinct(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Segments, np.ndarray]]:
         """Distinct segments with cells for keys, and the spans of those that had copies."""
         for texts, places, keys in _gathered(self._cut(batches), self.task_bytes):
-            encoded = texts.dictionary_encode()
-            names = encoded.indices.to_numpy()
-            _, firsts, copies = np.unique(names, return_index=True, return_counts=True)
+            texts, firsts, is_copied = _without_copies(texts)
             cells = (keys[firsts] % np.uint64(self.parts * _CELLS_PER_PART)).astype(np.int64)
-            distinct = Segments(encoded.dictionary, places[firsts], cells)
-            yield distinct, merge_spans(places[copies[names] > 1])
+            yield Segments(texts, places[firsts], cells), merge_spans(places[is_copied])
 
     def weigh(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes that `send` would send to each cell."""
@@ -149,53 +150,56 @@ class _Pass:
 
     def settle(self, parcels: pa.Table) -> pa.Table:
         """A part's repeated spans, and its segments that wait for the next pass."""
-        found = segments.repeated_spans(*_unpacked(parcels, _TO_SORT), self.length)
-        spans = merge_spans(np.concatenate([found, _unpacked(parcels, _REPEATED)[1]]))
+        texts, places = _unpacked(parcels, _TO_SORT)
+        texts, firsts, is_copied = _without_copies(texts.to_arrow())
+        found = segments.repeated_spans(Texts.of_bytes(texts), places[firsts], self.length)
+        settled = places[is_copied], _unpacked(parcels, _REPEATED)[1]
+        spans = merge_spans(np.concatenate([found, *settled]))
         texts, places = _unpacked(parcels, _CROWDED)
         tables = _piece_table(spans, pa.nulls(len(spans))), _piece_table(places, texts.to_arrow())
         return pa.concat_tables(tables)
 
 
+def _layout(rows: DataFrame, size: float, task_bytes: int) -> tuple[float, int, int]:
+    """For a shuffle of `size` bytes: the bytes in a part, the number of parts and that of tasks."""
+    part_bytes = min(max(size / shuffle_partitions(rows), _SMALLEST_PART_BYTES), task_bytes)
+    parts = max(math.ceil(size / part_bytes), 1)
+    return part_bytes, parts, min(parts, _TASKS_PER_PARTITION * shuffle_partitions(rows))
+
+
+def _in_fixed_order(pieces: DataFrame) -> DataFrame:
+    """A task that is run again must settle the same copies, in whatever order its rows arrive."""
+    return pieces.sortWithinPartitions("high", "low", "start")
+
+
 def _run_pass(pieces: DataFrame, size: int, shape: _Pass) -> tuple[DataFrame, int]:
     """Judge pieces that make `size` bytes of segments; give the outcome and the bytes left."""
-    share = max(size / shuffle_partitions(pieces), _SMALLEST_PART_BYTES)
-    part_bytes = min(share, shape.task_bytes)
-    shape = replace(shape, parts=max(math.ceil(size / part_bytes), 1))
+    part_bytes, parts, tasks = _layout(pieces, size, shape.task_bytes)
+    shape = replace(shape, parts=parts)
     if shape.band > 1:
         # Fewer cells can be crowded than there are parts.
-        loads = pieces.mapInArrow(shape.weigh, "cell long, load long").groupBy("cell").sum("load")
+        loads = map_batches(pieces, shape.weigh, "cell long, load long").groupBy("cell").sum("load")
         crowded = loads.where(F.col("sum(load)") > part_bytes).collect()
         shape = replace(shape, crowded_cells=tuple(row["cell"] for row in crowded))
-    parcels = pieces.mapInArrow(shape.send, _PARCEL_SCHEMA)
-    tasks = min(shape.parts, _TASKS_PER_PARTITION * shuffle_partitions(pieces))
-    by_part = parcels.repartitionById(tasks, "part").groupBy("part")
-    outcome = by_part.applyInArrow(lambda part: shape.settle(part), _PIECE_SCHEMA)
+    parcels = map_batches(pieces, shape.send, _PARCEL_SCHEMA)
+    outcome = map_parts(parcels, tasks, shape.settle, _PIECE_SCHEMA)
     outcome, left = measure(outcome, bytes=F.sum(F.octet_length("text")))
     return materialize(outcome), left.get["bytes"] or 0
 
 
-def _repeated_spans(docs: DataFrame, text: Column, length: int, task_bytes: int) -> DataFrame:
-    """Spans (high, low, start, size) that together cover all repeats."""
-    band, outcomes = segments.anchor_offsets(length), []
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    size *= 1 + 2 * (length - 1) / (band + 1)
-    key, zeros = content_key(text), (F.lit(0).alias(name) for name in ("start", "size", "anchor"))
-    whole_texts = docs.select(key["high"], key["low"], *zeros, text.cast("binary"))
-    # A task that is run again must settle the same copies, in whatever order its rows arrive.
-    pieces = whole_texts.toDF(*PLACE.names, "text").sortWithinPartitions("high", "low")
-    while size or not outcomes:
-        outcome, left = _run_pass(pieces, size, _Pass(length, band, not outcomes, 1, task_bytes))
-        outcomes.append(outcome)
-        pieces = outcome.where(F.col("text").isNotNull())
-        band, size = math.ceil(band / _NARROWING), left * _NARROWING
-    return reduce(DataFrame.union, outcomes).where(F.col("text").isNull())
+def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield segments.span_rows(merge_spans(records_of(batch, SPAN)))
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
     """Each text's key and the union of its spans.
 
-    With starts and ends sorted apart, there is a gap wherever a start passes the end before it.
+    Neighbours are first merged batch by batch, which leaves few spans to gather. With their starts
+    and ends sorted apart, there is a gap wherever a start passes the end before it.
     """
+    by_text = spans.repartition("high").sortWithinPartitions("high", "start")
+    spans = map_batches(by_text, _merged, SPAN_SCHEMA)
     bounds = F.collect_set(F.struct("start", (F.col("start") + F.col("size")).alias("end")))
     texts = spans.groupBy(F.struct("high", "low").alias("key")).agg(
         F.sort_array(bounds["start"]).alias("starts"), F.sort_array(bounds["end"]).alias("ends")
@@ -205,6 +209,51 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     return texts.select("key", F.arrays_zip(starts.alias("start"), ends.alias("end")))
 
 
+def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One piece for each of a text's runs, with the bytes in it."""
+    for batch in batches:
+        texts, runs = Texts.of_bytes(batch["text"]), batch["runs"]
+        owners = runs.value_parent_indices().to_numpy()
+        starts, ends = (bound.to_numpy() for bound in runs.flatten().flatten())
+        places, bases = records_of(batch, PLACE).take(owners), texts.offsets[owners]
+        places["start"], places["size"] = starts, ends - starts
+        data = b"".join(slices(memoryview(texts.units), bases + starts, bases + ends))
+        passages = Texts(np.frombuffer(data, np.uint8), offsets_of(places["size"]))
+        yield from _piece_table(places, passages.to_arrow()).to_batches()
+
+
+def _candidates(docs: DataFrame, text: Column, length: int, task_bytes: int) -> DataFrame:
+    """The passages that can hold a repeat, as pieces with the `count` of rows that have each."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    _, parts, tasks = _layout(docs, fingerprint_bytes(size, length), task_bytes)
+    key, zeros = content_key(text), (F.lit(0).alias(name) for name in ("start", "size", "anchor"))
+    whole = [key[name].alias(name) for name in ("high", "low")]
+    whole += [*zeros, text.cast("binary").alias("text")]
+
+    spans = candidate_spans(_in_fixed_order(docs.select(*whole)), length, parts, tasks, task_bytes)
+    name = spare_name(docs, "runs")
+    marked = attach(docs, text, _maximal_runs(spans), name).where(F.col(name).isNotNull())
+    marked = marked.select(*whole, F.col(name).alias("runs"))
+    passages = map_batches(marked, _passages, _PIECE_SCHEMA)
+    return passages.groupBy(*passages.columns).count()
+
+
+def _repeated_spans(docs: DataFrame, text: Column, length: int, task_bytes: int) -> DataFrame:
+    """Spans (high, low, start, size) that together cover all repeats."""
+    candidates, total = measure(_candidates(docs, text, length, task_bytes), bytes=F.sum("size"))
+    candidates = materialize(candidates)
+    band, outcomes = segments.anchor_offsets(length), []
+    size = (total.get["bytes"] or 0) * (1 + 2 * (length - 1) / (band + 1))
+    pieces = _in_fixed_order(candidates.drop("count"))
+    while size:
+        outcome, left = _run_pass(pieces, size, _Pass(length, band, not outcomes, 1, task_bytes))
+        outcomes.append(outcome.where(F.col("text").isNull()).select(*SPAN.names))
+        pieces = outcome.where(F.col("text").isNotNull())
+        band, size = math.ceil(band / _NARROWING), left * _NARROWING
+    copied = candidates.where(F.col("count") > 1).select(*SPAN.names)
+    return reduce(DataFrame.union, outcomes, copied)
+
+
 def _cut_out(rows: pa.StructArray) -> pa.Array:
     texts, runs = Texts.of_bytes(rows.field("text")), rows.field("runs")
     owners = runs.value_parent_indices().to_numpy()
@@ -233,13 +282,18 @@ def remove_repeated_substrings(
 
     @F.arrow_udf("binary")
     def cut_out(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
-            offsets = Texts.of_bytes(rows.field("text")).offsets
-            yield from map(_cut_out, chunks(rows, offsets, _RECUT_BYTES))
+        yield from held_back(
+            _cut_out(chunk)
+            for rows in batches
+            for chunk in chunks(rows, Texts.of_bytes(rows.field("text")).offsets, _RECUT_BYTES)
+        )
 
     whole, name = text_of(text), spare_name(docs, "runs")
     runs = _maximal_runs(_repeated_spans(docs, whole, length, task_bytes))
-    removed = F.coalesce(name, F.array())
-    kept = cut_out(F.struct(whole.cast("binary").alias("text"), removed.alias("runs")))
+    removed, is_untouched = F.coalesce(name, F.array()), F.col(name).isNull()
+    # Texts that lose nothing do not travel to Python.
+    to_cut = F.when(is_untouched, "").otherwise(whole).cast("binary")
+    rest = cut_out(F.struct(to_cut.alias("text"), removed.alias("runs")))
+    kept = F.when(is_untouched, whole.cast("binary")).otherwise(rest)
     marked = attach(docs, whole, runs, name)
     return marked.withColumns({"removed": removed, "kept": kept}).drop(name)

@@ -97,6 +97,29 @@ def test_a_passage_in_every_document_is_split_over_several_passes(spark, monkeyp
     assert len(passes) >= 3
 
 
+def test_only_passages_that_can_repeat_are_shuffled(spark, monkeypatch):
+    def weighed(pieces, *arguments):
+        shuffled.extend(len(piece.text) for piece in pieces.collect())
+        return run_pass(pieces, *arguments)
+
+    shuffled, run_pass = [], substring_dedup._run_pass
+    monkeypatch.setattr(substring_dedup, "_run_pass", weighed)
+    rows = [(n, prose(n, 1000) + prose(n // 2 + 99, 50) + prose(n + 999, 1000)) for n in range(20)]
+    found = substring_dedup.remove_repeated_substrings(documents(spark, rows))
+    assert results(found.collect()) == ordered(brute_force(rows, 200))
+    assert 0 < sum(shuffled) < sum(len(text) for _, text in rows) / 10
+
+
+@pytest.mark.parametrize("length", [40, 200, 3000])
+def test_overlapping_excerpts_of_a_long_text(spark, length):
+    dice, book = random.Random(length), prose(1, 40_000)
+    starts = dice.choices(range(len(book)), k=60)
+    rows = list(enumerate([book, *(book[at : at + dice.randrange(2 * length)] for at in starts)]))
+    docs = documents(spark, rows)
+    found = substring_dedup.remove_repeated_substrings(docs, length, task_bytes=50_000)
+    assert results(found.collect()) == ordered(brute_force(rows, length))
+
+
 @pytest.mark.parametrize("length", [1, 12])
 def test_short_lengths_on_random_letters(spark, length):
     dice = random.Random(length)
