@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from plyworks.operators.lineage import materialize, measure
 
+_CELLS = 1 << 16
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by `order`. Tasks reduce their own rows before the shuffle."""
@@ -27,6 +29,19 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def count_and_find_crowded(rows: DataFrame, key: Column, most_rows: int) -> tuple[int, Column]:
+    """The number of rows, and a condition that holds for every key with over `most_rows` of them.
+
+    Keys are counted in a fixed number of cells, which bounds the memory of tasks and the size of
+    the condition. So it also holds for the other keys of a crowded cell. It is never null.
+    """
+    cell, load = F.pmod(F.xxhash64(key), F.lit(_CELLS)), F.col("count")
+    loads = rows.groupBy(cell.alias("cell")).count()
+    crowded_cells = F.collect_list(F.when(load > most_rows, F.col("cell")))
+    total, cells = loads.agg(F.sum(load), crowded_cells).first()
+    return total or 0, cell.isin(cells) if cells else F.lit(False)
+
+
 def share_within(amount: str, *keys: str) -> Column:
     """A report row's part of its group's total; null if that is 0.
 

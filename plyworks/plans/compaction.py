@@ -1,15 +1,23 @@
 """Rewriting the move table without its repeated rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plyworks.functions.presence import is_filled
+from plyworks.operators.groups import count_and_find_crowded
 from plyworks.operators.lineage import as_lookup, measure
+from plyworks.session import falling_back_on
 from plyworks.sources import schemas
 from plyworks.sources.commits import CommitLog
 
 _FEWEST_ROWS_PER_FILE = 100_000
 _MOST_ROWS_PER_FILE = 10_000_000
+_ROWS_PER_SORT = 500_000
+
+# With only one file open at a time, a task would sort all its rows by group before writing any.
+_SEVERAL_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 # Grouping would turn their -0.0 into 0.0, so the stored values are carried along.
 _FLOATS = ("eval", "eval_gain")
@@ -28,21 +36,49 @@ def read_compacted(spark: SparkSession, output_dir: str) -> DataFrame:
     return _copies(spark, output_dir).read_latest()
 
 
+def _stretch_of_game() -> Column:
+    """Games are told apart by more than their id, because many share the empty one."""
+    game = ("game_id", "white", "black", "white_elo", "black_elo")
+    return F.xxhash64(*game, F.shiftright("move_number", 8))
+
+
+def _in_small_tasks(rows: DataFrame) -> DataFrame:
+    """Deal the rows out by `stretch`, which equal rows share, to tasks that sort them in memory.
+
+    Copies that would swamp a task are merged first; `count` says how many rows each stands for.
+    """
+    total, is_crowded = count_and_find_crowded(rows, _stretch_of_game(), _ROWS_PER_SORT)
+    keys = [F.col(c).alias(f"{c}_key") if c in _FLOATS else c for c in rows.columns]
+    stored_floats = (F.first(name).alias(name) for name in _FLOATS)
+    merged = rows.where(is_crowded).groupBy(*keys).agg(F.count("*").alias("count"), *stored_floats)
+    others = rows.where(~is_crowded).withColumn("count", F.lit(1))
+    counted = others.union(merged.select(*others.columns))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total / _ROWS_PER_SORT), cores)
+    return counted.withColumn("stretch", _stretch_of_game()).repartition(tasks, "stretch")
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """One of each set of equal rows with their `count`, game by game and in the order of moves."""
+    placed, order = _in_small_tasks(rows), ("stretch", "move_number")
+    equal = Window.partitionBy(*order, *rows.drop(*order).columns).orderBy("count")
+    all_equal = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {"count": F.sum("count").over(all_equal), "copy": F.row_number().over(equal)}
+    return placed.withColumns(totals).where(F.col("copy") == 1).select(*rows.columns, "count")
+
+
 def _in_files(rows: DataFrame, group_sizes: DataFrame, rows_per_file: int) -> DataFrame:
-    """Give each group as many partitions as its size calls for, with games whole and in order.
+    """Give each group as many partitions as its size calls for, with games whole.
 
     Keeping a game's rows together lets Parquet store its repeated fields once, which about halves
-    the table. Games are told apart by more than their id, because many share the empty one.
+    the table. They arrive together, so a file's rows need no sort.
     """
-    game = ("game_id", "white", "black", "white_elo", "black_elo")
-    stretch_of_game = F.xxhash64(*game, F.shiftright("move_number", 8))
     needed = F.ceil(F.col("rows_in") / rows_per_file)
     # Groups that need one file share tasks; a larger one takes a run of tasks, one for each file.
     load = F.when(needed > 1, needed).otherwise(F.col("rows_in") / rows_per_file)
     tasks = group_sizes.agg(F.ceil(F.sum(load))).first()[0] or 1
-    task = F.pmod(F.hash("speed_group") + F.pmod(stretch_of_game, needed), F.lit(tasks))
-    placed = rows.join(group_sizes, "speed_group").repartitionById(tasks, task.cast("int"))
-    return placed.sortWithinPartitions("speed_group", "game_id", "move_number")
+    task = F.pmod(F.hash("speed_group") + F.pmod(_stretch_of_game(), needed), F.lit(tasks))
+    return rows.join(group_sizes, "speed_group").repartitionById(tasks, task.cast("int"))
 
 
 def compact_moves(moves: DataFrame, output_dir: str, rows_per_file: int | None = None) -> DataFrame:
@@ -63,10 +99,7 @@ def compact_moves(moves: DataFrame, output_dir: str, rows_per_file: int | None =
         rows_per_core = rows_in // spark.sparkContext.defaultParallelism
         rows_per_file = min(max(rows_per_core // 2, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
 
-    keys = [F.col(c).alias(f"{c}_key") if c in _FLOATS else c for c in grouped.columns]
-    stored_floats = (F.first(name).alias(name) for name in _FLOATS)
-    distinct = grouped.groupBy(*keys).agg(F.count("*").alias("count"), *stored_floats)
-    distinct = _in_files(distinct.select(*grouped.columns, "count"), sizes, rows_per_file)
+    distinct = _in_files(_without_copies(grouped), sizes, rows_per_file)
     distinct, seen = measure(distinct, kept=F.count("*"), read=F.sum("count"))
 
     def check(written: DataFrame) -> None:
@@ -76,7 +109,8 @@ def compact_moves(moves: DataFrame, output_dir: str, rows_per_file: int | None =
             raise RowCountError(f"Expected {expected} rows in and out, but found {found}.")
 
     copies = _copies(spark, output_dir)
-    copies.write(distinct, copies.next_number(), partition_by=["speed_group"], check=check)
+    with falling_back_on(spark, _SEVERAL_OPEN_FILES):
+        copies.write(distinct, copies.next_number(), partition_by=["speed_group"], check=check)
 
     game_id = F.when(is_filled("game_id"), F.col("game_id"))
     after = (

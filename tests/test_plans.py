@@ -25,6 +25,7 @@ from plyworks.sources.folders import list_names, shared_root
 from plyworks.sources.point_files import read_centre_folder
 from plyworks.sources.tables import load_table
 from tests.support.compare import assert_same_table, rows_of
+from tests.support.costs import recorded_stages
 from tests.support.sample_games import GAMES, WIN_TOTALS, game_text, records
 from tests.support.tables import table
 
@@ -336,6 +337,28 @@ def test_compaction_takes_a_thousand_speeds_and_keeps_a_negative_zero(spark, tmp
     assert (str(stored["eval"]), str(stored["eval_gain"])) == ("-0.0", "0.0")
 
 
+def test_compaction_shuffles_a_games_fields_in_compressible_runs(spark, tmp_path):
+    made_up = spark.range(60_000, numPartitions=2).selectExpr(
+        *(f"md5(concat('{c}', id div 60)) AS {c}" for c in ("game_id", "white", "black")),
+        "int(id % 60) AS move_number",
+    )
+    moves = table(spark, "move_rows", []).unionByName(made_up, allowMissingColumns=True)
+    with recorded_stages(spark) as stages:
+        report = compaction.compact_moves(moves, str(tmp_path))
+    assert rows_of(report) == [("Other", 60_000, 60_000, 1000)]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 60_000 * 30
+
+
+def test_compaction_merges_a_flood_of_copies_before_the_shuffle(spark, tmp_path):
+    rows = table(spark, "move_rows", [{"game_id": "a", "eval": -0.0}])
+    moves = spark.range(600_000, numPartitions=4).crossJoin(rows).drop("id")
+    with recorded_stages(spark) as stages:
+        report = compaction.compact_moves(moves, str(tmp_path))
+    assert rows_of(report) == [("Other", 600_000, 1, 1)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert str(compaction.read_compacted(spark, str(tmp_path)).first().eval) == "-0.0"
+
+
 def test_a_compaction_that_loses_rows_does_not_replace_the_table(
     spark, awkward_logs, tmp_path, monkeypatch
 ):
