@@ -4,15 +4,19 @@ The rows are cut into blocks that follow their order. Windows run within a block
 block's last row is handed on to the next.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plyworks.functions.presence import agreed, known
+from plyworks.operators.groups import count_and_find_crowded
 
 BLOCK = "block"
 
+_ADJACENT_BLOCK_BITS = 8
+
 
 def in_balanced_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `block`, cutting the rows, sorted by `order`, into stretches of similar size.
@@ -75,17 +79,39 @@ def distinct_with_previous(
     )
 
 
-def adjacent_values(rows: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
+def adjacent_values(
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, rows_per_task: int = 500_000
+) -> DataFrame:
     """Pair the value at each position (`after`) with that exactly one position lower (`before`).
 
     Repeated rows count once, and a position whose rows disagree is treated as missing. Each row
     reports to its own position and to the next, so one aggregation does it, with no sort.
+
+    That makes about as many groups as rows. So the rows are counted now, and dealt out in blocks of
+    positions before they are grouped: a task holds about `rows_per_task`, however large the table.
     """
-    reports = rows.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1))))
-    before, after = (agreed(F.when(F.col("step") == step, F.col(value))) for step in (1, 0))
-    target = (F.col(position).cast("long") + F.col("step")).alias(position)
-    pairs = reports.groupBy(*keys, target).agg(before.alias("before"), after.alias("after"))
-    return pairs.where(known("before", "after"))
+    own, step = F.col(position).cast("long"), F.col("step")
+    rows = rows.select(*keys, own.alias(position), value)
+    block, next_block = (F.shiftright(own + n, _ADJACENT_BLOCK_BITS) for n in (0, 1))
+    count, is_crowded = count_and_find_crowded(rows, F.struct(*keys, block), rows_per_task)
+    # The extremes tell whether a position's rows agree, so only they leave a crowded block.
+    extremes = F.explode(F.array(F.min(value), F.max(value)))
+    rows = rows.where(~is_crowded).union(
+        rows.where(is_crowded).groupBy(*keys, position).agg(extremes)
+    )
+
+    tasks = max(math.ceil(count / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = F.when(block != next_block, F.array(block, next_block)).otherwise(F.array(block))
+    before, after = (agreed(F.when(step == n, F.col(value))) for n in (1, 0))
+    return (
+        rows.withColumn(BLOCK, F.explode_outer(blocks))
+        .repartition(tasks, *keys, BLOCK)
+        .withColumn("step", F.explode(F.array(F.lit(0), F.lit(1))))
+        .groupBy(*keys, BLOCK, (own + step).alias(position))
+        .agg(before.alias("before"), after.alias("after"))
+        .where(known("before", "after"))
+        .drop(BLOCK)
+    )
 
 
 def run_number(continues: Column, window: WindowSpec) -> Column:

@@ -22,6 +22,7 @@ from plyworks.operators.sequences import (
 )
 from plyworks.operators.versions import newer_versions, signed_changes
 from tests.support.compare import rows_of
+from tests.support.costs import recorded_stages
 
 
 def test_distribution_matches_sorting_each_group(spark):
@@ -79,6 +80,34 @@ def test_adjacent_values_skip_gaps_and_disagreements(spark):
     assert rows_of(adjacent_values(rows, ["k"], "p", "v")) == [("g", 2, 10, 20), ("g", 5, 40, 50)]
 
 
+@pytest.mark.parametrize("rows_per_task", [300, 500_000])
+def test_adjacent_values_across_blocks_and_in_crowded_ones(spark, rows_per_task):
+    random, values = Random(1), defaultdict(set)
+    rows = [
+        (random.choice(["a", "a", "a", None]), random.randrange(-600, 600), value)
+        for value in random.choices([1, 2, None], [8, 1, 1], k=4000)
+    ]
+    rows += [("a", 2**31 - 2, 5), ("a", 2**31 - 1, 6)]
+    for key, position, value in rows:
+        values[key, position] |= {value} - {None}
+    settled = {place: min(found) for place, found in values.items() if len(found) == 1}
+    expected = {
+        (key, position, settled[key, position - 1], value)
+        for (key, position), value in settled.items()
+        if (key, position - 1) in settled
+    }
+    frame = spark.createDataFrame(rows, "k string, p int, v int")
+    found = adjacent_values(frame, ["k"], "p", "v", rows_per_task).collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
+def test_adjacent_values_do_not_group_a_large_split_in_one_task(spark):
+    rows = spark.range(3_000_000, numPartitions=1).selectExpr("id div 50 k", "id % 50 p", "id v")
+    with recorded_stages(spark) as stages:
+        assert adjacent_values(rows, ["k"], "p", "v").count() == 60_000 * 49
+    assert max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages) < 250e6
+
+
 @pytest.mark.parametrize("links_per_batch", [1, 10_000])
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, settings, links_per_batch):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_batch)})
